@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(time: datetime) -> Column:
+    """A time as a zone-less timestamp; ``lit`` would read it in the machine's zone."""
+    return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def month_start(column: str) -> Column:
     """The first day of the month."""
     return F.trunc(F.col(column).cast("date"), "month")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from stallhouse.landing.extracts import Delivery, Extract
+from stallhouse.landing.extracts import Delivery, chosen_extracts
 from stallhouse.landing.selection import LOAD, select_files
 from stallhouse.landing.zone import LandingZone
 from stallhouse.operators.rows import union_all
 from stallhouse.scratch import materialize, new_folder
 from stallhouse.sources.files import literal_path
-from stallhouse.sources.schemas import ALL_SOURCES, SOURCES_BY_NAME, TEXT, TIME, Source, columns
+from stallhouse.sources.schemas import ALL_SOURCES, TEXT, TIME, Source, columns
 
 FILES_SCHEMA = columns(file_name=TEXT, header_line=TEXT, landed_at=TIME)
 RECORDS_SCHEMA = columns(record_id=LongType(), file_name=TEXT, record_text=TEXT)
@@ -70,9 +70,4 @@ class LandingArchive:
             .partitionBy("file_name", "part")
             .text(folder)
         )
-        paths = LandingZone(spark, folder).paths()
-        extracts = [
-            Extract(SOURCES_BY_NAME[f.table_name], f.partition_key, f.file_name, paths[f.file_name])
-            for f in chosen.collect()
-        ]
-        return Delivery(verdicts, extracts)
+        return Delivery(verdicts, chosen_extracts(verdicts, LandingZone(spark, folder).paths()))

@@ -7,16 +7,17 @@ if Spark wrote it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallhouse.landing.selection import LOAD
 from stallhouse.operators.rows import small_frame
 from stallhouse.sources.csv_files import FILE_PATH, csv_scan
-from stallhouse.sources.schemas import TEXT, Source, columns
+from stallhouse.sources.schemas import SOURCES_BY_NAME, TEXT, Source, columns
 from stallhouse.sources.tables import MONTH
 
 FOLDER_PREFIX = "file_name="
@@ -40,6 +41,14 @@ class Delivery:
     extracts: Sequence[Extract]
 
 
+def chosen_extracts(verdicts: DataFrame, paths: Mapping[str, str]) -> list[Extract]:
+    """The files that were judged fit to load, which are at most one per source and month."""
+    return [
+        Extract(SOURCES_BY_NAME[file.table_name], file.partition_key, file.file_name, paths[file.file_name])
+        for file in verdicts.where(F.col("status") == LOAD).collect()
+    ]
+
+
 def by_source(extracts: Iterable[Extract]) -> dict[Source, list[Extract]]:
     """Group extracts by the table that they go to."""
     grouped: dict[Source, list[Extract]] = {}

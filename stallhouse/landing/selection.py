@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import or_zero
@@ -12,7 +12,10 @@ from stallhouse.sources.schemas import ALL_SOURCES, MONTHLY_SOURCES, SNAPSHOT_SO
 WHOLE = "whole"
 LOAD = "load"
 SUPERSEDED = "superseded"
-REFUSALS = ("bad_name", "bad_header", "bad_records")
+BAD_NAME = "bad_name"
+BAD_HEADER = "bad_header"
+BAD_RECORDS = "bad_records"
+REFUSALS = (BAD_NAME, BAD_HEADER, BAD_RECORDS)
 
 _MONTHLY_NAME = rf"(?s)\A({'|'.join(s.name for s in MONTHLY_SOURCES)})_([0-9]{{4}}-(?:0[1-9]|1[0-2])).*\.csv\z"
 _SNAPSHOT_NAME = rf"\A({'|'.join(s.name for s in SNAPSHOT_SOURCES)})\.csv\z"
@@ -34,7 +37,14 @@ def with_destination(files: DataFrame) -> DataFrame:
     )
 
 
-def tally_records(records: DataFrame) -> DataFrame:
+def is_header(line: str) -> Column:
+    """Whether a line is exactly the header of the source in ``table_name``, a leading byte-order mark aside."""
+    headers = F.create_map(*[F.lit(text) for source in ALL_SOURCES for text in (source.name, source.header)])
+    expected = headers[F.col("table_name")]
+    return F.col(line).isin(expected, F.concat(F.lit("\ufeff"), expected))
+
+
+def _tally_records(records: DataFrame) -> DataFrame:
     """Per ``file_name``: how many records it has, how many of them are bad, and their size in bytes."""
     return (
         validate_records(records)
@@ -48,28 +58,25 @@ def tally_records(records: DataFrame) -> DataFrame:
 
 
 def judge_files(files: DataFrame) -> DataFrame:
-    """Give each file a ``status``, from its ``file_name``, ``header_line`` and count of ``bad_records``.
+    """Give each file a ``status``, from its ``file_name``, ``good_header`` and count of ``bad_records``.
 
     One fault refuses the whole file, because loading part of a month would pass for a complete one. Among the sound
     files for a month, the last by name is loaded and the others are superseded.
     """
-    headers = F.create_map(*[F.lit(text) for source in ALL_SOURCES for text in (source.name, source.header)])
-    header = F.regexp_replace("header_line", r"\A\x{FEFF}", "")
-    bad_name, bad_header, bad_records = REFUSALS
     refusal = (
-        F.when(F.col("table_name").isNull(), bad_name)
-        .when(~header.eqNullSafe(headers[F.col("table_name")]), bad_header)
-        .when(F.col("bad_records") > 0, bad_records)
+        F.when(F.col("table_name").isNull(), BAD_NAME)
+        .when(~F.col("good_header").eqNullSafe(True), BAD_HEADER)
+        .when(F.col("bad_records") > 0, BAD_RECORDS)
     )
     # A file without a destination competes with no other.
     rivals = Window.partitionBy("table_name", F.coalesce("partition_key", "file_name"))
     winner = F.max(F.when(F.col("status").isNull(), F.col("file_name"))).over(rivals)
     status = F.coalesce("status", F.when(F.col("file_name") == winner, LOAD).otherwise(SUPERSEDED))
-    return with_destination(files).withColumn("status", refusal).withColumn("status", status).drop("header_line")
+    return with_destination(files).withColumn("status", refusal).withColumn("status", status).drop("good_header")
 
 
 def select_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """Judge the listed files by their names, headers and records. Records of unlisted files are ignored."""
-    tallies = tally_records(records)
+    tallies = _tally_records(records)
     counted = files.join(tallies, "file_name", "left").withColumns({n: or_zero(n) for n in tallies.columns[1:]})
-    return judge_files(counted)
+    return judge_files(with_destination(counted).withColumn("good_header", is_header("header_line")))

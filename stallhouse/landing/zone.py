@@ -8,14 +8,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.landing.extracts import FOLDER_PREFIX, Delivery, Extract, landed_name, scan_extracts
-from stallhouse.landing.selection import LOAD, judge_files, with_destination
-from stallhouse.landing.validation import bad_records, is_bad_record, validate_records
+from stallhouse.functions.numbers import or_zero
+from stallhouse.landing.extracts import FOLDER_PREFIX, Delivery, chosen_extracts, landed_name, scan_extracts
+from stallhouse.landing.selection import BAD_RECORDS, is_header, judge_files, with_destination
+from stallhouse.landing.validation import is_bad_record, validate_records
 from stallhouse.operators.rows import small_frame, union_all
 from stallhouse.scratch import materialize
 from stallhouse.sources.csv_files import FILE_PATH, record_scan
 from stallhouse.sources.files import Entry, FileStore
-from stallhouse.sources.schemas import ALL_SOURCES, SOURCES_BY_NAME, Source
+from stallhouse.sources.schemas import ALL_SOURCES, Source
 
 
 class LandingZone:
@@ -46,34 +47,35 @@ class LandingZone:
         wanted = F.col("table_name").isin([source.name for source in sources])
         to_read = [paths[row.file_name] for row in listed.where(wanted).collect()]
 
-        unread = listed.where(wanted | F.col("table_name").isNull()).selectExpr(
-            "file_name", "CAST(NULL AS STRING) AS header_line", "0L AS record_count", "0L AS bad_records"
-        )
-        parts = union_all([unread, self._inspect_parts(to_read)]) if to_read else unread
-        same_header = F.min("header_line") == F.max("header_line")
-        files = parts.groupBy("file_name").agg(
-            F.when(same_header, F.min("header_line")).alias("header_line"),
-            F.sum("record_count").alias("record_count"),
-            F.sum("bad_records").alias("bad_records"),
+        reported = listed.where(wanted | F.col("table_name").isNull()).select("file_name")
+        parts = self._inspect_parts(to_read)
+        files = union_all([reported, parts]).groupBy("file_name").agg(
+            F.every("good_header").alias("good_header"),
+            or_zero(F.sum("record_count")).alias("record_count"),
+            or_zero(F.sum("bad_records")).alias("bad_records"),
         )
         verdicts = materialize(judge_files(files))
-        # At most one file per source and month is chosen.
-        chosen = verdicts.where(F.col("status") == LOAD).collect()
-        extracts = [Extract(SOURCES_BY_NAME[f.table_name], f.partition_key, f.file_name, paths[f.file_name]) for f in chosen]
-        return Delivery(verdicts, extracts)
+        return Delivery(verdicts, chosen_extracts(verdicts, paths))
+
+    def bad_records(self, verdicts: DataFrame) -> DataFrame:
+        """The records for which files were refused, with their text and what is wrong with it."""
+        paths = self.paths()
+        refused = [paths[row.file_name] for row in verdicts.where(F.col("status") == BAD_RECORDS).collect()]
+        validated = validate_records(self._records(refused))
+        bad = validated.where(is_bad_record() & ~is_header("record_text"))
+        return bad.select("file_name", "reason", "column_name", "record_text")
 
     def _inspect_parts(self, paths: Sequence[str]) -> DataFrame:
-        """One row per physical file. Its first record is its header, and is left out of both counts."""
-        records = validate_records(self._records(paths)).withColumn("bad", is_bad_record().cast("int"))
-        # Mapping the path to a name and back again would hide which record starts a part.
+        """One row per physical file. Its first record stands for its header, and is left out of both counts."""
+        bad = is_bad_record().cast("int")
         return (
-            records.groupBy("file_name", FILE_PATH)
+            validate_records(self._records(paths))
+            .groupBy("file_name", FILE_PATH)
             .agg(
-                F.min_by("record_text", "record_id").alias("header_line"),
+                F.min_by(is_header("record_text"), "record_id").alias("good_header"),
                 (F.count("*") - 1).alias("record_count"),
-                (F.sum("bad") - F.min_by("bad", "record_id")).alias("bad_records"),
+                (F.sum(bad) - F.min_by(bad, "record_id")).alias("bad_records"),
             )
-            .drop(FILE_PATH)
         )
 
     def _records(self, paths: Sequence[str]) -> DataFrame:

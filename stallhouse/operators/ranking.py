@@ -40,6 +40,12 @@ def with_running_totals(
     )
 
 
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int = 1) -> DataFrame:
+    """Each group's first rows, with their ``place``. Spark applies the limit in every task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1, without gaps."""
     return with_running_totals(rows, {name: F.lit(1)}, order, by)

@@ -35,6 +35,11 @@ def csv_scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> D
     return conform(rows.withColumn(FILE_PATH, F.col("_metadata.file_path")), schema)
 
 
+def csv_header(spark: SparkSession, path: str) -> str:
+    """The column names that a CSV data set starts with, joined by commas."""
+    return ",".join(spark.read.options(**_DIALECT, header=True).csv(literal_path(path)).columns)
+
+
 def record_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read CSV files as the unparsed ``record_text`` of each record, headers included.
 

@@ -45,6 +45,21 @@ class FileStore:
         found = ((status.getPath().toString(), status.isDirectory()) for status in system.listStatus(location))
         return sorted(Entry(path.rpartition("/")[2], path, is_folder) for path, is_folder in found)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._open(path)
+        return system.getContentSummary(location).getLength()
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._open(path)
+        system.mkdirs(location)
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a new place on the same storage, where nothing lies yet."""
+        system, location = self._open(path)
+        if self.exists(new_path) or not system.rename(location, self._path(new_path)):
+            raise OSError(f"Could not move {path} to {new_path}")
+
     def mark(self, path: str) -> None:
         """Leave an empty file, to record that a step is complete."""
         system, location = self._open(path)

@@ -12,6 +12,7 @@ from stallhouse.operators.rows import small_frame
 from stallhouse.sources.files import Entry, FileStore, literal_path
 
 MONTH = "_partition_month"
+NO_MONTH = "none"
 _VERSION = "_version"
 
 
@@ -27,6 +28,10 @@ class Table:
         self._schema = schema
         self._store = FileStore(spark)
 
+    def exists(self) -> bool:
+        """Whether a write of the table has ever begun."""
+        return self._store.exists(self.path)
+
     def is_complete(self) -> bool:
         """Whether a write of the whole table has finished."""
         return self._store.exists(f"{self.path}/_SUCCESS")
@@ -40,7 +45,7 @@ class Table:
         """The stored rows. A table with a declared schema reads as empty until it is first written."""
         if self._schema is None:
             return self.spark.read.parquet(literal_path(self.path))
-        if not self._store.exists(self.path):
+        if not self.exists():
             return small_frame(self.spark, [], self._schema)
         return self.spark.read.schema(self._schema).parquet(literal_path(self.path))
 
@@ -53,19 +58,19 @@ class Table:
         self._write_by_month(rows, "static")
         if not self.months():
             # Without any file, later readers could not tell the table's columns.
-            self._empty_month("none", rows)
+            self._empty_month(NO_MONTH, rows)
         return self.read()
 
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make the given months hold exactly ``rows`` and leave all others untouched.
+    def replace_months(self, rows: DataFrame, months: Collection[str], keep_others: bool = True) -> None:
+        """Make the given months hold exactly ``rows`` and, unless told otherwise, leave all others untouched.
 
-        Spark's dynamic overwrite only replaces the months that occur in the rows. A month whose files it left in place
-        has no rows any more, and is emptied.
+        Spark's dynamic overwrite only replaces the months that occur in the rows. A month that got no new files has
+        no rows any more, and is emptied.
         """
         before = {month: self._files(month) for month in months}
-        self._write_by_month(rows, "dynamic")
+        self._write_by_month(rows, "dynamic" if keep_others else "static")
         for month, files in before.items():
-            if self._files(month) == files:
+            if self._files(month) in (files, []):
                 self._empty_month(month, rows)
 
     def _files(self, month: str) -> list[Entry]:

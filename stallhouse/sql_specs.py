@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder, one file per result. A file may select from the input tables and from
-any other file by name. The jobs never run them: they are a second, independent definition for the tests to compare with.
+any other file by name; ``{name}`` pastes that file in place instead, so that it reads the tables defined around it. The
+jobs never run these statements: they are a second, independent definition for the tests to compare with.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_PASTED = re.compile(r"\{([a-z_]+)\}")
 
 
 @cache
@@ -35,10 +37,10 @@ def with_specs(statement: str) -> str:
                 needed[name] = _statements()[name]
 
     gather(statement)
-    if not needed:
-        return statement
-    definitions = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in needed.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement}\n)"
+    if needed:
+        definitions = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in needed.items())
+        statement = f"WITH {definitions}\nSELECT * FROM (\n{statement}\n)"
+    return _PASTED.sub(lambda match: spec(match[1]), statement)
 
 
 def spec(name: str) -> str:
