@@ -153,6 +153,7 @@ class Models:
 
     @cached_property
     def seller_order_sales(self) -> DataFrame:
+        """The seller-orders for readers that need no reviews."""
         if "partner_order_performance" in self.stored:
             return self.partner_order_performance
         return partner_orders.seller_order_sales(self.stg_order_items, self.stg_orders)
@@ -167,6 +168,13 @@ class Models:
     def partner_monthly_performance(self) -> DataFrame:
         return partners.partner_monthly_performance(self.partner_order_performance, self.dim_sellers)
 
+    @cached_property
+    def seller_lifetimes(self) -> DataFrame:
+        """The scorecard for readers that need no segments, and so no benchmarks."""
+        if "partner_scorecard" in self.stored:
+            return self.partner_scorecard
+        return partners.lifetime_measures(self.partner_order_performance, self.dim_sellers)
+
     @_storable
     def partner_scorecard(self) -> DataFrame:
         return partners.partner_scorecard(self.partner_order_performance, self.dim_sellers)

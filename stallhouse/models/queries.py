@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.models import marts, partner_orders, partners, reports, segments
+from stallhouse.models import marts, partner_orders, reports, segments
 from stallhouse.models.catalog import model_table, open_models
 from stallhouse.scratch import new_folder
 from stallhouse.sources.warehouse import Warehouse
@@ -123,9 +123,7 @@ def partner_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def portfolio_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five exact quantiles that sellers are judged against."""
-    models = open_models(spark, data_dir)
-    lifetimes = partners.lifetime_measures(models.partner_order_performance, models.dim_sellers)
-    return segments.portfolio_benchmarks(lifetimes)
+    return segments.portfolio_benchmarks(open_models(spark, data_dir).seller_lifetimes)
 
 
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +149,7 @@ def executive_kpi_cards(warehouse: Warehouse) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of revenue that the top tenth of sellers earn."""
-    return reports.revenue_concentration(open_models(spark, data_dir).partner_scorecard)
+    return reports.revenue_concentration(open_models(spark, data_dir).seller_lifetimes)
 
 
 def delivery_experience(spark: SparkSession, data_dir: str) -> DataFrame:

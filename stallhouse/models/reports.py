@@ -12,24 +12,20 @@ from stallhouse.operators.ranking import with_running_totals
 
 
 def ranked_by_revenue(scorecard: DataFrame) -> DataFrame:
-    """Sellers from the highest revenue down, with their rank and the revenue of all ranks up to theirs."""
+    """Each seller's rank by revenue and the revenue up to that rank, next to the number of ``sellers`` and their ``total``."""
     totals = {"revenue_rank": F.lit(1), "cumulative_revenue": F.col("item_revenue")}
     order = [F.desc_nulls_last("item_revenue"), F.asc("seller_id")]
     ranked = with_running_totals(scorecard.select("seller_id", "item_revenue"), totals, order)
-    return ranked.withColumn("cumulative_revenue", F.col("cumulative_revenue").cast(MONEY))
+    named = ranked.withColumnsRenamed({"final_revenue_rank": "sellers", "final_cumulative_revenue": "total"})
+    return named.withColumn("cumulative_revenue", F.col("cumulative_revenue").cast(MONEY))
 
 
 def revenue_concentration(scorecard: DataFrame, fraction: float = 0.10) -> DataFrame:
     """The share of revenue that the top ``fraction`` of sellers earn. A part of a seller counts as a whole one."""
     exact_fraction = Decimal(str(fraction))
-    top_size = scorecard.agg(F.ceil(F.count("*") * F.lit(exact_fraction))).scalar()
-    top_revenue = F.when(F.col("revenue_rank") <= top_size, F.col("item_revenue"))
+    last_of_top = ranked_by_revenue(scorecard).where(F.col("revenue_rank") == F.ceil(F.col("sellers") * exact_fraction))
     name = f"top_{(exact_fraction * 100).normalize():f}_percent_partner_revenue_share".replace(".", "_")
-    return (
-        ranked_by_revenue(scorecard)
-        .withColumn("top_revenue", top_revenue)
-        .agg(percentage(F.sum("top_revenue"), F.sum("item_revenue")).alias(name))
-    )
+    return last_of_top.agg(F.max(percentage("cumulative_revenue", "total")).alias(name))
 
 
 def delivery_experience(partner_orders: DataFrame) -> DataFrame:

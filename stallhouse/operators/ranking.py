@@ -14,11 +14,11 @@ from stallhouse.scratch import materialize
 def with_running_totals(
     rows: DataFrame, totals: Mapping[str, Column], order: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each named value, its sum over the group's rows up to and including this one. Null counts as 0.
+    """Add, for each named value, its sum over the group's rows up to this one, and as ``final_<name>`` over all of them.
 
     A window would sort each group in one task. Here the rows are cut into ranges of similar size, each range is summed
     on its own, and the totals of the ranges before it are added; only those totals, one row per range, meet in one
-    place. ``order`` should end in an id, so that a long run of equal values can be cut too.
+    place. ``order`` should end in an id, so that a long run of equal values can be cut too. Null counts as 0.
     """
     ranged = rows.repartitionByRange(*by, *order).withColumns(
         {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}
@@ -26,18 +26,21 @@ def with_running_totals(
     # Range bounds come from a sample, so both readers below must see the same stored assignment.
     ranged = materialize(ranged)
 
-    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    of_group = Window.partitionBy("_group").orderBy("_range")
+    earlier = of_group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
         ranged.groupBy("_group", "_range")
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select("_group", "_range", *[F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in totals])
+        .withColumns({f"_before_{name}": F.sum(name).over(earlier) for name in totals})
+        .withColumns({f"final_{name}": or_zero(F.sum(name).over(whole)) for name in totals})
+        .drop(*totals)
     )
 
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = ranged.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-    return within.join(carried, ["_group", "_range"]).select(
-        *rows.columns, *[(or_zero(f"_before_{name}") + or_zero(name)).alias(name) for name in totals]
-    )
+    running = [(or_zero(f"_before_{name}") + or_zero(name)).alias(name) for name in totals]
+    return within.join(carried, ["_group", "_range"]).select(*rows.columns, *running, *[f"final_{n}" for n in totals])
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int = 1) -> DataFrame:
@@ -48,4 +51,4 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1, without gaps."""
-    return with_running_totals(rows, {name: F.lit(1)}, order, by)
+    return with_running_totals(rows, {name: F.lit(1)}, order, by).drop(f"final_{name}")
