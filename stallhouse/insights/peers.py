@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import or_zero
+from stallhouse.models.partner_orders import order_sellers
 from stallhouse.models.segments import AT_RISK, MIN_ORDERS
 from stallhouse.operators.components import connected_components
 from stallhouse.operators.cooccurrence import sharing_two_groups
@@ -45,7 +46,7 @@ def shared_order_groups(items: DataFrame) -> DataFrame:
 
     Such sellers share reviews and delivery outcomes, so one's poor service shows up in the others' figures.
     """
-    memberships = materialize(items.selectExpr("seller_id AS member", "order_id AS group").dropna().distinct())
+    memberships = materialize(order_sellers(items).toDF("group", "member"))
     shared = sharing_two_groups(memberships)
     components = connected_components(shared.links).toDF("member", "group_id")
     sizes = components.groupBy("group_id").agg(F.count("*").alias("others"))

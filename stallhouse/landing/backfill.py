@@ -42,8 +42,10 @@ def copartition_by_parent_month(rows: DataFrame, months: DataFrame) -> DataFrame
     return skew_join(rows, months, "order_id").select(*rows.columns, MONTH)
 
 
-def write_landing_zone(spark: SparkSession, raw: RawTables, landing_dir: str) -> LandingZone:
-    """Write all eight sources as CSV extracts under ``landing_dir``, replacing those of an earlier backfill."""
+def write_landing_zone(
+    spark: SparkSession, raw: RawTables, landing_dir: str, sources: Sequence[Source] = ALL_SOURCES
+) -> LandingZone:
+    """Write the sources as CSV extracts under ``landing_dir``, replacing those of an earlier backfill."""
     months = materialize(purchase_months(raw(ORDERS)))
 
     def write(source: Source) -> None:
@@ -55,7 +57,7 @@ def write_landing_zone(spark: SparkSession, raw: RawTables, landing_dir: str) ->
         # Rebalancing turns a large month into many parts rather than one long task.
         csv_writer(named.hint("rebalance", "file_name")).partitionBy("file_name").save(f"{landing_dir}/{source.name}")
 
-    for_each(spark, ALL_SOURCES, write)
+    for_each(spark, sources, write)
     return LandingZone(spark, landing_dir)
 
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from stallhouse.landing import backfill, load, manifest, preview, selection, validation
 from stallhouse.landing.archive import LandingArchive, archived_records
 from stallhouse.landing.extracts import scan_extracts
+from stallhouse.landing.zone import landing_scan
 from stallhouse.operators.rows import empty_text_to_null
 from stallhouse.scratch import materialize, new_folder
+from stallhouse.sources.csv_files import csv_scan, csv_writer
 from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import (
     ALL_SOURCES,
     MONTHLY_SOURCES,
+    ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
     REVIEWS,
@@ -34,6 +37,34 @@ def backfilled_warehouse(spark: SparkSession, exports_dir: str, sources: Sequenc
     return warehouse
 
 
+def reviews_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reviews, the source with free text, as CSV and read them back. Only empty text changes, to null."""
+    path = f"{new_folder(spark, 'csv')}/reviews.csv"
+    csv_writer(flat_exports(spark, data_dir)(REVIEWS)).save(path)
+    return csv_scan(spark, [path], REVIEWS.schema).select(*REVIEWS.columns)
+
+
+def items_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported item with the month that it lands in, which is that of its order's purchase."""
+    raw = flat_exports(spark, data_dir)
+    items = backfill.copartition_by_parent_month(raw(ORDER_ITEMS), backfill.purchase_months(raw(ORDERS)))
+    return items.withColumnRenamed(MONTH, "partition_month")
+
+
+def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the exported orders by month, then find, judge and read those files without loading them."""
+    landing_dir = new_folder(spark, "landing")
+    backfill.write_landing_zone(spark, flat_exports(spark, data_dir), landing_dir, [ORDERS])
+    return landing_scan(spark, landing_dir, ORDERS).withColumnRenamed(MONTH, "partition_month")
+
+
+def reloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders after the re-sent months have replaced the stored ones."""
+    warehouse = backfilled_warehouse(spark, data_dir, [ORDERS])
+    load.load_delivery(warehouse, LandingArchive.open(spark, data_dir, [ORDERS]).restore(), [ORDERS])
+    return warehouse.raw(ORDERS)
+
+
 def landing_zone_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the exports into monthly CSV extracts, and account for every row."""
     raw, landing_dir = flat_exports(spark, data_dir), new_folder(spark, "landing")

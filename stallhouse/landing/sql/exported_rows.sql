@@ -8,10 +8,6 @@ WITH every_row(table_name, order_id, cells) AS (
     UNION ALL SELECT 'sellers', NULL, [unpack(COLUMNS(*)::VARCHAR)] FROM raw_sellers
     UNION ALL SELECT 'products', NULL, [unpack(COLUMNS(*)::VARCHAR)] FROM raw_products
     UNION ALL SELECT 'category_translation', NULL, [unpack(COLUMNS(*)::VARCHAR)] FROM raw_category_translation
-), months AS (
-    SELECT nullif(order_id, '') AS order_id, max(strftime(order_purchase_timestamp, '%Y-%m')) AS month
-    FROM raw_orders
-    GROUP BY ALL
 )
-SELECT table_name, if(monthly, month, 'whole') AS partition_key, [nullif(cell, '') FOR cell IN cells] AS cells
-FROM every_row JOIN source_columns ON source = table_name LEFT JOIN months USING (order_id)
+SELECT table_name, if(monthly, partition_month, 'whole') AS partition_key, [nullif(cell, '') FOR cell IN cells] AS cells
+FROM every_row JOIN source_columns ON source = table_name LEFT JOIN purchase_months USING (order_id)

@@ -1,0 +1,3 @@
+SELECT nullif(COLUMNS('_id$|status'), ''), COLUMNS('_(timestamp|at|date)$'),
+       'orders_' || partition_month || '.csv' AS file_name, partition_month
+FROM raw_orders JOIN purchase_months USING (order_id)

@@ -1,0 +1,2 @@
+SELECT nullif(COLUMNS('_id$'), ''), review_score, nullif(COLUMNS('_comment_'), ''), COLUMNS('_(date|timestamp)$')
+FROM raw_reviews

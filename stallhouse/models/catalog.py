@@ -71,8 +71,7 @@ class Models:
     @classmethod
     def of(cls, warehouse: Warehouse) -> Models:
         """The models of a warehouse, using every table that a build has completed."""
-        if not warehouse.exists():
-            raise FileNotFoundError(f"No warehouse at {warehouse.root}")
+        warehouse.required()
         stored = [name for name in STORED_MODELS if model_table(warehouse, name).is_complete()]
         return cls(warehouse.spark, warehouse.raw, warehouse, stored)
 

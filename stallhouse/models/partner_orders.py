@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.functions.dates import month_start
 from stallhouse.functions.delivery import delivery_outcome
 from stallhouse.functions.numbers import MONEY, money_sum
 from stallhouse.functions.text import composite_key
@@ -21,6 +20,11 @@ LOW_SCORE = 2
 _OUTCOME = ("is_delivered", "is_cancelled", "is_late", "delivery_days")
 
 
+def order_sellers(items: DataFrame) -> DataFrame:
+    """The known sellers of each order, once each."""
+    return items.select("order_id", "seller_id").dropna().distinct()
+
+
 def reviews_by_order(reviews: DataFrame) -> DataFrame:
     """One mean score per reviewed order, so that joining reviews cannot multiply revenue."""
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
@@ -57,7 +61,7 @@ def with_reviews(sales: DataFrame, reviews: DataFrame) -> DataFrame:
         "order_id",
         "customer_id",
         "order_date",
-        month_start("order_date").alias("order_month"),
+        "order_month",
         "order_status",
         "item_count",
         *MONEY_TALLIES,
@@ -80,4 +84,4 @@ def _sales() -> list[Column]:
 def _state(purchase_date: str) -> list[Column]:
     """One state for an order whose rows may disagree: the earliest date and the greatest of everything else."""
     greatest = [F.max(name).alias(name) for name in ("order_status", *_OUTCOME)]
-    return [F.min(purchase_date).alias("order_date"), *greatest]
+    return [F.min(purchase_date).alias("order_date"), F.trunc(F.min(purchase_date), "month").alias("order_month"), *greatest]

@@ -135,16 +135,11 @@ def partner_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio in one row. It is stored once, so that showing the KPI cards never recomputes it."""
     models = open_models(spark, data_dir)
     if "partner_kpi_summary" in models.stored:
-        return executive_kpi_cards(models.warehouse)
+        return reports.executive_kpi_cards(models.warehouse)
     warehouse = Warehouse(spark, new_folder(spark, "kpi"))
     summary = models.reusing("partner_order_performance").partner_kpi_summary
     model_table(warehouse, "partner_kpi_summary").replace(summary)
-    return executive_kpi_cards(warehouse)
-
-
-def executive_kpi_cards(warehouse: Warehouse) -> DataFrame:
-    """The KPI cards, served from the stored summary."""
-    return model_table(warehouse, "partner_kpi_summary").read()
+    return reports.executive_kpi_cards(warehouse)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from stallhouse.landing.backfill import write_landing_zone
 from stallhouse.landing.extracts import scan_extracts
 from stallhouse.landing.queries import backfilled_warehouse
 from stallhouse.models.catalog import Models, model_table
+from stallhouse.operators.rows import small_frame
 from stallhouse.plans import build, incremental, seller_history
-from stallhouse.plans.elt import run_elt
+from stallhouse.plans.elt import run_clean, run_elt
 from stallhouse.plans.export import DashboardExport
 from stallhouse.quality.quarantine import Quarantine
 from stallhouse.scratch import new_folder
@@ -48,13 +49,11 @@ def elt_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_clean_run_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad rows, run the whole job on the rest, and return the scorecard as it was published."""
-    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
-    quarantine.sort(flat_exports(spark, data_dir))
-    zone = write_landing_zone(spark, quarantine.kept, new_folder(spark, "landing"))
-    export = DashboardExport(_new_warehouse(spark), new_folder(spark, "dashboard"))
-    if run_elt(export.warehouse, zone, export.output_dir).published:
-        return export.read("partner_scorecard")
-    return Models(spark, lambda source: quarantine.kept(source).where("false")).partner_scorecard
+    exports, quarantine = flat_exports(spark, data_dir), Quarantine(spark, new_folder(spark, "quarantine"))
+    warehouse, export_dir = _new_warehouse(spark), new_folder(spark, "dashboard")
+    if run_clean(exports, quarantine, new_folder(spark, "landing"), warehouse, export_dir).published:
+        return DashboardExport(warehouse, export_dir).read("partner_scorecard")
+    return Models(spark, lambda source: small_frame(spark, [], source.schema)).partner_scorecard
 
 
 def _refreshed(spark: SparkSession, folder: str, sources: Sequence[Source], *names: str) -> DataFrame:

@@ -1,14 +1,13 @@
-WITH dated AS (
-    SELECT order_id FROM raw_orders WHERE order_id <> '' AND order_purchase_timestamp IS NOT NULL
-), landed_orders AS (
-    SELECT nullif(COLUMNS('_id$|status'), ''), COLUMNS('_(timestamp|at|date)$') FROM raw_orders SEMI JOIN dated USING (order_id)
+WITH landed_order_rows AS (
+    SELECT nullif(COLUMNS('_id$|status'), ''), COLUMNS('_(timestamp|at|date)$')
+    FROM raw_orders SEMI JOIN purchase_months USING (order_id)
 ), landed_items AS (
     SELECT * REPLACE (nullif(product_id, '') AS product_id, nullif(seller_id, '') AS seller_id)
-    FROM raw_order_items SEMI JOIN dated USING (order_id)
+    FROM raw_order_items SEMI JOIN purchase_months USING (order_id)
 ), landed_payments AS (
-    SELECT * FROM raw_payments SEMI JOIN dated USING (order_id)
+    SELECT * FROM raw_payments SEMI JOIN purchase_months USING (order_id)
 ), landed_reviews AS (
-    SELECT * REPLACE (nullif(review_id, '') AS review_id) FROM raw_reviews SEMI JOIN dated USING (order_id)
+    SELECT * REPLACE (nullif(review_id, '') AS review_id) FROM raw_reviews SEMI JOIN purchase_months USING (order_id)
 ), landed_customers AS (
     SELECT nullif(COLUMNS(*), '') FROM raw_customers
 ), landed_products AS (
@@ -17,7 +16,7 @@ WITH dated AS (
 ), landed_translation AS (
     SELECT nullif(COLUMNS(*), '') FROM raw_category_translation
 ), layers AS (
-    WITH raw_orders AS (FROM landed_orders), raw_order_items AS (FROM landed_items),
+    WITH raw_orders AS (FROM landed_order_rows), raw_order_items AS (FROM landed_items),
          raw_payments AS (FROM landed_payments), raw_reviews AS (FROM landed_reviews),
          raw_customers AS (FROM landed_customers), raw_sellers AS (FROM first_sellers),
          raw_products AS (FROM landed_products), raw_category_translation AS (FROM landed_translation),

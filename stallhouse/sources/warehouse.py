@@ -36,6 +36,12 @@ class Warehouse:
         store = FileStore(self.spark)
         return any(store.exists(f"{self.root}/{layer}") for layer in ("raw", "marts", "analytics"))
 
+    def required(self) -> Warehouse:
+        """This warehouse, for a job that makes no sense on a missing one."""
+        if not self.exists():
+            raise FileNotFoundError(f"No warehouse at {self.root}")
+        return self
+
     def table(self, layer: str, name: str) -> Table:
         """A model or report."""
         path = f"{self.root}/{layer}/{name}"

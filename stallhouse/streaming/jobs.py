@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from stallhouse.models.catalog import Models
+from stallhouse.models.partner_orders import order_sellers
 from stallhouse.scratch import materialize
 from stallhouse.streaming import transforms
 from stallhouse.streaming.inbox import LANDING_RECORDS, Inbox
@@ -41,7 +42,7 @@ def payment_alerts(inbox: Inbox, folder: str, fixed: Models) -> Sink:
 
 def review_score_windows(inbox: Inbox, folder: str, fixed: Models) -> Sink:
     """Keep each seller's review scores over sliding four-week windows current."""
-    sellers = materialize(transforms.order_sellers(fixed.stg_order_items))
+    sellers = materialize(order_sellers(fixed.stg_order_items))
     windows = transforms.review_score_windows(inbox.stream("reviews"), sellers)
     return UpsertSink(windows, folder, ["seller_id", "window_start"])
 

@@ -114,11 +114,6 @@ def review_score_windows(raw_reviews: DataFrame, order_sellers: DataFrame) -> Da
     )
 
 
-def order_sellers(items: DataFrame) -> DataFrame:
-    """The known sellers of each order, once each."""
-    return items.select("order_id", "seller_id").dropna().distinct()
-
-
 def _answered(raw_reviews: DataFrame) -> DataFrame:
     """Each scored and answered review, the first time that it is seen."""
     reviews = raw_reviews.selectExpr("review_id", "order_id", "review_score", "review_answer_timestamp AS answered_at")
