@@ -4,8 +4,9 @@ Sellers are contacted after a bad spell, and most would recover anyway, so befor
 Each contacted seller is instead compared with the sellers of the same state who could have been contacted in the same
 week but had not been yet, allowing for each one's size, recent record and long-run record.
 
-The estimate is that of contacting now rather than later or never. It holds if nothing else that decided who was
-contacted also foretold their service.
+Some of those sellers are themselves contacted before the horizon ends. Leaving them out would keep only the ones who did
+well, so they stay in, and the difference is scaled up for the share of their orders that came after a contact. The
+estimate holds if nothing else that decided who was contacted also foretold their service.
 """
 
 from __future__ import annotations
@@ -57,48 +58,63 @@ def contact_effects(
     spread = NormalDist().inv_cdf((1 + confidence) / 2)
 
     def estimate(case: tuple[str, int]) -> tuple:
-        part, whole = (f"{tally}_{case[1]}d" for tally in OUTCOMES[case[0]])
-        rows = weeks.where(F.col(whole) > 0).withColumns({"rate": ratio(part, whole), "weight": F.col(whole)})
-        [(contacted, compared, rate)] = rows.agg(
-            F.count_if(F.col("contacted") == 1),
-            F.count_distinct(F.when(F.col("contacted") == 0, F.col("seller_id"))),
-            ratio(F.expr(f"sum(contacted * {part})"), F.expr(f"sum(contacted * {whole})")),
+        outcome, horizon = case
+        rows = weeks.select("*", f"{outcome}_{horizon}d.*").where("weight > 0")
+        [(contacted, compared, rate)] = rows.selectExpr(
+            "count_if(assigned = 1)",
+            "count(DISTINCT IF(assigned = 0, seller_id, NULL))",
+            "try_divide(sum(assigned * weight * outcome), sum(assigned * weight))",
         ).collect()
-        effect = effect_within_strata(rows, "rate", "contacted", controls, ["queue_date", "seller_state"], "seller_id")
+        observed = (outcome, horizon, contacted, compared, rate)
+        effect = effect_within_strata(rows, controls, ["queue_date", "seller_state"], "seller_id")
         if effect is None:
-            return (*case, contacted, compared, rate)
-        value, margin = effect.value, spread * effect.standard_error
-        return (*case, contacted, compared, rate, rate - value, value, effect.standard_error, value - margin, value + margin)
+            return observed
+        value, error = effect.value, effect.standard_error
+        return (*observed, rate - value, value, error, value - spread * error, value + spread * error)
 
     estimates = for_each(weeks.sparkSession, product(OUTCOMES, HORIZON_DAYS), estimate)
     return small_frame(weeks.sparkSession, estimates.values(), _SCHEMA)
 
 
 def _seller_weeks(contacts: DataFrame, standing: DataFrame, days: DataFrame) -> DataFrame:
-    """Each week in which a seller could be contacted for the first time, with their record up to it and tallies after."""
-    first_contacts = contacts.groupBy("seller_id").agg(F.min(week_start("contact_date")).alias("contact_week"))
+    """Each week in which a seller could first be contacted, with their record up to it and their service after it."""
+    first_contacts = contacts.groupBy("seller_id").agg(F.min("contact_date").alias("contact_date"))
+    monday, contact_week = F.col("queue_date"), week_start("contact_date")
     candidates = (
         standing.join(first_contacts, "seller_id", "left")
-        .where("contact_week IS NULL OR queue_date <= contact_week")
-        .selectExpr("seller_id", "queue_date", "DOUBLE(queue_date <=> contact_week) AS contacted", "ln(order_count) AS log_orders")
+        .where(contact_week.isNull() | (monday <= contact_week))
+        .select(
+            "seller_id",
+            "queue_date",
+            "contact_date",
+            monday.eqNullSafe(contact_week).cast("double").alias("assigned"),
+            F.ln("order_count").alias("log_orders"),
+        )
     )
     [usual] = days.agg(*[or_zero(ratio(F.sum(part), F.sum(whole))) for part, whole in OUTCOMES.values()]).collect()
-    offset = F.datediff("order_date", "queue_date")
+    offset = F.datediff("order_date", monday)
 
     def total(tally: str, when: Column) -> Column:
         return or_zero(F.sum(F.when(when, F.col(tally))))
 
-    spans = {"recent": offset.between(-7 * WINDOW_WEEKS, -1), "lifetime": offset < 0}
-    records = [
-        ((total(part, when) + _PRIOR_ORDERS * rate) / (total(whole, when) + _PRIOR_ORDERS)).alias(f"{span}_{outcome}")
-        for span, when in spans.items()
-        for (outcome, (part, whole)), rate in zip(OUTCOMES.items(), usual)
-    ]
-    follow_ups = [
-        total(tally, offset.between(0, horizon - 1)).alias(f"{tally}_{horizon}d")
-        for horizon in HORIZON_DAYS
-        for tallies in OUTCOMES.values()
-        for tally in tallies
-    ]
+    def record(part: str, whole: str, usual_rate: float, when: Column) -> Column:
+        return (total(part, when) + _PRIOR_ORDERS * usual_rate) / (total(whole, when) + _PRIOR_ORDERS)
+
+    def follow_up(part: str, whole: str, when: Column) -> Column:
+        """The rate, the orders behind it, and the share of those that came after the seller's contact."""
+        orders, after_contact = total(whole, when), total(whole, when & F.expr("order_date >= contact_date"))
+        return F.struct(
+            ratio(total(part, when), orders).alias("outcome"),
+            orders.alias("weight"),
+            ratio(after_contact, orders).alias("treated"),
+        )
+
+    measures = []
+    for (outcome, tallies), usual_rate in zip(OUTCOMES.items(), usual):
+        measures += [
+            record(*tallies, usual_rate, offset.between(-7 * WINDOW_WEEKS, -1)).alias(f"recent_{outcome}"),
+            record(*tallies, usual_rate, offset < 0).alias(f"lifetime_{outcome}"),
+            *[follow_up(*tallies, offset.between(0, n - 1)).alias(f"{outcome}_{n}d") for n in HORIZON_DAYS],
+        ]
     # A seller has at most one row per Monday on one side and per day on the other.
-    return candidates.join(days, "seller_id").groupBy(*candidates.columns).agg(*records, *follow_ups)
+    return candidates.join(days, "seller_id").groupBy(*candidates.columns).agg(*measures)

@@ -23,9 +23,9 @@ _MEMORY_DAYS = 90
 _DAYS_PER_MONTH = 365.25 / 12
 
 
-def _daily_sales(seller_orders: DataFrame) -> DataFrame:
-    dated = seller_orders.dropna(subset=["seller_id", "order_date"])
-    return dated.groupBy("seller_id", "order_date").agg(F.count("*").alias("orders"), F.sum("item_revenue").alias("revenue"))
+def _daily_sales(rows: DataFrame, orders: Column, revenue: str) -> DataFrame:
+    days = rows.dropna(subset=["seller_id", "order_date"]).groupBy("seller_id", "order_date")
+    return days.agg(orders.alias("orders"), F.sum(revenue).alias("revenue"))
 
 
 def churn_risk(seller_orders: DataFrame, as_of: date, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def churn_risk(seller_orders: DataFrame, as_of: date, folder: str) -> DataFrame:
     }
     cutoffs = F.lit([as_of - timedelta(days=lag) for lag in (0, *_TRAINING_LAGS)])
     sellers = materialize(
-        _daily_sales(seller_orders)
+        _daily_sales(seller_orders, F.count("*"), "item_revenue")
         .withColumn("cutoff", F.explode(cutoffs))
         .groupBy("seller_id", "cutoff")
         .agg(
@@ -67,7 +67,7 @@ def churn_risk(seller_orders: DataFrame, as_of: date, folder: str) -> DataFrame:
     return risks
 
 
-def revenue_forecast(seller_orders: DataFrame, as_of: date) -> DataFrame:
+def revenue_forecast(items: DataFrame, as_of: date) -> DataFrame:
     """Each seller's revenue in the three months from ``as_of``, the first of a month, next to what they did earn.
 
     The forecast is the seller's monthly revenue with earlier days fading exponentially, times the chance that a month
@@ -86,7 +86,7 @@ def revenue_forecast(seller_orders: DataFrame, as_of: date) -> DataFrame:
         return F.struct(month.alias("forecast_month"), actual.alias("actual_revenue"), forecast.alias("forecast_revenue"))
 
     return (
-        _daily_sales(seller_orders)
+        _daily_sales(items, F.count_distinct("order_id"), "price")
         .groupBy("seller_id")
         .agg(F.max(age).alias("tenure"), F.array(*map(outcome, range(FORECAST_MONTHS))).alias("months"))
         .where(F.col("tenure") > 0)

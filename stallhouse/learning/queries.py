@@ -42,7 +42,7 @@ def partner_churn_model(
 
 def partner_revenue_forecast(spark: SparkSession, data_dir: str, as_of: date = date(2018, 8, 1)) -> DataFrame:
     """Each seller's forecast and actual revenue in the month of ``as_of`` and the two after it."""
-    return outlook.revenue_forecast(open_models(spark, data_dir).seller_order_sales, as_of.replace(day=1))
+    return outlook.revenue_forecast(open_models(spark, data_dir).fact_order_items, as_of.replace(day=1))
 
 
 def partner_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

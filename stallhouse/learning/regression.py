@@ -68,27 +68,28 @@ class Estimate:
 
 
 def effect_within_strata(
-    rows: DataFrame, outcome: str, treatment: str, controls: Sequence[str], strata: Sequence[str], cluster: str
+    rows: DataFrame, controls: Sequence[str], strata: Sequence[str], cluster: str
 ) -> Estimate | None:
-    """The coefficient of ``treatment`` in a regression, weighted by ``weight``, with an intercept for every stratum.
+    """The effect of ``treated`` on ``outcome``, from the part of the treatment that is due to being ``assigned`` to it.
 
-    The standard error allows for any dependence between rows of one ``cluster``. There is no estimate if the strata and
-    controls leave the treatment no variation of its own.
+    This is two-stage least squares, weighted by ``weight``, with the controls and an intercept for every stratum. The
+    standard error allows for any dependence between rows of one ``cluster``. There is no estimate if, given strata and
+    controls, the assignment makes no difference to the treatment.
     """
-    terms = [treatment, *controls]
-    columns = [*terms, outcome]
-    means = rows.groupBy(*strata).agg(*[F.expr(f"sum(weight * {name}) / sum(weight) AS _mean_{name}") for name in columns])
-    centred = materialize(
-        skew_join(rows, means, strata).selectExpr(cluster, "weight", *[f"{name} - _mean_{name} AS {name}" for name in columns])
-    )
-    [(products,)] = centred.agg(_sums_of_products(terms, columns, "weight")).collect()
+    terms, instruments = ["treated", *controls], ["assigned", *controls]
+    columns = ["outcome", "assigned", *terms]
+    means = rows.groupBy(*strata).agg(*[F.expr(f"sum(weight * {c}) / sum(weight) AS _mean_{c}") for c in columns])
+    deviations = [f"{column} - _mean_{column} AS {column}" for column in columns]
+    centred = materialize(skew_join(rows, means, strata).selectExpr(cluster, "weight", *deviations))
+
+    [(products,)] = centred.agg(_sums_of_products(instruments, [*terms, "outcome"], "weight")).collect()
     gram, moments = np.array(products)[:, :-1], np.array(products)[:, -1]
-    inverse = np.linalg.pinv(gram, rcond=1e-10, hermitian=True)
-    if gram[0, 0] < 1e-9 or not np.isclose(inverse[0] @ gram[:, 0], 1):
+    inverse = np.linalg.pinv(gram, rcond=1e-10)
+    if abs(gram[0, 0]) < 1e-9 or not np.isclose(inverse[0] @ gram[:, 0], 1):
         return None
 
     coefficients = inverse @ moments
-    influence = F.col("weight") * (F.col(outcome) - _dot(terms, coefficients)) * _dot(terms, inverse[0])
+    influence = F.col("weight") * (F.col("outcome") - _dot(terms, coefficients)) * _dot(instruments, inverse[0])
     per_cluster = centred.groupBy(cluster).agg(F.sum(influence).alias("influence"))
     [(squares, clusters)] = per_cluster.agg(F.sum(F.col("influence") ** 2), F.count("*")).collect()
     return Estimate(float(coefficients[0]), (squares * clusters / max(clusters - 1, 1)) ** 0.5)

@@ -74,7 +74,7 @@ def partner_kpi_summary(partner_orders: DataFrame, scorecard: DataFrame) -> Data
     """One row for the whole portfolio. Rates pool all seller-orders, also those of unknown sellers."""
 
     def sellers_in(segment: str) -> Column:
-        return scorecard.agg(F.sum((F.col("partner_segment") == segment).cast("long"))).scalar()
+        return scorecard.agg(F.sum((F.col("partner_segment") == segment).cast("long")).alias("sellers")).scalar()
 
     tallied = partner_orders.agg(
         *measures.tallies(TALLIES),
