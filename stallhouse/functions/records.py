@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructType, TimestampNTZType
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
@@ -21,6 +21,23 @@ _WRITTEN_AS = {
     TimestampNTZType: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z",
 }
 
+# The usual spellings, narrowed until every match is certain to be valid: short numbers, and days that exist every year.
+_CERTAINLY_VALID = {
+    StringType: _FIELD,
+    IntegerType: r"-?[0-9]{1,9}|",
+    DecimalType: r"-?[0-9]{1,8}\.[0-9][0-9]|",
+    TimestampNTZType: (
+        r"[12][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+        r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]|"
+    ),
+}
+
+
+def is_certainly_valid(record: Column, schema: StructType) -> Column:
+    """A shortcut: one match clears nearly all good records. False only means that the record needs a closer look."""
+    fields = ",".join(f"(?:{_CERTAINLY_VALID[type(column.dataType)]})" for column in schema)
+    return record.rlike(rf"\A{fields}\z")
+
 
 def is_well_quoted(record: Column) -> Column:
     """True unless a quote is unclosed or misplaced, or a line break stands outside quotes."""

@@ -26,7 +26,9 @@ def weekly_standing(days: DataFrame) -> DataFrame:
 
     Every seller in the window counts towards that Monday's benchmarks, however few orders they had.
     """
-    weeks = days.groupBy("seller_id", week_start("order_date").alias("week")).agg(*measures.added_up())
+    # Shuffling by seller before each week is copied to its 13 Mondays spares shuffling the copies.
+    by_seller = days.repartition("seller_id")
+    weeks = by_seller.groupBy("seller_id", week_start("order_date").alias("week")).agg(*measures.added_up())
     windows = (
         weeks.withColumn("queue_date", F.explode(weeks_from("week", range(1, WINDOW_WEEKS + 1))))
         .where(F.col("queue_date").between(CALENDAR_START, CALENDAR_END))

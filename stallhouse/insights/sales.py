@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import month_start, months_apart
@@ -57,29 +55,46 @@ def category_mix(items: DataFrame) -> DataFrame:
 def revenue_cube(items: DataFrame) -> DataFrame:
     """Sales by month, category and customer state with all subtotals. ``level`` has a bit for each rolled-up column.
 
-    Distinct counts do not add up, so each subtotal needs its orders and sellers again. The items are first reduced to
-    one row of totals per finest cell, one per order in it and one per seller in it; only those are rolled up.
+    Distinct counts do not add up, and a plain cube would shuffle every order and seller once per level. Here each marks,
+    for every level, one of its finest cells in each group that it belongs to. The marks do add up, like the amounts.
     """
-    is_totals = F.grouping("order_id") + F.grouping("seller_id") == 2
-    totals = {"item_count": F.count("*"), "item_revenue": F.sum("price"), "freight_value": F.sum("freight_value")}
     ids = ("order_id", "seller_id")
-    reduced = (
+    totals = {"item_count": F.count("*"), "item_revenue": F.sum("price"), "freight_value": F.sum("freight_value")}
+    is_seller_row = F.grouping("order_id") == 1
+    # One row per finest cell and order, and one per cell and seller, so no id has more rows than there are cells.
+    cells = (
         items.withColumn("order_month", month_start("order_date"))
-        .groupingSets([_CUBE, *[(*_CUBE, name) for name in ids]], *_CUBE, *ids)
-        .agg(*[F.when(is_totals, total).alias(name) for name, total in totals.items()])
+        .groupingSets([(*_CUBE, name) for name in ids], *_CUBE, *ids)
+        .agg(*[F.when(is_seller_row, total).alias(name) for name, total in totals.items()])
+        .repartition(*ids)
     )
 
-    subsets = [subset for size in range(len(_CUBE) + 1) for subset in combinations(_CUBE, size)]
-    rolled_up = reduced.groupingSets([(*ids, *subset) for subset in subsets], *ids, *_CUBE).agg(
-        F.grouping_id().cast("int").alias("level"), *[F.sum(name).alias(name) for name in totals]
+    def marks(level: int) -> Column:
+        kept = [name for bit, name in enumerate(reversed(_CUBE)) if not level >> bit & 1]
+        # Every subset of three columns starts one of their three rotations, so three sorts serve all eight levels.
+        rotations = (_CUBE[start:] + _CUBE[:start] for start in range(len(_CUBE)))
+        order = next(rotation for rotation in rotations if set(rotation[: len(kept)]) == set(kept))
+        group = F.struct(F.lit(level), *kept)
+        return ~F.lag(group).over(Window.partitionBy(*ids).orderBy(*order)).eqNullSafe(group)
+
+    levels = range(2 ** len(_CUBE))
+    finest = (
+        cells.withColumns({f"marks_{level}": marks(level) for level in levels})
+        .groupBy(*_CUBE)
+        .agg(
+            *[F.sum(name).alias(name) for name in totals],
+            *[F.array(*[F.count(F.when(F.col(f"marks_{n}"), F.col(name))) for n in levels]).alias(name) for name in ids],
+        )
     )
-    return rolled_up.groupBy("level", *_CUBE).agg(
+    rolled_up = finest.cube(*_CUBE).agg(
+        F.grouping_id().cast("int").alias("level"),
         F.sum("item_count").alias("item_count"),
-        F.count("order_id").alias("order_count"),
-        F.count("seller_id").alias("seller_count"),
+        *[F.array(*[F.sum(F.col(name)[level]) for level in levels]).alias(name) for name in ids],
         money_sum("item_revenue").alias("item_revenue"),
         money_sum("freight_value").alias("freight_value"),
     )
+    counts = ["item_count", "order_id[level] AS order_count", "seller_id[level] AS seller_count"]
+    return rolled_up.selectExpr("level", *_CUBE, *counts, "item_revenue", "freight_value")
 
 
 def payment_method_mix(payments: DataFrame) -> DataFrame:

@@ -7,17 +7,16 @@ if Spark wrote it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stallhouse.landing.selection import LOAD
-from stallhouse.operators.rows import small_frame
+from stallhouse.operators.rows import union_all
 from stallhouse.sources.csv_files import FILE_PATH, csv_scan
-from stallhouse.sources.schemas import SOURCES_BY_NAME, TEXT, Source, columns
+from stallhouse.sources.schemas import SOURCES_BY_NAME, Source
 from stallhouse.sources.tables import MONTH
 
 FOLDER_PREFIX = "file_name="
@@ -31,6 +30,7 @@ class Extract:
     partition_key: str
     file_name: str
     path: str
+    splittable: bool = False
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,12 @@ class Delivery:
     extracts: Sequence[Extract]
 
 
-def chosen_extracts(verdicts: DataFrame, paths: Mapping[str, str]) -> list[Extract]:
+def chosen_extracts(verdicts: DataFrame, paths: Mapping[str, str], splittable: Collection[str] = ()) -> list[Extract]:
     """The files that were judged fit to load, which are at most one per source and month."""
+    chosen = verdicts.where(F.col("status") == LOAD).select("table_name", "partition_key", "file_name").collect()
     return [
-        Extract(SOURCES_BY_NAME[file.table_name], file.partition_key, file.file_name, paths[file.file_name])
-        for file in verdicts.where(F.col("status") == LOAD).collect()
+        Extract(SOURCES_BY_NAME[table_name], partition_key, name, paths[name], name in splittable)
+        for table_name, partition_key, name in sorted(chosen)
     ]
 
 
@@ -64,22 +65,21 @@ def landed_name(path: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     marker = f"/{FOLDER_PREFIX}"
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    # Spark escapes the value in a partition folder's name, and the path as a URL escapes it once more.
-    partition_value = decoded(decoded(F.substring_index(F.substring_index(path, marker, -1), "/", 1)))
-    return (
-        F.when(path.contains(marker), partition_value)
-        .when(folder.endswith(".csv"), decoded(folder))
-        .otherwise(decoded(F.substring_index(path, "/", -1)))
+    name = (
+        F.when(path.contains(marker), F.substring_index(F.substring_index(path, marker, -1), "/", 1))
+        .when(path.rlike(r"\.csv/[^/]++\z"), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
+        .otherwise(F.substring_index(path, "/", -1))
     )
+    # The path is a URL, and Spark has escaped the value in a partition folder's name once before that.
+    return F.when(~path.contains("%"), name).when(path.contains(marker), decoded(decoded(name))).otherwise(decoded(name))
 
 
 def scan_extracts(spark: SparkSession, source: Source, extracts: Iterable[Extract]) -> DataFrame:
     """The typed rows of a source's extracts, with their ``file_name`` and, if monthly, the month in that name."""
-    paths = [extract.path for extract in extracts if extract.source == source]
-    if paths:
-        rows = csv_scan(spark, paths, source.schema).withColumn("file_name", landed_name(F.col(FILE_PATH)))
-    else:
-        rows = small_frame(spark, [], StructType([*source.schema, *columns(file_name=TEXT)]))
+    paths: dict[bool, list[str]] = {False: []}
+    for extract in by_source(extracts).get(source, []):
+        paths.setdefault(extract.splittable, []).append(extract.path)
+    scans = [csv_scan(spark, group, source.schema, splittable) for splittable, group in paths.items()]
+    rows = union_all(scans).withColumn("file_name", landed_name(F.col(FILE_PATH))).drop(FILE_PATH)
     month = F.substring("file_name", len(source.name) + 2, len("YYYY-MM"))
-    return (rows.withColumn(MONTH, month) if source.monthly else rows).drop(FILE_PATH)
+    return rows.withColumn(MONTH, month) if source.monthly else rows

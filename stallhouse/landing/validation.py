@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.functions.records import is_invalid, is_well_quoted, parse, split_fields, unquote
+from stallhouse.functions.records import is_certainly_valid, is_invalid, is_well_quoted, parse, split_fields, unquote
 from stallhouse.operators.rows import with_column_once
-from stallhouse.sources.schemas import ALL_SOURCES, TEXT, Source
+from stallhouse.sources.schemas import ALL_SOURCES, AMOUNT, COUNT, TIME, Source
 
 
-def _field(position: int) -> Column:
-    return unquote(F.get("fields", position))
+def _per_source(value_for: Callable[[Source], Column]) -> Column:
+    """One expression that takes ``value_for(source)`` for the source in ``table_name``."""
+    table_name = F.col("table_name")
+    return F.coalesce(*[F.when(table_name == source.name, value_for(source)) for source in ALL_SOURCES])
 
 
-def _per_source(value_for) -> Column:
-    """One expression that takes ``value_for(source)`` for the source in ``table_name``."""
-    return F.coalesce(*[F.when(F.col("table_name") == source.name, value_for(source)) for source in ALL_SOURCES])
+def _described_columns(source: Source) -> Column:
+    described = [f"struct('{c.name}' AS name, '{c.dataType.simpleString()}' AS kind)" for c in source.schema]
+    return F.expr(f"array({', '.join(described)})")
+
+
+def _fault(reason: str, column_name: Column | None = None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
 
 
-def _first_invalid_column(source: Source) -> Column:
-    typed = [(position, column) for position, column in enumerate(source.schema) if column.dataType != TEXT]
-    invalid = [F.when(is_invalid(_field(position), column.dataType), column.name) for position, column in typed]
-    return F.coalesce(*invalid, F.lit(None).cast("string"))
+def _value_fault(field: Column, column: Column) -> Column:
+    text = unquote(field)
+    invalid = [F.when(column["kind"] == kind.simpleString(), is_invalid(text, kind)) for kind in (COUNT, AMOUNT, TIME)]
+    return F.when(F.coalesce(*invalid), _fault("bad_value", column["name"]))
 
 
 def validate_records(records: DataFrame) -> DataFrame:
@@ -32,20 +40,18 @@ def validate_records(records: DataFrame) -> DataFrame:
     the first that applies of unroutable, quoting, field_count and bad_value. For the last, ``column_name`` is the
     leftmost invalid column.
     """
-    source_name = F.coalesce(*[F.when(F.col("file_name").startswith(s.name), s.name) for s in ALL_SOURCES])
-    text = F.col("record_text")
-    routed = records.withColumn("table_name", source_name)
-    split = with_column_once(routed, "fields", F.when(is_well_quoted(text), split_fields(text)))
-
-    complete = F.array_size("fields") == _per_source(lambda source: len(source.columns))
-    judged = with_column_once(split, "column_name", F.when(complete, _per_source(_first_invalid_column)))
-    reason = (
-        F.when(F.col("table_name").isNull(), "unroutable")
-        .when(F.col("fields").isNull(), "quoting")
-        .when(~complete, "field_count")
-        .when(F.col("column_name").isNotNull(), "bad_value")
+    file_name, text = F.col("file_name"), F.col("record_text")
+    source_name = F.coalesce(*[F.when(file_name.startswith(source.name), source.name) for source in ALL_SOURCES])
+    fields, expected = split_fields(text), _per_source(_described_columns)
+    fault = (
+        F.when(F.col("table_name").isNull(), _fault("unroutable"))
+        .when(_per_source(lambda source: is_certainly_valid(text, source.schema)), None)
+        .when(~is_well_quoted(text), _fault("quoting"))
+        .when(F.size(fields) != F.size(expected), _fault("field_count"))
+        .otherwise(F.get(F.array_compact(F.zip_with(fields, expected, _value_fault)), 0))
     )
-    return judged.withColumn("reason", reason)
+    judged = with_column_once(records.withColumn("table_name", source_name), "fault", fault)
+    return judged.select("*", "fault.*").drop("fault")
 
 
 def is_bad_record() -> Column:
@@ -62,5 +68,6 @@ def bad_records(records: DataFrame) -> DataFrame:
 def typed_records(validated: DataFrame, source: Source) -> DataFrame:
     """The good records of one source as typed rows, with their ``record_id`` and ``file_name``."""
     good = validated.where((F.col("table_name") == source.name) & F.col("reason").isNull())
-    values = [parse(_field(position), column.dataType).alias(column.name) for position, column in enumerate(source.schema)]
-    return good.select(*values, "record_id", "file_name")
+    split = with_column_once(good, "fields", split_fields(F.col("record_text")))
+    values = [parse(unquote(F.get("fields", n)), c.dataType).alias(c.name) for n, c in enumerate(source.schema)]
+    return split.select(*values, "record_id", "file_name")

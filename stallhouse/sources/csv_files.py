@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,18 +20,24 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True}
 
 
-def csv_scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).option("recursiveFileLookup", True)
+
+
+def _literal(paths: Sequence[str]) -> list[str]:
+    return [literal_path(path) for path in paths]
+
+
+def csv_scan(spark: SparkSession, paths: Sequence[str], schema: StructType, splittable: bool = False) -> DataFrame:
     """Read CSV files, or folders of part files, as typed rows with the ``_file_path`` each came from.
 
     A header that differs from the schema, a record with too many or too few fields and an unreadable value all fail
-    the job. Values may hold line breaks, so one task reads one file; large data sets come as several part files.
+    the job. Values may hold line breaks, so one task reads one file, unless the files are known to be ``splittable``.
     """
-    as_text = columns(**dict.fromkeys(schema.names, TEXT))
-    reader = spark.read.schema(as_text).options(**_READING, header=True, enforceSchema=False, mode="FAILFAST")
-    rows = reader.csv([literal_path(path) for path in paths])
+    reader = _reader(spark, columns(**dict.fromkeys(schema.names, TEXT))).options(**_DIALECT, multiLine=not splittable)
+    rows = reader.options(header=True, enforceSchema=False, mode="FAILFAST").csv(_literal(paths))
     return conform(rows.withColumn(FILE_PATH, F.col("_metadata.file_path")), schema)
 
 
@@ -41,19 +47,33 @@ def csv_header(spark: SparkSession, path: str) -> str:
 
 
 def record_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read CSV files as the unparsed ``record_text`` of each record, headers included.
+    """Read CSV files as the unparsed ``record_text`` of each record. A file's lowest ``record_id`` is its header's.
 
-    ``record_id`` rises within a file. The reader only finds where records end: given a one-column schema, it hands
-    back every wider record as written.
+    The reader only finds where records end: given a one-column schema, it hands back every wider record as written.
     """
-    reader = spark.read.schema(columns(only_field=TEXT, as_written=TEXT))
-    rows = reader.options(**_READING, mode="PERMISSIVE", columnNameOfCorruptRecord="as_written").csv(
-        [literal_path(path) for path in paths]
-    )
+    reader = _reader(spark, columns(only_field=TEXT, as_written=TEXT)).options(**_DIALECT, multiLine=True)
+    rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="as_written").csv(_literal(paths))
+    return _as_records(rows, F.coalesce("as_written", "only_field", F.lit("")))
+
+
+def line_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``record_scan``, but taking each line for a record, which lets many tasks share a file."""
+    lines = _as_records(_reader(spark, columns(line=TEXT)).text(_literal(paths)), F.col("line"))
+    return lines.where(F.col("record_text") != "")
+
+
+def prevents_splitting() -> Column:
+    """Whether a row of ``line_scan`` would be misread on its own: it ends inside quotes, or starts like a file."""
+    line = F.col("record_text")
+    return (F.regexp_count(line, F.lit('"')) % 2 == 1) | line.startswith("\ufeff")
+
+
+def _as_records(rows: DataFrame, text: Column) -> DataFrame:
+    at_start_of_file = F.col("_metadata.file_block_start") == 0
     return rows.select(
-        F.monotonically_increasing_id().alias("record_id"),
+        F.when(at_start_of_file, F.monotonically_increasing_id()).alias("record_id"),
         F.col("_metadata.file_path").alias(FILE_PATH),
-        F.coalesce("as_written", "only_field", F.lit("")).alias("record_text"),
+        text.alias("record_text"),
     )
 
 

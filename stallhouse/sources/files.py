@@ -15,6 +15,7 @@ class Entry:
     name: str
     path: str
     is_folder: bool
+    size: int
 
 
 def literal_path(path: str) -> str:
@@ -42,8 +43,8 @@ class FileStore:
         system, location = self._open(folder)
         if not system.exists(location):
             return []
-        found = ((status.getPath().toString(), status.isDirectory()) for status in system.listStatus(location))
-        return sorted(Entry(path.rpartition("/")[2], path, is_folder) for path, is_folder in found)
+        found = ((status.getPath().toString(), status) for status in system.listStatus(location))
+        return sorted(Entry(path.rpartition("/")[2], path, it.isDirectory(), it.getLen()) for path, it in found)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

@@ -14,7 +14,7 @@ from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import ALL_SOURCES, ORDERS, PAYMENTS, REVIEWS, SELLERS
 from stallhouse.sources.tables import MONTH
 from stallhouse.sources.warehouse import LOADED_AT, Warehouse
-from tests.support import assert_matches_spec, item, order, raw_tables, small_marketplace, sql_rows, tuples
+from tests.support import assert_matches_spec, item, order, raw_tables, settings, small_marketplace, sql_rows, tuples
 
 
 @pytest.fixture
@@ -97,6 +97,25 @@ def test_faulty_files_are_refused_reported_and_change_nothing(warehouse, land, c
     assert "Refused 1 file(s) as bad_name, such as payments_january.csv" in caplog.text
 
 
+def test_a_large_file_is_shared_among_tasks_unless_its_values_hold_line_breaks(spark, warehouse, land):
+    ids = [f"o{number:03d}" for number in range(400)]
+    files = {
+        "payments_2018-01.csv": payments(*ids, '"say ""hi"""'),
+        "payments_2018-02.csv": payments(*[f'"{order_id}\n,1,voucher,1,1\n"' for order_id in ids]),
+        "payments_2018-03.csv": [*payments(*ids), PAYMENTS.header],
+    }
+    zone = LandingZone(spark, *land(files).folders, split_bytes=1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        january, february = zone.inspect().extracts
+        assert scan_extracts(spark, PAYMENTS, [january]).rdd.getNumPartitions() > 3
+        assert scan_extracts(spark, PAYMENTS, [february]).rdd.getNumPartitions() == 1
+        assert load_landed(warehouse, zone) == {"bad_records": 1}
+    assert stored_payments(warehouse) == [
+        *[("2018-01", order_id) for order_id in [*ids, 'say "hi"']],
+        *[("2018-02", f"{order_id}\n,1,voucher,1,1\n") for order_id in ids],
+    ]
+
+
 def test_only_the_requested_source_is_loaded(warehouse, land):
     zone = land({"payments_2018-01.csv": payments("a"), "sellers.csv": [SELLERS.header, "s1,,,"]})
     load_landed(warehouse, zone, [SELLERS])
