@@ -18,6 +18,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine and little data, fixed costs dominate: memory pages, class loading, and a process forked per rename.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def cluster_session(app_name: str = "stallhouse") -> SparkSession:
     """The session of a submitted job. Master, memory and parallelism come from ``spark-submit``."""
@@ -26,14 +40,5 @@ def cluster_session(app_name: str = "stallhouse") -> SparkSession:
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine, for tests and experiments."""
-    local = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.buffer.pageSize": "2m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
     builder = SparkSession.builder.appName("stallhouse").master(f"local[{cores}]")
-    return builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SETTINGS, **_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()

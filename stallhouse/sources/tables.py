@@ -108,7 +108,7 @@ class KeyedTable:
         if not folders:
             return small_frame(self.spark, [], self._schema)
         stored = self._scan(folders)
-        return (self._latest(stored) if len(folders) > 1 else stored).drop(_VERSION)
+        return (self._combine(stored) if len(folders) > 1 else stored).drop(_VERSION)
 
     def is_empty(self) -> bool:
         """Whether nothing has been upserted yet."""
@@ -122,7 +122,7 @@ class KeyedTable:
         rows = changes.select(*self._schema.names, F.lit(version).cast("long").alias(_VERSION))
         whole = not earlier or len(earlier) > self._max_deltas
         if whole and earlier:
-            rows = self._latest(self._scan(earlier).unionByName(rows))
+            rows = self._combine(self._scan(earlier).unionByName(rows))
         rows.write.mode("overwrite").parquet(f"{self.path}/{version:012d}.{'whole' if whole else 'delta'}")
 
     def _live_folders(self, before: int | None = None) -> list[Entry]:
@@ -140,10 +140,20 @@ class KeyedTable:
         schema = StructType([*self._schema.fields, StructField(_VERSION, LongType())])
         return self.spark.read.schema(schema).parquet(*[literal_path(folder.path) for folder in folders])
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _combine(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc(_VERSION))
         return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+class TotalsTable(KeyedTable):
+    """A keyed table of running totals: an upsert adds its values to those stored for the key."""
+
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        values = [column for column in self._schema if column.name not in self._key]
+        totals = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in values]
+        combined = versions.groupBy(*self._key).agg(*totals, F.max(_VERSION).alias(_VERSION))
+        return combined.select(*versions.columns)
+
+
 def _version_of(folder: Entry) -> int:
     return int(folder.name.partition(".")[0])

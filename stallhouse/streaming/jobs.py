@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from stallhouse.models.catalog import Models
 from stallhouse.models.partner_orders import order_sellers
 from stallhouse.scratch import materialize
 from stallhouse.streaming import transforms
 from stallhouse.streaming.inbox import LANDING_RECORDS, Inbox
-from stallhouse.streaming.sinks import AppendSink, FirstTimeSink, RoutingSink, Sink, UpsertSink
+from stallhouse.streaming.sinks import AppendSink, FirstTimeSink, RoutingSink, Sink, TotalsSink, UpsertSink
 
 Job = Callable[[Inbox, str, Models], Sink]
 
@@ -31,8 +32,10 @@ def order_review_join(inbox: Inbox, folder: str, fixed: Models) -> Sink:
 
 def partner_monthly_upsert(inbox: Inbox, folder: str, fixed: Models) -> Sink:
     """Keep each seller's monthly sales current."""
+    items = transforms.items_and_new_orders(inbox.stream("order_items"))
     months = materialize(transforms.order_months(fixed.stg_orders))
-    return UpsertSink(transforms.seller_month_sales(inbox.stream("order_items"), months), folder, ["seller_id", "order_month"])
+    increments = partial(transforms.seller_month_increments, months=months)
+    return TotalsSink(items, folder, ["seller_id", "order_month"], increments)
 
 
 def payment_alerts(inbox: Inbox, folder: str, fixed: Models) -> Sink:
@@ -42,9 +45,9 @@ def payment_alerts(inbox: Inbox, folder: str, fixed: Models) -> Sink:
 
 def review_score_windows(inbox: Inbox, folder: str, fixed: Models) -> Sink:
     """Keep each seller's review scores over sliding four-week windows current."""
-    sellers = materialize(order_sellers(fixed.stg_order_items))
-    windows = transforms.review_score_windows(inbox.stream("reviews"), sellers)
-    return UpsertSink(windows, folder, ["seller_id", "window_start"])
+    answers = transforms.new_answers(inbox.stream("reviews"))
+    increments = partial(transforms.score_window_increments, sellers=materialize(order_sellers(fixed.stg_order_items)))
+    return TotalsSink(answers, folder, ["seller_id", "window_start"], increments, transforms.score_windows)
 
 
 JOBS: dict[str, Job] = {

@@ -7,7 +7,7 @@ Every sink here writes a batch under its number and overwrites an earlier attemp
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,11 @@ from pyspark.sql.types import LongType, StructType
 from stallhouse.concurrency import for_each
 from stallhouse.landing.validation import typed_records, validate_records
 from stallhouse.operators.rows import union_all
+from stallhouse.scratch import materialize
 from stallhouse.sources.schemas import ALL_SOURCES, SOURCES_BY_NAME, TEXT, Source, columns
-from stallhouse.sources.tables import KeyedTable, Table
+from stallhouse.sources.tables import KeyedTable, Table, TotalsTable
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class BatchLog:
@@ -70,8 +73,19 @@ class AppendSink(Sink):
         return Table(spark, f"{self.folder}/table", self.stream.schema).read()
 
 
-class UpsertSink(Sink):
-    """Upserts the rows of an aggregation that changed in each batch."""
+class BatchSink(Sink):
+    """A sink that handles each batch as an ordinary DataFrame. Of an aggregation it gets the rows that changed."""
+
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
+
+    @abstractmethod
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch, in a way that can be repeated."""
+
+
+class UpsertSink(BatchSink):
+    """Replaces the stored row of each key that changed."""
 
     def __init__(self, stream: DataFrame, folder: str, key: Sequence[str]):
         super().__init__(stream, folder)
@@ -80,25 +94,45 @@ class UpsertSink(Sink):
     def _table(self, spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, f"{self.folder}/table", self.stream.schema, self._key)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
-
-    def write_batch(self, changes: DataFrame, batch: int) -> None:
-        self._table(changes.sparkSession).upsert(changes, batch)
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self._table(rows.sparkSession).upsert(rows, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table(spark).read()
 
 
-class FirstTimeSink(Sink):
+class TotalsSink(BatchSink):
+    """Adds each batch's ``increments`` to stored totals, which readers get through ``present``.
+
+    Unlike a streaming aggregation, a batch can be summed before it is joined, and the hot keys of its joins are split.
+    """
+
+    def __init__(
+        self, stream: DataFrame, folder: str, key: Sequence[str], increments: Step, present: Step = lambda rows: rows
+    ):
+        super().__init__(stream, folder)
+        self._key = key
+        self._increments = increments
+        self._present = present
+        self._schema = increments(stream).schema
+
+    def _table(self, spark: SparkSession) -> TotalsTable:
+        return TotalsTable(spark, f"{self.folder}/table", self._schema, self._key)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        # Computed first so that the stream's state is saved even if an empty join makes Spark skip this side.
+        self._table(rows.sparkSession).upsert(self._increments(materialize(rows)), batch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._present(self._table(spark).read())
+
+
+class FirstTimeSink(BatchSink):
     """Appends a row of an aggregation in the first batch that emits it, and never again."""
 
     def _log(self) -> BatchLog:
         return BatchLog(f"{self.folder}/table", self.stream.schema)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
-
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._log().append(rows.subtract(self._log().read(rows.sparkSession, before=batch)), batch)
 
@@ -106,7 +140,7 @@ class FirstTimeSink(Sink):
         return self._log().read(spark)
 
 
-class RoutingSink(Sink):
+class RoutingSink(BatchSink):
     """Sends each landed record to its source's typed table, or with a reason to the quarantine."""
 
     def accepted(self, source: Source) -> BatchLog:
@@ -118,12 +152,9 @@ class RoutingSink(Sink):
         schema = StructType([*self.stream.schema, *columns(table_name=TEXT, reason=TEXT, column_name=TEXT)])
         return BatchLog(f"{self.folder}/quarantine", schema)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self.write_batch)
-
-    def write_batch(self, records: DataFrame, batch: int) -> None:
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
         # Cached rather than checkpointed: the batch's files stay in place, so a lost block is simply read again.
-        validated = validate_records(records).persist()
+        validated = validate_records(rows).persist()
 
         def write(table_name: str | None) -> None:
             if table_name is None:
@@ -134,7 +165,7 @@ class RoutingSink(Sink):
 
         try:
             destinations = validated.select(F.when(F.col("reason").isNull(), F.col("table_name"))).distinct()
-            for_each(records.sparkSession, [name for (name,) in destinations.collect()], write)
+            for_each(rows.sparkSession, [name for (name,) in destinations.collect()], write)
         finally:
             validated.unpersist()
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import month_start, week_start, weeks_from
 from stallhouse.functions.delivery import delivery_outcome
-from stallhouse.functions.numbers import money_sum
+from stallhouse.functions.numbers import money_sum, ratio
 from stallhouse.models import staging
 from stallhouse.models.partner_orders import LOW_SCORE
 from stallhouse.models.wide import ORDER_PROGRESS
+from stallhouse.operators.joins import skew_join
 from stallhouse.quality.rules import NEGATIVE_PAYMENT
 from stallhouse.sources.schemas import ORDERS
 
@@ -44,33 +45,38 @@ def service_alerts(raw_orders: DataFrame, raw_reviews: DataFrame, spread: int =
         .dropDuplicates()
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )
-    low = (
-        _answered(raw_reviews.where(F.col("review_score") <= LOW_SCORE))
-        .withColumn("salt", F.pmod(F.hash("review_id", "answered_at"), F.lit(spread)))
-    )
+    salt = F.pmod(F.hash("review_id", "answered_at"), F.lit(spread))
+    low = new_answers(raw_reviews.where(F.col("review_score") <= LOW_SCORE)).withColumn("salt", salt)
     in_time = F.expr(f"answered_at BETWEEN estimated_at AND delivered_at + INTERVAL {ALERT_DAYS} DAYS")
     matched = late.join(low, ["order_id", "salt"]).where(in_time)
     return matched.select("order_id", "review_id", "review_score", "estimated_at", "delivered_at", "answered_at")
 
 
-def seller_month_sales(raw_items: DataFrame, order_months: DataFrame) -> DataFrame:
-    """Each seller's sales per month, given the fixed table of ``order_months``.
-
-    A stream cannot count distinct values, so a seller's first item of each order also sends a row that counts the order.
-    """
+def items_and_new_orders(raw_items: DataFrame) -> DataFrame:
+    """Every item that has a seller, and an extra ``new_order`` row the first time that a seller is seen in an order."""
     items = staging.stg_order_items(raw_items).dropna(subset="seller_id")
-    first_items = items.select("seller_id", "order_id").dropDuplicates().withColumn("new_order", F.lit(True))
+    new_orders = items.select("seller_id", "order_id").dropDuplicates().withColumn("new_order", F.lit(True))
     units = items.select("seller_id", "order_id", "price", "freight_value", F.lit(False).alias("new_order"))
+    return units.unionByName(new_orders, allowMissingColumns=True)
+
+
+def seller_month_increments(batch: DataFrame, months: DataFrame) -> DataFrame:
+    """What a batch of ``items_and_new_orders`` adds to each seller's months, given the fixed ``order_months``."""
+    per_order = batch.groupBy("seller_id", "order_id").agg(
+        F.count_if("new_order").alias("orders"),
+        F.count_if(~F.col("new_order")).alias("items"),
+        F.sum("price").alias("revenue"),
+        F.sum("freight_value").alias("freight"),
+    )
     copies = F.col("copies")
     return (
-        units.unionByName(first_items, allowMissingColumns=True)
-        .join(order_months, "order_id")
+        skew_join(per_order, months, "order_id")
         .groupBy("seller_id", "order_month")
         .agg(
-            F.count_if("new_order").alias("order_count"),
-            F.sum(F.when(~F.col("new_order"), copies)).alias("item_count"),
-            money_sum(F.col("price") * copies).alias("item_revenue"),
-            money_sum(F.col("freight_value") * copies).alias("freight_value"),
+            F.sum("orders").alias("order_count"),
+            F.sum(F.col("items") * copies).alias("item_count"),
+            money_sum(F.col("revenue") * copies).alias("item_revenue"),
+            money_sum(F.col("freight") * copies).alias("freight_value"),
         )
     )
 
@@ -94,27 +100,34 @@ def payment_alerts(raw_payments: DataFrame) -> DataFrame:
     return keys.withColumn("alert", F.explode("alert"))
 
 
-def review_score_windows(raw_reviews: DataFrame, order_sellers: DataFrame) -> DataFrame:
-    """Each seller's reviews in four-week windows that start every Monday, given the fixed table of ``order_sellers``.
+def score_window_increments(batch: DataFrame, sellers: DataFrame) -> DataFrame:
+    """What a batch of ``new_answers`` adds to each seller's four-week windows, given the fixed ``order_sellers``.
 
-    Windows are worked out from the calendar date; Spark's own time windows would shift with the session's time zone.
+    An order's reviews are summed per window before they meet its sellers, so reviews and sellers are never paired.
+    Windows start on Mondays by the calendar date; Spark's own time windows would shift with the session's time zone.
     """
     starts = weeks_from(week_start("answered_at"), range(1 - SCORE_WINDOW_WEEKS, 1))
-    return (
-        _answered(raw_reviews)
-        .join(order_sellers, "order_id")
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("seller_id", "window_start")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_if(F.col("review_score") <= LOW_SCORE).alias("low_reviews"),
-            F.avg("review_score").alias("average_review_score"),
-        )
-        .where(F.col("reviews") >= MIN_WINDOW_REVIEWS)
+    totals = {
+        "reviews": F.count("*"),
+        "low_reviews": F.count_if(F.col("review_score") <= LOW_SCORE),
+        "score_points": F.sum("review_score"),
+    }
+    per_order = (
+        batch.withColumn("window_start", F.explode(starts))
+        .groupBy("order_id", "window_start")
+        .agg(*[total.alias(name) for name, total in totals.items()])
     )
+    per_seller = skew_join(sellers, per_order, "order_id").groupBy("seller_id", "window_start")
+    return per_seller.agg(*[F.sum(name).alias(name) for name in totals])
+
+
+def score_windows(totals: DataFrame) -> DataFrame:
+    """The windows that have enough reviews to say something, with their mean score."""
+    telling = totals.where(F.col("reviews") >= MIN_WINDOW_REVIEWS)
+    return telling.withColumn("average_review_score", ratio("score_points", "reviews")).drop("score_points")
 
 
-def _answered(raw_reviews: DataFrame) -> DataFrame:
+def new_answers(raw_reviews: DataFrame) -> DataFrame:
     """Each scored and answered review, the first time that it is seen."""
     reviews = raw_reviews.selectExpr("review_id", "order_id", "review_score", "review_answer_timestamp AS answered_at")
     return reviews.dropna().dropDuplicates()
