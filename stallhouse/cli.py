@@ -1,4 +1,4 @@
-"""The command line. Each command is one Spark job for a scheduler to call, and exits with 1 if its data is not in order."""
+"""The command line. Each command is one job for a scheduler to call, and exits with 1 if the data is not in order."""
 
 from __future__ import annotations
 

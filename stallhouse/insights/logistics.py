@@ -81,17 +81,23 @@ def daily_backlog(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     promised = F.col("order_estimated_delivery_at").cast("date")
     due = F.greatest(placed, promised)
     runs_over = promised.isNotNull() & (delivered.isNull() | (delivered > due))
-    days = {"placed": placed, "delivered": delivered, "fell_due": F.when(runs_over, due), "caught_up": F.when(runs_over, delivered)}
-    events = live.select(*[day.alias(event) for event, day in days.items()]).unpivot([], list(days), "event", "date_day")
+    days = {
+        "placed": placed,
+        "delivered": delivered,
+        "fell_due": F.when(runs_over, due),
+        "caught_up": F.when(runs_over, delivered),
+    }
+    events = live.withColumns(days).unpivot([], list(days), "event", "date_day").dropna()
 
     def count(event: str) -> Column:
         return F.count_if(F.col("event") == event)
 
     every_day = calendar.select("date_day", F.lit("in_calendar").alias("event"))
-    per_day = union_all([events.dropna(), every_day]).groupBy("date_day").agg(*[count(e).alias(e) for e in (*days, "in_calendar")])
-    backlog = {"open_orders": F.col("placed") - F.col("delivered"), "overdue_orders": F.col("fell_due") - F.col("caught_up")}
+    counts = [count(event).alias(event) for event in (*days, "in_calendar")]
+    per_day = union_all([events, every_day]).groupBy("date_day").agg(*counts)
+    backlog = {"open_orders": F.expr("placed - delivered"), "overdue_orders": F.expr("fell_due - caught_up")}
     return (
         with_running_totals(per_day, backlog, [F.asc("date_day")])
         .where(F.col("in_calendar") > 0)
-        .select("date_day", F.col("placed").alias("placed_orders"), F.col("delivered").alias("delivered_orders"), *backlog)
+        .selectExpr("date_day", "placed AS placed_orders", "delivered AS delivered_orders", *backlog)
     )

@@ -22,7 +22,7 @@ def seller_days(partner_orders: DataFrame) -> DataFrame:
 
 
 def weekly_standing(days: DataFrame) -> DataFrame:
-    """For each Monday of the calendar, the sellers with enough orders in the 13 weeks before, and whether they are ``queued``.
+    """For each Monday, the sellers with enough orders in the 13 weeks before, and whether they are ``queued``.
 
     Every seller in the window counts towards that Monday's benchmarks, however few orders they had.
     """
@@ -39,7 +39,11 @@ def weekly_standing(days: DataFrame) -> DataFrame:
     measured = measures.with_rates(windows).select("queue_date", "seller_id", *shown)
     judged = segments.with_benchmarks(measured, segments.SERVICE_BENCHMARKS, period="queue_date")
     return judged.where(F.col("order_count") >= segments.MIN_ORDERS).select(
-        "queue_date", "seller_id", segments.is_at_risk().alias("queued"), segments.breach_count().alias("breach_count"), *shown
+        "queue_date",
+        "seller_id",
+        segments.is_at_risk().alias("queued"),
+        segments.breach_count().alias("breach_count"),
+        *shown,
     )
 
 

@@ -55,8 +55,9 @@ def category_mix(items: DataFrame) -> DataFrame:
 def revenue_cube(items: DataFrame) -> DataFrame:
     """Sales by month, category and customer state with all subtotals. ``level`` has a bit for each rolled-up column.
 
-    Distinct counts do not add up, and a plain cube would shuffle every order and seller once per level. Here each marks,
-    for every level, one of its finest cells in each group that it belongs to. The marks do add up, like the amounts.
+    Distinct counts do not add up, and a plain cube would shuffle every order and seller once per level. Here each
+    marks, for every level, one of its finest cells in each group that it belongs to. The marks do add up, like the
+    amounts.
     """
     ids = ("order_id", "seller_id")
     totals = {"item_count": F.count("*"), "item_revenue": F.sum("price"), "freight_value": F.sum("freight_value")}
@@ -83,7 +84,7 @@ def revenue_cube(items: DataFrame) -> DataFrame:
         .groupBy(*_CUBE)
         .agg(
             *[F.sum(name).alias(name) for name in totals],
-            *[F.array(*[F.count(F.when(F.col(f"marks_{n}"), F.col(name))) for n in levels]).alias(name) for name in ids],
+            *[F.array(*[F.count(F.when(F.col(f"marks_{n}"), F.col(key))) for n in levels]).alias(key) for key in ids],
         )
     )
     rolled_up = finest.cube(*_CUBE).agg(
@@ -98,7 +99,7 @@ def revenue_cube(items: DataFrame) -> DataFrame:
 
 
 def payment_method_mix(payments: DataFrame) -> DataFrame:
-    """Per month and payment type: value and share, instalments, and how many of the orders were paid in several parts."""
+    """Per month and payment type: value and share, instalments, and the orders that were paid in several parts."""
     per_order = payments.groupBy("order_id", month_start("order_date").alias("order_month"), "payment_type").agg(
         F.count("*").alias("payments"),
         F.min("payment_sequential").alias("first_part"),
@@ -125,7 +126,7 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """How many of the persons who first bought in one month buy again in each later one. Cancelled orders do not count."""
+    """How many of the persons who first bought in one month buy again in each later one, cancellations aside."""
     bought = orders.where(F.col("is_cancelled") == 0).dropna(subset=["customer_unique_id", "order_purchase_at"])
     active = bought.groupBy("customer_unique_id", month_start("order_purchase_at").alias("month")).agg(
         F.count("*").alias("orders"), F.sum("item_revenue").alias("revenue")

@@ -64,7 +64,7 @@ def monthly_benchmarks(monthly: DataFrame) -> DataFrame:
         F.struct(
             F.lit(benchmark.name).alias("benchmark"),
             F.count(benchmark.column).alias("value_count"),
-            F.percentile_approx(F.col(benchmark.column).cast("double"), benchmark.share, QUANTILE_ACCURACY).alias("estimate"),
+            F.percentile_approx(benchmark.column, benchmark.share, QUANTILE_ACCURACY).cast("double").alias("estimate"),
         )
         for benchmark in BENCHMARKS
     ]

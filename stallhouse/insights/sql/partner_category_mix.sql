@@ -1,6 +1,7 @@
 WITH mix AS (
     SELECT seller_id, category, count(*) AS item_count, count(DISTINCT order_id) AS order_count,
-           count(DISTINCT order_id) FILTER (is_late = 1) AS late_orders, ifnull(sum(price), 0)::DECIMAL(20, 2) AS item_revenue
+           count(DISTINCT order_id) FILTER (is_late = 1) AS late_orders,
+           ifnull(sum(price), 0)::DECIMAL(20, 2) AS item_revenue
     FROM item_details
     WHERE seller_id IS NOT NULL
     GROUP BY ALL

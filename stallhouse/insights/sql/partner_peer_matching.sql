@@ -8,7 +8,8 @@ WITH points AS (
     FROM points AS own JOIN points AS peer USING (seller_state)
     WHERE own.partner_segment = 'At risk' AND peer.partner_segment <> 'At risk'
 )
-SELECT seller_id, (row_number() OVER (PARTITION BY seller_id ORDER BY round(distance, 12), peer_seller_id))::INTEGER AS peer_rank,
+SELECT seller_id, (row_number() OVER (PARTITION BY seller_id ORDER BY round(distance, 12), peer_seller_id))::INTEGER
+    AS peer_rank,
        peer_seller_id, peer_segment, distance
 FROM pairs
 QUALIFY peer_rank <= 3

@@ -10,7 +10,8 @@ WITH dated AS (
     SELECT seller_id, as_of_month, order_count, item_revenue,
            CASE WHEN order_count >= 5 AND greatest(cancelled - quantile_cont(cancelled, 0.75) OVER month_end,
                                                    late - quantile_cont(late, 0.75) OVER month_end,
-                                                   quantile_cont(score, 0.25) OVER month_end - score) > 1e-12 THEN 'At risk'
+                                                   quantile_cont(score, 0.25) OVER month_end - score) > 1e-12
+                                                       THEN 'At risk'
                 WHEN item_revenue > quantile_cont(item_revenue::DOUBLE, 0.8) OVER month_end - 1e-6 THEN 'Strategic'
                 WHEN order_count >= median(order_count) OVER month_end AND score > 4 - 1e-12 THEN 'Growth opportunity'
                 ELSE 'Monitor' END AS partner_segment

@@ -10,7 +10,8 @@ SELECT card.seller_id, seller_city, seller_state, partner_segment, item_revenue,
        ifnull(old.n, 0) AS prior_orders, ifnull(new.n, 0) AS recent_orders,
        old.late AS prior_late_rate, new.late AS recent_late_rate,
        old.score AS prior_review_score, new.score AS recent_review_score,
-       ifnull(old.n >= 5 AND new.n >= 5 AND (new.late > old.late OR new.score < old.score - 1e-12), false) AS deteriorating
+       ifnull(old.n >= 5 AND new.n >= 5 AND (new.late > old.late OR new.score < old.score - 1e-12), false)
+           AS deteriorating
 FROM partner_scorecard AS card
 LEFT JOIN service AS new ON new.seller_id = card.seller_id AND new.periods_back = 0
 LEFT JOIN service AS old ON old.seller_id = card.seller_id AND old.periods_back = 1

@@ -1,6 +1,7 @@
 -- Every seller's measures over the 91 days before each Monday, and how many benchmarks they breach.
 WITH measured AS (
-    SELECT date_day AS queue_date, seller_id, count(*) AS order_count, sum(item_revenue)::DECIMAL(20, 2) AS item_revenue,
+    SELECT date_day AS queue_date, seller_id, count(*) AS order_count,
+           sum(item_revenue)::DECIMAL(20, 2) AS item_revenue,
            sum(is_cancelled) / count(*) AS cancellation_rate,
            sum(if(is_delivered = 1, is_late, 0)) / nullif(sum(is_delivered), 0) AS late_delivery_rate,
            favg(review_score) AS average_review_score

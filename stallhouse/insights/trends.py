@@ -33,7 +33,8 @@ def rolling_service(days: DataFrame) -> DataFrame:
         ]
 
     numbered = days.withColumn("day_number", F.unix_date("order_date"))
-    return numbered.select("seller_id", "order_date", *[column for length in ROLLING_DAYS for column in trailing(length)])
+    windows = [column for length in ROLLING_DAYS for column in trailing(length)]
+    return numbered.select("seller_id", "order_date", *windows)
 
 
 def segment_history(partner_orders: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def segment_history(partner_orders: DataFrame) -> DataFrame:
 
 
 def strategic_watchlist(scorecard: DataFrame, partner_orders: DataFrame, as_of: date) -> DataFrame:
-    """The top fifth of sellers by revenue, with their service in the 60 days before ``as_of`` and the 60 before those."""
+    """The top fifth of sellers by revenue, with their service in the 60 days before ``as_of`` and the 60 before."""
     threshold = exact_quantiles(scorecard, [segments.REVENUE_BENCHMARK]).scalar()
     share = ratio("item_revenue", scorecard.agg(F.sum("item_revenue")).scalar())
     watched = scorecard.where(F.col("item_revenue").cast("double") >= threshold).select(

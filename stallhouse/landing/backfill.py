@@ -62,7 +62,7 @@ def write_landing_zone(
 
 
 def partition_row_audit(spark: SparkSession, raw: RawTables, landing_dir: str) -> DataFrame:
-    """Per monthly source: its rows, those found in the written files, and those that have no order to take a month from.
+    """Per monthly source: its rows, those found in the written files, and those without an order to date them.
 
     The three are counted independently. The status is OK only if every row was written.
     """

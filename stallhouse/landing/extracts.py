@@ -71,7 +71,8 @@ def landed_name(path: Column) -> Column:
         .otherwise(F.substring_index(path, "/", -1))
     )
     # The path is a URL, and Spark has escaped the value in a partition folder's name once before that.
-    return F.when(~path.contains("%"), name).when(path.contains(marker), decoded(decoded(name))).otherwise(decoded(name))
+    unescaped = F.when(path.contains(marker), decoded(decoded(name))).otherwise(decoded(name))
+    return F.when(path.contains("%"), unescaped).otherwise(name)
 
 
 def scan_extracts(spark: SparkSession, source: Source, extracts: Iterable[Extract]) -> DataFrame:

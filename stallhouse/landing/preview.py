@@ -29,7 +29,11 @@ def compare_keys(old: DataFrame, new: DataFrame, source: Source) -> DataFrame:
         stacked.groupBy(MONTH, *source.columns)
         .agg(F.count_if("is_old").alias("old_rows"), F.count_if(~F.col("is_old")).alias("new_rows"))
         .groupBy(MONTH, *source.key)
-        .agg(F.sum(old_rows).alias("old_rows"), F.sum(new_rows).alias("new_rows"), F.every(old_rows == new_rows).alias("same"))
+        .agg(
+            F.sum(old_rows).alias("old_rows"),
+            F.sum(new_rows).alias("new_rows"),
+            F.every(old_rows == new_rows).alias("same"),
+        )
     )
     change = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in source.key)), None)
@@ -51,7 +55,11 @@ def change_report(spark: SparkSession, stored: RawTables, extracts: Sequence[Ext
     def changes(source: Source, resent: list[Extract]) -> DataFrame:
         old = stored(source).where(F.col(MONTH).isin([extract.partition_key for extract in resent]))
         return compare_keys(old, scan_extracts(spark, source, resent), source).select(
-            F.lit(source.name).alias("table_name"), F.col(MONTH).alias("partition_key"), "old_rows", "new_rows", "change"
+            F.lit(source.name).alias("table_name"),
+            F.col(MONTH).alias("partition_key"),
+            "old_rows",
+            "new_rows",
+            "change",
         )
 
     # An extract is listed even if neither it nor its stored month has rows.

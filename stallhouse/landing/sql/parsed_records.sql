@@ -3,7 +3,8 @@ WITH cut AS (
     SELECT *, regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^",\r\n]*),') AS pieces
     FROM landing_records LEFT JOIN source_columns ON starts_with(file_name, source)
 ), unquoted AS (
-    SELECT *, [nullif(if(piece[1] = '"', replace(piece[2:-3], '""', '"'), piece[:-2]), '') FOR piece IN pieces] AS fields,
+    SELECT *, [nullif(if(piece[1] = '"', replace(piece[2:-3], '""', '"'), piece[:-2]), '') FOR piece IN pieces]
+        AS fields,
            ifnull(array_to_string(pieces, ''), '') = record_text || ',' AS well_quoted
     FROM cut
 ), tested AS (

@@ -9,7 +9,8 @@ WITH both_sides AS (
 ), compared AS (
     SELECT *, list_count(key) = len(key) AS whole_key FROM keyed
 )
-SELECT table_name, partition_key, ifnull(sum(len(old)), 0)::BIGINT AS old_rows, ifnull(sum(len(new)), 0)::BIGINT AS new_rows,
+SELECT table_name, partition_key, ifnull(sum(len(old)), 0)::BIGINT AS old_rows,
+       ifnull(sum(len(new)), 0)::BIGINT AS new_rows,
        count(*) FILTER (whole_key AND old IS NULL) AS keys_added,
        count(*) FILTER (whole_key AND new IS NULL) AS keys_removed,
        count(*) FILTER (whole_key AND old IS NOT NULL AND new IS NOT NULL AND old IS DISTINCT FROM new) AS keys_changed,

@@ -46,7 +46,8 @@ class LandingZone:
         entries = self._entries()
         listed = with_destination(small_frame(self.spark, [(name,) for name in entries], columns(file_name=TEXT)))
         wanted = F.col("table_name").isin([source.name for source in sources])
-        records, splittable = self._records({row.file_name: entries[row.file_name] for row in listed.where(wanted).collect()})
+        to_read = {row.file_name: entries[row.file_name] for row in listed.where(wanted).collect()}
+        records, splittable = self._records(to_read)
 
         # The first record of each part stands for its header, and is left out of both counts.
         bad = is_bad_record().cast("int")

@@ -1 +1 @@
-"""Statistical models of deliveries, reviews and sellers. Rows stay on the executors; only coefficients are collected."""
+"""Statistical models of deliveries, reviews and sellers. Rows stay on the executors; only coefficients leave them."""

@@ -25,8 +25,8 @@ FEATURES = {
 def seller_clusters(scorecard: DataFrame, folder: str, clusters: int = CLUSTERS, restarts: int = 5) -> DataFrame:
     """Each seller with enough evidence, their nearest k-means centre, and the distance to it in standard deviations.
 
-    K-means can settle on a poor grouping, so the best of several starts is kept. The centres are numbered from the lowest
-    order count up and stored as ``<folder>/centres``.
+    K-means can settle on a poor grouping, so the best of several starts is kept. The centres are numbered from the
+    lowest order count up and stored as ``<folder>/centres``.
     """
     judged = scorecard.where((F.col("order_count") >= MIN_ORDERS) & (F.col("item_revenue") > 0))
     sellers = judged.dropna(subset=["late_delivery_rate", "average_review_score"])
@@ -35,7 +35,8 @@ def seller_clusters(scorecard: DataFrame, folder: str, clusters: int = CLUSTERS,
 
     numbered = [(number, *centre) for number, centre in enumerate(centres)]
     schema = ", ".join(["cluster int", *[f"{name} double" for name in FEATURES]])
-    Table(sellers.sparkSession, f"{folder}/centres").replace(small_frame(sellers.sparkSession, numbered, schema).coalesce(1))
+    spark = sellers.sparkSession
+    Table(spark, f"{folder}/centres").replace(small_frame(spark, numbered, schema).coalesce(1))
 
     def candidate(number: int, centre: list[float]) -> Column:
         distance = F.sqrt(sum((value - coordinate) ** 2 for value, coordinate in zip(point, centre)))

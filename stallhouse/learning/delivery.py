@@ -105,7 +105,8 @@ def late_delivery_risk(features: DataFrame, folder: str) -> DataFrame:
     The model and its quality on the scored orders are stored in ``folder``.
     """
     labelled = features.dropna(subset="is_late")
-    model = training.saved(training.fit_linear_model(labelled.where("in_training"), FEATURES, "is_late", "binomial"), folder)
+    fitted = training.fit_linear_model(labelled.where("in_training"), FEATURES, "is_late", "binomial")
+    model = training.saved(fitted, folder)
     scored = model.transform(labelled.where("NOT in_training"))
     risks = scored.select("order_id", "is_late", F.col("prediction").alias("late_probability"))
     training.report_quality(training.classifier_quality(risks, "is_late", "late_probability"), folder)
@@ -113,7 +114,7 @@ def late_delivery_risk(features: DataFrame, folder: str) -> DataFrame:
 
 
 def delivery_days(features: DataFrame, folder: str, promise_share: float = 0.9) -> DataFrame:
-    """Train on the earlier orders, and give each later one its typical time and a time that ``promise_share`` should meet.
+    """Train on the earlier orders, and give each later one a typical time and one that ``promise_share`` should meet.
 
     Delivery times vary in proportion to their length, so the model works on logarithms. Both figures are its prediction
     plus a quantile of its training errors. The model and its quality on the scored orders are stored in ``folder``.
@@ -122,7 +123,11 @@ def delivery_days(features: DataFrame, folder: str, promise_share: float = 0.9)
     earlier = plausible.where("in_training").withColumn("log_days", F.log1p("delivery_days"))
     regression = training.fit_linear_model(earlier, FEATURES, "log_days", "gaussian")
     errors = regression.transform(earlier).selectExpr("delivery_days", "log_days - prediction AS error")
-    wanted = [Quantile("typical", "error", 0.5), Quantile("safe", "error", promise_share), Quantile("days", "delivery_days", 0.5)]
+    wanted = [
+        Quantile("typical", "error", 0.5),
+        Quantile("safe", "error", promise_share),
+        Quantile("median_days", "delivery_days", 0.5),
+    ]
     [(typical, safe, median_days)] = exact_quantiles(errors, wanted).fillna(0).collect()
     in_days = f"""SELECT *, greatest(expm1(prediction + {typical}D), 0) AS predicted_days,
                   greatest(expm1(prediction + {safe}D), 0) AS promise_days FROM __THIS__"""

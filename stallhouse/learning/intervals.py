@@ -29,6 +29,7 @@ def score_intervals(partner_orders: DataFrame, confidence: float = 0.9, resample
 
         return pd.Series(list(map(interval, seeds, scores, counts)))
 
+    all_ticks = F.sum(score_ticks("review_score") * F.col("count"))
     histograms = (
         partner_orders.dropna(subset=["seller_id", "review_score"])
         .groupBy("seller_id", "review_score")
@@ -36,7 +37,7 @@ def score_intervals(partner_orders: DataFrame, confidence: float = 0.9, resample
         .groupBy("seller_id")
         .agg(
             F.sum("count").alias("reviewed_orders"),
-            mean_score(F.sum(score_ticks("review_score") * F.col("count")), F.sum("count")).alias("average_review_score"),
+            mean_score(all_ticks, F.sum("count")).alias("average_review_score"),
             F.sort_array(F.collect_list(F.struct("review_score", "count"))).alias("scores"),
         )
         .where(F.col("reviewed_orders") >= MIN_ORDERS)

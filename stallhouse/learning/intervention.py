@@ -4,8 +4,8 @@ Sellers are contacted after a bad spell, and most would recover anyway, so befor
 Each contacted seller is instead compared with the sellers of the same state who could have been contacted in the same
 week but had not been yet, allowing for each one's size, recent record and long-run record.
 
-Some of those sellers are themselves contacted before the horizon ends. Leaving them out would keep only the ones who did
-well, so they stay in, and the difference is scaled up for the share of their orders that came after a contact. The
+Some of those sellers are themselves contacted before the horizon ends. Leaving them out would keep only the ones who
+did well, so they stay in, and the difference is scaled up for the share of their orders that came after a contact. The
 estimate holds if nothing else that decided who was contacted also foretold their service.
 """
 
@@ -33,8 +33,11 @@ OUTCOMES = {
 }
 # A record is mixed with this many average orders, so that a short one counts for little.
 _PRIOR_ORDERS = 20
-_SCHEMA = """outcome string, horizon_days int, contacted_sellers long, comparison_sellers long, rate_after_contact double,
-             rate_without_contact double, effect double, standard_error double, effect_low double, effect_high double"""
+_SCHEMA = """
+    outcome string, horizon_days int, contacted_sellers long, comparison_sellers long,
+    rate_after_contact double, rate_without_contact double,
+    effect double, standard_error double, effect_low double, effect_high double
+"""
 
 
 def contacts_on_first_queueing(standing: DataFrame) -> DataFrame:
@@ -47,8 +50,8 @@ def contact_effects(
 ) -> DataFrame:
     """Per outcome and horizon: the contacted sellers' rate, what it would have been otherwise, and the difference.
 
-    ``contacts`` has a ``seller_id`` and a ``contact_date``; a seller's first counts. A negative effect is an improvement.
-    The estimate is null where no contacted seller has anyone to be compared with.
+    ``contacts`` has a ``seller_id`` and a ``contact_date``; a seller's first counts. A negative effect is an
+    improvement. The estimate is null where no contacted seller has anyone to be compared with.
     """
     records = [f"{span}_{outcome}" for span in ("recent", "lifetime") for outcome in OUTCOMES]
     # A very bad record foretells more than a straight line through milder ones, which would pass for an effect.

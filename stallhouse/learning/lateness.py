@@ -23,15 +23,19 @@ _CELL = ["order_month", "customer_state"]
 _MAX_PASSES = 1000
 
 
-def adjusted_lateness(seller_orders: DataFrame, tolerance: float = 1e-10, max_shipped_cells: int = 100_000) -> DataFrame:
+def adjusted_lateness(
+    seller_orders: DataFrame, tolerance: float = 1e-10, max_shipped_cells: int = 100_000
+) -> DataFrame:
     """Per seller: deliveries, late ones, and their ``lateness_factor``, where 1 is as expected and higher is worse.
 
     Up to ``max_shipped_cells`` cell factors are sent along with the tasks, so that a pass shuffles nothing but their
     sums. With more, each pass joins instead; the result is the same.
     """
     known = seller_orders.dropna(subset=["seller_id", "order_month", "is_late"])
-    counts = materialize(known.groupBy("seller_id", *_CELL).agg(F.count("*").alias("deliveries"), F.sum("is_late").alias("late")))
-    [(late_rate, cells)] = counts.agg(or_zero(ratio(F.sum("late"), F.sum("deliveries"))), F.count_distinct(*_CELL)).collect()
+    per_cell = known.groupBy("seller_id", *_CELL)
+    counts = materialize(per_cell.agg(F.count("*").alias("deliveries"), F.sum("is_late").alias("late")))
+    overall_rate = or_zero(ratio(F.sum("late"), F.sum("deliveries")))
+    [(late_rate, cells)] = counts.agg(overall_rate, F.count_distinct(*_CELL)).collect()
     solve = _solve_with_shipped_cells if cells <= max_shipped_cells else _solve_with_joins
     sellers = solve(counts.withColumn("expected", F.col("deliveries") * late_rate), tolerance)
     return sellers.selectExpr("seller_id", "deliveries", "late AS late_deliveries", "factor AS lateness_factor")
@@ -67,7 +71,8 @@ def _solve_with_shipped_cells(counts: DataFrame, tolerance: float) -> DataFrame:
 def _solve_with_joins(counts: DataFrame, tolerance: float) -> DataFrame:
     def factors(of: list[str], other_side: DataFrame, on: list[str]) -> DataFrame:
         factor = (1 + F.sum("late")) / (1 + F.expr("sum(expected * factor)"))
-        return skew_join(counts, other_side.select(*on, "factor"), on).groupBy(*of).agg(*_totals(), factor.alias("factor"))
+        weighted = skew_join(counts, other_side.select(*on, "factor"), on)
+        return weighted.groupBy(*of).agg(*_totals(), factor.alias("factor"))
 
     cells = counts.select(*_CELL, F.lit(1.0).alias("factor")).distinct()
     for _ in range(_MAX_PASSES):
@@ -78,10 +83,12 @@ def _solve_with_joins(counts: DataFrame, tolerance: float) -> DataFrame:
     raise RuntimeError("The lateness factors did not converge")
 
 
-def fixed_point(improve: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float, memory: int = 10) -> np.ndarray:
-    """Where ``improve`` changes nothing, by Anderson mixing: each guess is the blend of the last results whose changes cancel best.
+def fixed_point(
+    improve: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float, memory: int = 10
+) -> np.ndarray:
+    """Where ``improve`` changes nothing. Each guess blends the last results so that their changes cancel best.
 
-    That takes a fraction of the passes of plain repetition, to which it falls back whenever a blend does worse.
+    This Anderson mixing needs a fraction of the passes of plain repetition, to which it falls back after a bad blend.
     """
     guess, results, changes = start, [], []
     for _ in range(_MAX_PASSES):

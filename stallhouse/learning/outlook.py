@@ -1,4 +1,4 @@
-"""What each seller will do next: stop selling, or earn how much. Nothing dated ``as_of`` or later enters a prediction."""
+"""What each seller will do next: stop selling, or earn how much. Nothing from ``as_of`` on enters a prediction."""
 
 from __future__ import annotations
 
@@ -62,7 +62,9 @@ def churn_risk(seller_orders: DataFrame, as_of: date, folder: str) -> DataFrame:
 
     model = training.fit_linear_model(sellers.where(F.col("cutoff") < as_of), list(features), "churned", "binomial")
     scored = training.saved(model, folder).transform(sellers.where(F.col("cutoff") == as_of))
-    risks = scored.selectExpr("seller_id", "recent_orders", "recent_revenue", "churned", "prediction AS churn_probability")
+    risks = scored.select(
+        "seller_id", "recent_orders", "recent_revenue", "churned", F.col("prediction").alias("churn_probability")
+    )
     training.report_quality(training.classifier_quality(risks, "churned", "churn_probability"), folder)
     return risks
 
@@ -75,7 +77,7 @@ def revenue_forecast(items: DataFrame, as_of: date) -> DataFrame:
     """
     age = F.datediff(F.lit(as_of), "order_date")
     weight = F.when(age > 0, F.exp(-age / _MEMORY_DAYS))
-    # The weight of all days since the seller's first order; at least a month's, so that one sale is not taken for a pace.
+    # The weight of all days since the seller's first order; at least a month's, so that one sale does not set a pace.
     months_observed = _MEMORY_DAYS * -F.expm1(-F.greatest(F.max(age), F.lit(30)) / _MEMORY_DAYS) / _DAYS_PER_MONTH
     monthly_orders, monthly_revenue = (F.sum(weight * F.col(name)) / months_observed for name in ("orders", "revenue"))
     forecast = F.greatest(monthly_revenue * -F.expm1(-monthly_orders), F.lit(0.0))
@@ -83,7 +85,9 @@ def revenue_forecast(items: DataFrame, as_of: date) -> DataFrame:
     def outcome(ahead: int) -> Column:
         month = F.add_months(F.lit(as_of), ahead)
         actual = or_zero(money_sum(F.when(month_start("order_date") == month, F.col("revenue"))))
-        return F.struct(month.alias("forecast_month"), actual.alias("actual_revenue"), forecast.alias("forecast_revenue"))
+        return F.struct(
+            month.alias("forecast_month"), actual.alias("actual_revenue"), forecast.alias("forecast_revenue")
+        )
 
     return (
         _daily_sales(items, F.count_distinct("order_id"), "price")

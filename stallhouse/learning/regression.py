@@ -29,8 +29,8 @@ def _dot(terms: Sequence[str], coefficients: np.ndarray) -> Column:
 def ridge_logistic(rows: DataFrame, terms: Sequence[str], label: str) -> tuple[np.ndarray, int]:
     """The coefficients that minimise the summed log loss plus half their summed squares, and the number of rows.
 
-    Every term is penalised, a constant one too, so there is one minimum whatever the data. Newton's method reaches it in
-    a handful of passes over the distinct rows; a step that overshoots is halved.
+    Every term is penalised, a constant one too, so there is one minimum whatever the data. Newton's method reaches it
+    in a handful of passes over the distinct rows; a step that overshoots is halved.
     """
     distinct = materialize(rows.groupBy(*terms, label).count())
 

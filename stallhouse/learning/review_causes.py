@@ -23,7 +23,7 @@ _TOPIC_MIX_SCHEMA = "seller_id string, topic int, top_terms string, low_reviews
 
 
 def low_review_odds(orders: DataFrame) -> DataFrame:
-    """By what factor lateness, ten more days, sharing the order and a dearer order each change the odds of a low review."""
+    """By what factor lateness, ten more days, several sellers and a dearer order change the odds of a low review."""
     terms = {
         "intercept": F.lit(1),
         "is_late": F.col("is_late"),
@@ -70,8 +70,8 @@ def complaint_topics(
 ) -> DataFrame:
     """Learn topics from the comments of low reviews (latent Dirichlet allocation) and give each seller's mix of them.
 
-    One row per seller and topic, with the topic's most typical words; a seller's shares add up to 1. A review counts for
-    every seller of its order. Reviews without any word of complaint say nothing about a topic and are not counted.
+    One row per seller and topic, with the topic's most typical words; a seller's shares add up to 1. A review counts
+    for every seller of its order. Reviews without any word of complaint say nothing about a topic and are not counted.
     """
     vocabulary = complaint_vocabulary(reviews, vocabulary_size)
     if not vocabulary:
@@ -89,8 +89,14 @@ def complaint_topics(
         mix = F.array(*[F.sum(F.col("mix")[topic]) for topic in range(topics)])
         return rows.groupBy(key).agg(F.sum("low_reviews").alias("low_reviews"), mix.alias("mix"))
 
-    mixes = model.transform(complaints).withColumns({"mix": vector_to_array(F.col("topicDistribution")), "low_reviews": F.lit(1)})
+    mixes = model.transform(complaints).withColumns(
+        {"mix": vector_to_array(F.col("topicDistribution")), "low_reviews": F.lit(1)}
+    )
     per_seller = summed(skew_join(order_sellers(items), summed(mixes, "order_id"), "order_id"), "seller_id")
     return per_seller.select("seller_id", "low_reviews", F.posexplode("mix").alias("topic", "weight")).select(
-        "seller_id", "topic", top_terms[F.col("topic")].alias("top_terms"), "low_reviews", F.expr("weight / low_reviews AS topic_share")
+        "seller_id",
+        "topic",
+        top_terms[F.col("topic")].alias("top_terms"),
+        "low_reviews",
+        (F.col("weight") / F.col("low_reviews")).alias("topic_share"),
     )

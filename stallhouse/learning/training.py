@@ -42,7 +42,8 @@ def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataF
     positives, negatives = F.col("positives"), F.col("negatives")
     ties = scored.groupBy(probability).agg(F.sum(label).alias("positives"), F.sum(1 - F.col(label)).alias("negatives"))
     ranked = with_running_totals(ties, {"negatives_so_far": negatives}, [F.asc(probability)])
-    rows, well_ordered_pairs = F.sum(positives + negatives), F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
+    rows = F.sum(positives + negatives)
+    well_ordered_pairs = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
     return ranked.agg(
         or_zero(rows).alias("scored"),
         ratio(F.sum(positives), rows).alias("positive_share"),

@@ -84,4 +84,5 @@ def _sales() -> list[Column]:
 def _state(purchase_date: str) -> list[Column]:
     """One state for an order whose rows may disagree: the earliest date and the greatest of everything else."""
     greatest = [F.max(name).alias(name) for name in ("order_status", *_OUTCOME)]
-    return [F.min(purchase_date).alias("order_date"), F.trunc(F.min(purchase_date), "month").alias("order_month"), *greatest]
+    earliest = F.min(purchase_date)
+    return [earliest.alias("order_date"), F.trunc(earliest, "month").alias("order_month"), *greatest]

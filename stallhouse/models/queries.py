@@ -72,7 +72,8 @@ def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension, widened by whole years until it covers every purchase, with each day's order rows."""
     orders = open_models(spark, data_dir).stg_orders.select(F.col("order_purchase_date").alias("date_day"))
     [(first, last)] = orders.agg(
-        F.least(F.min("date_day"), F.lit(marts.CALENDAR_START)), F.greatest(F.max("date_day"), F.lit(marts.CALENDAR_END))
+        F.least(F.min("date_day"), F.lit(marts.CALENDAR_START)),
+        F.greatest(F.max("date_day"), F.lit(marts.CALENDAR_END)),
     ).collect()
     calendar = marts.dim_date(spark, date(first.year, 1, 1), date(last.year, 12, 31))
     per_day = orders.groupBy("date_day").agg(F.count("*").alias("order_rows"))

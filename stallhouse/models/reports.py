@@ -19,7 +19,7 @@ def executive_kpi_cards(warehouse: Warehouse) -> DataFrame:
 
 
 def ranked_by_revenue(scorecard: DataFrame) -> DataFrame:
-    """Each seller's rank by revenue and the revenue up to that rank, next to the number of ``sellers`` and their ``total``."""
+    """Each seller's rank by revenue and the revenue up to it, next to the count of ``sellers`` and their ``total``."""
     totals = {"revenue_rank": F.lit(1), "cumulative_revenue": F.col("item_revenue")}
     order = [F.desc_nulls_last("item_revenue"), F.asc("seller_id")]
     ranked = with_running_totals(scorecard.select("seller_id", "item_revenue"), totals, order)

@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = links.where(F.col(first) != F.col(second))
-    edges = materialize(edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low")).distinct())
+    oriented = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    edges = materialize(oriented.distinct())
     while not _all_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -69,7 +69,7 @@ def _cliques(wedges: DataFrame) -> DataFrame:
 
 
 def _count_with_large_cliques(links: DataFrame, large: DataFrame) -> DataFrame:
-    """Members of exactly the same large cliques are of one *kind* and reach the same others, so kinds are paired instead."""
+    """Members of exactly the same large cliques are of one *kind* and reach the same others, so kinds are paired."""
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "clique")).alias(f"half_{seed}") for seed in (0, 1)])
     kinds = materialize(large.groupBy("member").agg(fingerprint.alias("kind")))
     kinds_in_clique = skew_join(large, kinds, "member").groupBy("clique", "kind").agg(F.count("*").alias("members"))
@@ -78,6 +78,7 @@ def _count_with_large_cliques(links: DataFrame, large: DataFrame) -> DataFrame:
 
     reach = reached.groupBy("kind").agg((F.sum("members") - 1).alias("partners"))
     through_cliques = skew_join(kinds, reach, "kind").select("member", "partners")
-    with_kinds = skew_join(skew_join(links, kinds, "member", "left"), kinds.toDF("partner", "partner_kind"), "partner", "left")
+    with_own_kind = skew_join(links, kinds, "member", "left")
+    with_kinds = skew_join(with_own_kind, kinds.toDF("partner", "partner_kind"), "partner", "left")
     beyond = skew_join(with_kinds, reached, ["kind", "partner_kind"], "left_anti").select("member", F.lit(1))
     return through_cliques.union(beyond).groupBy("member").agg(F.sum("partners").alias("partners"))

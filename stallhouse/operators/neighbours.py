@@ -57,7 +57,7 @@ def _boxes(points: DataFrame, cell: Column, subcell: Column) -> DataFrame:
 
 
 def _zoom_in(frontier: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
-    """Replace each seeker's cells by their subcells, less those that begin further away than k points are sure to lie."""
+    """Replace each seeker's cells by their subcells, less those that begin beyond where k points are sure to lie."""
     nearest = F.hypot(*[F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") for axis in "xy"])
     farthest = F.hypot(*[F.expr(f"greatest({axis} - min_{axis}, max_{axis} - {axis})") for axis in "xy"])
     outwards = Window.partitionBy(*_SPOT).orderBy("farthest")

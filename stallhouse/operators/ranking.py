@@ -14,7 +14,7 @@ from stallhouse.scratch import materialize
 def with_running_totals(
     rows: DataFrame, totals: Mapping[str, Column], order: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each named value, its sum over the group's rows up to this one, and as ``final_<name>`` over all of them.
+    """Add each named value's sum over the group's rows up to this one, and as ``final_<name>`` over all of them.
 
     A window would sort each group in one task. Here the rows are cut into ranges of similar size, each range is summed
     on its own, and the totals of the ranges before it are added; only those totals, one row per range, meet in one

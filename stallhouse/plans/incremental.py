@@ -64,7 +64,7 @@ def changed_orders(warehouse: Warehouse, extracts: Sequence[Extract]) -> DataFra
 
 
 def merge_orders(stored: DataFrame, changed: DataFrame, recomputed: DataFrame) -> NewMonths:
-    """The months of a table that lose or gain a changed order, with that order's rows replaced by the recomputed ones."""
+    """The months of a table that lose or gain a changed order, with its rows replaced by the recomputed ones."""
     recomputed = materialize(recomputed)
     months = _months_of(skew_join(stored, changed, "order_id", "left_semi"), recomputed)
     unchanged = skew_join(stored.where(F.col(MONTH).isin(months)), changed, "order_id", "left_anti")
@@ -99,7 +99,8 @@ def _merge(warehouse: Warehouse, entry: JournalEntry) -> None:
 
     def merge_table(name: str) -> Sequence[str]:
         table = model_table(warehouse, name)
-        return entry.swap_in(name, table, lambda: merge_orders(table.read(), changed, as_stored(name, recomputed[name])))
+        new_rows = as_stored(name, recomputed[name])
+        return entry.swap_in(name, table, lambda: merge_orders(table.read(), changed, new_rows))
 
     replaced = for_each(warehouse.spark, [name for name in _BY_ORDER if name in models.stored], merge_table)
 

@@ -106,7 +106,7 @@ def partner_monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> D
 
 
 def seller_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a seller history from the export, merge the newly landed list of sellers into it, and return all versions."""
+    """Start a seller history from the export, merge the newly landed list into it, and return all versions."""
     warehouse = _new_warehouse(spark)
     seller_history.merge_snapshot(warehouse, flat_exports(spark, data_dir)(SELLERS), as_of=None)
     delivery = LandingArchive.open(spark, data_dir, [SELLERS]).restore()

@@ -19,7 +19,12 @@ from stallhouse.sources.warehouse import Warehouse
 
 ATTRIBUTES = ("seller_zip_code_prefix", "seller_city", "seller_state")
 _SCHEMA = columns(
-    seller_id=TEXT, version=COUNT, **dict.fromkeys(ATTRIBUTES, TEXT), valid_from=TIME, valid_to=TIME, is_current=BooleanType()
+    seller_id=TEXT,
+    version=COUNT,
+    **dict.fromkeys(ATTRIBUTES, TEXT),
+    valid_from=TIME,
+    valid_to=TIME,
+    is_current=BooleanType(),
 )
 
 
@@ -40,7 +45,7 @@ def merge_snapshot(warehouse: Warehouse, raw_sellers: DataFrame, as_of: datetime
 
 
 def version_changes(history: DataFrame, raw_sellers: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The versions that a snapshot closes, for sellers who moved or left, and opens, for those who moved or (re)joined."""
+    """The versions that a snapshot closes, for sellers who moved or left, and opens, for those who moved or came."""
     sellers = stg_sellers(empty_text_to_null(raw_sellers))
     listed = first_rows(sellers, ["seller_id"], [F.asc_nulls_last(name) for name in ATTRIBUTES])
     latest = first_rows(history, ["seller_id"], [F.desc("version")])
@@ -60,5 +65,5 @@ def version_changes(history: DataFrame, raw_sellers: DataFrame, as_of: datetime
     return (
         both.where(~F.when(F.col("is_current"), F.col("old")).eqNullSafe(F.col("new")))
         .select("seller_id", F.inline(F.array_compact(F.array(closed, opened))))
-        .select("seller_id", "version", "address.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+        .selectExpr("seller_id", "version", "address.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
     )

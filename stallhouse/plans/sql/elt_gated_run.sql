@@ -24,9 +24,11 @@ WITH landed_order_rows AS (
          checked AS (
              SELECT model, count(*) AS run, count(*) FILTER (status = 'fail') AS failed, sum(failures) AS failures
              FROM ({quality_gate}) GROUP BY ALL)
-    SELECT layer, sum(row_count), sum(run), sum(failed), sum(failures) FROM built JOIN checked USING (model) GROUP BY ALL
+    SELECT layer, sum(row_count), sum(run), sum(failed), sum(failures)
+    FROM built JOIN checked USING (model) GROUP BY ALL
     UNION ALL
-    SELECT 'export', sum(row_count), 0, 0, 0 FROM built WHERE layer = 'analytics' AND model <> 'partner_order_performance'
+    SELECT 'export', sum(row_count), 0, 0, 0 FROM built
+    WHERE layer = 'analytics' AND model <> 'partner_order_performance'
 ), ungated(stage, row_count, checks_run, checks_failed, failures) AS (
     SELECT 'load', sum(row_count), 0, 0, 0 FROM raw_initial_load UNION ALL SELECT * FROM layers
 ), gated AS (

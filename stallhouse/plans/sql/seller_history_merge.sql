@@ -1,11 +1,13 @@
 WITH lists AS (
     SELECT DISTINCT ON (is_new, seller_id) is_new, seller_id, seller_zip_code_prefix, seller_city,
            upper(seller_state) AS state
-    FROM (SELECT false AS is_new, * FROM first_sellers UNION ALL BY NAME SELECT true AS is_new, * FROM snapshot_full_refresh)
+    FROM (SELECT false AS is_new, * FROM first_sellers UNION ALL BY NAME SELECT true AS is_new, *
+        FROM snapshot_full_refresh)
     WHERE seller_id IS NOT NULL
     ORDER BY seller_zip_code_prefix, seller_city, state
 ), versions AS (
-    SELECT seller_id, seller_zip_code_prefix, seller_city, state, bool_and(is_new) AS opened, bool_or(is_new) AS is_current,
+    SELECT seller_id, seller_zip_code_prefix, seller_city, state, bool_and(is_new) AS opened,
+           bool_or(is_new) AS is_current,
            (SELECT max(landed_at) FROM landing_files WHERE file_name = 'sellers.csv') AS changed_at
     FROM lists
     GROUP BY seller_id, seller_zip_code_prefix, seller_city, state

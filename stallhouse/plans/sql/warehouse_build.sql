@@ -19,6 +19,7 @@ WITH totals(model, row_count, amount) AS (
     UNION ALL SELECT 'partner_scorecard', count(*), sum(item_revenue) FROM partner_scorecard
     UNION ALL SELECT 'partner_kpi_summary', count(*), sum(item_revenue) FROM partner_kpi_summary
 )
-SELECT model, CASE split_part(model, '_', 1) WHEN 'stg' THEN 'staging' WHEN 'partner' THEN 'analytics' ELSE 'marts' END AS layer,
+SELECT model, CASE split_part(model, '_', 1) WHEN 'stg' THEN 'staging' WHEN 'partner'
+THEN 'analytics' ELSE 'marts' END AS layer,
        if(layer = 'staging', 'view', 'table') AS materialization, row_count, amount::DECIMAL(20, 2) AS amount
 FROM totals

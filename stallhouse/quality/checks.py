@@ -19,7 +19,7 @@ from stallhouse.quality import rules
 
 @dataclass(frozen=True)
 class Evidence:
-    """SQL expressions over a model: each row ``where`` adds ``found`` and ``expected`` to the totals of its ``value``."""
+    """SQL over a model's rows: each one ``where`` adds ``found`` and ``expected`` to the totals of its ``value``."""
 
     model: str
     where: str
@@ -51,14 +51,22 @@ def row_count(model: str) -> Check:
 
 def not_null(model: str, column: str) -> Check:
     """Fails once per row without a value."""
+
+    def violations(models: Models) -> DataFrame:
+        return rules.check_not_null(models[model], column)
+
     evidence = [Evidence(model, f"{column} IS NULL")]
-    return Check(model, "not_null", column, evidence, "found", lambda models: rules.check_not_null(models[model], column))
+    return Check(model, "not_null", column, evidence, "found", violations)
 
 
 def unique(model: str, column: str) -> Check:
     """Fails once per repeated value."""
+
+    def violations(models: Models) -> DataFrame:
+        return rules.check_unique(models[model], column)
+
     evidence = [_each_value(model, column)]
-    return Check(model, "unique", column, evidence, "found > 1", lambda models: rules.check_unique(models[model], column))
+    return Check(model, "unique", column, evidence, "found > 1", violations)
 
 
 def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
@@ -109,7 +117,8 @@ def review_before_order(baseline: int = rules.EARLY_REVIEW_BASELINE) -> Check:
         return rules.check_review_before_order(models["fact_reviews"], baseline)
 
     evidence = [Evidence("fact_reviews", rules.EARLY_REVIEW)]
-    return Check("fact_reviews", "review_before_order", "review_creation_at", evidence, f"found > {baseline}", violations)
+    failures = f"found > {baseline}"
+    return Check("fact_reviews", "review_before_order", "review_creation_at", evidence, failures, violations)
 
 
 def revenue_reconciles(tolerance: Decimal = rules.REVENUE_TOLERANCE) -> Check:

@@ -59,7 +59,9 @@ def column_profile(raw: RawTables, sources: Sequence[Source] = ALL_SOURCES) -> D
         "top_count": F.max(rows_with_value),
     }
     profiles = values.groupBy("number").agg(
-        *[count.alias(name) for name, count in counts.items()], shown(F.min).alias("min_value"), shown(F.max).alias("max_value")
+        *[count.alias(name) for name, count in counts.items()],
+        shown(F.min).alias("min_value"),
+        shown(F.max).alias("max_value"),
     )
     names = small_frame(
         values.sparkSession,

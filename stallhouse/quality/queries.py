@@ -30,7 +30,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     report = gate.check_report(_all_models(spark, data_dir), [*required, *sizes])
     is_size = F.col("check_type") == "row_count"
     row_count = F.max(F.when(is_size, F.col("failures"))).over(Window.partitionBy("model"))
-    return report.withColumn("row_count", row_count).where(~is_size).select("model", "column_name", "row_count", "failures")
+    sized = report.withColumn("row_count", row_count).where(~is_size)
+    return sized.select("model", "column_name", "row_count", "failures")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ PAYMENT_TOLERANCE = Decimal("0.01")
 
 def _uses_by_key(parent: DataFrame, revenue: str, key: str, lookup: DataFrame) -> DataFrame:
     """A parent's revenue per key, and how many times an inner join with ``lookup`` uses it."""
-    stacked = union_all([parent.select(key, F.col(revenue).alias("revenue")), lookup.select(key, F.lit(1).alias("match"))])
+    amounts, matches = parent.select(key, F.col(revenue).alias("revenue")), lookup.select(key, F.lit(1).alias("match"))
+    stacked = union_all([amounts, matches])
     return stacked.groupBy(key).agg(F.sum("revenue").alias("parent_revenue"), F.count("match").alias("uses")).drop(key)
 
 
@@ -35,7 +36,11 @@ def revenue_by_layer(models: Models) -> DataFrame:
         "partner_monthly_performance": by_seller,
         "partner_scorecard": by_seller,
     }
-    item_level = {"raw_order_items": raw_items, **{name: models[name] for name in ("stg_order_items", "fact_order_items")}}
+    item_level = {
+        "raw_order_items": raw_items,
+        "stg_order_items": models.stg_order_items,
+        "fact_order_items": models.fact_order_items,
+    }
     summed = ("partner_order_performance", "partner_monthly_performance", "partner_scorecard", "partner_kpi_summary")
     contents = {
         **{name: items.selectExpr("1L AS item_count", "price AS item_revenue") for name, items in item_level.items()},

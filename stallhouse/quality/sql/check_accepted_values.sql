@@ -6,5 +6,6 @@ GROUP BY partner_segment
 UNION ALL
 SELECT 'stg_orders', 'order_status', order_status, count(*)
 FROM stg_orders
-WHERE order_status NOT IN ('created', 'approved', 'processing', 'invoiced', 'shipped', 'delivered', 'canceled', 'unavailable')
+WHERE order_status NOT IN ('created', 'approved', 'processing', 'invoiced', 'shipped', 'delivered', 'canceled',
+    'unavailable')
 GROUP BY order_status

@@ -26,7 +26,8 @@ WITH counted(model, row_count, names, filled) AS (
     SELECT 'dim_date', count(*), ['date_day'], [count(date_day)] FROM dim_date
     UNION ALL
     SELECT 'fact_order_items', count(*), ['order_item_key', 'product_id', 'seller_id', 'customer_id', 'order_date'],
-        [count(order_item_key), count(product_id), count(seller_id), count(customer_id), count(order_date)] FROM fact_order_items
+        [count(order_item_key), count(product_id), count(seller_id), count(customer_id), count(order_date)]
+            FROM fact_order_items
     UNION ALL
     SELECT 'fact_payments', count(*), ['payment_key', 'customer_id', 'payment_value'],
         [count(payment_key), count(customer_id), count(payment_value)] FROM fact_payments
@@ -35,10 +36,13 @@ WITH counted(model, row_count, names, filled) AS (
         [count(review_key), count(review_id), count(customer_id), count(review_score)] FROM fact_reviews
     UNION ALL
     SELECT 'partner_order_performance', count(*), ['partner_order_key', 'seller_id', 'order_id', 'item_revenue'],
-        [count(partner_order_key), count(seller_id), count(order_id), count(item_revenue)] FROM partner_order_performance
+        [count(partner_order_key), count(seller_id), count(order_id), count(item_revenue)]
+            FROM partner_order_performance
     UNION ALL
-    SELECT 'partner_monthly_performance', count(*), ['partner_month_key', 'seller_id', 'order_month', 'item_revenue', 'order_count'],
-        [count(partner_month_key), count(seller_id), count(order_month), count(item_revenue), count(order_count)] FROM partner_monthly_performance
+    SELECT 'partner_monthly_performance', count(*),
+           ['partner_month_key', 'seller_id', 'order_month', 'item_revenue', 'order_count'],
+        [count(partner_month_key), count(seller_id), count(order_month), count(item_revenue), count(order_count)]
+            FROM partner_monthly_performance
     UNION ALL
     SELECT 'partner_scorecard', count(*), ['seller_id', 'partner_segment'],
         [count(seller_id), count(partner_segment)] FROM partner_scorecard

@@ -10,7 +10,8 @@ WITH screened AS (
 ), order_rows AS (
     SELECT table_name, cells, try_cast(cells[4][:10] AS DATE) AS purchase_date,
            CASE WHEN fault IS NOT NULL THEN fault
-                WHEN NOT EXISTS (SELECT 1 FROM sound_ids WHERE table_name = 'customers' AND id = cells[2]) THEN 'no_parent'
+                WHEN NOT EXISTS (SELECT 1 FROM sound_ids WHERE table_name = 'customers' AND id = cells[2])
+                    THEN 'no_parent'
                 WHEN purchase_date IN (SELECT date_day FROM dim_date) THEN 'kept'
                 ELSE 'bad_value' END AS outcome
     FROM screened
@@ -26,7 +27,8 @@ SELECT table_name, cells,
             WHEN order_id IS NULL THEN 'no_parent'
             WHEN table_name = 'order_items' AND NOT (
                      EXISTS (SELECT 1 FROM sound_ids WHERE table_name = 'products' AND id = cells[3])
-                     AND EXISTS (SELECT 1 FROM sound_ids WHERE table_name = 'sellers' AND id = cells[4])) THEN 'no_parent'
+                     AND EXISTS (SELECT 1 FROM sound_ids WHERE table_name = 'sellers' AND id = cells[4]))
+                         THEN 'no_parent'
             WHEN table_name = 'order_items' AND cells[6] IS NULL THEN 'bad_value'
             WHEN table_name = 'payments' AND ifnull(starts_with(cells[5], '-'), true) THEN 'bad_value'
             WHEN table_name = 'reviews' AND (cells[3] IS NULL OR try_cast(cells[6] AS TIMESTAMP) < purchase_date)

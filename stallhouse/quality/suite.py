@@ -46,7 +46,9 @@ SUITE = (
     checks.no_negative_payments(),
     *_table("fact_reviews", "review_key", required="review_id review_score", foreign_keys="customer_id"),
     checks.review_before_order(),
-    *_table("partner_order_performance", "partner_order_key", required="order_id item_revenue", foreign_keys="seller_id"),
+    *_table(
+        "partner_order_performance", "partner_order_key", required="order_id item_revenue", foreign_keys="seller_id"
+    ),
     checks.revenue_reconciles(),
     *_table(
         "partner_monthly_performance",

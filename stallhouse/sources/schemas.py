@@ -95,7 +95,11 @@ CUSTOMERS = Source(
     key=("customer_id",),
     monthly=False,
     schema=columns(
-        customer_id=TEXT, customer_unique_id=TEXT, customer_zip_code_prefix=TEXT, customer_city=TEXT, customer_state=TEXT
+        customer_id=TEXT,
+        customer_unique_id=TEXT,
+        customer_zip_code_prefix=TEXT,
+        customer_city=TEXT,
+        customer_state=TEXT,
     ),
 )
 SELLERS = Source(

@@ -14,17 +14,19 @@ BATCH_BYTES = 16 * 2**30
 
 # State never expires, so it is kept on disk rather than on the heap, and only its changes are saved with each batch.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class Inbox:
-    """A folder with a subfolder per stream: ``orders``, ``order_items``, ``payments``, ``reviews``, ``landing_records``.
+    """A folder with a subfolder per stream: one for each monthly source, and ``landing_records``.
 
-    A batch takes at most ``batch_bytes`` of new files per stream, which also bounds what a hot key can bring to one task.
-    The streams run in a session of their own, so that their settings do not leak into the caller's.
+    A batch takes at most ``batch_bytes`` of new files per stream, which also bounds what a hot key can bring to one
+    task. The streams run in a session of their own, so that their settings do not leak into the caller's.
     """
 
     def __init__(
@@ -43,4 +45,5 @@ class Inbox:
         path = f"{self.folder}/{name}"
         FileStore(self.session).make_folder(path)
         reader = self.session.readStream.schema(STREAM_SCHEMAS[name])
-        return reader.options(maxBytesPerTrigger=self._batch_bytes, recursiveFileLookup=True).parquet(literal_path(path))
+        reader = reader.options(maxBytesPerTrigger=self._batch_bytes, recursiveFileLookup=True)
+        return reader.parquet(literal_path(path))

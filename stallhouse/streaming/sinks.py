@@ -170,7 +170,7 @@ class RoutingSink(BatchSink):
             validated.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Per landed file: its source, its accepted and quarantined records, and the distinct ids that were accepted."""
+        """Per landed file: its source, its accepted and quarantined records, and the distinct accepted ids."""
         accepted = [
             self.accepted(source)
             .read(spark)

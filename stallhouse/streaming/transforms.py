@@ -27,7 +27,8 @@ MIN_WINDOW_REVIEWS = 5
 def latest_order_states(raw_orders: DataFrame) -> DataFrame:
     """The most advanced row seen for each order, so that an older state never overwrites a newer one."""
     orders = staging.stg_orders(raw_orders).drop("order_purchase_date")
-    latest = orders.groupBy("order_id").agg(F.max(F.struct(*ORDER_PROGRESS)).alias("row"), F.count("*").alias("rows_seen"))
+    most_advanced = F.max(F.struct(*ORDER_PROGRESS)).alias("row")
+    latest = orders.groupBy("order_id").agg(most_advanced, F.count("*").alias("rows_seen"))
     in_source_order = latest.select("order_id", "row.*", "rows_seen").select(*orders.columns, "rows_seen")
     return in_source_order.toDF(*ORDERS.columns, "rows_seen")
 
@@ -41,7 +42,8 @@ def service_alerts(raw_orders: DataFrame, raw_reviews: DataFrame, spread: int =
     late = (
         staging.stg_orders(raw_orders)
         .where(delivery_outcome()["is_late"] == 1)
-        .selectExpr("order_id", "order_estimated_delivery_at AS estimated_at", "order_delivered_customer_at AS delivered_at")
+        .select("order_id", "order_estimated_delivery_at", "order_delivered_customer_at")
+        .toDF("order_id", "estimated_at", "delivered_at")
         .dropDuplicates()
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )

@@ -1,4 +1,4 @@
-"""A small marketplace in which every kind of dirt is common. All of it, corrupted text included, is made up for the tests."""
+"""A small marketplace in which every kind of dirt is common. All of it, corrupt text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -41,7 +41,8 @@ def tables(seed: int, order_count: int = 900) -> dict[str, list[dict]]:
 
 
 def _money(rng):
-    return Decimal(rng.choice([0, -500, 1000, 1000, 2500, 2500, 9_999_999_999, *rng.choices(range(50_000), k=30)])) / 100
+    cents = rng.choice([0, -500, 1000, 1000, 2500, 2500, 9_999_999_999, *rng.choices(range(50_000), k=30)])
+    return Decimal(cents) / 100
 
 
 def _comment(rng):
@@ -80,7 +81,8 @@ def _clean_sources(rng, order_count):
         for position in range(1, 1 + (60 if number < 2 else rng.choice([0, 1, 1, 1, 2, 4]))):
             seller_id = "s0" if rng.random() < 0.3 else seller_ids[int(len(seller_ids) * rng.random() ** 1.5)]
             deadline = rng.choice([carried, bought + timedelta(hours=rng.randint(20, 150), microseconds=250)])
-            add("order_items", order_id, position, f"p{rng.randrange(43)}", seller_id, deadline, _money(rng), _money(rng))
+            product_id = f"p{rng.randrange(43)}"
+            add("order_items", order_id, position, product_id, seller_id, deadline, _money(rng), _money(rng))
         for position in range(1, 1 + rng.choice([0, 1, 1, 1, 3])):
             kind = rng.choice(["credit_card", "voucher", "VOUCHER"])
             add("payments", order_id, position, kind, rng.randint(0, 9), _money(rng))
@@ -88,7 +90,8 @@ def _clean_sources(rng, order_count):
             sent = midnight + timedelta(days=rng.randint(-2, 50))
             answered = rng.choice([sent, promised, received + timedelta(days=30), sent + timedelta(hours=31.7)])
             score = rng.choice([0, 1, 2, 3, 4, 4, 4, 5, 5, 5, 5, 5, 5, 5])
-            add("reviews", f"r{rng.randrange(order_count * 3)}", order_id, score, _comment(rng), _comment(rng), sent, answered)
+            review_id = f"r{rng.randrange(order_count * 3)}"
+            add("reviews", review_id, order_id, score, _comment(rng), _comment(rng), sent, answered)
     rows["reviews"][-1]["review_comment_message"] = 'long "text", ' * 2500 + "finale"
     return rows
 

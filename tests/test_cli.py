@@ -45,7 +45,8 @@ def test_step_by_step_from_exports_to_dashboards(run, tmp_path, capsys):
     assert read_csv(tmp_path / "save" / "segment_distribution").item_revenue.tolist() == [250]
 
     capsys.readouterr()
-    statement = "SELECT sum(item_revenue) FROM shop_analytics.partner_monthly_performance JOIN stg_sellers USING (seller_id)"
+    statement = """SELECT sum(item_revenue) FROM shop_analytics.partner_monthly_performance
+                   JOIN stg_sellers USING (seller_id)"""
     assert run("sql --prefix shop_", "warehouse", statement) == 0
     assert "250.00" in capsys.readouterr().out
 
@@ -64,7 +65,8 @@ def test_bad_data_fails_every_gate_until_it_is_quarantined(run, tmp_path):
     assert not (tmp_path / "output").exists()
     assert run("check", "warehouse violations") == 1
     assert len(pd.read_parquet(tmp_path / "warehouse" / "audit" / "check_report")) == 74
-    assert [folder.name for folder in (tmp_path / "violations").iterdir()] == ["fact_payments.non_negative.payment_value"]
+    listed = [folder.name for folder in (tmp_path / "violations").iterdir()]
+    assert listed == ["fact_payments.non_negative.payment_value"]
 
     assert run("clean-run", "exports quarantine landing warehouse output") == 0
     assert read_csv(tmp_path / "output" / "partner_kpi_summary").item_revenue.tolist() == [250]

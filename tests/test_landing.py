@@ -49,7 +49,8 @@ def recorded(warehouse):
 
 
 def test_loading_twice_changes_only_the_load_time(warehouse, land):
-    zone = land({"payments/payments_2018-01.csv": payments("a", "a", ""), "seed/sellers.csv": [SELLERS.header, "s,007,,x"]})
+    sellers = [SELLERS.header, "s,007,,x"]
+    zone = land({"payments/payments_2018-01.csv": payments("a", "a", ""), "whole/sellers.csv": sellers})
     seen = []
     for _ in range(2):
         load_landed(warehouse, zone)
@@ -70,7 +71,12 @@ def test_a_file_replaces_adds_or_empties_only_its_own_month(warehouse, land):
         "payments_2018-04.csv/part-2.csv": [f"{line}\r" for line in payments("dos")],
     }
     load_landed(warehouse, land(resent))
-    assert stored_payments(warehouse) == [("2018-01", "old1"), ("2018-02", "new2"), ("2018-04", "dos"), ("2018-04", "new4")]
+    assert stored_payments(warehouse) == [
+        ("2018-01", "old1"),
+        ("2018-02", "new2"),
+        ("2018-04", "dos"),
+        ("2018-04", "new4"),
+    ]
     assert [count for *_, count in recorded(warehouse)] == [1, 1, 0, 2]
 
 

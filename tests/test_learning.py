@@ -43,7 +43,8 @@ def stored_quality(folder):
 def test_no_model_needs_rows_to_run(spark, empty_dir):
     assert set(for_each(spark, MODELS, lambda model: model(spark, empty_dir).count()).values()) == {0}
     assert set(tuples(queries.low_review_drivers(spark, empty_dir), "odds_ratio", "order_count")) == {(1.0, 0)}
-    assert set(tuples(queries.intervention_causal_effect(spark, empty_dir), "contacted_sellers", "effect")) == {(0, None)}
+    effects = queries.intervention_causal_effect(spark, empty_dir)
+    assert set(tuples(effects, "contacted_sellers", "effect")) == {(0, None)}
 
 
 def test_late_deliveries_are_ranked_well_and_calibrated(spark, large_sample_dir, tmp_path):
@@ -72,7 +73,8 @@ def test_churn_is_ranked_well(spark, large_sample_dir, tmp_path):
 
 def test_the_forecast_beats_repeating_the_last_month(spark, large_sample_dir):
     forecasts = queries.partner_revenue_forecast(spark, large_sample_dir).toPandas()
-    july = "SELECT seller_id, sum(price)::DOUBLE FROM fact_order_items WHERE order_date::TEXT LIKE '2018-07%' GROUP BY ALL"
+    july = """SELECT seller_id, sum(price)::DOUBLE FROM fact_order_items
+              WHERE order_date BETWEEN '2018-07-01' AND '2018-07-31' GROUP BY ALL"""
     actual = forecasts.actual_revenue.astype(float)
     repeated = forecasts.seller_id.map(dict(sql_rows(large_sample_dir, july))).fillna(0)
     assert (forecasts.forecast_revenue - actual).abs().sum() < 0.85 * (repeated - actual).abs().sum()
@@ -115,7 +117,8 @@ def test_predictions_do_not_depend_on_the_future(spark, tmp_path, model):
             return row
         moved = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
         moved += [] if is_per_order else ["order_purchase_timestamp"]
-        return {**row, "order_status": "delivered", **{name: bought + timedelta(days=100 + n) for n, name in enumerate(moved)}}
+        later = {name: bought + timedelta(days=100 + n) for n, name in enumerate(moved)}
+        return {**row, "order_status": "delivered", **later}
 
     changed = {**tables, "orders": list(map(another_future, tables["orders"])), "reviews": []}
     folders = [write_tables(tmp_path / "as_it_was", **tables), write_tables(tmp_path / "changed", **changed)]
@@ -129,7 +132,8 @@ def test_low_review_odds_are_at_the_minimum_of_the_penalised_loss(spark, awkward
     data = run_sql(
         awkward_dir,
         """SELECT 1 AS intercept, is_late, least(greatest(delivery_days, 0), 60) / 10 AS delivery_tens,
-                  seller_count > 1 AS several_sellers, ln(1 + greatest(item_revenue, 0)) AS log_revenue, review_score <= 2 AS low
+                  seller_count > 1 AS several_sellers, ln(1 + greatest(item_revenue, 0)) AS log_revenue,
+                  review_score <= 2 AS low
            FROM order_summary WHERE review_score + is_late + delivery_days IS NOT NULL""",
     ).to_pandas()
     odds = queries.low_review_drivers(spark, awkward_dir).toPandas()
@@ -214,12 +218,14 @@ def test_planted_complaint_topics_are_found(spark):
     rng = random.Random(6)
     themes = {"slow": ["late", "waiting", "delay", "weeks"], "careless": ["broken", "cracked", "dented", "torn"]}
     themes["good"] = ["lovely", "perfect", "thanks", "great"]
-    items, reviews = [item("o0", None)], [review("silent", "o0", 1), review("digits", "o0", 1, review_comment_title="123")]
+    items = [item("o0", None)]
+    reviews = [review("silent", "o0", 1), review("digits", "o0", 1, review_comment_title="123")]
     for number in range(300):
         seller_id = rng.choice(["slow", "careless", "good", "good"])
         comment = " ".join(["The", "parcel", *rng.choices(themes[seller_id], k=4)])
         items.append(item(f"o{number}", seller_id))
-        reviews.append(review(f"r{number}", f"o{number}", 5 if seller_id == "good" else 1, review_comment_message=comment))
+        score = 5 if seller_id == "good" else 1
+        reviews.append(review(f"r{number}", f"o{number}", score, review_comment_message=comment))
     models = models_of(spark, order_items=items * 2, reviews=reviews * 2)
 
     mix = defaultdict(list)
@@ -257,7 +263,7 @@ def test_the_stratified_regression_matches_one_with_explicit_intercepts(spark):
 
 @pytest.mark.parametrize("cure", [0.0, 0.5])
 def test_the_contact_effect_is_recovered_where_before_and_after_misleads(spark, cure):
-    # Made-up sellers with a steady late rate each. From their first week in the queue, a share ``cure`` of it goes away.
+    # Made-up sellers with a steady late rate each. From their first week in the queue, a share ``cure`` of it is gone.
     rng, sellers, orders = np.random.default_rng(8), 3000, 120_000
     owner = rng.integers(0, sellers, orders)
     late = rng.random(orders) < rng.beta(4, 22, sellers)[owner]
@@ -282,7 +288,8 @@ def test_the_contact_effect_is_recovered_where_before_and_after_misleads(spark,
 
     no_states = small_frame(spark, [], "seller_id string, seller_state string")
     effects = intervention.contact_effects(contacts, standing, days, no_states).collect()
-    [(rate_before,)] = standing.join(contacts, "seller_id").where("queue_date = contact_date").selectExpr("avg(late_delivery_rate)").collect()
+    at_contact = standing.join(contacts, "seller_id").where("queue_date = contact_date")
+    [(rate_before,)] = at_contact.selectExpr("avg(late_delivery_rate)").collect()
     for row in effects:
         is_lateness = row.outcome == "late_delivery_rate"
         truth = row.rate_after_contact * -cure / (1 - cure) if is_lateness else 0

@@ -20,7 +20,8 @@ def small(spark):
 
 
 def test_facts_of_a_small_marketplace(small):
-    outcome = tuples(small.fact_order_items, "order_item_key", "is_delivered", "is_cancelled", "is_late", "delivery_days")
+    flags = ("is_delivered", "is_cancelled", "is_late")
+    outcome = tuples(small.fact_order_items, "order_item_key", *flags, "delivery_days")
     assert outcome == [("o1-1", 1, 0, 0, 5), ("o2-1", 1, 0, 0, 5)]
     assert tuples(small.fact_payments, "payment_key", "payment_value") == [("o1-1", 110), ("o2-1", 162)]
     assert tuples(small.fact_reviews, "review_key", "order_date") == [
@@ -32,8 +33,10 @@ def test_facts_of_a_small_marketplace(small):
 def test_analytics_of_a_small_marketplace(small):
     measures = (2, 1, 2, 250, 22, 272, 125.0, 2, 0, 0, 4.5, 2, 0, 0.0, 0.0, 1.0, 0.0)
     january, address = date(2018, 1, 1), ("lumford", "XB")
-    assert tuples(small.partner_monthly_performance) == [("s1-2018-01-01", "s1", january, *address, *measures, None, None)]
-    assert tuples(small.partner_scorecard) == [("s1", *address, date(2018, 1, 5), date(2018, 1, 10), *measures, "Strategic")]
+    only_month = ("s1-2018-01-01", "s1", january, *address, *measures, None, None)
+    assert tuples(small.partner_monthly_performance) == [only_month]
+    lifetime = ("s1", *address, date(2018, 1, 5), date(2018, 1, 10), *measures, "Strategic")
+    assert tuples(small.partner_scorecard) == [lifetime]
     assert tuples(segments.portfolio_benchmarks(small.partner_scorecard)) == [(250.0, 2.0, 0.0, 0.0, 4.5)]
     assert tuples(small.partner_kpi_summary) == [(1, 2, 1, 2, 250, 22, 125.0, 0.0, 0.0, 4.5, 1.0, 1, 0)]
 

@@ -39,7 +39,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     facts = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     dimension = spark.range(90_000).selectExpr("id + 0 AS key", "id * 2 AS attribute")
     with settings(spark, tiny_thresholds):
-        per_key = look_up(facts, dimension, "key", "attribute").groupBy("key").agg(F.expr("max(value ^ attribute) AS top"))
+        joined = look_up(facts, dimension, "key", "attribute")
+        per_key = joined.groupBy("key").agg(F.expr("max(value ^ attribute) AS top"))
         assert "skew=true" in executed_plan(per_key.agg(F.max("top")))
 
 
@@ -48,7 +49,8 @@ def test_running_totals_carry_across_ranges_and_restart_with_each_group(spark):
     rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), n, rng.choice([None, 5, 5, 5, n % 17])) for n in range(2000)]
     expected = []
     for group in {row[0] for row in rows}:
-        ordered = sorted((row for row in rows if row[0] == group), key=lambda row: (row[2] is None, -(row[2] or 0), row[1]))
+        members = [row for row in rows if row[0] == group]
+        ordered = sorted(members, key=lambda row: (row[2] is None, -(row[2] or 0), row[1]))
         totals = list(accumulate(row[2] or 0 for row in ordered))
         expected += [(row[1], rank, total, totals[-1]) for rank, (row, total) in enumerate(zip(ordered, totals), 1)]
 
@@ -105,7 +107,8 @@ def test_nearest_neighbours_match_brute_force(spark, cell_points):
     expected = []
     for group, seeker, *spot in seekers:
         ranked = sorted((round(math.dist(spot, other[2:]), 12), other[1]) for other in candidates if other[0] == group)
-        expected += [(seeker, place, name, pytest.approx(gap, abs=1e-9)) for place, (gap, name) in enumerate(ranked[:3], 1)]
+        for place, (gap, name) in enumerate(ranked[:3], 1):
+            expected.append((seeker, place, name, pytest.approx(gap, abs=1e-9)))
 
     frames = [small_frame(spark, rows, "group string, id string, x double, y double") for rows in (seekers, candidates)]
     assert tuples(nearest_neighbours(*frames, k=3, cell_width=4.0, cell_points=cell_points)) == sorted(expected)
@@ -123,7 +126,8 @@ def smallest_connected(links):
 def test_components_of_a_long_chain_a_hub_and_loops(spark):
     rng = random.Random(4)
     chain = rng.sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(400, 700)], (1000, 1000), (1002, 1001), (1001, 1002)]
+    spokes = [(999, leaf) for leaf in range(400, 700)]
+    links = [*zip(chain, chain[1:]), *spokes, (1000, 1000), (1002, 1001), (1001, 1002)]
     expected = sorted((node, label) for node, label in smallest_connected(links).items() if node != label)
     assert tuples(connected_components(small_frame(spark, links, "a int, b int"))) == expected
 

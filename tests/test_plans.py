@@ -125,15 +125,19 @@ def test_a_refresh_rewrites_only_affected_months_and_repairs_later_growth(wareho
     incremental.refresh(warehouse, february_resent)
 
     def untouched_months(name):
-        return sorted(file.parent.name[-2:] for file in before[name] & set(data_files(model_table(warehouse, name).path)))
+        survivors = before[name] & set(data_files(model_table(warehouse, name).path))
+        return sorted(file.parent.name[-2:] for file in survivors)
 
     assert untouched_months("fact_order_items") == ["01", "07", "09"]
     assert untouched_months("partner_monthly_performance") == ["01", "09"]
-    months = tuples(Models.of(warehouse).partner_monthly_performance, "order_month", "item_revenue", "revenue_growth_rate")
-    assert [(month.month, *rest) for month, *rest in months] == [(1, 100, None), (4, 400, 3.0), (7, 100, -0.75), (9, 100, 0.0)]
+    months = Models.of(warehouse).partner_monthly_performance
+    growth = tuples(months.selectExpr("month(order_month)", "item_revenue", "revenue_growth_rate"))
+    assert growth == [(1, 100, None), (4, 400, 3.0), (7, 100, -0.75), (9, 100, 0.0)]
 
 
-@pytest.mark.parametrize("stop_at", ["raw/order_items", "1/fact_order_items", "marts/fact_order_items", "analytics/partner_monthly"])
+@pytest.mark.parametrize(
+    "stop_at", ["raw/order_items", "001/fact_order_items", "marts/fact_order_items", "analytics/partner_monthly"]
+)
 def test_a_refresh_that_stops_half_way_through_a_table_is_completed_by_the_next(
     spark, warehouse, february_resent, monkeypatch, stop_at
 ):

@@ -76,7 +76,8 @@ def test_rates_may_be_zero_one_or_missing_but_nothing_beyond(spark):
 
 def test_an_unknown_segment_fails_once_and_a_missing_one_only_as_null(spark):
     models = models_of(spark)
-    models.partner_scorecard = spark.createDataFrame([("Other",), ("Other",), ("Monitor",), (None,)], ["partner_segment"])
+    segments = [("Other",), ("Other",), ("Monitor",), (None,)]
+    models.partner_scorecard = spark.createDataFrame(segments, ["partner_segment"])
     assert_failures(models, suite.of_type("accepted_values")[0], 1)
     assert_failures(models, checks.not_null("partner_scorecard", "partner_segment"), 1)
 

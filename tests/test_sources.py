@@ -39,7 +39,8 @@ def test_any_text_survives_csv_for_us_and_for_other_readers(spark, tmp_path_fact
 
 
 def test_records_come_back_as_written_however_long(spark, tmp_path):
-    records = ["id,text", '1,"two\nlines, ""quoted"""', '2,"' + "long, " * 600_000 + '"', '3,"dos\r\nline"', "4,", "5,a,b"]
+    very_long = '2,"' + "long, " * 600_000 + '"'
+    records = ["id,text", '1,"two\nlines, ""quoted"""', very_long, '3,"dos\r\nline"', "4,", "5,a,b"]
     (tmp_path / "file.csv").write_bytes("".join(f"{record}\n" for record in records).encode())
     assert [text for _, text in tuples(record_scan(spark, [str(tmp_path)]), "record_id", "record_text")] == records
 
@@ -87,7 +88,8 @@ def test_upserts_survive_compaction_a_repeat_and_an_unfinished_write(spark, tmp_
         table.upsert(small_frame(spark, changes.items(), schema), version)
         expected |= changes
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert [folder.suffix for folder in sorted(tmp_path.iterdir())] == [".whole", ".delta", ".delta", ".whole", ".delta"]
+    kinds = [folder.suffix for folder in sorted(tmp_path.iterdir())]
+    assert kinds == [".whole", ".delta", ".delta", ".whole", ".delta"]
 
     with pytest.raises(Exception, match="lost"):
         table.upsert(spark.range(1).selectExpr("'a' AS key", "INT(raise_error('lost')) AS value"))

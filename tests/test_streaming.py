@@ -29,7 +29,8 @@ class Rig:
     def deliver(self, **streams):
         for name, rows in streams.items():
             (self.folder / "inbox" / name).mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, rows), self.folder / "inbox" / name / f"{next(self._file_numbers)}.parquet")
+            file = self.folder / "inbox" / name / f"{next(self._file_numbers)}.parquet"
+            pq.write_table(arrow_table(name, rows), file)
 
     def run(self, **streams):
         self.deliver(**streams)
@@ -56,7 +57,8 @@ def test_an_older_state_never_overwrites_a_newer_one_and_a_crash_counts_nothing_
     rig = Rig(spark, tmp_path, jobs.order_latest_state)
     rig.run(orders=[order("o1"), order("o2", delivered=None, order_status="shipped"), order(None)])
     rig.crash(orders=[order("o1", delivered=None, order_status="shipped"), order("o2")])
-    assert tuples(rig.run(), "order_id", "order_status", "rows_seen") == [("o1", "delivered", 2), ("o2", "delivered", 2)]
+    orders = tuples(rig.run(), "order_id", "order_status", "rows_seen")
+    assert orders == [("o1", "delivered", 2), ("o2", "delivered", 2)]
 
 
 def test_a_service_alert_is_raised_once_as_soon_as_both_sides_have_arrived(spark, tmp_path):
@@ -64,7 +66,8 @@ def test_a_service_alert_is_raised_once_as_soon_as_both_sides_have_arrived(spark
     late = [order(order_id, delivered="2018-01-18") for order_id in ("o1", "o2")]
     low = [review("r1", "o1", 1), review("r2", "o2", 2)]
     assert tuples(rig.run(orders=late[:1], reviews=low[1:]), "order_id") == []
-    assert tuples(rig.run(reviews=[low[0], review("too_late", "o1", 1, "2018-02-17 00:00:01")]), "order_id") == [("o1",)]
+    too_late = review("too_late", "o1", 1, "2018-02-17 00:00:01")
+    assert tuples(rig.run(reviews=[low[0], too_late]), "order_id") == [("o1",)]
     assert tuples(rig.run(orders=late, reviews=low), "order_id") == [("o1",), ("o2",)]
 
 
