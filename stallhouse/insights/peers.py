@@ -19,7 +19,7 @@ def peer_matching(scorecard: DataFrame, peers: int = 3) -> DataFrame:
     """For each at-risk seller, the healthy sellers of the same state that are closest in size and order value.
 
     Both are compared as logarithms, so twice the orders is as far off for a small seller as for a large one. Sellers
-    with several addresses, or too few orders to be judged, take no part.
+    with several addresses, or too few orders to be rated, take no part.
     """
     listed_once = scorecard.groupBy("seller_id").count().where("count = 1")
     comparable = scorecard.where((F.col("order_count") >= MIN_ORDERS) & (F.col("average_order_value") > 0))

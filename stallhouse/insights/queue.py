@@ -37,8 +37,8 @@ def weekly_standing(days: DataFrame) -> DataFrame:
     )
     shown = ["order_count", "item_revenue", *[benchmark.column for benchmark in segments.SERVICE_BENCHMARKS]]
     measured = measures.with_rates(windows).select("queue_date", "seller_id", *shown)
-    judged = segments.with_benchmarks(measured, segments.SERVICE_BENCHMARKS, period="queue_date")
-    return judged.where(F.col("order_count") >= segments.MIN_ORDERS).select(
+    assessed = segments.with_benchmarks(measured, segments.SERVICE_BENCHMARKS, period="queue_date")
+    return assessed.where(F.col("order_count") >= segments.MIN_ORDERS).select(
         "queue_date",
         "seller_id",
         segments.is_at_risk().alias("queued"),

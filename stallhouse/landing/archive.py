@@ -44,9 +44,10 @@ class LandingArchive:
         of_sources = " OR ".join(f"startswith(file_name, '{source.name}')" for source in sources)
         return cls(files.where(of_sources), records.where(of_sources))
 
-    def restore(self, part_bytes: int = PART_BYTES) -> Delivery:
-        """Judge the archived files and write those to be loaded to a new folder, as the CSV files they were.
+    def restore(self, folder: str | None = None, part_bytes: int = PART_BYTES) -> Delivery:
+        """Vet the archived files and write those to be loaded as the CSV files they were.
 
+        They go to a new subfolder ``restored`` of ``folder``, or of a temporary one.
         A file larger than ``part_bytes`` is written as several parts, so that no task writes or reads it whole.
         """
         spark = self.files.sparkSession
@@ -60,14 +61,13 @@ class LandingArchive:
         bodies = self.records.join(F.broadcast(sized.select("file_name", "parts")), "file_name").withColumn(
             "part", F.pmod(F.xxhash64("record_id"), "parts")
         )
-        folder = new_folder(spark, "restored")
+        restored = f"{folder or new_folder(spark, 'landing')}/restored"
         (
             union_all([headers, bodies])
             .repartition("file_name", "part")
             .sortWithinPartitions("file_name", "part", F.asc_nulls_first("record_id"))
             .select("record_text", "file_name", "part")
-            .write.mode("append")
-            .partitionBy("file_name", "part")
-            .text(folder)
+            .write.partitionBy("file_name", "part")
+            .text(restored)
         )
-        return Delivery(verdicts, chosen_extracts(verdicts, LandingZone(spark, folder).paths()))
+        return Delivery(verdicts, chosen_extracts(verdicts, LandingZone(spark, restored).paths()))

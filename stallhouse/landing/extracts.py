@@ -42,7 +42,7 @@ class Delivery:
 
 
 def chosen_extracts(verdicts: DataFrame, paths: Mapping[str, str], splittable: Collection[str] = ()) -> list[Extract]:
-    """The files that were judged fit to load, which are at most one per source and month."""
+    """The files that were found fit to load, which are at most one per source and month."""
     chosen = verdicts.where(F.col("status") == LOAD).select("table_name", "partition_key", "file_name").collect()
     return [
         Extract(SOURCES_BY_NAME[table_name], partition_key, name, paths[name], name in splittable)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallhouse.landing import backfill, load, manifest, preview, selection, validation
 from stallhouse.landing.archive import LandingArchive, archived_records
 from stallhouse.landing.extracts import scan_extracts
-from stallhouse.landing.zone import landing_scan
+from stallhouse.landing.zone import LandingZone, landing_scan
 from stallhouse.operators.rows import empty_text_to_null
 from stallhouse.scratch import materialize, new_folder
 from stallhouse.sources.csv_files import csv_scan, csv_writer
@@ -52,7 +52,7 @@ def items_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the exported orders by month, then find, judge and read those files without loading them."""
+    """Land the exported orders by month, then find, vet and read those files without loading them."""
     landing_dir = new_folder(spark, "landing")
     backfill.write_landing_zone(spark, flat_exports(spark, data_dir), landing_dir, [ORDERS])
     return landing_scan(spark, landing_dir, ORDERS).withColumnRenamed(MONTH, "partition_month")
@@ -92,14 +92,15 @@ def raw_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: leave a reload of payments half done, run it again, and return the stored payments.
 
-    The stop falls at the worst moment, with one month replaced but not recorded and the others not begun.
+    The stop falls at the worst moment, with one month replaced but not recorded and the others not begun. The second
+    run knows nothing but the two folders.
     """
-    warehouse = backfilled_warehouse(spark, data_dir, [PAYMENTS])
-    delivery = LandingArchive.open(spark, data_dir, [PAYMENTS]).restore()
+    warehouse, landing_dir = backfilled_warehouse(spark, data_dir, [PAYMENTS]), new_folder(spark, "landing")
+    delivery = LandingArchive.open(spark, data_dir, [PAYMENTS]).restore(landing_dir)
     load.store_rows(warehouse, delivery.extracts[:1], load.load_time())
 
     restarted = Warehouse(spark, warehouse.root)
-    load.load_delivery(restarted, delivery, [PAYMENTS])
+    load.load_landed(restarted, LandingZone(spark, landing_dir), [PAYMENTS])
     manifest.verify_manifest(restarted, [PAYMENTS])
     return restarted.raw_table(PAYMENTS).read().select(*PAYMENTS.columns, F.col(MONTH).alias("partition_month"))
 

@@ -57,7 +57,7 @@ def _tally_records(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def vet_files(files: DataFrame) -> DataFrame:
     """Give each file a ``status``, from its ``file_name``, ``good_header`` and count of ``bad_records``.
 
     One fault refuses the whole file, because loading part of a month would pass for a complete one. Among the sound
@@ -76,7 +76,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 
 def select_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Judge the listed files by their names, headers and records. Records of unlisted files are ignored."""
+    """Vet the listed files by their names, headers and records. Records of unlisted files are ignored."""
     tallies = _tally_records(records)
     counted = files.join(tallies, "file_name", "left").withColumns({n: or_zero(n) for n in tallies.columns[1:]})
-    return judge_files(with_destination(counted).withColumn("good_header", is_header("header_line")))
+    return vet_files(with_destination(counted).withColumn("good_header", is_header("header_line")))

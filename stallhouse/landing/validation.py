@@ -34,7 +34,7 @@ def _value_fault(field: Column, column: Column) -> Column:
 
 
 def validate_records(records: DataFrame) -> DataFrame:
-    """Judge each ``record_text`` by the source that its ``file_name`` starts with, without a shuffle.
+    """Vet each ``record_text`` by the source that its ``file_name`` starts with, without a shuffle.
 
     Adds ``table_name``, null if the name starts with no source, and ``reason``, null for a good record and otherwise
     the first that applies of unroutable, quoting, field_count and bad_value. For the last, ``column_name`` is the
@@ -50,8 +50,8 @@ def validate_records(records: DataFrame) -> DataFrame:
         .when(F.size(fields) != F.size(expected), _fault("field_count"))
         .otherwise(F.get(F.array_compact(F.zip_with(fields, expected, _value_fault)), 0))
     )
-    judged = with_column_once(records.withColumn("table_name", source_name), "fault", fault)
-    return judged.select("*", "fault.*").drop("fault")
+    vetted = with_column_once(records.withColumn("table_name", source_name), "fault", fault)
+    return vetted.select("*", "fault.*").drop("fault")
 
 
 def is_bad_record() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import or_zero
 from stallhouse.landing.extracts import FOLDER_PREFIX, Delivery, chosen_extracts, landed_name, scan_extracts
-from stallhouse.landing.selection import BAD_RECORDS, is_header, judge_files, with_destination
+from stallhouse.landing.selection import BAD_RECORDS, is_header, vet_files, with_destination
 from stallhouse.landing.validation import is_bad_record, validate_records
 from stallhouse.operators.rows import small_frame, union_all
 from stallhouse.scratch import materialize
@@ -39,7 +39,7 @@ class LandingZone:
         return {name: entry.path for name, entry in self._entries().items()}
 
     def inspect(self, sources: Sequence[Source] = ALL_SOURCES) -> Delivery:
-        """Read the files of the given sources, to judge them before anything is loaded.
+        """Read the files of the given sources, to vet them before anything is loaded.
 
         Files whose name fits no source are reported too, but not opened.
         """
@@ -66,7 +66,7 @@ class LandingZone:
                 or_zero(F.sum("bad_records")).alias("bad_records"),
             )
         )
-        verdicts = materialize(judge_files(files))
+        verdicts = materialize(vet_files(files))
         paths = {name: entry.path for name, entry in entries.items()}
         return Delivery(verdicts, chosen_extracts(verdicts, paths, splittable))
 

@@ -28,8 +28,8 @@ def seller_clusters(scorecard: DataFrame, folder: str, clusters: int = CLUSTERS,
     K-means can settle on a poor grouping, so the best of several starts is kept. The centres are numbered from the
     lowest order count up and stored as ``<folder>/centres``.
     """
-    judged = scorecard.where((F.col("order_count") >= MIN_ORDERS) & (F.col("item_revenue") > 0))
-    sellers = judged.dropna(subset=["late_delivery_rate", "average_review_score"])
+    assessed = scorecard.where((F.col("order_count") >= MIN_ORDERS) & (F.col("item_revenue") > 0))
+    sellers = assessed.dropna(subset=["late_delivery_rate", "average_review_score"])
     point = _standardised(sellers)
     centres = [] if sellers.isEmpty() else _best_centres(sellers, point, clusters, restarts)
 

@@ -1,4 +1,4 @@
-"""Fitting, saving and judging the predictive models."""
+"""Fitting, saving and scoring the predictive models."""
 
 from __future__ import annotations
 

@@ -123,7 +123,7 @@ def partner_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def portfolio_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five exact quantiles that sellers are judged against."""
+    """The five exact quantiles that sellers are held against."""
     return segments.portfolio_benchmarks(open_models(spark, data_dir).seller_lifetimes)
 
 

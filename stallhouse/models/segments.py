@@ -57,7 +57,7 @@ def breach_count() -> Column:
 
 
 def is_at_risk(min_orders: int = MIN_ORDERS) -> Column:
-    """Whether a seller has enough orders to be judged, and breaches a service benchmark."""
+    """Whether a seller has enough orders to be rated, and breaches a service benchmark."""
     return (F.col("order_count") >= min_orders) & (breach_count() > 0)
 
 

@@ -93,5 +93,5 @@ def payment_reconciliation(
         .when(difference > tolerance, "overpaid")
         .when(difference < -tolerance, "underpaid")
     )
-    judged = totals.withColumns({"difference": difference, "finding": finding})
-    return judged.where(F.col("finding").isNotNull()).drop("item_count")
+    assessed = totals.withColumns({"difference": difference, "finding": finding})
+    return assessed.where(F.col("finding").isNotNull()).drop("item_count")

@@ -22,7 +22,7 @@ SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -46,6 +46,16 @@ class FileStore:
         found = ((status.getPath().toString(), status) for status in system.listStatus(location))
         return sorted(Entry(path.rpartition("/")[2], path, it.isDirectory(), it.getLen()) for path, it in found)
 
+    def any_data_file(self, folder: str) -> str | None:
+        """The path of one of a folder's part files, without going through them all."""
+        system, location = self._open(folder)
+        listing = system.listStatusIterator(location) if system.exists(location) else None
+        while listing is not None and listing.hasNext():
+            path = listing.next().getPath()
+            if path.getName().startswith("part-"):
+                return path.toString()
+        return None
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._open(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -16,6 +16,11 @@ NO_MONTH = "none"
 _VERSION = "_version"
 
 
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the ``_SUCCESS`` marker that readers rely on, even where the cluster turns it off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 class Table:
     """A folder of Parquet files, with a subfolder per month if the rows have a ``_partition_month``.
 
@@ -53,7 +58,7 @@ class Table:
         """Replace the whole table and return it as stored."""
         self._schema = rows.schema
         if MONTH not in rows.columns:
-            rows.write.mode("overwrite").parquet(self.path)
+            _replacing(rows).parquet(self.path)
             return self.read()
         self._write_by_month(rows, "static")
         if not self.months():
@@ -67,22 +72,23 @@ class Table:
         Spark's dynamic overwrite only replaces the months that occur in the rows. A month that got no new files has
         no rows any more, and is emptied.
         """
-        before = {month: self._files(month) for month in months}
+        old_files = {month: self._store.any_data_file(self._folder(month)) for month in months}
         self._write_by_month(rows, "dynamic" if keep_others else "static")
-        for month, files in before.items():
-            if self._files(month) in (files, []):
+        for month, old_file in old_files.items():
+            left_in_place = old_file is not None and self._store.exists(old_file)
+            if left_in_place or self._store.any_data_file(self._folder(month)) is None:
                 self._empty_month(month, rows)
 
-    def _files(self, month: str) -> list[Entry]:
-        return self._store.entries(f"{self.path}/{MONTH}={month}")
+    def _folder(self, month: str) -> str:
+        return f"{self.path}/{MONTH}={month}"
 
     def _write_by_month(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gathers each month into few files but, unlike repartitioning, splits a month that is large.
-        writer = rows.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH)
+        writer = _replacing(rows.hint("rebalance", MONTH)).partitionBy(MONTH)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
     def _empty_month(self, month: str, like: DataFrame) -> None:
-        like.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{self.path}/{MONTH}={month}")
+        _replacing(like.drop(MONTH).limit(0)).parquet(self._folder(month))
 
 
 class KeyedTable:
@@ -123,7 +129,7 @@ class KeyedTable:
         whole = not earlier or len(earlier) > self._max_deltas
         if whole and earlier:
             rows = self._combine(self._scan(earlier).unionByName(rows))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:012d}.{'whole' if whole else 'delta'}")
+        _replacing(rows).parquet(f"{self.path}/{version:012d}.{'whole' if whole else 'delta'}")
 
     def _live_folders(self, before: int | None = None) -> list[Entry]:
         """The latest complete copy of the whole table and the complete upserts after it, oldest first."""

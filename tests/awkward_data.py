@@ -180,6 +180,8 @@ def _archive(rng, sources):
         land(f"{name}_2018-06_v10.csv", header[name], resent(name, "2018-06"))
         land(f"{name}_2018-06_v9.csv", "\ufeff" + header[name], resent(name, "2018-06"))
         land(f"{name}_2018-11 [copy 100%+].csv", header[name], resent(name, "2018-11"))
+    for suffix in ("ｓ", "𝓼: a/b\n"):
+        land(f"payments_2018-05{suffix}.csv", header["payments"], [f"o1,1,{len(suffix)},1,1.00"])
     land("orders_2018-01.csv", header["orders"], [])
     land("order_items_2018-03.csv", header["order_items"], [])
     land("payments_2018-03.csv", header["payments"], [])

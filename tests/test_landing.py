@@ -194,7 +194,7 @@ def archived_lines(folder):
 def test_restored_files_are_the_archived_ones_byte_for_byte(spark, awkward_dir):
     archived = archived_lines(awkward_dir)
     extracts = LandingArchive.open(spark, awkward_dir).restore().extracts
-    assert len(extracts) == 14
+    assert len(extracts) == 15
     for extract in extracts:
         [part] = local_path(extract).rglob("part-*.txt")
         assert part.read_bytes().decode() == "".join(f"{line}\n" for line in archived[extract.file_name])
