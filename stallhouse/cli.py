@@ -18,7 +18,7 @@ from stallhouse.landing.load import load_landed
 from stallhouse.landing.zone import LandingZone
 from stallhouse.learning import queries as learning_queries
 from stallhouse.models import queries as model_queries
-from stallhouse.models.catalog import Models, open_models
+from stallhouse.models.catalog import Models
 from stallhouse.plans import build, elt, incremental, seller_history
 from stallhouse.plans import queries as plan_queries
 from stallhouse.plans.export import DashboardExport
@@ -72,6 +72,7 @@ _OPTIONS = {
     "--save": {"help": "folder for the result and any model; without it the first rows are shown"},
     "--csv": {"action": "store_true", "help": "save as CSV rather than Parquet"},
     "--inbox": {"required": True, "help": "folder with a subfolder of Parquet files per stream"},
+    "--fixed": {"help": "a warehouse or flat exports, for the jobs that look up orders or sellers"},
     "--every": {"help": "keep running at this interval, such as '1 minute', rather than stop when caught up"},
     "statement": {"help": "a Spark SQL query"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": f"one of: {', '.join(QUERIES)}"},
@@ -231,11 +232,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-@_command("stream", "job", "--inbox", "--output", "--data", "--every")
+@_command("stream", "job", "--inbox", "--output", "--fixed", "--every")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a streaming job from where it last stopped."""
-    inbox = Inbox(spark, args.inbox)
-    JOBS[args.job](inbox, args.output, open_models(inbox.session, args.data)).start(args.every).awaitTermination()
+    sink = JOBS[args.job](Inbox(spark, args.inbox, args.fixed), args.output)
+    sink.start(args.every).awaitTermination()
+    _show(sink.read(spark))
     return True
 
 

@@ -42,10 +42,8 @@ def copartition_by_parent_month(rows: DataFrame, months: DataFrame) -> DataFrame
     return skew_join(rows, months, "order_id").select(*rows.columns, MONTH)
 
 
-def write_landing_zone(
-    spark: SparkSession, raw: RawTables, landing_dir: str, sources: Sequence[Source] = ALL_SOURCES
-) -> LandingZone:
-    """Write the sources as CSV extracts under ``landing_dir``, replacing those of an earlier backfill."""
+def write_landing_zone(spark: SparkSession, raw: RawTables, landing_dir: str) -> LandingZone:
+    """Write all eight sources as CSV extracts under ``landing_dir``, replacing those of an earlier backfill."""
     months = materialize(purchase_months(raw(ORDERS)))
 
     def write(source: Source) -> None:
@@ -57,7 +55,7 @@ def write_landing_zone(
         # Rebalancing turns a large month into many parts rather than one long task.
         csv_writer(named.hint("rebalance", "file_name")).partitionBy("file_name").save(f"{landing_dir}/{source.name}")
 
-    for_each(spark, sources, write)
+    for_each(spark, ALL_SOURCES, write)
     return LandingZone(spark, landing_dir)
 
 
@@ -93,7 +91,7 @@ def partition_row_audit(spark: SparkSession, raw: RawTables, landing_dir: str) -
 
 def backfill_warehouse(warehouse: Warehouse, raw: RawTables, sources: Sequence[Source] = ALL_SOURCES) -> None:
     """Fill a new warehouse as writing a landing zone and loading it would, without the trip through CSV."""
-    if not warehouse.manifest.is_empty():
+    if warehouse.manifest.version() is not None:
         raise FileExistsError(f"{warehouse.root} has been loaded before; land the exports and load them instead")
     months = materialize(purchase_months(raw(ORDERS))) if any(source.monthly for source in sources) else None
     loaded_at = load_time()

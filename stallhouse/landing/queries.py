@@ -13,7 +13,6 @@ from stallhouse.landing.extracts import scan_extracts
 from stallhouse.landing.zone import LandingZone, landing_scan
 from stallhouse.operators.rows import empty_text_to_null
 from stallhouse.scratch import materialize, new_folder
-from stallhouse.sources.csv_files import csv_scan, csv_writer
 from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import (
     ALL_SOURCES,
@@ -37,11 +36,8 @@ def backfilled_warehouse(spark: SparkSession, exports_dir: str, sources: Sequenc
     return warehouse
 
 
-def reviews_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the reviews, the source with free text, as CSV and read them back. Only empty text changes, to null."""
-    path = f"{new_folder(spark, 'csv')}/reviews.csv"
-    csv_writer(flat_exports(spark, data_dir)(REVIEWS)).save(path)
-    return csv_scan(spark, [path], REVIEWS.schema).select(*REVIEWS.columns)
+def _stored_rows(warehouse: Warehouse, source: Source) -> DataFrame:
+    return warehouse.raw_table(source).read().select(*source.columns, F.col(MONTH).alias("partition_month"))
 
 
 def items_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +47,11 @@ def items_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.withColumnRenamed(MONTH, "partition_month")
 
 
-def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the exported orders by month, then find, vet and read those files without loading them."""
-    landing_dir = new_folder(spark, "landing")
-    backfill.write_landing_zone(spark, flat_exports(spark, data_dir), landing_dir, [ORDERS])
-    return landing_scan(spark, landing_dir, ORDERS).withColumnRenamed(MONTH, "partition_month")
-
-
-def reloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_orders_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders after the re-sent months have replaced the stored ones."""
     warehouse = backfilled_warehouse(spark, data_dir, [ORDERS])
     load.load_delivery(warehouse, LandingArchive.open(spark, data_dir, [ORDERS]).restore(), [ORDERS])
-    return warehouse.raw(ORDERS)
+    return _stored_rows(warehouse, ORDERS)
 
 
 def landing_zone_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +91,7 @@ def raw_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, warehouse.root)
     load.load_landed(restarted, LandingZone(spark, landing_dir), [PAYMENTS])
     manifest.verify_manifest(restarted, [PAYMENTS])
-    return restarted.raw_table(PAYMENTS).read().select(*PAYMENTS.columns, F.col(MONTH).alias("partition_month"))
+    return _stored_rows(restarted, PAYMENTS)
 
 
 def snapshot_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +115,26 @@ def landing_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.select_files(archive.files, archive.records).select(*load.VERDICT_COLUMNS)
 
 
+def landing_scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, vet and read the landed order files, with the month in each file's name, without loading them."""
+    landing_dir = new_folder(spark, "landing")
+    LandingArchive.open(spark, data_dir, [ORDERS]).restore(landing_dir)
+    return landing_scan(spark, landing_dir, ORDERS).withColumnRenamed(MONTH, "partition_month")
+
+
+def _scan_chosen_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    delivery = LandingArchive.open(spark, folder, [source]).restore()
+    return scan_extracts(spark, source, delivery.extracts).withColumnRenamed(MONTH, "partition_month")
+
+
+def landing_scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the chosen item files from disk, with exact amounts, counts and times, and the month in each file's name."""
+    return _scan_chosen_files(spark, data_dir, ORDER_ITEMS)
+
+
 def landing_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the chosen review files from disk, free text intact, with the month in each file's name."""
-    delivery = LandingArchive.open(spark, data_dir, [REVIEWS]).restore()
-    return scan_extracts(spark, REVIEWS, delivery.extracts).withColumnRenamed(MONTH, "partition_month")
+    return _scan_chosen_files(spark, data_dir, REVIEWS)
 
 
 def reload_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ def _standardised(sellers: DataFrame) -> list[Column]:
 
 def _best_centres(sellers: DataFrame, point: list[Column], clusters: int, restarts: int) -> list[list[float]]:
     vectors = sellers.select(array_to_vector(F.array(*point)).alias("features"))
-    models = for_each(sellers.sparkSession, range(restarts), lambda seed: KMeans(k=clusters, seed=seed).fit(vectors))
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, solver="row").fit(vectors)
+
+    models = for_each(sellers.sparkSession, range(restarts), fit)
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

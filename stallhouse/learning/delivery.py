@@ -129,9 +129,12 @@ def delivery_days(features: DataFrame, folder: str, promise_share: float = 0.9)
         Quantile("median_days", "delivery_days", 0.5),
     ]
     [(typical, safe, median_days)] = exact_quantiles(errors, wanted).fillna(0).collect()
-    in_days = f"""SELECT *, greatest(expm1(prediction + {typical}D), 0) AS predicted_days,
-                  greatest(expm1(prediction + {safe}D), 0) AS promise_days FROM __THIS__"""
-    model = PipelineModel([*regression.stages, SQLTransformer(statement=in_days)])
+
+    def in_days(margin: float) -> str:
+        return f"least(greatest(expm1(prediction + {margin}D), 0), {MAX_DAYS})"
+
+    statement = f"SELECT *, {in_days(typical)} AS predicted_days, {in_days(safe)} AS promise_days FROM __THIS__"
+    model = PipelineModel([*regression.stages, SQLTransformer(statement=statement)])
     scored = training.saved(model, folder).transform(plausible.where("NOT in_training"))
 
     actual = F.col("delivery_days")

@@ -21,14 +21,17 @@ log = logging.getLogger(__name__)
 def fit_linear_model(training: DataFrame, features: Sequence[str], label: str, family: str) -> PipelineModel:
     """A ``binomial`` or ``gaussian`` regression that adds a ``prediction``, fitted in a few passes over the rows.
 
-    If the labels never vary there is nothing to learn, and the model predicts their mean for everyone.
+    Constant features are left out. If the label or all features are constant, the model predicts the label's mean.
     """
-    [(mean, varies)] = training.agg(F.avg(label), F.min(label) < F.max(label)).collect()
-    if not varies:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, DOUBLE({mean or 0}) AS prediction FROM __THIS__")])
+    varies = [(F.min(name) < F.max(name)).alias(name) for name in (label, *features)]
+    [found] = training.agg(or_zero(F.avg(label)).alias("_mean"), *varies).collect()
+    useful = [name for name in features if found[name]]
+    if not (found[label] and useful):
+        statement = f"SELECT *, DOUBLE({found['_mean']}) AS prediction FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=statement)])
     # The slight penalty keeps coefficients finite when a feature happens to separate the labels.
     regression = GeneralizedLinearRegression(family=family, labelCol=label, regParam=1e-4, tol=1e-8)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(training)
+    return Pipeline(stages=[VectorAssembler(inputCols=useful, outputCol="features"), regression]).fit(training)
 
 
 def saved(model: PipelineModel, folder: str) -> PipelineModel:

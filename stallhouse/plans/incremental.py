@@ -16,10 +16,10 @@ from stallhouse.concurrency import for_each
 from stallhouse.landing.extracts import Delivery, Extract, by_source, scan_extracts
 from stallhouse.landing.load import load_delivery
 from stallhouse.models import partners
-from stallhouse.models.catalog import Models, model_table
+from stallhouse.models.catalog import STORED_MODELS, Models, model_table
 from stallhouse.operators.joins import skew_join
 from stallhouse.operators.rows import union_all
-from stallhouse.plans.build import as_stored, materialize_models
+from stallhouse.plans.build import as_stored, latest_load_tag, materialize_models
 from stallhouse.plans.journal import Journal, JournalEntry, NewMonths
 from stallhouse.scratch import materialize
 from stallhouse.sources.schemas import MONTHLY_SOURCES, Source
@@ -44,11 +44,19 @@ def refresh(warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source]
         raise ValueError("Only monthly sources can be refreshed incrementally")
     extracts = [extract for extract in delivery.extracts if extract.source in sources]
     journal = Journal(warehouse)
+    tables = [model_table(warehouse, name) for name in STORED_MODELS if model_table(warehouse, name).exists()]
+    up_to_date = latest_load_tag(warehouse)
+    if not journal.pending() and not all(table.has_tag(up_to_date) for table in tables):
+        raise RuntimeError("The stored models have missed a load; build the warehouse before refreshing it")
+
     if extracts:
         journal.add(changed_orders(warehouse, extracts))
     refusals = load_delivery(warehouse, delivery, sources)
+    up_to_date = latest_load_tag(warehouse)
     for entry in journal.pending():
         _merge(warehouse, entry)
+        for table in tables:
+            table.tag(up_to_date)
         entry.close()
     return refusals
 

@@ -39,7 +39,7 @@ def merge_snapshot(warehouse: Warehouse, raw_sellers: DataFrame, as_of: datetime
     Only the versions that open or close are written. Merging the same list again finds none.
     """
     table = history_table(warehouse)
-    if as_of is None and not table.is_empty():
+    if as_of is None and table.version() is not None:
         raise ValueError("Only the first snapshot may come without a time")
     table.upsert(version_changes(table.read(), raw_sellers, as_of))
 

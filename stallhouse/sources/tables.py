@@ -41,6 +41,13 @@ class Table:
         """Whether a write of the whole table has finished."""
         return self._store.exists(f"{self.path}/_SUCCESS")
 
+    def tag(self, name: str) -> None:
+        """Note a fact about the stored rows. Replacing the whole table clears its tags."""
+        self._store.mark(f"{self.path}/_{name}")
+
+    def has_tag(self, name: str) -> bool:
+        return self._store.exists(f"{self.path}/_{name}")
+
     def months(self) -> list[str]:
         """The months that have a folder, emptied ones included."""
         names = [entry.name for entry in self._store.entries(self.path)]
@@ -116,9 +123,9 @@ class KeyedTable:
         stored = self._scan(folders)
         return (self._combine(stored) if len(folders) > 1 else stored).drop(_VERSION)
 
-    def is_empty(self) -> bool:
-        """Whether nothing has been upserted yet."""
-        return not self._live_folders()
+    def version(self) -> int | None:
+        """The number of the latest upsert; None before the first."""
+        return max(map(_version_of, self._live_folders()), default=None)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, at most one per key. Giving the latest ``version`` again redoes that upsert."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.landing.archive import RECORDS_SCHEMA
+from stallhouse.models.catalog import Models, open_models
 from stallhouse.sources.files import FileStore, literal_path
 from stallhouse.sources.schemas import MONTHLY_SOURCES
 
@@ -30,9 +33,15 @@ class Inbox:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES, state_partitions: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        fixed_dir: str | None = None,
+        batch_bytes: int = BATCH_BYTES,
+        state_partitions: int | None = None,
     ):
         self.folder = folder
+        self._fixed_dir = fixed_dir
         self._batch_bytes = batch_bytes
         self.session = spark.newSession()
         inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
@@ -40,6 +49,13 @@ class Inbox:
         for name, value in {**_STATE_SETTINGS, **inherited, **sized}.items():
             self.session.conf.set(name, value)
 
+    @cached_property
+    def fixed(self) -> Models:
+        """The tables in ``fixed_dir``, a warehouse or flat exports, for the jobs that look their rows up."""
+        if self._fixed_dir is None:
+            raise ValueError("This job needs a warehouse or flat exports to look its rows up in")
+        return open_models(self.session, self._fixed_dir)
+
     def stream(self, name: str) -> DataFrame:
         """The rows of all files that have arrived or will, with the stream's declared schema."""
         path = f"{self.folder}/{name}"

@@ -1,52 +1,52 @@
-"""The six streaming jobs. Each takes an inbox, the folder for its output and the fixed tables that it may look up."""
+"""The six streaming jobs. Each takes an inbox and the folder for its output and saved progress."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
 
-from stallhouse.models.catalog import Models
 from stallhouse.models.partner_orders import order_sellers
 from stallhouse.scratch import materialize
 from stallhouse.streaming import transforms
 from stallhouse.streaming.inbox import LANDING_RECORDS, Inbox
 from stallhouse.streaming.sinks import AppendSink, FirstTimeSink, RoutingSink, Sink, TotalsSink, UpsertSink
 
-Job = Callable[[Inbox, str, Models], Sink]
+Job = Callable[[Inbox, str], Sink]
 
 
-def landing_ingest(inbox: Inbox, folder: str, fixed: Models) -> RoutingSink:
+def landing_ingest(inbox: Inbox, folder: str) -> RoutingSink:
     """Turn landed CSV records into typed tables per source, and quarantine the rest."""
     return RoutingSink(inbox.stream(LANDING_RECORDS), folder)
 
 
-def order_latest_state(inbox: Inbox, folder: str, fixed: Models) -> Sink:
+def order_latest_state(inbox: Inbox, folder: str) -> Sink:
     """Keep one current row per order."""
     return UpsertSink(transforms.latest_order_states(inbox.stream("orders")), folder, ["order_id"])
 
 
-def order_review_join(inbox: Inbox, folder: str, fixed: Models) -> Sink:
+def order_review_join(inbox: Inbox, folder: str) -> Sink:
     """Raise an alert once a late delivery and a low review of it have both arrived."""
     return AppendSink(transforms.service_alerts(inbox.stream("orders"), inbox.stream("reviews")), folder)
 
 
-def partner_monthly_upsert(inbox: Inbox, folder: str, fixed: Models) -> Sink:
+def partner_monthly_upsert(inbox: Inbox, folder: str) -> Sink:
     """Keep each seller's monthly sales current."""
     items = transforms.items_and_new_orders(inbox.stream("order_items"))
-    months = materialize(transforms.order_months(fixed.stg_orders))
+    months = materialize(transforms.order_months(inbox.fixed.stg_orders))
     increments = partial(transforms.seller_month_increments, months=months)
     return TotalsSink(items, folder, ["seller_id", "order_month"], increments)
 
 
-def payment_alerts(inbox: Inbox, folder: str, fixed: Models) -> Sink:
+def payment_alerts(inbox: Inbox, folder: str) -> Sink:
     """Raise an alert for each negative, missing or repeated payment."""
     return FirstTimeSink(transforms.payment_alerts(inbox.stream("payments")), folder)
 
 
-def review_score_windows(inbox: Inbox, folder: str, fixed: Models) -> Sink:
+def review_score_windows(inbox: Inbox, folder: str) -> Sink:
     """Keep each seller's review scores over sliding four-week windows current."""
     answers = transforms.new_answers(inbox.stream("reviews"))
-    increments = partial(transforms.score_window_increments, sellers=materialize(order_sellers(fixed.stg_order_items)))
+    sellers = materialize(order_sellers(inbox.fixed.stg_order_items))
+    increments = partial(transforms.score_window_increments, sellers=sellers)
     return TotalsSink(answers, folder, ["seller_id", "window_start"], increments, transforms.score_windows)
 
 

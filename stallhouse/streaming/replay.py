@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.concurrency import for_each
-from stallhouse.models.catalog import open_models
 from stallhouse.scratch import new_folder
 from stallhouse.sources.files import FileStore
 from stallhouse.streaming.inbox import Inbox
@@ -36,8 +35,8 @@ def replay(
     # Adaptive execution cannot merge state stores as it does small shuffle partitions, so a small input gets fewer.
     useful_stores = 2 + store.size(f"{folder}/waiting") // _MIN_BYTES_PER_STATE_STORE
     stores = min(useful_stores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    inbox = Inbox(spark, f"{folder}/inbox", state_partitions=stores)
-    sink = job(inbox, f"{folder}/output", open_models(inbox.session, fixed_dir))
+    inbox = Inbox(spark, f"{folder}/inbox", fixed_dir, state_partitions=stores)
+    sink = job(inbox, f"{folder}/output")
 
     for number in range(deliveries):
         for name in streams:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stallhouse.session import local_session
 from tests import awkward_data, support
@@ -14,13 +15,28 @@ from tests import awkward_data, support
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
+        # The tests run many short jobs, which never repay the optimising compiler's work.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         # Clocks here skipped midnight in 2017, which exposes any result that depends on the time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
+
+
+@pytest.fixture(autouse=True)
+def every_checkpoint_has_a_plan_that_scales(monkeypatch):
+    checkpoint = DataFrame.checkpoint
+
+    def checked(frame, *args):
+        support.assert_plan_scales(frame)
+        return checkpoint(frame, *args)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checked)
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -143,8 +144,15 @@ def assert_same_rows(actual, expected):
     assert not differing, f"{len(differing)} of {len(actual)} rows differ, first: {differing[:2]}"
 
 
+def assert_plan_scales(frame):
+    """No product of two tables, no Python call per row, and no sort of a whole table in one task."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan)
+
+
 def assert_matches_spec(frame, name, data_dir):
     """A query's columns, types and rows are those of its SQL spec."""
+    assert_plan_scales(frame)
     actual, expected = frame.toArrow(), run_sql(data_dir, f"SELECT * FROM {name}")
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (
         actual.schema,

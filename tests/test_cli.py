@@ -82,5 +82,5 @@ def test_a_missing_warehouse_is_an_error(run, command):
 def test_a_stream_catches_up_and_stops(run, tmp_path):
     (tmp_path / "inbox" / "payments").mkdir(parents=True)
     pq.write_table(arrow_table("payments", [payment("o1", -5)]), tmp_path / "inbox" / "payments" / "1.parquet")
-    assert run("stream payment_alerts", "inbox output data") == 0
+    assert run("stream payment_alerts", "inbox output") == 0
     assert pd.read_parquet(tmp_path / "output" / "table").alert.tolist() == ["negative_value"]

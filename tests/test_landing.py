@@ -1,15 +1,18 @@
 """Backfill and loads, on files on disk. The faulty files are made up for the tests."""
 
 from collections import defaultdict
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from stallhouse.landing import backfill, load, manifest
-from stallhouse.landing.archive import LandingArchive
+from stallhouse.landing.archive import RECORDS_SCHEMA, LandingArchive
 from stallhouse.landing.extracts import scan_extracts
 from stallhouse.landing.load import load_landed
+from stallhouse.landing.validation import bad_records
 from stallhouse.landing.zone import LandingZone
+from stallhouse.operators.rows import small_frame
 from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import ALL_SOURCES, ORDERS, PAYMENTS, REVIEWS, SELLERS
 from stallhouse.sources.tables import MONTH
@@ -48,6 +51,15 @@ def recorded(warehouse):
     return tuples(warehouse.manifest.read(), "table_name", "partition_key", "row_count")
 
 
+def test_exactly_the_days_of_the_calendar_are_valid(spark):
+    years = (1900, 2000, 2018, 2020)
+    written = [f"{year}-{month:02d}-{day:02d}" for year in years for month in range(14) for day in range(33)]
+    real = {str(date(year, 1, 1) + timedelta(days=elapsed)) for year in years for elapsed in range(366)}
+    records = [(number, "orders", f"o1,c1,created,{day} 23:59:59,,,,") for number, day in enumerate(written)]
+    bad = bad_records(small_frame(spark, records, RECORDS_SCHEMA))
+    assert [written[number] for (number,) in tuples(bad, "record_id")] == [day for day in written if day not in real]
+
+
 def test_loading_twice_changes_only_the_load_time(warehouse, land):
     sellers = [SELLERS.header, "s,007,,x"]
     zone = land({"payments/payments_2018-01.csv": payments("a", "a", ""), "whole/sellers.csv": sellers})

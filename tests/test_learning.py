@@ -13,11 +13,11 @@ from pyspark.ml import PipelineModel
 
 from stallhouse.concurrency import for_each
 from stallhouse.insights import queue
-from stallhouse.learning import intervention, lateness, queries, review_causes
+from stallhouse.learning import clusters, intervention, lateness, queries, review_causes
 from stallhouse.learning.regression import effect_within_strata
 from stallhouse.operators.rows import small_frame
 from tests import awkward_data
-from tests.support import item, models_of, review, run_sql, sql_rows, tuples, write_tables
+from tests.support import item, models_of, order, review, run_sql, sql_rows, tuples, write_tables
 
 MODELS = [
     queries.late_delivery_risk_model,
@@ -47,6 +47,17 @@ def test_no_model_needs_rows_to_run(spark, empty_dir):
     assert set(tuples(effects, "contacted_sellers", "effect")) == {(0, None)}
 
 
+def test_two_training_orders_are_enough_to_score_a_third(spark, tmp_path):
+    orders = [order("on_time"), order("late", delivered="2018-01-20")]
+    orders.append(order("new", "2018-07-05", "2018-07-09", "2018-07-20"))
+    items = [item("on_time"), item("late", "s2"), item("new", "unseen", price=None, freight_value=9999)]
+    folder = write_tables(tmp_path, orders=orders, order_items=items)
+    [risk], [times], [churn] = for_each(spark, MODELS[:3], lambda model: model(spark, folder).collect()).values()
+    assert 0 <= risk.late_probability <= 1
+    assert 0 <= times.predicted_days <= times.promise_days <= 365
+    assert 0 <= churn.churn_probability <= 1
+
+
 def test_late_deliveries_are_ranked_well_and_calibrated(spark, large_sample_dir, tmp_path):
     risks = queries.late_delivery_risk_model(spark, large_sample_dir, output_dir=str(tmp_path)).toPandas()
     area = area_under_roc(risks.is_late, risks.late_probability)
@@ -213,6 +224,15 @@ def test_sellers_belong_to_their_nearest_stored_centre_and_clusters_are_tight(sp
     assert (distances.min(axis=1) ** 2).sum() < 0.55 * (points**2).sum()
 
 
+@pytest.mark.parametrize("order_counts", [[7], [7, 7, 7], [7, 7, 50]])
+def test_fewer_distinct_sellers_give_fewer_clusters(spark, tmp_path, order_counts):
+    measures = {"item_revenue": 10.1, "cancellation_rate": 0.0, "late_delivery_rate": 0.1, "average_review_score": 4.1}
+    labels = dict.fromkeys(("seller_city", "seller_state", "partner_segment"), "same")
+    rows = [{"seller_id": f"s{n}", "order_count": count, **labels, **measures} for n, count in enumerate(order_counts)]
+    found = tuples(clusters.seller_clusters(spark.createDataFrame(rows), str(tmp_path)), "cluster", "distance")
+    assert found == [(int(count > 7), pytest.approx(0, abs=1e-9)) for count in order_counts]
+
+
 def test_planted_complaint_topics_are_found(spark):
     # Comments made up for the test: each seller draws one kind of complaint, amid filler that every review has.
     rng = random.Random(6)

@@ -11,7 +11,18 @@ from stallhouse.functions.numbers import two_places
 from stallhouse.models import marts, partner_orders, reports, segments, staging
 from stallhouse.models.catalog import open_models
 from stallhouse.sources.schemas import PAYMENTS
-from tests.support import assert_same_rows, item, models_of, order, review, seller, small_marketplace, tuples
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    item,
+    models_of,
+    order,
+    review,
+    seller,
+    settings,
+    small_marketplace,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +113,14 @@ def test_seller_orders_are_the_same_from_facts_and_from_staging(spark, awkward_d
     assert_same_rows(from_facts, models.partner_order_performance)
 
 
+def test_a_report_reads_only_the_columns_it_needs_and_filters_in_the_scan(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(reports.delivery_experience(open_models(spark, sample_dir).partner_order_performance))
+    assert "ReadSchema: struct<order_id:string,product_id:string,seller_id:string>" in plan
+    assert "ReadSchema: struct<review_id:string,order_id:string,review_score:int>" in plan
+    assert "PushedFilters: [IsNotNull(order_id), IsNotNull(product_id)]" in plan
+
+
 def test_unknown_lateness_gives_no_late_rate(spark):
     models = models_of(spark, orders=[order("o1", delivered=None)], order_items=[item("o1")], sellers=[seller("s1")])
     assert tuples(models.seller_lifetimes, "delivered_orders", "late_orders", "late_delivery_rate") == [(1, None, None)]

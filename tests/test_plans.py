@@ -7,6 +7,7 @@ import pytest
 
 from stallhouse.landing.archive import LandingArchive
 from stallhouse.landing.backfill import backfill_warehouse, write_landing_zone
+from stallhouse.landing.load import load_delivery
 from stallhouse.landing.zone import LandingZone
 from stallhouse.models.catalog import STORED_MODELS, Models, model_table
 from stallhouse.plans import build, incremental, seller_history
@@ -135,6 +136,12 @@ def test_a_refresh_rewrites_only_affected_months_and_repairs_later_growth(wareho
     assert growth == [(1, 100, None), (4, 400, 3.0), (7, 100, -0.75), (9, 100, 0.0)]
 
 
+def test_models_that_missed_a_load_cannot_be_refreshed(warehouse, february_resent):
+    load_delivery(warehouse, february_resent)
+    with pytest.raises(RuntimeError, match="missed a load"):
+        incremental.refresh(warehouse, february_resent)
+
+
 @pytest.mark.parametrize(
     "stop_at", ["raw/order_items", "001/fact_order_items", "marts/fact_order_items", "analytics/partner_monthly"]
 )

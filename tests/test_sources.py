@@ -14,7 +14,7 @@ from stallhouse.operators.rows import small_frame
 from stallhouse.sources.csv_files import FILE_PATH, csv_scan, csv_writer, record_scan
 from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import COUNT, ORDERS, SELLERS, TEXT, columns
-from stallhouse.sources.tables import MONTH, KeyedTable, Table
+from stallhouse.sources.tables import MONTH, KeyedTable, Table, TotalsTable
 from tests.support import tuples
 
 TRICKY_TEXT = st.text(alphabet=',"\\\r\n\t #\'a0\u00a0\ufeff\u2028é📦\x00', min_size=1, max_size=6)
@@ -96,6 +96,14 @@ def test_upserts_survive_compaction_a_repeat_and_an_unfinished_write(spark, tmp_
     assert dict(tuples(table.read())) == expected
 
 
+def test_totals_add_up_across_compaction_and_stay_null_without_values(spark, tmp_path):
+    schema = columns(key=TEXT, value=COUNT)
+    table = TotalsTable(spark, str(tmp_path), schema, ["key"], max_deltas=1)
+    for version in (0, 1, 2, 2, 3):
+        table.upsert(small_frame(spark, [(None, 10**version), ("no value", None)], schema), version)
+    assert tuples(table.read()) == [("no value", None), (None, 1111)]
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     first, second = (Path(scratch.new_folder(spark, "test")) for _ in range(2))
     assert first != second

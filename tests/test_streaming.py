@@ -24,7 +24,8 @@ class Rig:
 
     def sink(self, **options):
         inbox = Inbox(self.spark, str(self.folder / "inbox"), state_partitions=2, **options)
-        return self.job(inbox, str(self.folder / "output"), models_of(inbox.session, **self.fixed_tables))
+        inbox.fixed = models_of(inbox.session, **self.fixed_tables)
+        return self.job(inbox, str(self.folder / "output"))
 
     def deliver(self, **streams):
         for name, rows in streams.items():
