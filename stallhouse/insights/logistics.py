@@ -53,7 +53,7 @@ def route_performance(deliveries: DataFrame) -> DataFrame:
         F.count("review_score").alias("reviewed"),
     )
     return (
-        with_positions(histogram, route)
+        with_positions(histogram, route, in_ranges=False)
         .groupBy(*route)
         .agg(
             F.sum("count").alias("delivered_orders"),

@@ -122,7 +122,9 @@ def delivery_days(features: DataFrame, folder: str, promise_share: float = 0.9)
     plausible = features.where(F.col("delivery_days").between(0, MAX_DAYS))
     earlier = plausible.where("in_training").withColumn("log_days", F.log1p("delivery_days"))
     regression = training.fit_linear_model(earlier, FEATURES, "log_days", "gaussian")
-    errors = regression.transform(earlier).selectExpr("delivery_days", "log_days - prediction AS error")
+    # In steps of 0.01% the errors take few distinct values, which keeps their quantiles cheap.
+    error = F.rint((F.col("log_days") - F.col("prediction")) * 1e4) / 1e4
+    errors = regression.transform(earlier).select("delivery_days", error.alias("error"))
     wanted = [
         Quantile("typical", "error", 0.5),
         Quantile("safe", "error", promise_share),

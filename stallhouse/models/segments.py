@@ -38,7 +38,7 @@ def with_benchmarks(
 ) -> DataFrame:
     """Put the benchmarks of the whole portfolio, or of each calendar ``period``, next to every seller."""
     sellers = materialize(sellers)
-    quantiles = exact_quantiles(sellers, benchmarks, period)
+    quantiles = exact_quantiles(sellers, benchmarks, [period] if period else [])
     if period:
         # One row per week or month, whatever the number of sellers.
         return sellers.join(F.broadcast(materialize(quantiles)), period)

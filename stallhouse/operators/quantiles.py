@@ -9,9 +9,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallhouse.functions.numbers import clip
+from stallhouse.operators.ranking import with_running_totals
 
-DEFAULT_ACCURACY = 10_000
+MAX_WINDOW_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,34 @@ class Quantile:
     share: float
 
 
-def with_positions(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Locate each ``value`` of a histogram in its group's sorted list, given how often it occurs in ``count``."""
-    ascending = Window.partitionBy(*by).orderBy("value")
+def exact_quantiles(
+    rows: DataFrame, quantiles: Sequence[Quantile], by: Sequence[str] = (), max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """One row per group with a column per quantile. Nulls are skipped. ``rows`` is read twice, so it should be stored.
+
+    Equal values are counted before the shuffle. If there are more than ``max_window_rows`` rows, the distinct values
+    are then sorted in ranges across the cluster; that affects the work, never the result.
+    """
+    names = [quantile.name for quantile in quantiles]
+    values = rows.select(*by, *[F.col(q.column).cast("double").alias(q.name) for q in quantiles])
+    histogram = values.unpivot(list(by), names, "name", "value").groupBy(*by, "name", "value").count()
+    positioned = with_positions(histogram, [*by, "name"], in_ranges=rows.count() > max_window_rows)
+    results = [quantile_of_positions(q.share, F.col("name") == q.name).alias(q.name) for q in quantiles]
+    return positioned.groupBy(*by).agg(*results)
+
+
+def with_positions(histogram: DataFrame, by: Sequence[str], in_ranges: bool) -> DataFrame:
+    """Locate each ``value`` of a histogram in its group's sorted list, given how often it occurs in ``count``.
+
+    Unless ``in_ranges``, one task sorts each group's distinct values, so they must be known to be few.
+    """
     values = F.when(F.col("value").isNotNull(), F.col("count"))
+    if in_ranges:
+        counted = with_running_totals(histogram, {"passed": values}, [F.asc("value")], by)
+        return counted.withColumnRenamed("final_passed", "size")
+    ascending = Window.partitionBy(*by).orderBy("value")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns({"_through": F.sum(values).over(ascending), "_size": F.sum(values).over(whole_group)})
+    return histogram.withColumns({"passed": F.sum(values).over(ascending), "size": F.sum(values).over(whole_group)})
 
 
 def quantile_of_positions(share: float, among: Column | None = None) -> Column:
@@ -36,54 +58,10 @@ def quantile_of_positions(share: float, among: Column | None = None) -> Column:
 
     The position is a decimal, so a quantile that falls on a value is that value to the last bit.
     """
-    position = (F.col("_size") - 1) * F.lit(Decimal(str(share)))
+    position = (F.col("size") - 1) * F.lit(Decimal(str(share)))
     if among is not None:
         position = F.when(among, position)
     value = F.col("value").cast("double")
-    lower = F.min(F.when(F.col("_through") > position, value))
-    upper = F.min(F.when(F.col("_through") - 1 >= position, value))
+    lower = F.min(F.when(F.col("passed") > position, value))
+    upper = F.min(F.when(F.col("passed") - 1 >= position, value))
     return lower + (upper - lower) * F.max((position % 1).cast("double"))
-
-
-def exact_quantiles(
-    rows: DataFrame, quantiles: Sequence[Quantile], period: str | None = None, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
-    """One row with a column per quantile, or one such row per non-null calendar ``period``. Nulls are skipped.
-
-    A first pass over ``rows`` brackets each quantile with a mergeable sketch. The second moves all values outside the
-    bracket onto its ends, which cannot change the values in between, and counts each distinct value before the shuffle.
-    What is left to sort is at most ``6 / accuracy`` of a group. Accuracy affects the work, never the result.
-    """
-    by = [period] if period else []
-    # One row per quantile and calendar period, whatever the size of the data.
-    brackets = F.broadcast(_brackets(rows, quantiles, by, accuracy))
-    values = _one_row_each(rows, by, {q.name: F.col(q.column).cast("double") for q in quantiles}, "value")
-    histogram = (
-        values.join(brackets, [*by, "name"])
-        .groupBy(*by, "name", clip("value", F.col("bracket")[0], F.col("bracket")[1]).alias("value"))
-        .count()
-    )
-    results = [quantile_of_positions(q.share, F.col("name") == q.name).alias(q.name) for q in quantiles]
-    return with_positions(histogram, [*by, "name"]).groupBy(*by).agg(*results)
-
-
-def _brackets(rows: DataFrame, quantiles: Sequence[Quantile], by: Sequence[str], accuracy: int) -> DataFrame:
-    """Two values per quantile that enclose both of its neighbours, or null for a group small enough to sort whole.
-
-    The sketch is off by at most ``n / accuracy`` positions. Twice that margin also covers the neighbours, provided
-    ``n / accuracy`` is several positions.
-    """
-    margin = 2 / accuracy
-
-    def bracket(quantile: Quantile) -> Column:
-        shares = [max(quantile.share - margin, 0.0), min(quantile.share + margin, 1.0)]
-        ends = F.percentile_approx(F.col(quantile.column).cast("double"), shares, accuracy)
-        return F.when(F.count(quantile.column) >= 4 * accuracy, ends).alias(quantile.name)
-
-    sketched = rows.groupBy(*by).agg(*[bracket(quantile) for quantile in quantiles])
-    return _one_row_each(sketched, by, {q.name: F.col(q.name) for q in quantiles}, "bracket")
-
-
-def _one_row_each(rows: DataFrame, by: Sequence[str], values: dict[str, Column], value_name: str) -> DataFrame:
-    named = rows.select(*by, *[value.alias(name) for name, value in values.items()])
-    return named.unpivot(list(by), list(values), "name", value_name)

@@ -61,8 +61,8 @@ def test_running_totals_carry_across_ranges_and_restart_with_each_group(spark):
         assert tuples(result, "id", "rank", "total", "final_total") == sorted(expected)
 
 
-@pytest.mark.parametrize("accuracy", [5, 40, 10_000])
-def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("max_window_rows", [0, 100_000])
+def test_quantiles_are_exact_in_one_window_and_in_ranges(spark, max_window_rows):
     rng = random.Random(2)
     sizes = {1: 1, 2: 2, 3: 21, 4: 161, 5: 5000}
     rows = [
@@ -71,8 +71,12 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
         for _ in range(size)
     ]
     wanted = [Quantile(f"q{i}_{name}", name, p) for name in ("smooth", "tied") for i, p in enumerate((0, 0.25, 0.8, 1))]
+    rows.append((None, 1.0, None))
     frame = small_frame(spark, rows, "period int, smooth double, tied double")
-    for period, *found in tuples(exact_quantiles(frame, wanted, "period", accuracy)):
+    with settings(spark, MANY_PARTITIONS):
+        results = tuples(exact_quantiles(frame, wanted, ["period"], max_window_rows))
+    assert [period for period, *_ in results] == [*sizes, None]
+    for period, *found in results:
         for quantile, value in zip(wanted, found):
             values = [row[frame.columns.index(quantile.column)] for row in rows if row[0] == period]
             values = [value for value in values if value is not None]
