@@ -28,8 +28,8 @@ _STATE_SETTINGS = {
 class Inbox:
     """A folder with a subfolder per stream: one for each monthly source, and ``landing_records``.
 
-    A batch takes at most ``batch_bytes`` of new files per stream, which also bounds what a hot key can bring to one
-    task. The streams run in a session of their own, so that their settings do not leak into the caller's.
+    A batch takes at most ``batch_bytes`` of new files per stream. The streams run in a session of their own, so that
+    their settings do not leak into the caller's.
     """
 
     def __init__(

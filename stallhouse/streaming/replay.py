@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stallhouse.concurrency import for_each
 from stallhouse.scratch import new_folder
 from stallhouse.sources.files import FileStore
-from stallhouse.streaming.inbox import Inbox
+from stallhouse.streaming.inbox import BATCH_BYTES, Inbox
 from stallhouse.streaming.jobs import Job
 
 DELIVERIES = 3
+_BATCHES_FOR_A_BACKLOG = 12
 _MIN_BYTES_PER_STATE_STORE = 2**20
 
 
@@ -32,10 +33,12 @@ def replay(
         streams[name].withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
 
     for_each(spark, streams, deal)
+    total_bytes = store.size(f"{folder}/waiting")
+    # Every batch reads the fixed tables again, so a large backlog gets larger batches rather than more of them.
+    batch_bytes = max(BATCH_BYTES, total_bytes // _BATCHES_FOR_A_BACKLOG)
     # Adaptive execution cannot merge state stores as it does small shuffle partitions, so a small input gets fewer.
-    useful_stores = 2 + store.size(f"{folder}/waiting") // _MIN_BYTES_PER_STATE_STORE
-    stores = min(useful_stores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    inbox = Inbox(spark, f"{folder}/inbox", fixed_dir, state_partitions=stores)
+    stores = min(2 + total_bytes // _MIN_BYTES_PER_STATE_STORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    inbox = Inbox(spark, f"{folder}/inbox", fixed_dir, batch_bytes, stores)
     sink = job(inbox, f"{folder}/output")
 
     for number in range(deliveries):

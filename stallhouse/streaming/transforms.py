@@ -6,6 +6,9 @@ neither on arrival order nor on batch boundaries. The price is state that grows
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,20 @@ SCORE_WINDOW_WEEKS = 4
 MIN_WINDOW_REVIEWS = 5
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time that it is seen.
+
+    On a stream Spark shuffles every copy of a row to the one task that remembers it, so copies are thinned out first.
+    """
+
+    # Defined here, and using nothing of this package, so that executors need only pyarrow.
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates()
+
+
 def latest_order_states(raw_orders: DataFrame) -> DataFrame:
     """The most advanced row seen for each order, so that an older state never overwrites a newer one."""
     orders = staging.stg_orders(raw_orders).drop("order_purchase_date")
@@ -44,7 +61,7 @@ def service_alerts(raw_orders: DataFrame, raw_reviews: DataFrame, spread: int =
         .where(delivery_outcome()["is_late"] == 1)
         .select("order_id", "order_estimated_delivery_at", "order_delivered_customer_at")
         .toDF("order_id", "estimated_at", "delivered_at")
-        .dropDuplicates()
+        .transform(first_occurrences)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )
     salt = F.pmod(F.hash("review_id", "answered_at"), F.lit(spread))
@@ -57,7 +74,7 @@ def service_alerts(raw_orders: DataFrame, raw_reviews: DataFrame, spread: int =
 def items_and_new_orders(raw_items: DataFrame) -> DataFrame:
     """Every item that has a seller, and an extra ``new_order`` row the first time that a seller is seen in an order."""
     items = staging.stg_order_items(raw_items).dropna(subset="seller_id")
-    new_orders = items.select("seller_id", "order_id").dropDuplicates().withColumn("new_order", F.lit(True))
+    new_orders = first_occurrences(items.select("seller_id", "order_id")).withColumn("new_order", F.lit(True))
     units = items.select("seller_id", "order_id", "price", "freight_value", F.lit(False).alias("new_order"))
     return units.unionByName(new_orders, allowMissingColumns=True)
 
@@ -132,4 +149,4 @@ def score_windows(totals: DataFrame) -> DataFrame:
 def new_answers(raw_reviews: DataFrame) -> DataFrame:
     """Each scored and answered review, the first time that it is seen."""
     reviews = raw_reviews.selectExpr("review_id", "order_id", "review_score", "review_answer_timestamp AS answered_at")
-    return reviews.dropna().dropDuplicates()
+    return first_occurrences(reviews.dropna())
