@@ -12,14 +12,13 @@ from pyspark.sql.types import LongType
 from stallhouse.landing.extracts import Delivery, chosen_extracts
 from stallhouse.landing.selection import LOAD, select_files
 from stallhouse.landing.zone import LandingZone
-from stallhouse.operators.rows import union_all
 from stallhouse.scratch import materialize, new_folder
 from stallhouse.sources.files import literal_path
+from stallhouse.sources.large_csv import PART_BYTES, CsvInput, write_parts
 from stallhouse.sources.schemas import ALL_SOURCES, TEXT, TIME, Source, columns
 
 FILES_SCHEMA = columns(file_name=TEXT, header_line=TEXT, landed_at=TIME)
 RECORDS_SCHEMA = columns(record_id=LongType(), file_name=TEXT, record_text=TEXT)
-PART_BYTES = 128 * 2**20
 
 
 def archived_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +46,8 @@ class LandingArchive:
     def restore(self, folder: str | None = None, part_bytes: int = PART_BYTES) -> Delivery:
         """Vet the archived files and write those to be loaded as the CSV files they were.
 
-        They go to a new subfolder ``restored`` of ``folder``, or of a temporary one.
-        A file larger than ``part_bytes`` is written as several parts, so that no task writes or reads it whole.
+        They go to a new subfolder ``restored`` of ``folder``, or of a temporary one. A file larger than
+        ``part_bytes`` is written as several parts, so that no task writes or reads it whole.
         """
         spark = self.files.sparkSession
         verdicts = materialize(select_files(self.files, self.records))
@@ -57,17 +56,11 @@ class LandingArchive:
         sized = chosen.withColumn("parts", F.floor(F.col("record_bytes") / part_bytes) + 1)
 
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        headers = sized.select("file_name", every_part.alias("part"), F.col("header_line").alias("record_text"))
-        bodies = self.records.join(F.broadcast(sized.select("file_name", "parts")), "file_name").withColumn(
-            "part", F.pmod(F.xxhash64("record_id"), "parts")
+        headers = sized.select("file_name", every_part.alias("part"), F.col("header_line").alias("value"))
+        lines = self.records.join(F.broadcast(sized.select("file_name", "parts")), "file_name").withColumns(
+            {"part": F.pmod(F.xxhash64("record_id"), "parts"), "value": F.col("record_text")}
         )
         restored = f"{folder or new_folder(spark, 'landing')}/restored"
-        (
-            union_all([headers, bodies])
-            .repartition("file_name", "part")
-            .sortWithinPartitions("file_name", "part", F.asc_nulls_first("record_id"))
-            .select("record_text", "file_name", "part")
-            .write.partitionBy("file_name", "part")
-            .text(restored)
-        )
-        return Delivery(verdicts, chosen_extracts(verdicts, LandingZone(spark, restored).paths()))
+        write_parts(headers, lines, ["record_id"], restored)
+        contents = {name: CsvInput(file.path) for name, file in LandingZone(spark, restored).files().items()}
+        return Delivery(verdicts, chosen_extracts(verdicts, contents))

@@ -7,7 +7,7 @@ if Spark wrote it.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stallhouse.landing.selection import LOAD
 from stallhouse.operators.rows import union_all
 from stallhouse.sources.csv_files import FILE_PATH, csv_scan
+from stallhouse.sources.large_csv import CsvInput, by_splittability
 from stallhouse.sources.schemas import SOURCES_BY_NAME, Source
 from stallhouse.sources.tables import MONTH
 
@@ -29,8 +30,7 @@ class Extract:
     source: Source
     partition_key: str
     file_name: str
-    path: str
-    splittable: bool = False
+    content: CsvInput
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,11 @@ class Delivery:
     extracts: Sequence[Extract]
 
 
-def chosen_extracts(verdicts: DataFrame, paths: Mapping[str, str], splittable: Collection[str] = ()) -> list[Extract]:
+def chosen_extracts(verdicts: DataFrame, contents: Mapping[str, CsvInput]) -> list[Extract]:
     """The files that were found fit to load, which are at most one per source and month."""
     chosen = verdicts.where(F.col("status") == LOAD).select("table_name", "partition_key", "file_name").collect()
     return [
-        Extract(SOURCES_BY_NAME[table_name], partition_key, name, paths[name], name in splittable)
+        Extract(SOURCES_BY_NAME[table_name], partition_key, name, contents[name])
         for table_name, partition_key, name in sorted(chosen)
     ]
 
@@ -77,10 +77,8 @@ def landed_name(path: Column) -> Column:
 
 def scan_extracts(spark: SparkSession, source: Source, extracts: Iterable[Extract]) -> DataFrame:
     """The typed rows of a source's extracts, with their ``file_name`` and, if monthly, the month in that name."""
-    paths: dict[bool, list[str]] = {False: []}
-    for extract in by_source(extracts).get(source, []):
-        paths.setdefault(extract.splittable, []).append(extract.path)
-    scans = [csv_scan(spark, group, source.schema, splittable) for splittable, group in paths.items()]
+    groups = by_splittability(extract.content for extract in extracts if extract.source == source)
+    scans = [csv_scan(spark, paths, source.schema, splittable) for splittable, paths in groups.items()]
     rows = union_all(scans).withColumn("file_name", landed_name(F.col(FILE_PATH))).drop(FILE_PATH)
     month = F.substring("file_name", len(source.name) + 2, len("YYYY-MM"))
     return rows.withColumn(MONTH, month) if source.monthly else rows

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,50 +15,50 @@ from stallhouse.landing.selection import BAD_RECORDS, is_header, vet_files, with
 from stallhouse.landing.validation import is_bad_record, validate_records
 from stallhouse.operators.rows import small_frame, union_all
 from stallhouse.scratch import materialize
-from stallhouse.sources.csv_files import FILE_PATH, line_scan, prevents_splitting, record_scan
+from stallhouse.sources.csv_files import FILE_PATH, record_scan
 from stallhouse.sources.files import Entry, FileStore
+from stallhouse.sources.large_csv import PART_BYTES, CsvInput, by_splittability, for_many_tasks
 from stallhouse.sources.schemas import ALL_SOURCES, TEXT, Source, columns
 
-SPLIT_BYTES = 128 * 2**20
-
 
 class LandingZone:
-    """The files in one or more folders and their subfolders. A file's name alone says where its rows belong.
-
-    A file larger than ``split_bytes`` is shared among tasks if each of its lines is a record. One with line breaks in
-    its values has to be read from the start, so such extracts should be delivered as folders of parts.
-    """
+    """The files in one or more folders and their subfolders. A file's name alone says where its rows belong."""
 
-    def __init__(self, spark: SparkSession, *folders: str, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, *folders: str, part_bytes: int = PART_BYTES):
         self.spark = spark
         self.folders = folders
-        self._split_bytes = split_bytes
+        self._content = cache(lambda file: for_many_tasks(spark, file, part_bytes))
         self._store = FileStore(spark)
 
-    def paths(self) -> dict[str, str]:
-        """Where each landed file lies, by its name. A folder of parts is one entry, however many parts it has."""
-        return {name: entry.path for name, entry in self._entries().items()}
+    def files(self) -> dict[str, Entry]:
+        """The landed files by name. A folder of parts is one entry, however many parts it has."""
+        files: dict[str, Entry] = {}
+        for entry in (entry for folder in self.folders for entry in self._landed_in(folder)):
+            written_by_spark = entry.name.startswith(FOLDER_PREFIX)
+            name = unquote(entry.name.removeprefix(FOLDER_PREFIX)) if written_by_spark else entry.name
+            if files.setdefault(name, entry) != entry:
+                raise ValueError(f"Two landed files have the same name: {files[name].path} and {entry.path}")
+        return files
 
     def inspect(self, sources: Sequence[Source] = ALL_SOURCES) -> Delivery:
         """Read the files of the given sources, to vet them before anything is loaded.
 
         Files whose name fits no source are reported too, but not opened.
         """
-        entries = self._entries()
-        listed = with_destination(small_frame(self.spark, [(name,) for name in entries], columns(file_name=TEXT)))
+        files = self.files()
+        listed = with_destination(small_frame(self.spark, [(name,) for name in files], columns(file_name=TEXT)))
         wanted = F.col("table_name").isin([source.name for source in sources])
-        to_read = {row.file_name: entries[row.file_name] for row in listed.where(wanted).collect()}
-        records, splittable = self._records(to_read)
+        contents = {row.file_name: self._content(files[row.file_name]) for row in listed.where(wanted).collect()}
 
         # The first record of each part stands for its header, and is left out of both counts.
-        bad = is_bad_record().cast("int")
+        records, bad = self._records(contents.values()), is_bad_record().cast("int")
         parts = records.groupBy("file_name", FILE_PATH).agg(
             F.min_by(is_header("record_text"), "record_id").alias("good_header"),
             (F.count("*") - 1).alias("record_count"),
             (F.sum(bad) - F.min_by(bad, "record_id")).alias("bad_records"),
         )
         reported = listed.where(wanted | F.col("table_name").isNull()).select("file_name")
-        files = (
+        findings = (
             union_all([reported, parts])
             .groupBy("file_name")
             .agg(
@@ -66,37 +67,20 @@ class LandingZone:
                 or_zero(F.sum("bad_records")).alias("bad_records"),
             )
         )
-        verdicts = materialize(vet_files(files))
-        paths = {name: entry.path for name, entry in entries.items()}
-        return Delivery(verdicts, chosen_extracts(verdicts, paths, splittable))
+        verdicts = materialize(vet_files(findings))
+        return Delivery(verdicts, chosen_extracts(verdicts, contents))
 
     def bad_records(self, verdicts: DataFrame) -> DataFrame:
         """The records for which files were refused, with their text and what is wrong with it."""
-        entries, refused = self._entries(), verdicts.where(F.col("status") == BAD_RECORDS).collect()
-        records, _ = self._records({file.file_name: entries[file.file_name] for file in refused})
+        files, refused = self.files(), verdicts.where(F.col("status") == BAD_RECORDS).collect()
+        records = self._records(self._content(files[row.file_name]) for row in refused)
         bad = records.where(is_bad_record() & ~is_header("record_text"))
         return bad.select("file_name", "reason", "column_name", "record_text")
 
-    def _records(self, files: Mapping[str, Entry]) -> tuple[DataFrame, set[str]]:
-        """The validated records of the files, headers included, and the names of the files that can be split."""
-        file_name = landed_name(F.col(FILE_PATH))
-        splittable = {name for name, file in files.items() if not file.is_folder and file.size > self._split_bytes}
-        if splittable:
-            obstacles = line_scan(self.spark, [files[name].path for name in splittable]).where(prevents_splitting())
-            splittable -= {name for (name,) in obstacles.select(file_name).distinct().collect()}
-        scans = [record_scan(self.spark, [file.path for name, file in files.items() if name not in splittable])]
-        if splittable:
-            scans.append(line_scan(self.spark, [files[name].path for name in splittable]))
-        return validate_records(union_all(scans).withColumn("file_name", file_name)), splittable
-
-    def _entries(self) -> dict[str, Entry]:
-        entries: dict[str, Entry] = {}
-        for entry in (entry for folder in self.folders for entry in self._landed_in(folder)):
-            written_by_spark = entry.name.startswith(FOLDER_PREFIX)
-            name = unquote(entry.name.removeprefix(FOLDER_PREFIX)) if written_by_spark else entry.name
-            if entries.setdefault(name, entry) != entry:
-                raise ValueError(f"Two landed files have the same name: {entries[name].path} and {entry.path}")
-        return entries
+    def _records(self, contents: Iterable[CsvInput]) -> DataFrame:
+        """The validated records of some files, headers included."""
+        scans = [record_scan(self.spark, paths, splittable) for splittable, paths in by_splittability(contents).items()]
+        return validate_records(union_all(scans).withColumn("file_name", landed_name(F.col(FILE_PATH))))
 
     def _landed_in(self, folder: str) -> Iterator[Entry]:
         for entry in self._store.entries(folder):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,29 +46,16 @@ def csv_header(spark: SparkSession, path: str) -> str:
     return ",".join(spark.read.options(**_DIALECT, header=True).csv(literal_path(path)).columns)
 
 
-def record_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read CSV files as the unparsed ``record_text`` of each record. A file's lowest ``record_id`` is its header's.
-
-    The reader only finds where records end: given a one-column schema, it hands back every wider record as written.
-    """
-    reader = _reader(spark, columns(only_field=TEXT, as_written=TEXT)).options(**_DIALECT, multiLine=True)
-    rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="as_written").csv(_literal(paths))
-    return _as_records(rows, F.coalesce("as_written", "only_field", F.lit("")))
-
-
-def line_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Like ``record_scan``, but taking each line for a record, which lets many tasks share a file."""
-    lines = _as_records(_reader(spark, columns(line=TEXT)).text(_literal(paths)), F.col("line"))
-    return lines.where(F.col("record_text") != "")
-
-
-def prevents_splitting() -> Column:
-    """Whether a row of ``line_scan`` would be misread on its own: it ends inside quotes, or starts like a file."""
-    line = F.col("record_text")
-    return (F.regexp_count(line, F.lit('"')) % 2 == 1) | line.startswith("\ufeff")
-
-
-def _as_records(rows: DataFrame, text: Column) -> DataFrame:
+def record_scan(spark: SparkSession, paths: Sequence[str], splittable: bool = False) -> DataFrame:
+    """Read CSV files as the unparsed ``record_text`` of each record. A file's lowest ``record_id`` is its header's."""
+    if splittable:
+        text = F.col("line")
+        rows = _reader(spark, columns(line=TEXT)).text(_literal(paths)).where(text != "")
+    else:
+        # The reader only finds where records end: given one column, it hands back every wider record as written.
+        text = F.coalesce("as_written", "only_field", F.lit(""))
+        reader = _reader(spark, columns(only_field=TEXT, as_written=TEXT)).options(**_DIALECT, multiLine=True)
+        rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="as_written").csv(_literal(paths))
     at_start_of_file = F.col("_metadata.file_block_start") == 0
     return rows.select(
         F.when(at_start_of_file, F.monotonically_increasing_id()).alias("record_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.sources.csv_files import FILE_PATH, csv_scan
 from stallhouse.sources.files import FileStore, literal_path
+from stallhouse.sources.large_csv import for_many_tasks
 from stallhouse.sources.schemas import Source
 
 RawTables = Callable[[Source], DataFrame]
@@ -23,11 +24,12 @@ def flat_exports(spark: SparkSession, folder: str, file_names: Mapping[str, str]
     def read(source: Source) -> DataFrame:
         given = (file_names or {}).get(source.name)
         names = [given] if given else [f"raw_{source.name}.parquet", f"{source.name}.csv"]
-        path = next((f"{folder}/{name}" for name in names if store.exists(f"{folder}/{name}")), None)
-        if path is None:
+        file = next(filter(None, (store.entry(f"{folder}/{name}") for name in names)), None)
+        if file is None:
             raise FileNotFoundError(f"No export of {source.name} in {folder}: looked for {' and '.join(names)}")
-        if path.endswith(".parquet"):
-            return spark.read.schema(source.schema).parquet(literal_path(path))
-        return csv_scan(spark, [path], source.schema).drop(FILE_PATH)
+        if file.name.endswith(".parquet"):
+            return spark.read.schema(source.schema).parquet(literal_path(file.path))
+        readable = for_many_tasks(spark, file)
+        return csv_scan(spark, [readable.path], source.schema, readable.splittable).drop(FILE_PATH)
 
     return read

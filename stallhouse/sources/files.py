@@ -18,6 +18,11 @@ class Entry:
     size: int
 
 
+def _entry(status) -> Entry:
+    path = status.getPath().toString()
+    return Entry(path.rpartition("/")[2], path, status.isDirectory(), status.getLen())
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars in it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -38,13 +43,15 @@ class FileStore:
         system, location = self._open(path)
         return system.exists(location)
 
+    def entry(self, path: str) -> Entry | None:
+        """What lies at a path, if anything."""
+        system, location = self._open(path)
+        return _entry(system.getFileStatus(location)) if system.exists(location) else None
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder, by name; nothing if the folder is missing."""
         system, location = self._open(folder)
-        if not system.exists(location):
-            return []
-        found = ((status.getPath().toString(), status) for status in system.listStatus(location))
-        return sorted(Entry(path.rpartition("/")[2], path, it.isDirectory(), it.getLen()) for path, it in found)
+        return sorted(map(_entry, system.listStatus(location))) if system.exists(location) else []
 
     def any_data_file(self, folder: str) -> str | None:
         """The path of one of a folder's part files, without going through them all."""

@@ -1,0 +1,91 @@
+"""Sharing one large CSV file among many tasks.
+
+A task that starts in the middle of a file cannot tell a line break that ends a record from one inside a quoted value.
+A file without the latter can be split anywhere. Any other is first cut, in parallel, into parts of whole records.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallhouse.operators.joins import skew_join
+from stallhouse.operators.ranking import with_running_totals
+from stallhouse.operators.rows import union_all
+from stallhouse.scratch import materialize, new_folder
+from stallhouse.sources.files import Entry, FileStore, literal_path
+
+PART_BYTES = 128 * 2**20
+
+
+@dataclass(frozen=True)
+class CsvInput:
+    """Where to read a CSV data set from, and whether tasks may start at any of its lines."""
+
+    path: str
+    splittable: bool = False
+
+
+def by_splittability(inputs: Iterable[CsvInput]) -> dict[bool, list[str]]:
+    """The paths that can share one scan. There is always a group, so that no inputs still give an empty scan."""
+    paths: dict[bool, list[str]] = {False: []}
+    for each in inputs:
+        paths.setdefault(each.splittable, []).append(each.path)
+    return paths
+
+
+def for_many_tasks(spark: SparkSession, file: Entry, part_bytes: int = PART_BYTES) -> CsvInput:
+    """A way to read a file that gives no task much more than ``part_bytes``. A folder is taken to be in parts."""
+    if file.is_folder or file.size <= part_bytes:
+        return CsvInput(file.path)
+    # Read on its own, a line would also lose a leading byte-order mark.
+    misread = _opens_or_closes_quotes() | F.col("value").startswith("\ufeff")
+    if spark.read.text(literal_path(file.path)).where(misread).isEmpty():
+        return CsvInput(file.path, splittable=True)
+    return CsvInput(_cut_into_parts(spark, file))
+
+
+def write_parts(headers: DataFrame, lines: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Write the text in ``value`` to a new folder: one file per ``file_name`` and ``part``, its header first."""
+    (
+        union_all([headers, lines])
+        .repartition("file_name", "part")
+        .sortWithinPartitions("file_name", "part", *map(F.asc_nulls_first, order))
+        .select("value", "file_name", "part")
+        .write.partitionBy("file_name", "part")
+        .text(folder)
+    )
+
+
+def _opens_or_closes_quotes() -> Column:
+    return F.regexp_count("value", F.lit('"')) % 2 == 1
+
+
+def _cut_into_parts(spark: SparkSession, file: Entry) -> str:
+    """Make a part of each block of the file, moving lines that finish an earlier block's record over to that block.
+
+    A block starts inside a record if an odd number of the lines before it open or close quotes.
+    """
+    block, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    text = spark.read.text(literal_path(file.path), lineSep="\n")
+    lines = materialize(text.withColumns({"block": block, "position": position, "file_name": F.lit(file.name)}))
+
+    turns = F.when(_opens_or_closes_quotes(), F.col("position"))
+    blocks = lines.groupBy("block").agg(F.count(turns).alias("turns"), F.min(turns).alias("first_turn"))
+    blocks = with_running_totals(blocks, {"turns_so_far": F.col("turns")}, [F.asc("block")])
+    starts_inside = (F.col("turns_so_far") - F.col("turns")) % 2 == 1
+    starts_part = ~starts_inside | (F.col("turns") > 0)
+    blocks = with_running_totals(blocks, {"part": starts_part.cast("int")}, [F.asc("block")])
+
+    finishes_earlier_record = starts_inside & (F.col("position") <= F.col("first_turn"))
+    part = F.when(finishes_earlier_record, F.col("part") - 1).otherwise(F.col("part"))
+    header = lines.where("block = 0").agg(F.min_by("value", "position")).scalar()
+    later_parts = blocks.where(starts_part & (F.col("block") > 0))
+    headers = later_parts.select("part", header.alias("value"), F.lit(file.name).alias("file_name"))
+
+    folder = f"{new_folder(spark, 'parts')}/files"
+    write_parts(headers, skew_join(lines, blocks, "block").withColumn("part", part), ["block", "position"], folder)
+    return next(entry.path for entry in FileStore(spark).entries(folder) if entry.is_folder)

@@ -162,7 +162,7 @@ def assert_matches_spec(frame, name, data_dir):
 
 
 @contextmanager
-def settings(spark, values):
+def session_settings(spark, values):
     """Change session settings for the duration of a test."""
     before = {name: spark.conf.get(name) for name in values}
     try:

@@ -17,7 +17,16 @@ from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import ALL_SOURCES, ORDERS, PAYMENTS, REVIEWS, SELLERS
 from stallhouse.sources.tables import MONTH
 from stallhouse.sources.warehouse import LOADED_AT, Warehouse
-from tests.support import assert_matches_spec, item, order, raw_tables, settings, small_marketplace, sql_rows, tuples
+from tests.support import (
+    assert_matches_spec,
+    item,
+    order,
+    raw_tables,
+    session_settings,
+    small_marketplace,
+    sql_rows,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -115,18 +124,19 @@ def test_faulty_files_are_refused_reported_and_change_nothing(warehouse, land, c
     assert "Refused 1 file(s) as bad_name, such as payments_january.csv" in caplog.text
 
 
-def test_a_large_file_is_shared_among_tasks_unless_its_values_hold_line_breaks(spark, warehouse, land):
+def test_a_large_file_is_shared_among_tasks_even_if_its_values_hold_line_breaks(spark, warehouse, land):
     ids = [f"o{number:03d}" for number in range(400)]
     files = {
         "payments_2018-01.csv": payments(*ids, '"say ""hi"""'),
         "payments_2018-02.csv": payments(*[f'"{order_id}\n,1,voucher,1,1\n"' for order_id in ids]),
         "payments_2018-03.csv": [*payments(*ids), PAYMENTS.header],
     }
-    zone = LandingZone(spark, *land(files).folders, split_bytes=1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    zone = LandingZone(spark, *land(files).folders, part_bytes=1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         january, february = zone.inspect().extracts
-        assert scan_extracts(spark, PAYMENTS, [january]).rdd.getNumPartitions() > 3
-        assert scan_extracts(spark, PAYMENTS, [february]).rdd.getNumPartitions() == 1
+        assert (january.content.splittable, february.content.splittable) == (True, False)
+        for extract in (january, february):
+            assert scan_extracts(spark, PAYMENTS, [extract]).rdd.getNumPartitions() > 3
         assert load_landed(warehouse, zone) == {"bad_records": 1}
     assert stored_payments(warehouse) == [
         *[("2018-01", order_id) for order_id in [*ids, 'say "hi"']],
@@ -169,7 +179,7 @@ def test_a_second_backfill_replaces_the_first_and_orphans_are_a_mismatch(spark,
         order_items=[item("o1"), item("o1"), item("undated"), item("unknown"), item("")],
     )
     zone = backfill.write_landing_zone(spark, raw, str(tmp_path))
-    assert sorted(name for name in zone.paths() if "2018" in name) == ["order_items_2018-04.csv", "orders_2018-04.csv"]
+    assert sorted(name for name in zone.files() if "2018" in name) == ["order_items_2018-04.csv", "orders_2018-04.csv"]
     assert tuples(backfill.partition_row_audit(spark, raw, str(tmp_path))) == [
         ("order_items", 5, 2, 3, 1, "MISMATCH"),
         ("orders", 3, 2, 1, 1, "MISMATCH"),
@@ -192,7 +202,7 @@ def test_every_value_survives_landing_and_loading(spark, warehouse, tmp_path, aw
 
 
 def local_path(extract):
-    return Path(extract.path.removeprefix("file:"))
+    return Path(extract.content.path.removeprefix("file:"))
 
 
 def archived_lines(folder):

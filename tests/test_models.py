@@ -19,7 +19,7 @@ from tests.support import (
     order,
     review,
     seller,
-    settings,
+    session_settings,
     small_marketplace,
     tuples,
 )
@@ -114,7 +114,7 @@ def test_seller_orders_are_the_same_from_facts_and_from_staging(spark, awkward_d
 
 
 def test_a_report_reads_only_the_columns_it_needs_and_filters_in_the_scan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(reports.delivery_experience(open_models(spark, sample_dir).partner_order_performance))
     assert "ReadSchema: struct<order_id:string,product_id:string,seller_id:string>" in plan
     assert "ReadSchema: struct<review_id:string,order_id:string,review_score:int>" in plan

@@ -16,7 +16,7 @@ from stallhouse.operators.neighbours import nearest_neighbours
 from stallhouse.operators.quantiles import Quantile, exact_quantiles
 from stallhouse.operators.ranking import with_running_totals
 from stallhouse.operators.rows import repeat_rows, small_frame
-from tests.support import executed_plan, settings, tuples
+from tests.support import executed_plan, session_settings, tuples
 
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -38,7 +38,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     }
     facts = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     dimension = spark.range(90_000).selectExpr("id + 0 AS key", "id * 2 AS attribute")
-    with settings(spark, tiny_thresholds):
+    with session_settings(spark, tiny_thresholds):
         joined = look_up(facts, dimension, "key", "attribute")
         per_key = joined.groupBy("key").agg(F.expr("max(value ^ attribute) AS top"))
         assert "skew=true" in executed_plan(per_key.agg(F.max("top")))
@@ -54,7 +54,7 @@ def test_running_totals_carry_across_ranges_and_restart_with_each_group(spark):
         totals = list(accumulate(row[2] or 0 for row in ordered))
         expected += [(row[1], rank, total, totals[-1]) for rank, (row, total) in enumerate(zip(ordered, totals), 1)]
 
-    with settings(spark, MANY_PARTITIONS):
+    with session_settings(spark, MANY_PARTITIONS):
         frame = small_frame(spark, rows, "group string, id int, value int")
         wanted = {"rank": F.lit(1), "total": F.col("value")}
         result = with_running_totals(frame, wanted, [F.desc_nulls_last("value"), F.asc("id")], by=["group"])
@@ -73,7 +73,7 @@ def test_quantiles_are_exact_in_one_window_and_in_ranges(spark, max_window_rows)
     wanted = [Quantile(f"q{i}_{name}", name, p) for name in ("smooth", "tied") for i, p in enumerate((0, 0.25, 0.8, 1))]
     rows.append((None, 1.0, None))
     frame = small_frame(spark, rows, "period int, smooth double, tied double")
-    with settings(spark, MANY_PARTITIONS):
+    with session_settings(spark, MANY_PARTITIONS):
         results = tuples(exact_quantiles(frame, wanted, ["period"], max_window_rows))
     assert [period for period, *_ in results] == [*sizes, None]
     for period, *found in results:

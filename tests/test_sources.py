@@ -13,9 +13,11 @@ from stallhouse import scratch
 from stallhouse.operators.rows import small_frame
 from stallhouse.sources.csv_files import FILE_PATH, csv_scan, csv_writer, record_scan
 from stallhouse.sources.exports import flat_exports
+from stallhouse.sources.files import FileStore
+from stallhouse.sources.large_csv import for_many_tasks
 from stallhouse.sources.schemas import COUNT, ORDERS, SELLERS, TEXT, columns
 from stallhouse.sources.tables import MONTH, KeyedTable, Table, TotalsTable
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 TRICKY_TEXT = st.text(alphabet=',"\\\r\n\t #\'a0\u00a0\ufeff\u2028é📦\x00', min_size=1, max_size=6)
 TRICKY_ROWS = st.lists(st.tuples(st.none() | TRICKY_TEXT, st.none() | TRICKY_TEXT), min_size=150, max_size=200)
@@ -38,6 +40,20 @@ def test_any_text_survives_csv_for_us_and_for_other_readers(spark, tmp_path_fact
     assert parsed == [["first", "second"], *[[value or "" for value in row] for row in rows]]
 
 
+@FEW_LARGE_EXAMPLES
+@given(rows=TRICKY_ROWS)
+def test_a_large_file_is_cut_between_records_wherever_its_blocks_end(spark, tmp_path_factory, rows):
+    rows = [*rows[:70], ("longer than\n" * 60, "several blocks"), *rows[70:]]
+    file = tmp_path_factory.mktemp("csv") / "large.csv"
+    with file.open("w", newline="", encoding="utf-8") as stream:
+        csv.writer(stream, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([TWO_TEXTS.names, *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        readable = for_many_tasks(spark, FileStore(spark).entry(str(file)), part_bytes=200)
+    read = csv_scan(spark, [readable.path], TWO_TEXTS, readable.splittable)
+    assert len(read.inputFiles()) > 5
+    assert tuples(read.drop(FILE_PATH)) == tuples(small_frame(spark, rows, TWO_TEXTS))
+
+
 def test_records_come_back_as_written_however_long(spark, tmp_path):
     very_long = '2,"' + "long, " * 600_000 + '"'
     records = ["id,text", '1,"two\nlines, ""quoted"""', very_long, '3,"dos\r\nline"', "4,", "5,a,b"]
