@@ -69,6 +69,7 @@ _OPTIONS = {
     "--prefix": {"default": "", "help": "put before the schema names marts and analytics"},
     "--known-at": {"type": datetime.fromisoformat, "help": "when the list became known; leave out for the first"},
     "--as-of": {"type": date.fromisoformat, "help": "the first day that a watchlist or prediction does not know"},
+    "--contact-log": {"help": "Parquet table of seller_id and contact_date, for the effect of contacting sellers"},
     "--save": {"help": "folder for the result and any model; without it the first rows are shown"},
     "--csv": {"action": "store_true", "help": "save as CSV rather than Parquet"},
     "--inbox": {"required": True, "help": "folder with a subfolder of Parquet files per stream"},
@@ -214,15 +215,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-@_command("query", "name", "--data", "--as-of", "--save", "--csv")
+@_command("query", "name", "--data", "--as-of", "--contact-log", "--save", "--csv")
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Compute one model, report, audit, analysis or prediction."""
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    if args.as_of and "as_of" not in accepted:
-        raise SystemExit(f"{args.name} does not depend on a day")
-    options = {"as_of": args.as_of, "output_dir": args.save}
-    result = query(spark, args.data, **{name: value for name, value in options.items() if value and name in accepted})
+    options = {name: vars(args)[name] for name in ("as_of", "contact_log") if vars(args)[name]}
+    if unknown := options.keys() - accepted:
+        raise SystemExit(f"{args.name} has no use for {', '.join(unknown)}")
+    if "output_dir" in accepted:
+        options["output_dir"] = args.save
+    result = query(spark, args.data, **options)
     if not args.save:
         _show(result)
     elif args.csv:

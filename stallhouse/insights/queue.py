@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from stallhouse.functions.numbers import or_zero, ratio
 from stallhouse.models import measures, segments
 from stallhouse.models.marts import CALENDAR_END, CALENDAR_START
 from stallhouse.operators.ranking import with_rank
+from stallhouse.operators.rows import union_all
 
 WINDOW_WEEKS = 13
 HORIZON_DAYS = (30, 60)
+_ORDER_COUNTS = ("order_count", "delivered_orders", "late_orders", "reviewed_orders", "low_review_orders")
 
 
 def seller_days(partner_orders: DataFrame) -> DataFrame:
@@ -68,6 +72,24 @@ def weekly_at_risk_queue(standing: DataFrame) -> DataFrame:
     return ranked.select(*leading, *[name for name in queue.columns if name not in leading])
 
 
+def with_tallies_around(
+    mondays: DataFrame, days: DataFrame, tallies: Sequence[str], spans: Mapping[str, tuple[int, int]]
+) -> DataFrame:
+    """Add to each seller's ``queue_date`` a struct of the tallies per span: a first and last day, counted from it.
+
+    Mondays and days are put on one timeline per seller, which the calendar keeps short, rather than paired.
+    """
+    daily = days.select("seller_id", "order_date", F.struct(*tallies).alias("daily"))
+    timeline = union_all([mondays, daily]).withColumn("day", F.unix_date(F.coalesce("queue_date", "order_date")))
+
+    def counts(first: int, last: int) -> Column:
+        span = Window.partitionBy("seller_id").orderBy("day").rangeBetween(first, last)
+        return F.struct(*[or_zero(F.sum(f"daily.{name}").over(span)).alias(name) for name in tallies])
+
+    counted = timeline.select(*mondays.columns, *[counts(*span).alias(name) for name, span in spans.items()])
+    return counted.dropna(subset="queue_date")
+
+
 def followup_comparison(standing: DataFrame, days: DataFrame) -> DataFrame:
     """Service before and after each Monday, for the sellers who entered the queue then and for those never yet queued.
 
@@ -76,36 +98,23 @@ def followup_comparison(standing: DataFrame, days: DataFrame) -> DataFrame:
     """
     cohort = F.when(F.col("is_new"), "entered").when(~F.col("ever_queued"), "comparison")
     members = with_queue_history(standing).select("queue_date", "seller_id", cohort.alias("cohort")).dropna()
+    spans = {f"before_{n}": (-n, -1) for n in HORIZON_DAYS} | {f"after_{n}": (0, n - 1) for n in HORIZON_DAYS}
+    horizons = [F.expr(f"struct({n} AS horizon_days, before_{n} AS before, after_{n} AS after)") for n in HORIZON_DAYS]
+    sides = ("before", "after")
+
+    def rates(name: str, part: str, whole: str) -> list[Column]:
+        return [ratio(F.sum(f"{side}.{part}"), F.sum(f"{side}.{whole}")).alias(f"{name}_{side}") for side in sides]
 
-    # A seller has at most one row per Monday on one side and per day on the other.
-    offset = F.datediff("order_date", "queue_date")
-    nearby = (members.seller_id == days.seller_id) & offset.between(-max(HORIZON_DAYS), max(HORIZON_DAYS) - 1)
     cohorts = (
-        members.join(days, nearby, "left")
-        .groupBy("queue_date", "cohort")
+        with_tallies_around(members, days, _ORDER_COUNTS, spans)
+        .select("queue_date", "cohort", F.inline(F.array(*horizons)))
+        .groupBy("queue_date", "cohort", "horizon_days")
         .agg(
-            F.count_distinct(members.seller_id).alias("sellers"),
-            F.array(*[_before_and_after(offset, horizon) for horizon in HORIZON_DAYS]).alias("horizons"),
+            F.count("*").alias("sellers"),
+            *[F.sum(f"{side}.order_count").alias(f"orders_{side}") for side in sides],
+            *rates("late_rate", "late_orders", "delivered_orders"),
+            *rates("low_review_rate", "low_review_orders", "reviewed_orders"),
         )
     )
     anyone_entered = F.max(F.col("cohort") == "entered").over(Window.partitionBy("queue_date"))
-    compared = cohorts.withColumn("anyone_entered", anyone_entered).where("anyone_entered")
-    unfolded = compared.select("queue_date", "cohort", "sellers", F.inline("horizons"))
-    return unfolded.select("queue_date", "cohort", "horizon_days", "sellers", *unfolded.columns[4:])
-
-
-def _before_and_after(offset: Column, horizon: int) -> Column:
-    sides = {"before": offset.between(-horizon, -1), "after": offset.between(0, horizon - 1)}
-
-    def total(tally: str, side: str) -> Column:
-        return or_zero(F.sum(F.when(sides[side], F.col(tally))))
-
-    def rates(name: str, part: str, whole: str) -> list[Column]:
-        return [ratio(total(part, side), total(whole, side)).alias(f"{name}_{side}") for side in sides]
-
-    return F.struct(
-        F.lit(horizon).alias("horizon_days"),
-        *[total("order_count", side).alias(f"orders_{side}") for side in sides],
-        *rates("late_rate", "late_orders", "delivered_orders"),
-        *rates("low_review_rate", "low_review_orders", "reviewed_orders"),
-    )
+    return cohorts.withColumn("anyone_entered", anyone_entered).where("anyone_entered").drop("anyone_entered")

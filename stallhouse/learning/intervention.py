@@ -11,16 +11,16 @@ estimate holds if nothing else that decided who was contacted also foretold thei
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import chain, product
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.concurrency import for_each
 from stallhouse.functions.dates import week_start
 from stallhouse.functions.numbers import or_zero, ratio
-from stallhouse.insights.queue import HORIZON_DAYS, WINDOW_WEEKS
+from stallhouse.insights.queue import HORIZON_DAYS, WINDOW_WEEKS, with_tallies_around
 from stallhouse.learning.regression import effect_within_strata
 from stallhouse.models.wide import with_seller_state
 from stallhouse.operators.rows import small_frame
@@ -83,41 +83,32 @@ def _seller_weeks(contacts: DataFrame, standing: DataFrame, days: DataFrame) ->
     """Each week in which a seller could first be contacted, with their record up to it and their service after it."""
     first_contacts = contacts.groupBy("seller_id").agg(F.min("contact_date").alias("contact_date"))
     monday, contact_week = F.col("queue_date"), week_start("contact_date")
+    assigned = monday.eqNullSafe(contact_week).cast("double")
     candidates = (
         standing.join(first_contacts, "seller_id", "left")
         .where(contact_week.isNull() | (monday <= contact_week))
-        .select(
-            "seller_id",
-            "queue_date",
-            "contact_date",
-            monday.eqNullSafe(contact_week).cast("double").alias("assigned"),
-            F.ln("order_count").alias("log_orders"),
-        )
+        .select("seller_id", "queue_date", assigned.alias("assigned"), F.ln("order_count").alias("log_orders"))
     )
-    [usual] = days.agg(*[or_zero(ratio(F.sum(part), F.sum(whole))) for part, whole in OUTCOMES.values()]).collect()
-    offset = F.datediff("order_date", monday)
-
-    def total(tally: str, when: Column) -> Column:
-        return or_zero(F.sum(F.when(when, F.col(tally))))
 
-    def record(part: str, whole: str, usual_rate: float, when: Column) -> Column:
-        return (total(part, when) + _PRIOR_ORDERS * usual_rate) / (total(whole, when) + _PRIOR_ORDERS)
-
-    def follow_up(part: str, whole: str, when: Column) -> Column:
-        """The rate, the orders behind it, and the share of those that came after the seller's contact."""
-        orders, after_contact = total(whole, when), total(whole, when & F.expr("order_date >= contact_date"))
-        return F.struct(
-            ratio(total(part, when), orders).alias("outcome"),
-            orders.alias("weight"),
-            ratio(after_contact, orders).alias("treated"),
-        )
+    contacted = F.col("order_date") >= F.col("contact_date")
+    after_contact = {f"contacted_{whole}": F.when(contacted, F.col(whole)) for _, whole in OUTCOMES.values()}
+    marked_days = days.join(first_contacts, "seller_id", "left").withColumns(after_contact)
+    spans = {"recent": (-7 * WINDOW_WEEKS, -1), "lifetime": (Window.unboundedPreceding, -1)}
+    spans |= {f"next_{horizon}": (0, horizon - 1) for horizon in HORIZON_DAYS}
+    tallied = with_tallies_around(candidates, marked_days, [*chain(*OUTCOMES.values()), *after_contact], spans)
+    [usual] = days.agg(*[or_zero(ratio(F.sum(part), F.sum(whole))) for part, whole in OUTCOMES.values()]).collect()
 
     measures = []
-    for (outcome, tallies), usual_rate in zip(OUTCOMES.items(), usual):
-        measures += [
-            record(*tallies, usual_rate, offset.between(-7 * WINDOW_WEEKS, -1)).alias(f"recent_{outcome}"),
-            record(*tallies, usual_rate, offset < 0).alias(f"lifetime_{outcome}"),
-            *[follow_up(*tallies, offset.between(0, n - 1)).alias(f"{outcome}_{n}d") for n in HORIZON_DAYS],
-        ]
-    # A seller has at most one row per Monday on one side and per day on the other.
-    return candidates.join(days, "seller_id").groupBy(*candidates.columns).agg(*measures)
+    for (outcome, (part, whole)), usual_rate in zip(OUTCOMES.items(), usual):
+        for span in ("recent", "lifetime"):
+            record = (F.col(span)[part] + _PRIOR_ORDERS * usual_rate) / (F.col(span)[whole] + _PRIOR_ORDERS)
+            measures.append(record.alias(f"{span}_{outcome}"))
+        for horizon in HORIZON_DAYS:
+            after = F.col(f"next_{horizon}")
+            follow_up = F.struct(
+                ratio(after[part], after[whole]).alias("outcome"),
+                after[whole].alias("weight"),
+                ratio(after[f"contacted_{whole}"], after[whole]).alias("treated"),
+            )
+            measures.append(follow_up.alias(f"{outcome}_{horizon}d"))
+    return tallied.select(*candidates.columns, *measures)

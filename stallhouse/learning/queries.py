@@ -75,10 +75,14 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_causes.complaint_topics(models.stg_reviews, models.stg_order_items)
 
 
-def intervention_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much contacting sellers when they first enter the queue changes their lateness and low reviews."""
+def intervention_causal_effect(spark: SparkSession, data_dir: str, contact_log: str | None = None) -> DataFrame:
+    """How much contacting sellers changes their lateness and low reviews.
+
+    ``contact_log`` is a Parquet table of ``seller_id`` and ``contact_date``. Without one, a seller counts as contacted
+    on first entering the queue.
+    """
     models = open_models(spark, data_dir)
     days = materialize(queue.seller_days(models.partner_order_performance))
     standing = queue.weekly_standing(days)
-    contacts = intervention.contacts_on_first_queueing(standing)
+    contacts = spark.read.parquet(contact_log) if contact_log else intervention.contacts_on_first_queueing(standing)
     return intervention.contact_effects(contacts, standing, days, models.dim_sellers)

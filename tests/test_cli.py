@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallhouse.cli import main
-from tests.support import arrow_table, item, payment, small_marketplace
+from tests.support import arrow_table, item, payment, run_sql, small_marketplace
 
 
 @pytest.fixture
@@ -79,6 +79,20 @@ def test_a_missing_warehouse_is_an_error(run, command):
         run(command, "warehouse")
 
 
+def test_a_query_takes_the_options_that_it_has_a_use_for(run, tmp_path, sample_dir):
+    assert run("query partner_revenue_forecast --as-of 2018-03-01", "save", "--data", sample_dir) == 0
+    months = pd.read_parquet(tmp_path / "save" / "partner_revenue_forecast").forecast_month
+    assert {month.month for month in months} == {3, 4, 5}
+
+    busiest = "SELECT mode(seller_id) AS seller_id, DATE '2018-03-07' AS contact_date FROM raw_order_items"
+    pq.write_table(run_sql(sample_dir, busiest), tmp_path / "contact-log")
+    assert run("query intervention_causal_effect", "contact-log save", "--data", sample_dir) == 0
+    assert pd.read_parquet(tmp_path / "save" / "intervention_causal_effect").contacted_sellers.tolist() == [1] * 4
+
+    with pytest.raises(SystemExit, match="no use for as_of"):
+        run("query stg_orders --as-of 2018-03-01", "data")
+
+
 def test_a_stream_catches_up_and_stops(run, tmp_path):
     (tmp_path / "inbox" / "payments").mkdir(parents=True)
     pq.write_table(arrow_table("payments", [payment("o1", -5)]), tmp_path / "inbox" / "payments" / "1.parquet")
