@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallhouse.operators.quantiles import Quantile, exact_quantiles
 from stallhouse.scratch import materialize
 
+# The segment labels, in the order in which their rules are tried.
 AT_RISK = "At risk"
 STRATEGIC = "Strategic"
 GROWTH = "Growth opportunity"
@@ -18,6 +19,7 @@ SEGMENTS = (AT_RISK, STRATEGIC, GROWTH, MONITOR)
 MIN_ORDERS = 5
 GROWTH_SCORE = 4.0
 
+# The five portfolio quantiles that a seller is compared with.
 REVENUE_BENCHMARK = Quantile("revenue_p80", "item_revenue", 0.80)
 VOLUME_BENCHMARK = Quantile("orders_p50", "order_count", 0.50)
 SERVICE_BENCHMARKS = (

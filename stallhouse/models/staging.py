@@ -14,6 +14,7 @@ from stallhouse.operators.joins import skew_join
 from stallhouse.sources import schemas
 from stallhouse.sources.schemas import Source, conform
 
+# The label of a missing payment type, category or state.
 UNKNOWN = "unknown"
 
 

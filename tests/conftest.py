@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
-        # The tests run many short jobs, which never repay the optimising compiler's work.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         # Clocks here skipped midnight in 2017, which exposes any result that depends on the time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

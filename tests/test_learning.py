@@ -40,8 +40,23 @@ def stored_quality(folder):
     return pd.read_parquet(folder / "quality").iloc[0]
 
 
+def side_by_side(spark, models, data_dir):
+    return for_each(spark, models, lambda model: tuples(model(spark, data_dir)))
+
+
+@pytest.fixture(scope="module")
+def trained(spark, large_sample_dir, tmp_path_factory):
+    """The predictions of each model that is saved, and the folder that it was saved in."""
+    folders = {model: tmp_path_factory.mktemp("model") for model in MODELS[:3]}
+
+    def train(model):
+        return model(spark, large_sample_dir, output_dir=str(folders[model])).toPandas(), folders[model]
+
+    return for_each(spark, folders, train)
+
+
 def test_no_model_needs_rows_to_run(spark, empty_dir):
-    assert set(for_each(spark, MODELS, lambda model: model(spark, empty_dir).count()).values()) == {0}
+    assert side_by_side(spark, MODELS, empty_dir) == {model: [] for model in MODELS}
     assert set(tuples(queries.low_review_drivers(spark, empty_dir), "odds_ratio", "order_count")) == {(1.0, 0)}
     effects = queries.intervention_causal_effect(spark, empty_dir)
     assert set(tuples(effects, "contacted_sellers", "effect")) == {(0, None)}
@@ -58,28 +73,28 @@ def test_two_training_orders_are_enough_to_score_a_third(spark, tmp_path):
     assert 0 <= churn.churn_probability <= 1
 
 
-def test_late_deliveries_are_ranked_well_and_calibrated(spark, large_sample_dir, tmp_path):
-    risks = queries.late_delivery_risk_model(spark, large_sample_dir, output_dir=str(tmp_path)).toPandas()
+def test_late_deliveries_are_ranked_well_and_calibrated(trained):
+    risks, folder = trained[queries.late_delivery_risk_model]
     area = area_under_roc(risks.is_late, risks.late_probability)
     assert area > 0.78
     assert abs(risks.late_probability.mean() - risks.is_late.mean()) < 0.02
-    assert stored_quality(tmp_path).area_under_roc == pytest.approx(area)
-    assert len(PipelineModel.load(str(tmp_path / "model")).stages) == 2
+    assert stored_quality(folder).area_under_roc == pytest.approx(area)
+    assert len(PipelineModel.load(str(folder / "model")).stages) == 2
 
 
-def test_delivery_times_beat_the_median_and_promises_are_kept(spark, large_sample_dir, tmp_path):
-    times = queries.delivery_days_model(spark, large_sample_dir, output_dir=str(tmp_path)).toPandas()
-    error, quality = (times.predicted_days - times.delivery_days).abs().mean(), stored_quality(tmp_path)
+def test_delivery_times_beat_the_median_and_promises_are_kept(trained):
+    times, folder = trained[queries.delivery_days_model]
+    error, quality = (times.predicted_days - times.delivery_days).abs().mean(), stored_quality(folder)
     assert error == pytest.approx(quality.mean_absolute_error)
     assert error < 0.85 * quality.error_of_training_median
     assert 0.87 < (times.delivery_days <= times.promise_days).mean() < 0.94
 
 
-def test_churn_is_ranked_well(spark, large_sample_dir, tmp_path):
-    risks = queries.partner_churn_model(spark, large_sample_dir, output_dir=str(tmp_path)).toPandas()
+def test_churn_is_ranked_well(trained):
+    risks, folder = trained[queries.partner_churn_model]
     area = area_under_roc(risks.churned, risks.churn_probability)
     assert area > 0.78
-    assert stored_quality(tmp_path).area_under_roc == pytest.approx(area)
+    assert stored_quality(folder).area_under_roc == pytest.approx(area)
 
 
 def test_the_forecast_beats_repeating_the_last_month(spark, large_sample_dir):
@@ -108,9 +123,14 @@ PREDICTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_predictions(spark, awkward_dir):
+    return side_by_side(spark, PREDICTED, awkward_dir)
+
+
 @pytest.mark.parametrize("model", PREDICTED)
-def test_everything_is_scored_however_dirty(spark, awkward_dir, model):
-    rows, expected = tuples(model(spark, awkward_dir)), sql_rows(awkward_dir, PREDICTED[model])
+def test_everything_is_scored_however_dirty(awkward_predictions, awkward_dir, model):
+    rows, expected = awkward_predictions[model], sql_rows(awkward_dir, PREDICTED[model])
     facts = len(expected[0])
     assert [row[:facts] for row in rows] == expected
     assert all(0 <= row[facts] <= row[-1] < math.inf for row in rows)

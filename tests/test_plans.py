@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from stallhouse.concurrency import for_each
 from stallhouse.landing.archive import LandingArchive
 from stallhouse.landing.backfill import backfill_warehouse, write_landing_zone
 from stallhouse.landing.load import load_delivery
@@ -34,10 +35,13 @@ def assert_up_to_date(warehouse, names=STORED_MODELS):
     """The stored models are what the raw tables give from scratch."""
     stored, fresh = Models.of(Warehouse(warehouse.spark, warehouse.root)), Models(warehouse.spark, warehouse.raw)
     assert stored.stored == set(names)
-    for name in names:
+
+    def compare(name):
         assert stored[name].dtypes == fresh[name].dtypes
         assert_same_rows(stored[name], fresh[name])
 
+    for_each(warehouse.spark, names, compare)
+
 
 def test_a_rebuild_replaces_every_table_and_exports_hold_their_exact_values(spark, warehouse, tmp_path, awkward_dir):
     other_months = {**small_marketplace(), "orders": [order("o1", "2016-02-02"), order("o2", "2016-03-03")]}
