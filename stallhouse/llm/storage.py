@@ -38,6 +38,10 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
-def broadcast_if_few(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if counting shows it to be small; else it is shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_few(table: DataFrame, array: str | None = None, limit: int = 1_000_000) -> DataFrame:
+    """Mark a stored table for broadcast if a count of its rows, and of the items in ``array``, is within the limit.
+
+    A larger table is returned as it is, and joins with it shuffle.
+    """
+    items = table.agg(F.sum(F.size(array) + 1 if array else F.lit(1))).first()[0] or 0
+    return F.broadcast(table) if items <= limit else table
