@@ -8,11 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallhouse.llm.decontamination import benchmark_overlaps
+from stallhouse.llm.expressions import whole_text
+from stallhouse.llm.jaccard_join import JaccardJoin
 from stallhouse.llm.labels import in_fold
+from stallhouse.llm.licenses import scan_licenses
+from stallhouse.llm.packing import cut_into_pieces, pack
 from stallhouse.llm.quality_classifier import train_quality_model, with_quality_score
 from stallhouse.llm.quality_rules import judge_by_learned_rules
+from stallhouse.llm.repeats import remove_repeats
 from stallhouse.llm.token_store import checksums, read_token_store, write_token_store
 from stallhouse.llm.tokenization import tokenizer_file
+from stallhouse.llm.toxicity import train_toxicity_model, with_toxicity_score
 from stallhouse.scratch import new_folder
 from stallhouse.sources.files import literal_path
 
@@ -55,3 +62,65 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "token-store")
     write_token_store(read_table(spark, data_dir, "documents"), path, tokenizer_file(), end_id=0)
     return checksums(read_token_store(spark, path))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated 400-byte strings are removed, and a digest of what remains."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_length=400)
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, from language models that have not seen the ``held_out`` labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = train_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _predictions(with_toxicity_score(docs, model), held_out, 0.3)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of at least 0.8 on five-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), width=5, percent=80).components()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(), end_id=2)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark passage, of how many items, and the item that it matches best."""
+    marked = benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    best = F.array_max(F.arrays_zip("overlaps.matched_words", "overlaps.item_id"))
+    return marked.select(
+        "doc_id",
+        (F.size("overlaps") > 0).alias("contaminated"),
+        F.size(F.array_distinct("overlaps.item_id")).cast("long").alias("n_items"),
+        best["item_id"].alias("item_id"),
+        F.zeroifnull(best["matched_words"]).cast("long").alias("matched_words"),
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain licence phrases, all its licence labels, and the confidence of its strongest detection."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"),
+        F.array_max("phrases.start").cast("long").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "detections.label")).alias("labels"),
+        F.zeroifnull(F.array_max("detections.confidence")).alias("score"),
+    )
