@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+_BITMAP_WORD_BITS = 21
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,3 +35,24 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str) -
     """
     one_per_key = dimension.groupBy(key).agg(*[F.min(name).alias(name) for name in attributes])
     return skew_join(rows, one_per_key, key, "left")
+
+
+def broadcast_if_few(table: DataFrame, array: str | None = None, limit: int = 1_000_000) -> DataFrame:
+    """Mark a stored table for broadcast if a count of its rows, and of the items in ``array``, is within the limit.
+
+    A larger table is returned as it is, and joins with it shuffle.
+    """
+    items = table.agg(F.sum(F.size(array) + 1 if array else F.lit(1))).first()[0] or 0
+    return F.broadcast(table) if items <= limit else table
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, without shuffling them. The key has one type on both sides.
+
+    Put before a join, this makes its shuffle as small as its result. The keys travel as a bitmap of their hashes, which
+    has a fixed greatest size; past tens of millions of keys it only lets more rows through.
+    """
+    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_WORD_BITS), F.expr(f"1L << INT(xxhash64({key}) & 63)")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
