@@ -17,8 +17,8 @@ from stallhouse.llm.packing import cut_into_pieces, pack
 from stallhouse.llm.quality_classifier import train_quality_model, with_quality_score
 from stallhouse.llm.queries import quality_held_out, read_labels, read_table
 from stallhouse.llm.repeats import without_repeats
-from stallhouse.llm.storage import stored
 from stallhouse.llm.tokenization import tokenizer_file
+from stallhouse.scratch import stored
 
 # Fifty short words with their spaces.
 MIN_REPEAT_BYTES = 250
