@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice
 
 Bin = tuple[int, ...]
 
@@ -43,14 +44,25 @@ def fewest_possible_bins(sizes: Sequence[int], capacity: int) -> int:
 def complete_bins(sizes: Sequence[int], capacity: int, effort: int = 2_000) -> list[Bin]:
     """Pack items of sizes from 1 to ``capacity`` into as few bins as a bounded branch-and-bound search finds.
 
-    The search fills one bin at a time, around the largest item left, and branches on its undominated fillings from the
-    fullest down. A branch ends when it has wasted too much room to beat the incumbent, which is best fit at first. It
-    may look at ``effort`` more fillings than there are items; if it ends sooner, the result is optimal.
+    The search fills one bin at a time, around the largest item left, and branches on its undominated fillings. A branch
+    ends when it has wasted too much room to beat the incumbent, which is best fit at first. A search may look at
+    ``effort`` more fillings than there are items; if it ends sooner, the result is optimal.
+
+    Trying the fullest fillings first can use up the small items too early. So a search that was cut short starts over,
+    more tolerant of waste in fillings that take large items.
     """
-    best, bound, total = best_fit_decreasing(sizes, capacity), fewest_possible_bins(sizes, capacity), sum(sizes)
-    stock = _Stock(sizes, capacity, len(sizes) + effort)
+    best, bound = best_fit_decreasing(sizes, capacity), fewest_possible_bins(sizes, capacity)
+    for tolerance in sorted({0, capacity // 256, capacity // 64, capacity // 16}):
+        stock = _Stock(sizes, capacity, len(sizes) + effort, tolerance)
+        best = _improve(best, bound, stock, capacity)
+        if len(best) == bound or stock.fillings_left > 0:
+            break
+    return best
+
+
+def _improve(best: list[Bin], bound: int, stock: _Stock, capacity: int) -> list[Bin]:
     path: list[tuple[Bin, int]] = []
-    waste = branch = 0
+    total, waste, branch = sum(map(sum, best)), 0, 0
     while len(best) > bound and stock.fillings_left > 0:
         filling, spare = None, (len(best) - 1) * capacity - total - waste
         if not stock.present:
@@ -77,8 +89,9 @@ def complete_bins(sizes: Sequence[int], capacity: int, effort: int = 2_000) -> l
 class _Stock:
     """The items not yet packed. Sets of sizes and of sums are the bits of an integer."""
 
-    def __init__(self, sizes: Sequence[int], capacity: int, fillings_left: int):
+    def __init__(self, sizes: Sequence[int], capacity: int, fillings_left: int, tolerance: int):
         self.counts, self.present, self.fillings_left = [0] * (capacity + 1), 0, fillings_left
+        self._tolerance = tolerance
         self.add(sizes)
 
     def add(self, sizes: Sequence[int], times: int = 1) -> None:
@@ -87,6 +100,7 @@ class _Stock:
             self.present = self.present | 1 << size if self.counts[size] else self.present & ~(1 << size)
 
     def undominated_fillings(self, room: int, max_waste: int) -> Iterator[Bin]:
+        """First the fillings that waste no more than the tolerance, by their largest items; then the rest, by waste."""
         if self.counts[room]:
             self.fillings_left -= 1
             yield (room,)
@@ -101,22 +115,25 @@ class _Stock:
                 left, batch = left - batch, 2 * batch
             sums.append(reachable)
 
-        def adding_up_to(target: int, kinds: int) -> Iterator[Bin]:
-            if not target:
-                yield ()
+        def adding_up_to(least: int, most: int, kinds: int) -> Iterator[Bin]:
+            if not (sums[kinds] & (2 << most) - 1) >> max(least, 0):
                 return
-            for kind in reversed(range(kinds)):
+            for kind in reversed(range(bisect_right(sizes, most, hi=kinds))):
                 size = sizes[kind]
-                for times in range(min(self.counts[size], target // size), 0, -1):
-                    if sums[kind] >> target - times * size & 1:
-                        yield from ((size,) * times + rest for rest in adding_up_to(target - times * size, kind))
+                for times in range(min(self.counts[size], most // size), 0, -1):
+                    for rest in adding_up_to(least - times * size, most - times * size, kind):
+                        yield (size,) * times + rest
+            if least <= 0:
+                yield ()
 
-        for waste in range(min(room, max_waste) + 1):
-            for filling in adding_up_to(room - waste, len(sizes)) if sums[-1] >> room - waste & 1 else ():
+        emptiest = max(room - max_waste, 0)
+        tolerated = max(room - self._tolerance, emptiest)
+        for least, most in chain([(tolerated, room)], ((load, load) for load in reversed(range(emptiest, tolerated)))):
+            for filling in adding_up_to(least, most, len(sizes)):
                 self.fillings_left -= 1
                 if self.fillings_left < 0:
                     return
-                if not self._dominated(filling, waste):
+                if not self._dominated(filling, room - sum(filling)):
                     yield filling
 
     def _dominated(self, filling: Bin, waste: int) -> bool:

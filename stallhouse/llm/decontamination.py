@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.llm.expressions import TEXT_KEY, let, positions, whole_text, with_fields, with_text_key
-from stallhouse.llm.storage import broadcast_if_few, stored
-from stallhouse.operators.joins import skew_join
+from stallhouse.operators.joins import broadcast_if_few, skew_join
+from stallhouse.scratch import stored
 
 _ITEM_KEY = ("item_high", "item_low")
 

@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from stallhouse.llm.batches import batch_rows, long_batches
 from stallhouse.llm.expressions import TEXT_KEY, positions, whole_text, with_text_key
 from stallhouse.llm.shingles import SET_KEY, own_shingles, set_signatures, shingle_arrays
-from stallhouse.llm.storage import broadcast_if_few, stored
 from stallhouse.operators.components import connected_components
-from stallhouse.operators.joins import skew_join
+from stallhouse.operators.joins import broadcast_if_few, skew_join
 from stallhouse.operators.ranking import first_rows
+from stallhouse.scratch import stored
 
 _PART_DIFFERENCES = 1 << 17
 _MATRIX_COLUMNS = 4096

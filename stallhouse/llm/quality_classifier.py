@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stallhouse.llm.batches import binary_column, slice_bounds, text_slices
 from stallhouse.llm.labels import agreed_labels
-from stallhouse.llm.storage import releasing_shuffles, stored
 from stallhouse.llm.words import GOLDEN, Words, mix, split_words
+from stallhouse.scratch import releasing_shuffles, stored
 
 FEATURE_BITS = 18
 _BIAS = 1 << FEATURE_BITS

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from stallhouse.llm.batches import run_starts, slice_bounds, text_slices
 from stallhouse.llm.labels import agreed_labels
-from stallhouse.llm.storage import broadcast_if_few, releasing_shuffles, stored
 from stallhouse.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from stallhouse.operators.joins import skew_join
+from stallhouse.operators.joins import broadcast_if_few, skew_join
+from stallhouse.scratch import releasing_shuffles, stored
 
 WORD_BITS = 21
 _VOCABULARY = 1 << WORD_BITS

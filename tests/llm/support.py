@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from stallhouse.operators.rows import small_frame
 
@@ -45,3 +46,7 @@ def labels(spark, rows):
 def in_order(rows):
     """Rows as tuples in a fixed order, whatever nulls they hold."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def assert_no_python(frame):
+    assert not re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString())
