@@ -52,7 +52,7 @@ def complete_bins(sizes: Sequence[int], capacity: int, effort: int = 2_000) -> l
     more tolerant of waste in fillings that take large items.
     """
     best, bound = best_fit_decreasing(sizes, capacity), fewest_possible_bins(sizes, capacity)
-    for tolerance in sorted({0, capacity // 256, capacity // 64, capacity // 16}):
+    for tolerance in sorted({0, capacity // 128, capacity // 32, capacity // 8}):
         stock = _Stock(sizes, capacity, len(sizes) + effort, tolerance)
         best = _improve(best, bound, stock, capacity)
         if len(best) == bound or stock.fillings_left > 0:
