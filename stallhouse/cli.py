@@ -18,7 +18,7 @@ from stallhouse.landing.load import load_landed
 from stallhouse.landing.zone import LandingZone
 from stallhouse.learning import queries as learning_queries
 from stallhouse.models import queries as model_queries
-from stallhouse.models.catalog import Models
+from stallhouse.models.catalog import Models, outdated_models
 from stallhouse.plans import build, elt, incremental, seller_history
 from stallhouse.plans import queries as plan_queries
 from stallhouse.plans.export import DashboardExport
@@ -61,6 +61,7 @@ _OPTIONS = {
     "--snapshots": {"help": "folder of the snapshot files, if they land apart from the monthly ones"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--quarantine": {"required": True, "help": "folder for the kept and the quarantined rows"},
+    "--set-aside": {"help": "a quarantine folder: build from the rows that would pass the checks, and keep the rest there"},
     "--output": {"required": True, "help": "folder to write to"},
     "--data": {"required": True, "help": "a warehouse, or a folder of flat exports"},
     "--source": {"choices": _SOURCE_CHOICES, "default": "all", "help": "what to load"},
@@ -104,6 +105,13 @@ def _show(result: DataFrame) -> None:
     result.show(100, truncate=60)
 
 
+def _store_and_show(warehouse: Warehouse, name: str, report: DataFrame) -> DataFrame:
+    table = warehouse.table("audit", name)
+    _show(table.replace(report))
+    print(f"The whole report is in {table.path}")
+    return table.read()
+
+
 @_command("backfill", "--exports", "--file", "--landing")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Split flat exports into monthly CSV files; fails if any row could not be placed."""
@@ -132,19 +140,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 @_command("preview", "--landing", "--warehouse")
 def _preview(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Show what loading the landed months would change, without changing anything."""
+    """Show what loading the landed months would change, without loading them. The whole report is audit/preview."""
     warehouse = Warehouse(spark, args.warehouse)
     extracts = LandingZone(spark, args.landing).inspect(MONTHLY_SOURCES).extracts
-    _show(preview.change_report(spark, lambda source: warehouse.raw_table(source).read(), extracts))
+    report = preview.change_report(spark, lambda source: warehouse.raw_table(source).read(), extracts)
+    _store_and_show(warehouse, "preview", report)
     return True
 
 
 @_command("verify", "--warehouse")
 def _verify(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Count the raw rows; fails if the load manifest says otherwise."""
-    mismatches = materialize(manifest.manifest_mismatches(Warehouse(spark, args.warehouse).required()))
-    _show(mismatches)
-    return mismatches.isEmpty()
+    """Count the raw rows; fails if the load manifest says otherwise. The whole report is audit/manifest_mismatches."""
+    warehouse = Warehouse(spark, args.warehouse).required()
+    return _store_and_show(warehouse, "manifest_mismatches", manifest.manifest_mismatches(warehouse)).isEmpty()
 
 
 @_command("build", "--warehouse")
@@ -156,14 +164,17 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 @_command("check", "--warehouse", "--violations")
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run all 74 checks and store their report; fails if any of them does."""
+    """Run all 74 checks and store their report; fails if any of them does, or if the models have missed a load."""
     models = Models.of(Warehouse(spark, args.warehouse))
+    outdated = outdated_models(models.warehouse)
+    # Those are derived afresh, so that the report speaks of the rows that were loaded.
+    models.stored -= set(outdated)
     report = gate.store_report(models.warehouse, gate.check_report(models))
     _show(report.orderBy("status", *gate.CHECK_NAME))
     failed = gate.failed_checks(report)
     if args.violations:
         gate.store_violations(models, failed, args.violations)
-    return not failed
+    return not failed and not outdated
 
 
 @_command("export", "--warehouse", "--output")
@@ -174,10 +185,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-@_command("run", "--landing", "--snapshots", "--warehouse", "--output")
+@_command("run", "--landing", "--snapshots", "--warehouse", "--output", "--set-aside")
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load, build, check and export; a failed check stops the later stages and fails the run."""
-    result = elt.run_elt(Warehouse(spark, args.warehouse), _zone(spark, args), args.output)
+    """Load, build, check and export; a malformed file or a failed check stops the later stages and fails the run."""
+    quarantine = Quarantine(spark, args.set_aside) if args.set_aside else None
+    result = elt.run_elt(Warehouse(spark, args.warehouse), _zone(spark, args).inspect(), args.output, quarantine)
     _show(result.stages)
     return result.published
 
@@ -193,9 +205,8 @@ def _clean_run(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 @_command("refresh", "--landing", "--warehouse", "--strict")
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load re-sent months and merge them into the stored models, without a full build."""
-    delivery = LandingZone(spark, args.landing).inspect(MONTHLY_SOURCES)
-    refusals = incremental.refresh(Warehouse(spark, args.warehouse).required(), delivery)
+    """Load the new and changed monthly files and merge them into the stored models, without a full build."""
+    refusals = incremental.refresh_landed(Warehouse(spark, args.warehouse).required(), LandingZone(spark, args.landing))
     return not (args.strict and refusals)
 
 

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from stallhouse.landing.extracts import Delivery, chosen_extracts
-from stallhouse.landing.selection import LOAD, select_files
+from stallhouse.landing.selection import BAD_RECORDS, LOAD, MALFORMED, select_files
+from stallhouse.landing.validation import bad_records
 from stallhouse.landing.zone import LandingZone
+from stallhouse.operators.joins import skew_join
+from stallhouse.operators.rows import union_all
 from stallhouse.scratch import materialize, new_folder
+from stallhouse.sources.csv_records import MAX_RECORD_BYTES
 from stallhouse.sources.files import literal_path
-from stallhouse.sources.large_csv import PART_BYTES, CsvInput, write_parts
 from stallhouse.sources.schemas import ALL_SOURCES, TEXT, TIME, Source, columns
 
+PART_BYTES = MAX_RECORD_BYTES * 3 // 4
 FILES_SCHEMA = columns(file_name=TEXT, header_line=TEXT, landed_at=TIME)
 RECORDS_SCHEMA = columns(record_id=LongType(), file_name=TEXT, record_text=TEXT)
 
@@ -43,6 +47,11 @@ class LandingArchive:
         of_sources = " OR ".join(f"startswith(file_name, '{source.name}')" for source in sources)
         return cls(files.where(of_sources), records.where(of_sources))
 
+    def without_malformed(self, verdicts: DataFrame) -> LandingArchive:
+        """The archive with those files withdrawn that were refused for their header or their records."""
+        malformed = verdicts.where(F.col("status").isin(*MALFORMED)).select("file_name")
+        return LandingArchive(self.files.join(malformed, "file_name", "left_anti"), self.records)
+
     def restore(self, folder: str | None = None, part_bytes: int = PART_BYTES) -> Delivery:
         """Vet the archived files and write those to be loaded as the CSV files they were.
 
@@ -61,6 +70,15 @@ class LandingArchive:
             {"part": F.pmod(F.xxhash64("record_id"), "parts"), "value": F.col("record_text")}
         )
         restored = f"{folder or new_folder(spark, 'landing')}/restored"
-        write_parts(headers, lines, ["record_id"], restored)
-        contents = {name: CsvInput(file.path) for name, file in LandingZone(spark, restored).files().items()}
-        return Delivery(verdicts, chosen_extracts(verdicts, contents))
+        in_parts = union_all([headers, lines]).repartition("file_name", "part")
+        in_order = in_parts.sortWithinPartitions("file_name", "part", F.asc_nulls_first("record_id"))
+        in_order.select("value", "file_name", "part").write.partitionBy("file_name", "part").text(restored)
+        zone = LandingZone(spark, restored)
+        files = zone.files()
+
+        def read(_: Source, names: Sequence[str]) -> DataFrame:
+            return zone.records(files[name] for name in names).where("NOT is_first")
+
+        refused = verdicts.where(F.col("status") == BAD_RECORDS).select("file_name")
+        bad = skew_join(bad_records(self.records), refused, "file_name", "left_semi")
+        return Delivery(verdicts, chosen_extracts(verdicts.withColumn("file_stamp", F.lit(None)), read), bad)

@@ -15,13 +15,14 @@ from stallhouse.functions.dates import month_label
 from stallhouse.functions.numbers import or_zero
 from stallhouse.landing.extracts import landed_name
 from stallhouse.landing.load import load_time, partition_replace_load, seed_full_refresh
-from stallhouse.landing.manifest import load_manifest_upsert
+from stallhouse.landing.manifest import counted_parts, load_manifest_upsert
 from stallhouse.landing.selection import WHOLE
 from stallhouse.landing.zone import LandingZone
 from stallhouse.operators.joins import skew_join
 from stallhouse.operators.rows import empty_text_to_null, union_all
 from stallhouse.scratch import materialize
-from stallhouse.sources.csv_files import FILE_PATH, csv_scan, csv_writer
+from stallhouse.sources.csv_files import csv_scan, csv_writer
+from stallhouse.sources.csv_records import FILE_PATH
 from stallhouse.sources.exports import RawTables
 from stallhouse.sources.schemas import ALL_SOURCES, MONTHLY_SOURCES, ORDERS, Source
 from stallhouse.sources.tables import MONTH
@@ -104,5 +105,4 @@ def backfill_warehouse(warehouse: Warehouse, raw: RawTables, sources: Sequence[S
         partition_replace_load(warehouse, source, copartition_by_parent_month(rows, months), (), loaded_at)
         return warehouse.raw_table(source).months()
 
-    stored = for_each(warehouse.spark, sources, store)
-    load_manifest_upsert(warehouse, [(source, key, None) for source in sources for key in stored[source]], loaded_at)
+    load_manifest_upsert(warehouse, counted_parts(warehouse, for_each(warehouse.spark, sources, store)), loaded_at)

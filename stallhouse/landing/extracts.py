@@ -7,47 +7,56 @@ if Spark wrote it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.landing.selection import LOAD
-from stallhouse.operators.rows import union_all
-from stallhouse.sources.csv_files import FILE_PATH, csv_scan
-from stallhouse.sources.large_csv import CsvInput, by_splittability
+from stallhouse.landing.validation import as_rows
+from stallhouse.operators.rows import small_frame
 from stallhouse.sources.schemas import SOURCES_BY_NAME, Source
 from stallhouse.sources.tables import MONTH
 
 FOLDER_PREFIX = "file_name="
 
+RecordReader = Callable[[Source, Sequence[str]], DataFrame]
+"""Gives the ``file_name`` and ``record_text`` of the data records in some sound files of a source."""
+
 
 @dataclass(frozen=True)
-class Extract:
-    """A sound landed file, and the month (or ``whole`` snapshot) of the source that it replaces."""
+class LoadedPart:
+    """A month, or the ``whole`` snapshot, of a source, and the file that it came from if there was one."""
 
     source: Source
     partition_key: str
-    file_name: str
-    content: CsvInput
+    row_count: int
+    file_name: str | None
+    file_stamp: int | None
+
+
+@dataclass(frozen=True)
+class Extract(LoadedPart):
+    """A sound landed file, and the part of the source that it replaces."""
+
+    read: RecordReader
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The verdict on every landed file, and the extracts among them that are to be loaded."""
+    """The verdict on every landed file, the extracts that are to be loaded, and the records that got files refused."""
 
     verdicts: DataFrame
     extracts: Sequence[Extract]
+    bad_records: DataFrame
 
 
-def chosen_extracts(verdicts: DataFrame, contents: Mapping[str, CsvInput]) -> list[Extract]:
+def chosen_extracts(verdicts: DataFrame, read: RecordReader) -> list[Extract]:
     """The files that were found fit to load, which are at most one per source and month."""
-    chosen = verdicts.where(F.col("status") == LOAD).select("table_name", "partition_key", "file_name").collect()
-    return [
-        Extract(SOURCES_BY_NAME[table_name], partition_key, name, contents[name])
-        for table_name, partition_key, name in sorted(chosen)
-    ]
+    described = ("table_name", "partition_key", "record_count", "file_name", "file_stamp")
+    chosen = verdicts.where(F.col("status") == LOAD).select(*described).collect()
+    return [Extract(SOURCES_BY_NAME[table_name], *others, read) for table_name, *others in sorted(chosen)]
 
 
 def by_source(extracts: Iterable[Extract]) -> dict[Source, list[Extract]]:
@@ -76,9 +85,11 @@ def landed_name(path: Column) -> Column:
 
 
 def scan_extracts(spark: SparkSession, source: Source, extracts: Iterable[Extract]) -> DataFrame:
-    """The typed rows of a source's extracts, with their ``file_name`` and, if monthly, the month in that name."""
-    groups = by_splittability(extract.content for extract in extracts if extract.source == source)
-    scans = [csv_scan(spark, paths, source.schema, splittable) for splittable, paths in groups.items()]
-    rows = union_all(scans).withColumn("file_name", landed_name(F.col(FILE_PATH))).drop(FILE_PATH)
+    """The typed rows of a delivery's extracts of a source, with their ``file_name`` and, if monthly, its month."""
+    if own := [extract for extract in extracts if extract.source == source]:
+        records = own[0].read(source, [extract.file_name for extract in own])
+    else:
+        records = small_frame(spark, [], "file_name string, record_text string")
+    rows = as_rows(records, source, "file_name")
     month = F.substring("file_name", len(source.name) + 2, len("YYYY-MM"))
     return rows.withColumn(MONTH, month) if source.monthly else rows

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.landing import backfill, load, manifest, preview, selection, validation
+from stallhouse.landing import backfill, consistency, load, manifest, preview, selection, validation
 from stallhouse.landing.archive import LandingArchive, archived_records
 from stallhouse.landing.extracts import scan_extracts
 from stallhouse.landing.zone import LandingZone, landing_scan
@@ -65,9 +66,8 @@ def raw_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exports, load them twice over, and return the manifest: a repeated load doubles nothing."""
     zone = backfill.write_landing_zone(spark, flat_exports(spark, data_dir), new_folder(spark, "landing"))
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    delivery = zone.inspect()
-    load.load_delivery(warehouse, delivery)
-    load.load_delivery(warehouse, delivery)
+    load.load_landed(warehouse, zone)
+    load.load_landed(warehouse, zone)
     return warehouse.manifest.read().select(*MANIFEST_KEY, "row_count")
 
 
@@ -78,15 +78,27 @@ def raw_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.manifest_with_distinct_ids(warehouse)
 
 
+def raw_month_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a reload, whether each month has all four monthly sources and their rows still fit their orders."""
+    warehouse = backfilled_warehouse(spark, data_dir, MONTHLY_SOURCES)
+    load.load_delivery(warehouse, LandingArchive.open(spark, data_dir, MONTHLY_SOURCES).restore(), MONTHLY_SOURCES)
+    return consistency.month_consistency(warehouse)
+
+
 def raw_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: leave a reload of payments half done, run it again, and return the stored payments.
 
-    The stop falls at the worst moment, with one month replaced but not recorded and the others not begun. The second
-    run knows nothing but the two folders.
+    The stop falls at the worst moment, with months replaced that the manifest has not recorded. The second run knows
+    nothing but the two folders.
     """
+
+    def stop(source: Source) -> None:
+        raise InterruptedError(f"Stopped after storing {source.name}")
+
     warehouse, landing_dir = backfilled_warehouse(spark, data_dir, [PAYMENTS]), new_folder(spark, "landing")
     delivery = LandingArchive.open(spark, data_dir, [PAYMENTS]).restore(landing_dir)
-    load.store_rows(warehouse, delivery.extracts[:1], load.load_time())
+    with suppress(InterruptedError):
+        load.load_delivery(warehouse, delivery, [PAYMENTS], on_stored=stop)
 
     restarted = Warehouse(spark, warehouse.root)
     load.load_landed(restarted, LandingZone(spark, landing_dir), [PAYMENTS])

@@ -15,7 +15,8 @@ SUPERSEDED = "superseded"
 BAD_NAME = "bad_name"
 BAD_HEADER = "bad_header"
 BAD_RECORDS = "bad_records"
-REFUSALS = (BAD_NAME, BAD_HEADER, BAD_RECORDS)
+MALFORMED = (BAD_HEADER, BAD_RECORDS)
+REFUSALS = (BAD_NAME, *MALFORMED)
 
 _MONTHLY_NAME = rf"(?s)\A({'|'.join(s.name for s in MONTHLY_SOURCES)})_([0-9]{{4}}-(?:0[1-9]|1[0-2])).*\.csv\z"
 _SNAPSHOT_NAME = rf"\A({'|'.join(s.name for s in SNAPSHOT_SOURCES)})\.csv\z"
@@ -37,11 +38,10 @@ def with_destination(files: DataFrame) -> DataFrame:
     )
 
 
-def is_header(line: str) -> Column:
-    """Whether a line is exactly the header of the source in ``table_name``, a leading byte-order mark aside."""
+def is_header(line: Column) -> Column:
+    """Whether a line is exactly the header of the source in ``table_name``."""
     headers = F.create_map(*[F.lit(text) for source in ALL_SOURCES for text in (source.name, source.header)])
-    expected = headers[F.col("table_name")]
-    return F.col(line).isin(expected, F.concat(F.lit("\ufeff"), expected))
+    return line == headers[F.col("table_name")]
 
 
 def _tally_records(records: DataFrame) -> DataFrame:
@@ -79,4 +79,5 @@ def select_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """Vet the listed files by their names, headers and records. Records of unlisted files are ignored."""
     tallies = _tally_records(records)
     counted = files.join(tallies, "file_name", "left").withColumns({n: or_zero(n) for n in tallies.columns[1:]})
-    return vet_files(with_destination(counted).withColumn("good_header", is_header("header_line")))
+    header = F.regexp_replace("header_line", r"\A\uFEFF", "")
+    return vet_files(with_destination(counted).withColumn("good_header", is_header(header)))

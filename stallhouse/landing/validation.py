@@ -68,6 +68,11 @@ def bad_records(records: DataFrame) -> DataFrame:
 def typed_records(validated: DataFrame, source: Source) -> DataFrame:
     """The good records of one source as typed rows, with their ``record_id`` and ``file_name``."""
     good = validated.where((F.col("table_name") == source.name) & F.col("reason").isNull())
-    split = with_column_once(good, "fields", split_fields(F.col("record_text")))
+    return as_rows(good, source, "record_id", "file_name")
+
+
+def as_rows(good_records: DataFrame, source: Source, *kept: str) -> DataFrame:
+    """Records that have passed validation as typed rows, followed by the ``kept`` columns."""
+    split = with_column_once(good_records, "fields", split_fields(F.col("record_text")))
     values = [parse(unquote(F.get("fields", n)), c.dataType).alias(c.name) for n, c in enumerate(source.schema)]
-    return split.select(*values, "record_id", "file_name")
+    return split.select(*values, *kept)

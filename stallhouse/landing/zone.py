@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.functions.numbers import or_zero
 from stallhouse.landing.extracts import FOLDER_PREFIX, Delivery, chosen_extracts, landed_name, scan_extracts
 from stallhouse.landing.selection import BAD_RECORDS, is_header, vet_files, with_destination
 from stallhouse.landing.validation import is_bad_record, validate_records
+from stallhouse.operators.joins import skew_join
 from stallhouse.operators.rows import small_frame, union_all
-from stallhouse.scratch import materialize
-from stallhouse.sources.csv_files import FILE_PATH, record_scan
-from stallhouse.sources.files import Entry, FileStore
-from stallhouse.sources.large_csv import PART_BYTES, CsvInput, by_splittability, for_many_tasks
+from stallhouse.scratch import materialize, stored
+from stallhouse.sources.csv_records import FILE_PATH, MAX_RECORD_BYTES, file_stamp, record_scan
+from stallhouse.sources.files import Entry, FileStore, literal_path
 from stallhouse.sources.schemas import ALL_SOURCES, TEXT, Source, columns
+from stallhouse.sources.warehouse import MANIFEST_KEY
 
 
 class LandingZone:
     """The files in one or more folders and their subfolders. A file's name alone says where its rows belong."""
 
-    def __init__(self, spark: SparkSession, *folders: str, part_bytes: int = PART_BYTES):
+    def __init__(self, spark: SparkSession, *folders: str, whole_file_bytes: int = MAX_RECORD_BYTES):
         self.spark = spark
         self.folders = folders
-        self._content = cache(lambda file: for_many_tasks(spark, file, part_bytes))
+        self._whole_file_bytes = whole_file_bytes
         self._store = FileStore(spark)
 
     def files(self) -> dict[str, Entry]:
@@ -40,47 +39,56 @@ class LandingZone:
                 raise ValueError(f"Two landed files have the same name: {files[name].path} and {entry.path}")
         return files
 
-    def inspect(self, sources: Sequence[Source] = ALL_SOURCES) -> Delivery:
-        """Read the files of the given sources, to vet them before anything is loaded.
+    def records(self, files: Iterable[Entry]) -> DataFrame:
+        """The records of some landed files under their ``file_name``. The first of each part stands for its header."""
+        records = record_scan(self.spark, [file.path for file in files], self._whole_file_bytes)
+        return records.withColumn("file_name", landed_name(F.col(FILE_PATH))).drop(FILE_PATH)
 
-        Files whose name fits no source are reported too, but not opened.
+    def inspect(self, sources: Sequence[Source] = ALL_SOURCES, manifest: DataFrame | None = None) -> Delivery:
+        """Vet the files of the given sources. Each is read once, and what is loaded later is the copy that was vetted.
+
+        Files whose name fits no source are reported too, but not opened. Given a ``manifest``, files that it shows to
+        be loaded and that have not changed since are passed over, together with those that they supersede.
         """
         files = self.files()
         listed = with_destination(small_frame(self.spark, [(name,) for name in files], columns(file_name=TEXT)))
         wanted = F.col("table_name").isin([source.name for source in sources])
-        contents = {row.file_name: self._content(files[row.file_name]) for row in listed.where(wanted).collect()}
-
-        # The first record of each part stands for its header, and is left out of both counts.
-        records, bad = self._records(contents.values()), is_bad_record().cast("int")
-        parts = records.groupBy("file_name", FILE_PATH).agg(
-            F.min_by(is_header("record_text"), "record_id").alias("good_header"),
-            (F.count("*") - 1).alias("record_count"),
-            (F.sum(bad) - F.min_by(bad, "record_id")).alias("bad_records"),
-        )
-        reported = listed.where(wanted | F.col("table_name").isNull()).select("file_name")
+        listed = listed.where(wanted | F.col("table_name").isNull())
+        if manifest is not None:
+            listed = self._not_yet_loaded(listed, files, manifest)
+
+        is_first, is_data = F.col("is_first"), ~F.col("is_first")
+        records = validate_records(self.records(files[row.file_name] for row in listed.where(wanted).collect()))
+        of_part = {"good_header": is_header(F.col("record_text")), "file_stamp": F.col("file_stamp")}
+        records = records.withColumns({name: F.when(is_first, value) for name, value in of_part.items()})
+        records = stored(records, "landed-records", "table_name")
         findings = (
-            union_all([reported, parts])
+            union_all([listed.select("file_name"), records])
             .groupBy("file_name")
             .agg(
                 F.every("good_header").alias("good_header"),
-                or_zero(F.sum("record_count")).alias("record_count"),
-                or_zero(F.sum("bad_records")).alias("bad_records"),
+                F.count_if(is_data).alias("record_count"),
+                F.count_if(is_data & is_bad_record()).alias("bad_records"),
+                F.bit_xor("file_stamp").alias("file_stamp"),
             )
         )
         verdicts = materialize(vet_files(findings))
-        return Delivery(verdicts, chosen_extracts(verdicts, contents))
-
-    def bad_records(self, verdicts: DataFrame) -> DataFrame:
-        """The records for which files were refused, with their text and what is wrong with it."""
-        files, refused = self.files(), verdicts.where(F.col("status") == BAD_RECORDS).collect()
-        records = self._records(self._content(files[row.file_name]) for row in refused)
-        bad = records.where(is_bad_record() & ~is_header("record_text"))
-        return bad.select("file_name", "reason", "column_name", "record_text")
-
-    def _records(self, contents: Iterable[CsvInput]) -> DataFrame:
-        """The validated records of some files, headers included."""
-        scans = [record_scan(self.spark, paths, splittable) for splittable, paths in by_splittability(contents).items()]
-        return validate_records(union_all(scans).withColumn("file_name", landed_name(F.col(FILE_PATH))))
+
+        def read(source: Source, names: Sequence[str]) -> DataFrame:
+            return records.where((F.col("table_name") == source.name) & F.col("file_name").isin(names) & is_data)
+
+        refused = verdicts.where(F.col("status") == BAD_RECORDS).select("file_name")
+        bad = skew_join(records.where(is_data & is_bad_record()), refused, "file_name", "left_semi")
+        return Delivery(verdicts, chosen_extracts(verdicts, read), bad)
+
+    def _not_yet_loaded(self, listed: DataFrame, files: Mapping[str, Entry], manifest: DataFrame) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        parts = reader.load([literal_path(file.path) for file in files.values()]).where("length > 0")
+        stamps = parts.select(landed_name(F.col("_metadata.file_path")).alias("file_name"), file_stamp().alias("stamp"))
+        stamps = stamps.groupBy("file_name").agg(F.bit_xor("stamp").alias("file_stamp"))
+        unchanged = manifest.join(stamps, stamps.columns).select(*MANIFEST_KEY, F.col("file_name").alias("loaded"))
+        compared = listed.join(unchanged, list(MANIFEST_KEY), "left")
+        return materialize(compared.where("loaded IS NULL OR file_name > loaded"))
 
     def _landed_in(self, folder: str) -> Iterator[Entry]:
         for entry in self._store.entries(folder):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from functools import cached_property, wraps
 
@@ -14,6 +15,8 @@ from stallhouse.sources.exports import RawTables, flat_exports
 from stallhouse.sources.tables import MONTH, Table
 from stallhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LAYERS = {
     "staging": tuple(f"stg_{source.name}" for source in schemas.ALL_SOURCES),
     "marts": (
@@ -41,6 +44,15 @@ def model_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(LAYER_OF[name], name)
 
 
+def outdated_models(warehouse: Warehouse, names: Collection[str] = STORED_MODELS) -> list[str]:
+    """The stored models that have missed a load. If there are any, a warning names them."""
+    up_to_date, tables = warehouse.latest_load_tag(), {name: model_table(warehouse, name) for name in names}
+    outdated = [name for name, table in tables.items() if not table.has_tag(up_to_date) and table.is_complete()]
+    if outdated:
+        log.warning("Built before the latest load, and out of date: %s", ", ".join(outdated))
+    return outdated
+
+
 def _storable(derive: Callable[[Models], DataFrame]) -> cached_property:
     """A model that is read from the warehouse if it is stored there, and derived otherwise."""
 
@@ -161,7 +173,7 @@ class Models:
     def partner_order_performance(self) -> DataFrame:
         if self.stored >= {"fact_order_items", "fact_reviews"}:
             return partner_orders.partner_order_performance(self.fact_order_items, self.fact_reviews)
-        return partner_orders.with_reviews(self.seller_order_sales, self.stg_reviews)
+        return partner_orders.from_staging(self.stg_order_items, self.stg_orders, self.stg_reviews)
 
     @_storable
     def partner_monthly_performance(self) -> DataFrame:
@@ -200,4 +212,7 @@ class Models:
 def open_models(spark: SparkSession, folder: str) -> Models:
     """The models over a folder, which is either a warehouse or a set of flat exports."""
     warehouse = Warehouse(spark, folder)
-    return Models.of(warehouse) if warehouse.exists() else Models(spark, flat_exports(spark, folder))
+    if not warehouse.exists():
+        return Models(spark, flat_exports(spark, folder))
+    outdated_models(warehouse)
+    return Models.of(warehouse)

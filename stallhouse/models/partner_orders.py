@@ -5,14 +5,15 @@ An order can hold items of several sellers. Each gets their own revenue, and all
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.delivery import delivery_outcome
-from stallhouse.functions.numbers import MONEY, money_sum
+from stallhouse.functions.numbers import MONEY, money_sum, ratio
 from stallhouse.functions.text import composite_key
 from stallhouse.models.measures import MONEY_TALLIES
 from stallhouse.operators.joins import skew_join
+from stallhouse.operators.rows import union_all
 
 # The highest score that counts as a low review.
 LOW_SCORE = 2
@@ -33,29 +34,47 @@ def reviews_by_order(reviews: DataFrame) -> DataFrame:
 def partner_order_performance(fact_order_items: DataFrame, fact_reviews: DataFrame) -> DataFrame:
     """Revenue, delivery and review measures per seller, order and customer, from the stored facts."""
     sales = fact_order_items.groupBy("seller_id", "order_id", "customer_id").agg(*_sales(), *_state("order_date"))
-    return with_reviews(sales, fact_reviews)
+    return _completed(skew_join(sales, reviews_by_order(fact_reviews), "order_id", "left"))
+
+
+def from_staging(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The same rows for when the facts are not stored. Orders and reviews meet first, so the items are joined once."""
+    stacked = union_all([_order_rows(orders), reviews.select("order_id", "review_score")])
+    scores = [F.sum("review_score").alias("points"), F.count("review_score").alias("scores")]
+    states = stacked.groupBy("order_id", "customer_id").agg(*_counted_state(), *scores)
+    of_order = Window.partitionBy("order_id")
+    scored = states.withColumn("review_score", ratio(F.sum("points").over(of_order), F.sum("scores").over(of_order)))
+    return _completed(_with_sales(scored.where("copies > 0"), items))
 
 
 def seller_order_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The seller-orders without their reviews, straight from staging, for when the item fact is not stored.
+    """The seller-orders without their reviews, straight from staging."""
+    return _with_sales(_order_rows(orders).groupBy("order_id", "customer_id").agg(*_counted_state()), items)
+
+
+def _order_rows(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({**delivery_outcome(), "copies": F.lit(1)})
+
 
-    Items and orders are each reduced before they meet. An order row that occurs n times would repeat every item n
-    times in the fact; here it multiplies the totals instead, so those pairs are never formed.
+def _counted_state() -> list[Column]:
+    return [F.sum("copies").alias("copies"), *_state("order_purchase_date")]
+
+
+def _with_sales(states: DataFrame, items: DataFrame) -> DataFrame:
+    """Items and orders are each reduced before they meet.
+
+    An order row that occurs n times would repeat every item n times in the fact; here it multiplies the totals instead,
+    so those pairs are never formed.
     """
     sold = items.groupBy("seller_id", "order_id").agg(*_sales())
-    states = (
-        orders.withColumns(delivery_outcome())
-        .groupBy("order_id", "customer_id")
-        .agg(F.count("*").alias("copies"), *_state("order_purchase_date"))
-    )
     amounts = {name: (F.col(name) * F.col("copies")).cast(MONEY) for name in MONEY_TALLIES}
     repeated = {"item_count": F.col("item_count") * F.col("copies"), **amounts}
     return skew_join(sold, states, "order_id").withColumns(repeated).drop("copies")
 
 
-def with_reviews(sales: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Complete the seller-orders with their key, month and the order's score. An unreviewed order is not low."""
-    return skew_join(sales, reviews_by_order(reviews), "order_id", "left").select(
+def _completed(scored_sales: DataFrame) -> DataFrame:
+    """The published columns. An unreviewed order is not low."""
+    return scored_sales.select(
         composite_key("seller_id", "order_id").alias("partner_order_key"),
         "seller_id",
         "order_id",

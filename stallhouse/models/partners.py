@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallhouse.functions.numbers import ratio
+from stallhouse.functions.numbers import or_zero, ratio
 from stallhouse.functions.text import composite_key
 from stallhouse.models import measures, segments
 from stallhouse.models.measures import MEASURES, TALLIES
@@ -76,15 +76,13 @@ def partner_kpi_summary(partner_orders: DataFrame, scorecard: DataFrame) -> Data
     def sellers_in(segment: str) -> Column:
         return scorecard.agg(F.sum((F.col("partner_segment") == segment).cast("long")).alias("sellers")).scalar()
 
-    tallied = partner_orders.agg(
-        *measures.tallies(TALLIES),
-        F.count_distinct("seller_id").alias("partner_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-    )
+    # Two distinct counts in one aggregate would have every seller-order expanded threefold.
+    per_seller = partner_orders.groupBy("seller_id").agg(*measures.tallies(TALLIES))
+    tallied = per_seller.agg(*measures.added_up(TALLIES), F.count("seller_id").alias("partner_count"))
     return _with_means(tallied).select(
         "partner_count",
-        F.col("order_count").alias("partner_order_count"),
-        "customer_count",
+        or_zero("order_count").alias("partner_order_count"),
+        partner_orders.agg(F.count_distinct("customer_id")).scalar().alias("customer_count"),
         "item_count",
         "item_revenue",
         "freight_value",

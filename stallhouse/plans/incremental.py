@@ -1,13 +1,13 @@
 """Bringing stored models up to date after months were sent again, without rebuilding them.
 
-Only the orders in the old or new rows of the replaced months are recomputed, and only the stored months that hold or
-gain such orders are rewritten. The result is what a full build would give.
+Only the orders whose rows differ between the old and the new months are recomputed. Only the raw and stored months that
+hold such orders are read, and only those that lose or gain one are rewritten. The result is what a full build would give.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from stallhouse.concurrency import for_each
 from stallhouse.landing.extracts import Delivery, Extract, by_source, scan_extracts
 from stallhouse.landing.load import load_delivery
+from stallhouse.landing.zone import LandingZone
 from stallhouse.models import partners
 from stallhouse.models.catalog import STORED_MODELS, Models, model_table
-from stallhouse.operators.joins import skew_join
+from stallhouse.operators.joins import likely_matches, skew_join
 from stallhouse.operators.rows import union_all
-from stallhouse.plans.build import as_stored, latest_load_tag, materialize_models
+from stallhouse.plans.build import as_stored, materialize_models, stored_month
 from stallhouse.plans.journal import Journal, JournalEntry, NewMonths
+from stallhouse.plans.order_index import OrderIndex
 from stallhouse.scratch import materialize
-from stallhouse.sources.schemas import MONTHLY_SOURCES, Source
-from stallhouse.sources.tables import MONTH
+from stallhouse.sources.schemas import MONTHLY_SOURCES, ORDERS, Source
+from stallhouse.sources.tables import MONTH, months_in
 from stallhouse.sources.warehouse import Warehouse
 
 _SELLER_ORDERS = "partner_order_performance"
@@ -34,27 +36,51 @@ _BY_ORDER = ("fact_order_items", "fact_payments", "fact_reviews", _SELLER_ORDERS
 _PORTFOLIO_WIDE = ("partner_scorecard", "partner_kpi_summary")
 
 
+@dataclass(frozen=True)
+class _Scope:
+    """The months in which the raw tables hold the changed orders, and those in which the models did. None is all."""
+
+    raw_months: Collection[str] | None = None
+    model_months: Collection[str] | None = None
+
+
+def refresh_landed(warehouse: Warehouse, zone: LandingZone) -> dict[str, int]:
+    """Refresh from the monthly files of a zone that are new or have changed; from all, if the last refresh stopped."""
+    loaded = None if Journal(warehouse).pending() else warehouse.manifest.read()
+    return refresh(warehouse, zone.inspect(MONTHLY_SOURCES, loaded))
+
+
 def refresh(warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source] = MONTHLY_SOURCES) -> dict[str, int]:
     """Load re-sent months and merge them into whichever models are stored. Returns the refusals of the load.
 
     The changed orders are journalled before the raw rows that name them are replaced, so running the same refresh again
-    completes one that stopped at any point. A new snapshot can change any row; load it and build in full instead.
+    completes one that stopped at any point; it then looks for them in all months. A new snapshot can change any row;
+    load it and build in full instead.
     """
     if not all(source.monthly for source in sources):
         raise ValueError("Only monthly sources can be refreshed incrementally")
     extracts = [extract for extract in delivery.extracts if extract.source in sources]
-    journal = Journal(warehouse)
+    journal, index, scope = Journal(warehouse), OrderIndex(warehouse), _Scope()
+    resuming, replaced = bool(journal.pending()), {extract.partition_key for extract in extracts}
     tables = [model_table(warehouse, name) for name in STORED_MODELS if model_table(warehouse, name).exists()]
-    up_to_date = latest_load_tag(warehouse)
-    if not journal.pending() and not all(table.has_tag(up_to_date) for table in tables):
+    up_to_date = warehouse.latest_load_tag()
+    if not resuming and not all(table.has_tag(up_to_date) for table in tables):
         raise RuntimeError("The stored models have missed a load; build the warehouse before refreshing it")
 
     if extracts:
-        journal.add(changed_orders(warehouse, extracts))
+        changed = journal.add(changed_orders(warehouse, extracts))
+        if not resuming:
+            holding = index.months_holding(changed)
+            old_orders = _of(warehouse.raw_table(ORDERS).read(holding), changed)
+            scope = _Scope({*holding, *replaced}, months_in(old_orders.select(stored_month("order_purchase_timestamp"))))
     refusals = load_delivery(warehouse, delivery, sources)
-    up_to_date = latest_load_tag(warehouse)
+    if extracts and not resuming:
+        index.follow_load(replaced)
+
+    up_to_date = warehouse.latest_load_tag()
     for entry in journal.pending():
-        _merge(warehouse, entry)
+        if not entry.changed_orders.read().isEmpty():
+            _merge(warehouse, entry, scope)
         for table in tables:
             table.tag(up_to_date)
         entry.close()
@@ -62,19 +88,24 @@ def refresh(warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source]
 
 
 def changed_orders(warehouse: Warehouse, extracts: Sequence[Extract]) -> DataFrame:
-    """The ids of the orders in the extracts, and in the stored months that they are about to replace."""
-    rows = []
-    for source, resent in by_source(extracts).items():
-        stored = warehouse.raw_table(source).read()
-        rows.append(stored.where(F.col(MONTH).isin([extract.partition_key for extract in resent])))
-        rows.append(scan_extracts(warehouse.spark, source, resent))
-    return union_all(part.select("order_id") for part in rows).dropna().distinct()
+    """The ids of the orders that lose or gain a row when the extracts replace their stored months."""
+
+    def differing(source: Source, resent: Sequence[Extract]) -> DataFrame:
+        old = warehouse.raw_table(source).read([extract.partition_key for extract in resent])
+        new = scan_extracts(warehouse.spark, source, resent)
+        both = old.select(*source.columns, F.lit(-1).alias("sign")).union(new.select(*source.columns, F.lit(1)))
+        return both.groupBy(*source.columns).agg(F.sum("sign").alias("gain")).where("gain != 0").select("order_id")
 
+    return union_all(differing(*each) for each in by_source(extracts).items()).dropna().distinct()
 
-def merge_orders(stored: DataFrame, changed: DataFrame, recomputed: DataFrame) -> NewMonths:
-    """The months of a table that lose or gain a changed order, with its rows replaced by the recomputed ones."""
+
+def merge_orders(stored: DataFrame, changed: DataFrame, recomputed: DataFrame, held_in: DataFrame) -> NewMonths:
+    """The months of a table that lose or gain a changed order, with its rows replaced by the recomputed ones.
+
+    ``held_in`` is a part of ``stored`` that is known to hold all rows of the changed orders.
+    """
     recomputed = materialize(recomputed)
-    months = _months_of(skew_join(stored, changed, "order_id", "left_semi"), recomputed)
+    months = months_in(_of(held_in, changed), recomputed)
     unchanged = skew_join(stored.where(F.col(MONTH).isin(months)), changed, "order_id", "left_anti")
     return recomputed.unionByName(unchanged), months
 
@@ -82,33 +113,42 @@ def merge_orders(stored: DataFrame, changed: DataFrame, recomputed: DataFrame) -
 def merge_seller_months(stored: DataFrame, recomputed: DataFrame, months: Sequence[str]) -> NewMonths:
     """The given months of the monthly table as recomputed, and every later month whose growth that changes.
 
-    A seller's next active month can be any distance away, so growth is worked out again along the stored seller-months.
+    A seller's next active month can be any distance away, so growth is worked out again along all stored months, but
+    only for the sellers who have a seller-month that differs.
     """
-    others = stored.where(~F.col(MONTH).isin(list(months))).withColumnRenamed("previous_month_revenue", "_previous")
-    repaired = materialize(partners.with_growth(union_all([others, recomputed])))
+    recomputed, replaced = materialize(recomputed), F.col(MONTH).isin(list(months))
+    both = stored.where(replaced).select(*recomputed.columns).union(recomputed)
+    sellers = materialize(both.groupBy(*both.columns).count().where("count = 1").select("seller_id").distinct())
+
+    others = _of(stored.where(~replaced), sellers).withColumnRenamed("previous_month_revenue", "_previous")
+    repaired = materialize(partners.with_growth(union_all([others, _of(recomputed, sellers)])))
     outdated = repaired.where(~F.col("previous_month_revenue").eqNullSafe(F.col("_previous")))
-    months = sorted({*months, *_months_of(outdated)})
-    return repaired.where(F.col(MONTH).isin(months)).select(*stored.columns), months
+    months = sorted({*months, *months_in(outdated)})
+    untouched = skew_join(stored.where(F.col(MONTH).isin(months)), sellers, "seller_id", "left_anti")
+    return repaired.where(F.col(MONTH).isin(months)).select(*stored.columns).unionByName(untouched), months
 
 
-def _months_of(*frames: DataFrame) -> list[str]:
-    return [month for (month,) in union_all(frame.select(MONTH) for frame in frames).distinct().collect()]
+def _of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the values in a frame of one column. Hardly any other row is shuffled."""
+    [key] = keys.columns
+    return skew_join(likely_matches(rows, keys, key), keys, key, "left_semi")
 
 
-def _merge(warehouse: Warehouse, entry: JournalEntry) -> None:
-    models = Models.of(warehouse)
-    changed = entry.changed_orders.read()
+def _merge(warehouse: Warehouse, entry: JournalEntry, scope: _Scope) -> None:
+    models, changed = Models.of(warehouse), entry.changed_orders.read()
 
-    @cache
     def rows_of_changed_orders(source: Source) -> DataFrame:
-        return skew_join(warehouse.raw(source), changed, "order_id", "left_semi")
+        return materialize(_of(warehouse.raw_table(source).read(scope.raw_months), changed).select(*source.columns))
 
-    recomputed = Models(warehouse.spark, rows_of_changed_orders)
+    recomputed = Models(warehouse.spark, for_each(warehouse.spark, MONTHLY_SOURCES, rows_of_changed_orders).get)
 
     def merge_table(name: str) -> Sequence[str]:
         table = model_table(warehouse, name)
-        new_rows = as_stored(name, recomputed[name])
-        return entry.swap_in(name, table, lambda: merge_orders(table.read(), changed, new_rows))
+
+        def prepare() -> NewMonths:
+            return merge_orders(table.read(), changed, as_stored(name, recomputed[name]), table.read(scope.model_months))
+
+        return entry.swap_in(name, table, prepare)
 
     replaced = for_each(warehouse.spark, [name for name in _BY_ORDER if name in models.stored], merge_table)
 
@@ -127,7 +167,7 @@ def _refresh_seller_months(models: Models, entry: JournalEntry, months: Sequence
     table = model_table(models.warehouse, _SELLER_MONTHS)
 
     def prepare() -> NewMonths:
-        orders = model_table(models.warehouse, _SELLER_ORDERS).read().where(F.col(MONTH).isin(list(months)))
+        orders = model_table(models.warehouse, _SELLER_ORDERS).read(months)
         recomputed = as_stored(_SELLER_MONTHS, partners.monthly_measures(orders, models.dim_sellers))
         return merge_seller_months(table.read(), recomputed, months)
 

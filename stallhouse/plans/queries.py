@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from stallhouse.landing.archive import LandingArchive
 from stallhouse.landing.backfill import write_landing_zone
-from stallhouse.landing.extracts import scan_extracts
+from stallhouse.landing.extracts import Delivery, scan_extracts
 from stallhouse.landing.queries import backfilled_warehouse
 from stallhouse.models.catalog import Models, model_table
 from stallhouse.operators.rows import small_frame
 from stallhouse.plans import build, incremental, seller_history
 from stallhouse.plans.elt import run_clean, run_elt
-from stallhouse.plans.export import DashboardExport
+from stallhouse.plans.export import EXPORTS, DashboardExport
 from stallhouse.quality.quarantine import Quarantine
 from stallhouse.scratch import new_folder
 from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import ORDER_ITEMS, ORDERS, REVIEWS, SELLERS, Source
 from stallhouse.sources.warehouse import Warehouse
 
+_RUNS_SCHEMA = """
+    run_name string, export_name string, status string, malformed_files long, row_count long, item_revenue decimal(20,2)
+"""
+
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
@@ -44,7 +48,7 @@ def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def elt_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exports as they are and run the whole job, returning how far it got."""
     zone = write_landing_zone(spark, flat_exports(spark, data_dir), new_folder(spark, "landing"))
-    return run_elt(_new_warehouse(spark), zone, new_folder(spark, "dashboard")).stages
+    return run_elt(_new_warehouse(spark), zone.inspect(), new_folder(spark, "dashboard")).stages
 
 
 def elt_clean_run_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +60,27 @@ def elt_clean_run_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, lambda source: small_frame(spark, [], source.schema)).partner_scorecard
 
 
+def elt_reload_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three runs on one warehouse, and what the dashboard's files hold after each.
+
+    ``history`` lands the exports, ``reload`` brings all archived files, and ``retry`` brings them without the malformed
+    ones. A run that fails must leave the published files as they were.
+    """
+    warehouse, quarantine = _new_warehouse(spark), Quarantine(spark, new_folder(spark, "quarantine"))
+    export = DashboardExport(warehouse, new_folder(spark, "dashboard"))
+
+    def run(run_name: str, delivery: Delivery) -> list[tuple]:
+        result = run_elt(warehouse, delivery, export.output_dir, quarantine)
+        standing = export.summary().drop("header_line").collect() if export.exists() else [(name,) for name in EXPORTS]
+        return [(run_name, name, result.status, result.malformed_files, *measured) for name, *measured in standing]
+
+    zone = write_landing_zone(spark, flat_exports(spark, data_dir), new_folder(spark, "landing"))
+    archive = LandingArchive.open(spark, data_dir)
+    resent = archive.restore()
+    rows = run("history", zone.inspect()) + run("reload", resent)
+    return small_frame(spark, rows + run("retry", archive.without_malformed(resent.verdicts).restore()), _RUNS_SCHEMA)
+
+
 def _refreshed(spark: SparkSession, folder: str, sources: Sequence[Source], *names: str) -> DataFrame:
     """Store the named models, merge the archive's re-sent months into them, and read the last one."""
     warehouse = backfilled_warehouse(spark, folder, sources)

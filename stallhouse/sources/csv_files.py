@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallhouse.functions.records import is_well_quoted, split_fields, unquote
+from stallhouse.operators.rows import with_column_once
+from stallhouse.sources.csv_records import FILE_PATH, MAX_RECORD_BYTES, record_scan
 from stallhouse.sources.files import literal_path
-from stallhouse.sources.schemas import TEXT, columns, conform
-
-FILE_PATH = "_file_path"
+from stallhouse.sources.schemas import conform
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -22,46 +23,27 @@ _DIALECT = {
 }
 
 
-def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    return spark.read.schema(schema).option("recursiveFileLookup", True)
-
-
-def _literal(paths: Sequence[str]) -> list[str]:
-    return [literal_path(path) for path in paths]
-
-
-def csv_scan(spark: SparkSession, paths: Sequence[str], schema: StructType, splittable: bool = False) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, whole_file_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Read CSV files, or folders of part files, as typed rows with the ``_file_path`` each came from.
 
-    A header that differs from the schema, a record with too many or too few fields and an unreadable value all fail
-    the job. Values may hold line breaks, so one task reads one file, unless the files are known to be ``splittable``.
+    A header that differs from the schema, a misplaced quote, a record with too many or too few fields and an unreadable
+    value all fail the job.
     """
-    reader = _reader(spark, columns(**dict.fromkeys(schema.names, TEXT))).options(**_DIALECT, multiLine=not splittable)
-    rows = reader.options(header=True, enforceSchema=False, mode="FAILFAST").csv(_literal(paths))
-    return conform(rows.withColumn(FILE_PATH, F.col("_metadata.file_path")), schema)
+    text, fields = F.col("record_text"), F.col("_fields")
+    records = with_column_once(record_scan(spark, paths, whole_file_bytes), "_fields", split_fields(text))
+    header = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in schema.names)
+    sound = F.when(F.col("is_first"), text.rlike(rf"\A{header}\z")).otherwise(is_well_quoted(text))
+    refusal = F.raise_error(F.concat(F.lit(f"No record of {', '.join(schema.names)} in "), FILE_PATH, F.lit(": "), text))
+    rows = records.where(F.when(sound & (F.size(fields) == len(schema)), ~F.col("is_first")).otherwise(refusal))
+    values = [unquote(F.get(fields, index)).alias(name) for index, name in enumerate(schema.names)]
+    return conform(rows.select(*values, FILE_PATH), schema)
 
 
 def csv_header(spark: SparkSession, path: str) -> str:
-    """The column names that a CSV data set starts with, joined by commas."""
-    return ",".join(spark.read.options(**_DIALECT, header=True).csv(literal_path(path)).columns)
-
-
-def record_scan(spark: SparkSession, paths: Sequence[str], splittable: bool = False) -> DataFrame:
-    """Read CSV files as the unparsed ``record_text`` of each record. A file's lowest ``record_id`` is its header's."""
-    if splittable:
-        text = F.col("line")
-        rows = _reader(spark, columns(line=TEXT)).text(_literal(paths)).where(text != "")
-    else:
-        # The reader only finds where records end: given one column, it hands back every wider record as written.
-        text = F.coalesce("as_written", "only_field", F.lit(""))
-        reader = _reader(spark, columns(only_field=TEXT, as_written=TEXT)).options(**_DIALECT, multiLine=True)
-        rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="as_written").csv(_literal(paths))
-    at_start_of_file = F.col("_metadata.file_block_start") == 0
-    return rows.select(
-        F.when(at_start_of_file, F.monotonically_increasing_id()).alias("record_id"),
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        text.alias("record_text"),
-    )
+    """The line that a CSV data set starts with."""
+    return spark.read.text(literal_path(path)).first().value
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

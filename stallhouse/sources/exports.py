@@ -7,9 +7,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallhouse.sources.csv_files import FILE_PATH, csv_scan
+from stallhouse.sources.csv_files import csv_scan
+from stallhouse.sources.csv_records import FILE_PATH
 from stallhouse.sources.files import FileStore, literal_path
-from stallhouse.sources.large_csv import for_many_tasks
 from stallhouse.sources.schemas import Source
 
 RawTables = Callable[[Source], DataFrame]
@@ -29,7 +29,6 @@ def flat_exports(spark: SparkSession, folder: str, file_names: Mapping[str, str]
             raise FileNotFoundError(f"No export of {source.name} in {folder}: looked for {' and '.join(names)}")
         if file.name.endswith(".parquet"):
             return spark.read.schema(source.schema).parquet(literal_path(file.path))
-        readable = for_many_tasks(spark, file)
-        return csv_scan(spark, [readable.path], source.schema, readable.splittable).drop(FILE_PATH)
+        return csv_scan(spark, [file.path], source.schema).drop(FILE_PATH)
 
     return read

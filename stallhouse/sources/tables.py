@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stallhouse.operators.rows import small_frame
+from stallhouse.operators.rows import small_frame, union_all
 from stallhouse.sources.files import Entry, FileStore, literal_path
 
 MONTH = "_partition_month"
@@ -16,6 +16,11 @@ NO_MONTH = "none"
 _VERSION = "_version"
 
 
+def months_in(*frames: DataFrame) -> list[str]:
+    """The months that any of the rows are stored under."""
+    return [month for (month,) in union_all(frame.select(MONTH) for frame in frames).distinct().collect()]
+
+
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the ``_SUCCESS`` marker that readers rely on, even where the cluster turns it off."""
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -53,8 +58,10 @@ class Table:
         names = [entry.name for entry in self._store.entries(self.path)]
         return [name.removeprefix(f"{MONTH}=") for name in names if name.startswith(f"{MONTH}=")]
 
-    def read(self) -> DataFrame:
-        """The stored rows. A table with a declared schema reads as empty until it is first written."""
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, of all months or of some. A table with a declared schema is empty until it is written."""
+        if months is not None:
+            return self.read().where(F.col(MONTH).isin(list(months)))
         if self._schema is None:
             return self.spark.read.parquet(literal_path(self.path))
         if not self.exists():

@@ -4,6 +4,7 @@
 
     <root>/raw/<source>           landed rows, uncleaned; monthly sources by month
     <root>/raw/load_manifest      the latest load of each table and month
+    <root>/raw/order_index        the months that hold each order, kept by refreshes
     <root>/marts/<model>          the star schema
     <root>/analytics/<model>      seller performance
     <root>/audit/<report>         what the latest load, check and run found
@@ -20,7 +21,9 @@ from stallhouse.sources.tables import MONTH, KeyedTable, Table
 
 LOADED_AT = "_loaded_at"
 MANIFEST_KEY = ("table_name", "partition_key")
-MANIFEST_SCHEMA = columns(table_name=TEXT, partition_key=TEXT, row_count=LongType(), file_name=TEXT, loaded_at=TIME)
+MANIFEST_SCHEMA = columns(
+    table_name=TEXT, partition_key=TEXT, row_count=LongType(), file_name=TEXT, file_stamp=LongType(), loaded_at=TIME
+)
 
 
 class Warehouse:
@@ -62,3 +65,7 @@ class Warehouse:
     def manifest(self) -> KeyedTable:
         """The row count, file and time of the latest load of each table and month. Each version is stored whole."""
         return KeyedTable(self.spark, f"{self.root}/raw/load_manifest", MANIFEST_SCHEMA, MANIFEST_KEY, max_deltas=0)
+
+    def latest_load_tag(self) -> str:
+        """The tag of a table that reflects everything loaded so far."""
+        return f"LOAD_{self.manifest.version()}"

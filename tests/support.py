@@ -171,10 +171,23 @@ def session_settings(spark, values):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def executed_plan(frame):
     """Run a frame and return the plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffles(frame):
+    """The shuffles in a frame's plan for tables too large to broadcast, each with all that is below it."""
+    with session_settings(frame.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nodes, found = [frame.select("*")._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        found += [node.toString()] * (node.nodeName() == "Exchange")
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return found

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallhouse.cli import main
+from stallhouse.sources.schemas import ORDER_ITEMS, PAYMENTS
 from tests.support import arrow_table, item, payment, run_sql, small_marketplace
 
 
@@ -30,7 +31,7 @@ def read_csv(folder):
     return pd.concat(map(pd.read_csv, folder.glob("*.csv")))
 
 
-def test_step_by_step_from_exports_to_dashboards(run, tmp_path, capsys):
+def test_step_by_step_from_exports_to_dashboards(run, tmp_path, capsys, caplog):
     write_exports(tmp_path / "exports", small_marketplace())
     assert run("backfill", "exports landing") == 0
     for source in ("orders", "order_items", "payments", "reviews", "snapshots"):
@@ -38,6 +39,8 @@ def test_step_by_step_from_exports_to_dashboards(run, tmp_path, capsys):
     for command in ("verify", "build", "check", "seller-history"):
         assert run(command, "warehouse") == 0
     assert run("preview", "landing warehouse") == run("refresh", "landing warehouse") == 0
+    assert len(pd.read_parquet(tmp_path / "warehouse" / "audit" / "preview")) == 4
+    assert pd.read_parquet(tmp_path / "warehouse" / "audit" / "manifest_mismatches").empty
     assert run("export", "warehouse output") == 0
     assert read_csv(tmp_path / "output" / "partner_scorecard").partner_segment.tolist() == ["Strategic"]
 
@@ -50,6 +53,25 @@ def test_step_by_step_from_exports_to_dashboards(run, tmp_path, capsys):
     assert run("sql --prefix shop_", "warehouse", statement) == 0
     assert "250.00" in capsys.readouterr().out
 
+    # A made-up month with one unreadable price fails the run and leaves the dashboards alone.
+    published = sorted((tmp_path / "output").rglob("*.csv"))
+    malformed = f"{ORDER_ITEMS.header}\no1,2,p1,s1,,9000.00,1.00\no1,3,p1,s1,,much,1.00\n"
+    (tmp_path / "landing" / "order_items_2018-02.csv").write_text(malformed)
+    assert run("run", "landing warehouse output") == 1
+    assert pd.read_parquet(tmp_path / "warehouse" / "audit" / "stages").status.tolist() == ["failed", *["skipped"] * 4]
+    assert sorted((tmp_path / "output").rglob("*.csv")) == published
+
+    # Models that have missed a load cannot pass, and a made-up bad payment in that load is reported.
+    assert run("check", "warehouse") == 1
+    (tmp_path / "landing" / "payments_2018-02.csv").write_text(f"{PAYMENTS.header}\no1,2,voucher,1,-999.99\n")
+    assert run("load --source payments", "landing warehouse") == 0
+    assert run("check", "warehouse") == 1
+    report = pd.read_parquet(tmp_path / "warehouse" / "audit" / "check_report")
+    assert report[report.status == "fail"].check_type.tolist() == ["non_negative"]
+    caplog.clear()
+    assert run("export", "warehouse output") == 0
+    assert "out of date: partner_kpi_summary" in caplog.text
+
 
 def test_bad_data_fails_every_gate_until_it_is_quarantined(run, tmp_path):
     # Made-up faults: an item without an order, a negative payment and a misnamed file.

@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from stallhouse.landing import backfill, load, manifest
-from stallhouse.landing.archive import RECORDS_SCHEMA, LandingArchive
+from stallhouse.landing import backfill, consistency, load, manifest
+from stallhouse.landing.archive import FILES_SCHEMA, RECORDS_SCHEMA, LandingArchive
 from stallhouse.landing.extracts import scan_extracts
 from stallhouse.landing.load import load_landed
 from stallhouse.landing.validation import bad_records
@@ -15,12 +15,13 @@ from stallhouse.landing.zone import LandingZone
 from stallhouse.operators.rows import small_frame
 from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import ALL_SOURCES, ORDERS, PAYMENTS, REVIEWS, SELLERS
-from stallhouse.sources.tables import MONTH
+from stallhouse.sources.tables import MONTH, Table
 from stallhouse.sources.warehouse import LOADED_AT, Warehouse
 from tests.support import (
     assert_matches_spec,
     item,
     order,
+    payment,
     raw_tables,
     session_settings,
     small_marketplace,
@@ -28,6 +29,8 @@ from tests.support import (
     tuples,
 )
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -131,10 +134,9 @@ def test_a_large_file_is_shared_among_tasks_even_if_its_values_hold_line_breaks(
         "payments_2018-02.csv": payments(*[f'"{order_id}\n,1,voucher,1,1\n"' for order_id in ids]),
         "payments_2018-03.csv": [*payments(*ids), PAYMENTS.header],
     }
-    zone = LandingZone(spark, *land(files).folders, part_bytes=1000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    zone = LandingZone(spark, *land(files).folders, whole_file_bytes=1000)
+    with session_settings(spark, SMALL_BLOCKS):
         january, february = zone.inspect().extracts
-        assert (january.content.splittable, february.content.splittable) == (True, False)
         for extract in (january, february):
             assert scan_extracts(spark, PAYMENTS, [extract]).rdd.getNumPartitions() > 3
         assert load_landed(warehouse, zone) == {"bad_records": 1}
@@ -144,6 +146,51 @@ def test_a_large_file_is_shared_among_tasks_even_if_its_values_hold_line_breaks(
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_line_ends_give_the_same_verdicts_and_values_at_every_size(spark, warehouse, land, whole_file_bytes):
+    files = {
+        "payments_2018-01.csv": [PAYMENTS.header, "\r".join(payments("a", "b")[1:])],
+        "payments_2018-02.csv": [f"{PAYMENTS.header}\r", *payments("c", "d")[1:]],
+        "payments_2018-03.csv": ["", *payments('"e\nf"')],
+        "payments_2018-04.csv": [f"{line}\r" for line in payments('"g\r\nh"')],
+        "payments_2018-05.csv": [*payments("i"), "", *payments("j")[1:]],
+        "sellers.csv": [SELLERS.header, "s1,,,XB\r"],
+    }
+    load_landed(warehouse, LandingZone(spark, *land(files).folders, whole_file_bytes=whole_file_bytes))
+    assert tuples(warehouse.table("audit", "landed_files").read(), "partition_key", "record_count", "status") == [
+        ("2018-01", 1, "bad_records"),
+        ("2018-02", 2, "load"),
+        ("2018-03", 2, "bad_header"),
+        ("2018-04", 1, "load"),
+        ("2018-05", 3, "bad_records"),
+        ("whole", 1, "load"),
+    ]
+    assert stored_payments(warehouse) == [("2018-02", "c"), ("2018-02", "d"), ("2018-04", "g\r\nh")]
+    assert tuples(warehouse.raw(SELLERS)) == [("s1", None, None, "XB")]
+
+
+def test_a_blank_line_is_a_bad_record_on_disk_as_in_the_archive(spark, land):
+    files = small_frame(spark, [("sellers.csv", SELLERS.header, None)], FILES_SCHEMA)
+    archived = LandingArchive(files, small_frame(spark, [(1, "sellers.csv", "")], RECORDS_SCHEMA)).restore()
+    for delivery in (archived, land({"sellers.csv": [SELLERS.header, ""]}).inspect()):
+        assert tuples(delivery.bad_records, "reason", "record_text") == [("field_count", "")]
+
+
+def test_stranded_rows_and_lagging_sources_are_found_month_by_month(spark, warehouse, land):
+    orders = [order("paid"), order("unpaid"), order("moved"), order("moved", "2018-02-01")]
+    backfill.backfill_warehouse(warehouse, raw_tables(spark, orders=orders, payments=[payment("moved")]))
+    resent = {"payments_2018-01.csv": payments("paid", "paid", "moved", "gone", ""), "payments_2018-02.csv": payments()}
+    load_landed(warehouse, land(resent))
+    assert tuples(consistency.month_consistency(warehouse))[2:] == [
+        ("orders", "2018-01", "loaded", 2, 0, 0, 2, 0),
+        ("orders", "2018-02", "loaded", 2, 0, 0, 1, 0),
+        ("payments", "2018-01", "loaded", 5, 2, 1, 2, 1),
+        ("payments", "2018-02", "empty", 0, 0, 0, 1, 0),
+        ("reviews", "2018-01", "missing", 0, 0, 0, 2, 2),
+        ("reviews", "2018-02", "missing", 0, 0, 0, 1, 1),
+    ]
+
+
 def test_only_the_requested_source_is_loaded(warehouse, land):
     zone = land({"payments_2018-01.csv": payments("a"), "sellers.csv": [SELLERS.header, "s1,,,"]})
     load_landed(warehouse, zone, [SELLERS])
@@ -157,11 +204,19 @@ def test_two_files_of_one_name_are_an_error(warehouse, land):
 
 
 @pytest.mark.parametrize("months_stored", [0, 1, 2])
-def test_a_stopped_load_is_completed_by_running_it_again(spark, warehouse, land, months_stored):
+def test_a_stopped_load_is_completed_by_running_it_again(spark, warehouse, land, monkeypatch, months_stored):
     load_landed(warehouse, land({"payments_2018-01.csv": payments("old"), "payments_2018-02.csv": payments("old")}))
     before = tuples(warehouse.manifest.read())
     zone = land({"payments_2018-01.csv": payments("a", "b"), "payments_2018-02.csv": payments()})
-    load.store_rows(warehouse, zone.inspect().extracts[:months_stored], load.load_time())
+    replace_months = Table.replace_months
+
+    def store_some_and_stop(table, rows, months):
+        replace_months(table, rows.where(rows[MONTH].isin(months[:months_stored])), months[:months_stored])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_months", store_some_and_stop)
+        load_landed(warehouse, zone)
     assert tuples(warehouse.manifest.read()) == before
     assert manifest.manifest_mismatches(warehouse).count() == months_stored
 
@@ -201,8 +256,8 @@ def test_every_value_survives_landing_and_loading(spark, warehouse, tmp_path, aw
         backfill.backfill_warehouse(direct, raw, [ORDERS])
 
 
-def local_path(extract):
-    return Path(extract.content.path.removeprefix("file:"))
+def local_path(spark, folder, extract):
+    return Path(LandingZone(spark, str(folder)).files()[extract.file_name].path.removeprefix("file:"))
 
 
 def archived_lines(folder):
@@ -213,18 +268,18 @@ def archived_lines(folder):
     return {name: [] if header is None else [header, *lines[name]] for name, header in files}
 
 
-def test_restored_files_are_the_archived_ones_byte_for_byte(spark, awkward_dir):
+def test_restored_files_are_the_archived_ones_byte_for_byte(spark, awkward_dir, tmp_path):
     archived = archived_lines(awkward_dir)
-    extracts = LandingArchive.open(spark, awkward_dir).restore().extracts
+    extracts = LandingArchive.open(spark, awkward_dir).restore(str(tmp_path)).extracts
     assert len(extracts) == 15
     for extract in extracts:
-        [part] = local_path(extract).rglob("part-*.txt")
+        [part] = local_path(spark, tmp_path, extract).rglob("part-*.txt")
         assert part.read_bytes().decode() == "".join(f"{line}\n" for line in archived[extract.file_name])
 
 
-def test_a_large_archived_file_is_restored_in_parts(spark, awkward_dir):
-    extracts = LandingArchive.open(spark, awkward_dir, [REVIEWS]).restore(part_bytes=4000).extracts
-    assert max(len(list(local_path(extract).iterdir())) for extract in extracts) > 5
+def test_a_large_archived_file_is_restored_in_parts(spark, awkward_dir, tmp_path):
+    extracts = LandingArchive.open(spark, awkward_dir, [REVIEWS]).restore(str(tmp_path), part_bytes=4000).extracts
+    assert max(len(list(local_path(spark, tmp_path, extract).iterdir())) for extract in extracts) > 5
     reviews = scan_extracts(spark, REVIEWS, extracts).withColumnRenamed(MONTH, "partition_month")
     assert_matches_spec(reviews, "landing_scan_reviews", awkward_dir)
 

@@ -11,7 +11,7 @@ from stallhouse.landing.backfill import backfill_warehouse, write_landing_zone
 from stallhouse.landing.load import load_delivery
 from stallhouse.landing.zone import LandingZone
 from stallhouse.models.catalog import STORED_MODELS, Models, model_table
-from stallhouse.plans import build, incremental, seller_history
+from stallhouse.plans import build, incremental, queries, seller_history
 from stallhouse.plans.elt import run_elt
 from stallhouse.plans.export import EXPORTS, DashboardExport
 from stallhouse.plans.journal import Journal
@@ -19,7 +19,17 @@ from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import MONTHLY_SOURCES, ORDER_ITEMS, ORDERS, SELLERS
 from stallhouse.sources.tables import Table
 from stallhouse.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, item, order, payment, raw_tables, seller, small_marketplace, tuples
+from tests.support import (
+    assert_same_rows,
+    item,
+    order,
+    payment,
+    raw_tables,
+    seller,
+    small_marketplace,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -69,7 +79,7 @@ def test_a_failed_check_stops_later_layers_and_keeps_what_was_published(spark, w
 
     def run():
         zone = write_landing_zone(spark, raw_tables(spark, **tables), str(tmp_path / "landing"))
-        return run_elt(warehouse, zone, str(dashboard))
+        return run_elt(warehouse, zone.inspect(), str(dashboard))
 
     clean = run()
     assert clean.published
@@ -96,6 +106,22 @@ def test_a_failed_check_stops_later_layers_and_keeps_what_was_published(spark, w
     assert data_files(dashboard) + data_files(f"{warehouse.root}/analytics") == published
 
 
+def test_a_malformed_file_keeps_the_dashboard_until_a_retry_publishes(spark, tmp_path):
+    # Made-up files: a corrected month with one unusable row, a malformed rival for it, and one with a wrong name.
+    landed = {
+        "order_items_2018-01.csv": ["o1,1,p1,s1,,400.00,1.00", "o1,2,p1,stranger,,9.00,1.00"],
+        "order_items_2018-01_v2.csv": ["o1,1,p1,s1,,much,1.00"],
+        "order_items_latest.csv": [],
+    }
+    files = [{"file_name": name, "header_line": ORDER_ITEMS.header, "landed_at": "2018-11-02"} for name in landed]
+    lines = enumerate((name, text) for name in landed for text in landed[name])
+    records = [{"record_id": number, "file_name": name, "record_text": text} for number, (name, text) in lines]
+    folder = write_tables(tmp_path, **small_marketplace(), landing_files=files, landing_records=records)
+    runs = {"history": ("published", 0, 1, 250), "reload": ("load_failed", 1, 1, 250), "retry": ("published", 0, 1, 400)}
+    expected = [(run, export, *outcome) for run, outcome in runs.items() for export in EXPORTS]
+    assert tuples(queries.elt_reload_to_dashboard(spark, folder)) == expected
+
+
 def test_a_refresh_gives_what_a_full_build_would_and_can_be_repeated(spark, warehouse, awkward_dir):
     backfill_warehouse(warehouse, flat_exports(spark, awkward_dir))
     build.build_warehouse(warehouse)
@@ -140,6 +166,28 @@ def test_a_refresh_rewrites_only_affected_months_and_repairs_later_growth(wareho
     assert growth == [(1, 100, None), (4, 400, 3.0), (7, 100, -0.75), (9, 100, 0.0)]
 
 
+def test_a_refresh_skips_unchanged_files_and_reads_only_affected_months(spark, warehouse, february_resent, tmp_path):
+    incremental.refresh(warehouse, february_resent)
+    zone, stored = LandingZone(spark, str(tmp_path / "landing")), data_files(f"{warehouse.root}/raw")
+    incremental.refresh_landed(warehouse, zone)
+    assert data_files(f"{warehouse.root}/raw") == stored
+
+    # Files of the other months are damaged on purpose, so that reading any of them would fail.
+    tables = ("raw/orders", "raw/order_items", "marts/fact_order_items", "analytics/partner_order_performance")
+    others = [file for table in tables for file in Path(warehouse.root, table).glob("*=2018-0[179]/part-*")]
+    intact = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_bytes(b"damaged")
+    (tmp_path / "landing" / "order_items_2018-02.csv").write_text(f"{ORDER_ITEMS.header}\no2,1,p1,s1,,7.00,1.00\n")
+    incremental.refresh_landed(warehouse, zone)
+    assert tuples(warehouse.table("audit", "landed_files").read(), "file_name") == [("order_items_2018-02.csv",)]
+
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert len(others) == 12
+    assert_up_to_date(warehouse, INCREMENTAL)
+
+
 def test_models_that_missed_a_load_cannot_be_refreshed(warehouse, february_resent):
     load_delivery(warehouse, february_resent)
     with pytest.raises(RuntimeError, match="missed a load"):

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +12,10 @@ from hypothesis import strategies as st
 
 from stallhouse import scratch
 from stallhouse.operators.rows import small_frame
-from stallhouse.sources.csv_files import FILE_PATH, csv_scan, csv_writer, record_scan
+from stallhouse.sources import csv_records
+from stallhouse.sources.csv_files import csv_scan, csv_writer
+from stallhouse.sources.csv_records import FILE_PATH, record_scan
 from stallhouse.sources.exports import flat_exports
-from stallhouse.sources.files import FileStore
-from stallhouse.sources.large_csv import for_many_tasks
 from stallhouse.sources.schemas import COUNT, ORDERS, SELLERS, TEXT, columns
 from stallhouse.sources.tables import MONTH, KeyedTable, Table, TotalsTable
 from tests.support import session_settings, tuples
@@ -48,8 +49,7 @@ def test_a_large_file_is_cut_between_records_wherever_its_blocks_end(spark, tmp_
     with file.open("w", newline="", encoding="utf-8") as stream:
         csv.writer(stream, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([TWO_TEXTS.names, *rows])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        readable = for_many_tasks(spark, FileStore(spark).entry(str(file)), part_bytes=200)
-    read = csv_scan(spark, [readable.path], TWO_TEXTS, readable.splittable)
+        read = csv_scan(spark, [str(file)], TWO_TEXTS, whole_file_bytes=200)
     assert len(read.inputFiles()) > 5
     assert tuples(read.drop(FILE_PATH)) == tuples(small_frame(spark, rows, TWO_TEXTS))
 
@@ -58,13 +58,44 @@ def test_records_come_back_as_written_however_long(spark, tmp_path):
     very_long = '2,"' + "long, " * 600_000 + '"'
     records = ["id,text", '1,"two\nlines, ""quoted"""', very_long, '3,"dos\r\nline"', "4,", "5,a,b"]
     (tmp_path / "file.csv").write_bytes("".join(f"{record}\n" for record in records).encode())
-    assert [text for _, text in tuples(record_scan(spark, [str(tmp_path)]), "record_id", "record_text")] == records
+    found = tuples(record_scan(spark, [str(tmp_path)]), "record_text", "is_first")
+    assert found == sorted((record, record == records[0]) for record in records)
+
+
+def records_by_the_rule(content):
+    """The records of a file, one line at a time."""
+    lines, records, open_lines = content.removeprefix("\ufeff").split("\n"), [], []
+    for line in lines if lines[-1] else lines[:-1]:
+        open_lines.append(line)
+        if "".join(open_lines).count('"') % 2 == 0:
+            records.append("\n".join(open_lines))
+            open_lines = []
+    return [record.removesuffix("\r") for record in records + open_lines[:1]]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_records_end_by_one_rule_however_a_file_is_read(spark, tmp_path, whole_file_bytes):
+    rng, expected = random.Random(1), []
+    for number in range(25):
+        content = "".join(rng.choices(['"', "\n", "\r", "\r\n", "a", "é,", "\ufeff"], [number / 9, 3, 1, 2, 4, 2, 2], k=90))
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        expected += [(f"{number}.csv", place == 0, text) for place, text in enumerate(records_by_the_rule(content))]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "5"}):
+        records = record_scan(spark, [str(tmp_path)], whole_file_bytes)
+    assert sorted((Path(path).name, *rest) for path, *rest in tuples(records.drop("file_stamp"))) == sorted(expected)
+
+
+def test_a_stray_quote_does_not_bring_the_rest_of_a_large_file_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "file.csv").write_text("".join(f'{line}\n' for line in ["id", '1"', *["2"] * 5000, '3"', "4", '"5', *["6"] * 5000]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert tuples(record_scan(spark, [str(tmp_path)]), "record_text") == [('"5',), ('1"',), ("4",), ("id",)]
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,x\n", "a,b\nx\n", "a,b\nx,1,2\n", "a,b\nx,one\n", "a,b\nx,99999999999\n"])
 def test_a_scan_fails_on_a_wrong_header_field_count_or_value(spark, tmp_path, content):
     (tmp_path / "file.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|Unreadable b"):
+    with pytest.raises(Exception, match="No record of a, b|Unreadable b"):
         csv_scan(spark, [str(tmp_path / "file.csv")], columns(a=TEXT, b=COUNT)).collect()
 
 
