@@ -19,18 +19,24 @@ from stallhouse.quality import rules
 
 @dataclass(frozen=True)
 class Evidence:
-    """SQL over a model's rows: each one ``where`` adds ``found`` and ``expected`` to the totals of its ``value``."""
+    """SQL over a model's rows: each one ``where`` adds its ``amount`` to the total of its ``value``.
+
+    Totals of the same ``domain`` and value meet in one row. Evidence without a domain only counts rows.
+    """
 
     model: str
     where: str
+    domain: str | None = None
     value: str = "NULL"
-    found: str = "1"
-    expected: str = "NULL"
+    amount: str = "1"
 
 
 @dataclass(frozen=True)
 class Check:
-    """``failures`` is a SQL expression over one value's totals, ``found`` and ``expected``."""
+    """``failures`` is SQL over one value's totals of the evidence, ``{0}`` and ``{1}``.
+
+    A check with a ``baseline`` fails once if they add up to more than that, and otherwise not at all.
+    """
 
     model: str
     check_type: str
@@ -38,15 +44,16 @@ class Check:
     evidence: Sequence[Evidence]
     failures: str
     violations: Callable[[Models], DataFrame]
+    baseline: int | None = None
 
 
-def _each_value(model: str, column: str, **totals: str) -> Evidence:
-    return Evidence(model, f"{column} IS NOT NULL", value=column, **totals)
+def _each_value(model: str, column: str, domain: str | None = None) -> Evidence:
+    return Evidence(model, f"{column} IS NOT NULL", domain or f"{model}.{column}", column)
 
 
 def row_count(model: str) -> Check:
     """Not a rule, but a way to learn a model's size in the scan that checks it: every row counts as a failure."""
-    return Check(model, "row_count", "*", [Evidence(model, "true")], "found", lambda models: models[model])
+    return Check(model, "row_count", "*", [Evidence(model, "true")], "{0}", lambda models: models[model])
 
 
 def not_null(model: str, column: str) -> Check:
@@ -56,7 +63,7 @@ def not_null(model: str, column: str) -> Check:
         return rules.check_not_null(models[model], column)
 
     evidence = [Evidence(model, f"{column} IS NULL")]
-    return Check(model, "not_null", column, evidence, "found", violations)
+    return Check(model, "not_null", column, evidence, "{0}", violations)
 
 
 def unique(model: str, column: str) -> Check:
@@ -66,7 +73,7 @@ def unique(model: str, column: str) -> Check:
         return rules.check_unique(models[model], column)
 
     evidence = [_each_value(model, column)]
-    return Check(model, "unique", column, evidence, "found > 1", violations)
+    return Check(model, "unique", column, evidence, "{0} > 1", violations)
 
 
 def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
@@ -75,7 +82,7 @@ def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
     def violations(models: Models) -> DataFrame:
         return rules.check_accepted_values(models[model], column, accepted)
 
-    evidence = [Evidence(model, f"{column} NOT IN ({', '.join(map(repr, accepted))})", value=column)]
+    evidence = [Evidence(model, f"{column} NOT IN ({', '.join(map(repr, accepted))})", f"{model}.{column}", column)]
     return Check(model, "accepted_values", column, evidence, "1", violations)
 
 
@@ -86,8 +93,8 @@ def relationships(model: str, column: str, parent: str, parent_column: str | Non
     def violations(models: Models) -> DataFrame:
         return rules.check_relationships(models[model], column, models[parent], parent_key)
 
-    evidence = [_each_value(model, column), _each_value(parent, parent_key, found="NULL", expected="1")]
-    return Check(model, "relationships", column, evidence, "IF(expected IS NULL, found, 0)", violations)
+    evidence = [_each_value(model, column, f"{parent}.{parent_key}"), _each_value(parent, parent_key)]
+    return Check(model, "relationships", column, evidence, "IF({1} IS NULL, {0}, 0)", violations)
 
 
 def no_negative_payments() -> Check:
@@ -97,7 +104,7 @@ def no_negative_payments() -> Check:
         return rules.check_no_negative_payments(models["fact_payments"])
 
     evidence = [Evidence("fact_payments", rules.NEGATIVE_PAYMENT)]
-    return Check("fact_payments", "non_negative", "payment_value", evidence, "found", violations)
+    return Check("fact_payments", "non_negative", "payment_value", evidence, "{0}", violations)
 
 
 def rates_in_range() -> Check:
@@ -107,7 +114,7 @@ def rates_in_range() -> Check:
     def violations(models: Models) -> DataFrame:
         return rules.check_rates_in_range(models[model])
 
-    return Check(model, "rates_in_range", "rates", [Evidence(model, rules.RATE_OUT_OF_RANGE)], "found", violations)
+    return Check(model, "rates_in_range", "rates", [Evidence(model, rules.RATE_OUT_OF_RANGE)], "{0}", violations)
 
 
 def review_before_order(baseline: int = rules.EARLY_REVIEW_BASELINE) -> Check:
@@ -117,8 +124,7 @@ def review_before_order(baseline: int = rules.EARLY_REVIEW_BASELINE) -> Check:
         return rules.check_review_before_order(models["fact_reviews"], baseline)
 
     evidence = [Evidence("fact_reviews", rules.EARLY_REVIEW)]
-    failures = f"found > {baseline}"
-    return Check("fact_reviews", "review_before_order", "review_creation_at", evidence, failures, violations)
+    return Check("fact_reviews", "review_before_order", "review_creation_at", evidence, "{0}", violations, baseline)
 
 
 def revenue_reconciles(tolerance: Decimal = rules.REVENUE_TOLERANCE) -> Check:
@@ -129,8 +135,8 @@ def revenue_reconciles(tolerance: Decimal = rules.REVENUE_TOLERANCE) -> Check:
         return rules.check_revenue_reconciles(models["fact_order_items"], models[model], tolerance)
 
     evidence = [
-        Evidence(model, "true", found="item_revenue * 100"),
-        Evidence("fact_order_items", "true", found="NULL", expected="price * 100"),
+        Evidence(model, "true", "revenue", amount="item_revenue * 100"),
+        Evidence("fact_order_items", "true", "revenue", amount="price * 100"),
     ]
-    failures = f"abs(found - expected) > {tolerance * 100}"
+    failures = f"abs({{0}} - {{1}}) > {tolerance * 100}"
     return Check(model, "revenue_reconciles", "item_revenue", evidence, failures, violations)

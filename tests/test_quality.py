@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallhouse.concurrency import for_each
-from stallhouse.models.catalog import LAYERS, Models, open_models
+from stallhouse.models.catalog import LAYER_OF, LAYERS, Models, open_models
 from stallhouse.operators.rows import empty_text_to_null
+from stallhouse.plans.build import build_warehouse
 from stallhouse.quality import checks, gate, rules, suite
 from stallhouse.quality.quarantine import Quarantine
 from stallhouse.sources.exports import flat_exports
 from stallhouse.sources.schemas import ALL_SOURCES
-from tests.support import item, models_of, order, payment, review, small_marketplace, tuples
+from stallhouse.sources.warehouse import Warehouse
+from tests.support import item, models_of, order, payment, review, shuffles, small_marketplace, tuples
 
 
 def failures(models, selected=suite.SUITE):
@@ -46,6 +48,14 @@ def test_an_unknown_seller_fails_where_it_occurs_and_vanishes_from_the_scorecard
     ]
 
 
+def test_all_checks_share_one_scan_of_each_stored_model_and_one_aggregation(spark, empty_dir, tmp_path):
+    models = build_warehouse(Warehouse(spark, str(tmp_path)), flat_exports(spark, empty_dir))
+    plan = shuffles(gate.check_report(models))[0]
+    # The product view reads the translations a second time.
+    assert plan.count("FileScan") == len(LAYER_OF) + 1
+    assert plan.count("hashpartitioning(domain") == 1
+
+
 def assert_failures(models, check, expected):
     assert tuples(gate.check_report(models, [check]), "failures") == [(expected,)]
     assert check.violations(models).count() == expected
