@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructType
 
 from stallhouse.concurrency import for_each
 from stallhouse.landing.validation import typed_records, validate_records
-from stallhouse.operators.rows import union_all
+from stallhouse.operators.rows import small_frame, union_all
 from stallhouse.scratch import materialize
 from stallhouse.sources.schemas import ALL_SOURCES, SOURCES_BY_NAME, TEXT, Source, columns
 from stallhouse.sources.tables import KeyedTable, Table, TotalsTable
@@ -24,6 +24,10 @@ from stallhouse.sources.tables import KeyedTable, Table, TotalsTable
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _schema_after(step: Step, stream: DataFrame) -> StructType:
+    return step(small_frame(stream.sparkSession, [], stream.schema)).schema
+
+
 class BatchLog:
     """An append-only table with a subfolder per batch."""
 
@@ -34,9 +38,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         rows.select(*self._schema.names).write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        rows = Table(spark, self._path, StructType([*self._schema, *columns(batch=LongType())])).read()
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def read(self, spark: SparkSession) -> DataFrame:
+        return Table(spark, self._path, StructType([*self._schema, *columns(batch=LongType())])).read().drop("batch")
 
 
 class Sink(ABC):
@@ -114,7 +117,7 @@ class TotalsSink(BatchSink):
         self._key = key
         self._increments = increments
         self._present = present
-        self._schema = increments(stream).schema
+        self._schema = _schema_after(increments, stream)
 
     def _table(self, spark: SparkSession) -> TotalsTable:
         return TotalsTable(spark, f"{self.folder}/table", self._schema, self._key)
@@ -127,17 +130,19 @@ class TotalsSink(BatchSink):
         return self._present(self._table(spark).read())
 
 
-class FirstTimeSink(BatchSink):
-    """Appends a row of an aggregation in the first batch that emits it, and never again."""
+class LogSink(BatchSink):
+    """Appends the ``events`` of each batch, without ever reading those of earlier ones."""
 
-    def _log(self) -> BatchLog:
-        return BatchLog(f"{self.folder}/table", self.stream.schema)
+    def __init__(self, stream: DataFrame, folder: str, events: Step):
+        super().__init__(stream, folder)
+        self._events = events
+        self._log = BatchLog(f"{folder}/table", _schema_after(events, stream))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._log().append(rows.subtract(self._log().read(rows.sparkSession, before=batch)), batch)
+        self._log.append(self._events(rows), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._log().read(spark)
+        return self._log.read(spark)
 
 
 class RoutingSink(BatchSink):

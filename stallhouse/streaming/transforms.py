@@ -6,10 +6,9 @@ neither on arrival order nor on batch boundaries. The price is state that grows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import month_start, week_start, weeks_from
@@ -18,27 +17,48 @@ from stallhouse.functions.numbers import money_sum, ratio
 from stallhouse.models import staging
 from stallhouse.models.partner_orders import LOW_SCORE
 from stallhouse.models.wide import ORDER_PROGRESS
-from stallhouse.operators.joins import skew_join
+from stallhouse.operators.joins import likely_matches, skew_join
+from stallhouse.operators.rows import union_all
 from stallhouse.quality.rules import NEGATIVE_PAYMENT
-from stallhouse.sources.schemas import ORDERS
+from stallhouse.sources.schemas import ORDERS, PAYMENTS
 
 ALERT_DAYS = 30
 SCORE_WINDOW_WEEKS = 4
 MIN_WINDOW_REVIEWS = 5
 
+_ANSWER = ("review_id", "order_id", "review_score", "answered_at")
+_SELLER_ORDER = ("seller_id", "order_id")
+# Each alert, the rows of a payment key that count towards it, and how many of them raise it.
+_PAYMENT_ALERTS = {
+    "negative_value": (NEGATIVE_PAYMENT, 1),
+    "missing_value": ("payment_value IS NULL", 1),
+    "missing_key": ("payment_sequential IS NULL", 1),
+    "repeated_key": ("payment_sequential IS NOT NULL", 2),
+}
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, the first time that it is seen.
 
-    On a stream Spark shuffles every copy of a row to the one task that remembers it, so copies are thinned out first.
+def first_occurrences(stream: DataFrame, spread: int = 1024) -> DataFrame:
+    """Each distinct row of a stream, the first time that it is seen. Unlike an aggregation, this can feed a join.
+
+    Spark shuffles every copy of a row to the one task that remembers it, so a salted pass thins the copies out first.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % spread)
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+
+
+def with_running_counts(stream: DataFrame, key: Sequence[str], conditions: Mapping[str, str]) -> DataFrame:
+    """A stream's rows, with a 1 for each condition they meet, and for each key in a batch its counts ``<name>_so_far``.
+
+    Together these tell a batch what is new in it. The counts are the stream's state, summed before they are shuffled.
     """
+    rows = stream.withColumns({name: F.expr(f"IF({condition}, 1, 0)") for name, condition in conditions.items()})
+    return union_all([rows, rows.groupBy(*key).agg(*[F.sum(name).alias(f"{name}_so_far") for name in conditions])])
 
-    # Defined here, and using nothing of this package, so that executors need only pyarrow.
-    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates()
+def _just_reached(name: str, count: int = 1) -> Column:
+    """Over a key's rows in a batch of ``with_running_counts``: whether this is the batch that brought it to ``count``."""
+    so_far = F.max(f"{name}_so_far")
+    return (so_far >= count) & (so_far - F.sum(name) < count)
 
 
 def latest_order_states(raw_orders: DataFrame) -> DataFrame:
@@ -65,31 +85,29 @@ def service_alerts(raw_orders: DataFrame, raw_reviews: DataFrame, spread: int =
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )
     salt = F.pmod(F.hash("review_id", "answered_at"), F.lit(spread))
-    low = new_answers(raw_reviews.where(F.col("review_score") <= LOW_SCORE)).withColumn("salt", salt)
+    low = first_occurrences(_answers(raw_reviews).where(F.col("review_score") <= LOW_SCORE)).withColumn("salt", salt)
     in_time = F.expr(f"answered_at BETWEEN estimated_at AND delivered_at + INTERVAL {ALERT_DAYS} DAYS")
     matched = late.join(low, ["order_id", "salt"]).where(in_time)
     return matched.select("order_id", "review_id", "review_score", "estimated_at", "delivered_at", "answered_at")
 
 
-def items_and_new_orders(raw_items: DataFrame) -> DataFrame:
-    """Every item that has a seller, and an extra ``new_order`` row the first time that a seller is seen in an order."""
+def counted_items(raw_items: DataFrame) -> DataFrame:
+    """Every item that has a seller, and how many rows the seller has had in its order."""
     items = staging.stg_order_items(raw_items).dropna(subset="seller_id")
-    new_orders = first_occurrences(items.select("seller_id", "order_id")).withColumn("new_order", F.lit(True))
-    units = items.select("seller_id", "order_id", "price", "freight_value", F.lit(False).alias("new_order"))
-    return units.unionByName(new_orders, allowMissingColumns=True)
+    return with_running_counts(items.select(*_SELLER_ORDER, "price", "freight_value"), _SELLER_ORDER, {"rows": "true"})
 
 
 def seller_month_increments(batch: DataFrame, months: DataFrame) -> DataFrame:
-    """What a batch of ``items_and_new_orders`` adds to each seller's months, given the fixed ``order_months``."""
-    per_order = batch.groupBy("seller_id", "order_id").agg(
-        F.count_if("new_order").alias("orders"),
-        F.count_if(~F.col("new_order")).alias("items"),
+    """What a batch of ``counted_items`` adds to each seller's months, given the fixed ``order_months``."""
+    per_order = batch.groupBy(*_SELLER_ORDER).agg(
+        _just_reached("rows").cast("long").alias("orders"),
+        F.sum("rows").alias("items"),
         F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight"),
     )
     copies = F.col("copies")
     return (
-        skew_join(per_order, months, "order_id")
+        skew_join(per_order, likely_matches(months, batch, "order_id"), "order_id")
         .groupBy("seller_id", "order_month")
         .agg(
             F.sum("orders").alias("order_count"),
@@ -106,21 +124,21 @@ def order_months(orders: DataFrame) -> DataFrame:
     return months.agg(F.count("*").alias("copies"))
 
 
-def payment_alerts(raw_payments: DataFrame) -> DataFrame:
-    """The alerts that apply to each payment key so far. Once an alert applies, it always will."""
-    alerts = {
-        "negative_value": F.count_if(F.expr(NEGATIVE_PAYMENT)) > 0,
-        "missing_value": F.count("payment_value") < F.count("*"),
-        "missing_key": F.col("payment_sequential").isNull(),
-        "repeated_key": F.count("payment_sequential") > 1,
-    }
-    applying = F.array_compact(F.array(*[F.when(applies, name) for name, applies in alerts.items()]))
-    keys = staging.stg_payments(raw_payments).groupBy("order_id", "payment_sequential").agg(applying.alias("alert"))
-    return keys.withColumn("alert", F.explode("alert"))
+def counted_payments(raw_payments: DataFrame) -> DataFrame:
+    """Every payment of an order, and how many rows of its key have counted towards each alert."""
+    payments = staging.stg_payments(raw_payments).select(*PAYMENTS.key, "payment_value")
+    return with_running_counts(payments, PAYMENTS.key, {name: rows for name, (rows, _) in _PAYMENT_ALERTS.items()})
+
+
+def new_payment_alerts(batch: DataFrame) -> DataFrame:
+    """The alerts that a batch of ``counted_payments`` raises. Counts only grow, so no later batch raises them again."""
+    raised = F.array(*[F.when(_just_reached(name, count), name) for name, (_, count) in _PAYMENT_ALERTS.items()])
+    keys = batch.groupBy(*PAYMENTS.key).agg(raised.alias("alert"))
+    return keys.withColumn("alert", F.explode("alert")).dropna(subset="alert")
 
 
 def score_window_increments(batch: DataFrame, sellers: DataFrame) -> DataFrame:
-    """What a batch of ``new_answers`` adds to each seller's four-week windows, given the fixed ``order_sellers``.
+    """What a batch of ``counted_answers`` adds to each seller's four-week windows, given the fixed ``order_sellers``.
 
     An order's reviews are summed per window before they meet its sellers, so reviews and sellers are never paired.
     Windows start on Mondays by the calendar date; Spark's own time windows would shift with the session's time zone.
@@ -132,10 +150,14 @@ def score_window_increments(batch: DataFrame, sellers: DataFrame) -> DataFrame:
         "score_points": F.sum("review_score"),
     }
     per_order = (
-        batch.withColumn("window_start", F.explode(starts))
+        batch.groupBy(*_ANSWER)
+        .agg(_just_reached("rows").alias("new"))
+        .where("new")
+        .withColumn("window_start", F.explode(starts))
         .groupBy("order_id", "window_start")
         .agg(*[total.alias(name) for name, total in totals.items()])
     )
+    sellers = likely_matches(sellers, batch, "order_id")
     per_seller = skew_join(sellers, per_order, "order_id").groupBy("seller_id", "window_start")
     return per_seller.agg(*[F.sum(name).alias(name) for name in totals])
 
@@ -146,7 +168,10 @@ def score_windows(totals: DataFrame) -> DataFrame:
     return telling.withColumn("average_review_score", ratio("score_points", "reviews")).drop("score_points")
 
 
-def new_answers(raw_reviews: DataFrame) -> DataFrame:
-    """Each scored and answered review, the first time that it is seen."""
-    reviews = raw_reviews.selectExpr("review_id", "order_id", "review_score", "review_answer_timestamp AS answered_at")
-    return first_occurrences(reviews.dropna())
+def counted_answers(raw_reviews: DataFrame) -> DataFrame:
+    """Each scored and answered review, and how often it has been seen."""
+    return with_running_counts(_answers(raw_reviews), _ANSWER, {"rows": "true"})
+
+
+def _answers(raw_reviews: DataFrame) -> DataFrame:
+    return raw_reviews.withColumnRenamed("review_answer_timestamp", "answered_at").select(*_ANSWER).dropna()

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallhouse.sources.exports import flat_exports
-from stallhouse.sources.schemas import ORDER_ITEMS, PAYMENTS
-from stallhouse.streaming import jobs
+from stallhouse.sources.schemas import ORDER_ITEMS, PAYMENTS, REVIEWS
+from stallhouse.streaming import jobs, transforms
 from stallhouse.streaming.inbox import Inbox
 from stallhouse.streaming.replay import replay
-from tests.support import arrow_table, assert_matches_spec, item, models_of, order, payment, review, tuples
+from tests.support import arrow_table, assert_matches_spec, item, models_of, order, payment, review, shuffles, tuples
 
 
 class Rig:
@@ -102,6 +102,17 @@ def test_a_late_review_updates_its_old_windows_and_a_repeat_does_not(spark, tmp_
     ]
 
 
+def test_a_batch_shuffles_only_its_own_part_of_the_fixed_table(spark):
+    raw = models_of(spark, order_items=[item("1")], reviews=[review("r", "1")]).raw
+    fixed = spark.range(10**9).selectExpr("STRING(id) AS order_id", "DATE '2018-01-01' AS order_month", "id AS copies")
+    months = transforms.seller_month_increments(transforms.counted_items(raw(ORDER_ITEMS)), fixed)
+    sellers = fixed.selectExpr("order_id", "STRING(copies) AS seller_id")
+    windows = transforms.score_window_increments(transforms.counted_answers(raw(REVIEWS)), sellers)
+    for increments in (months, windows):
+        above_fixed = [shuffle for shuffle in shuffles(increments) if "Range (0, 1000000000" in shuffle]
+        assert above_fixed and all("BroadcastHashJoin [_word" in shuffle for shuffle in above_fixed)
+
+
 def test_landed_records_are_typed_or_quarantined_exactly_once(spark, tmp_path):
     # Made-up records, two of them faulty on purpose.
     landed = [("payments_x", "o1,1,voucher,2.0,9.90"), ("payments_x", "o1,one,voucher,1,1"), ("notes", "a")]
