@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import mean_score, score_ticks
 from stallhouse.models.segments import MIN_ORDERS
+from stallhouse.operators.joins import skew_join
+from stallhouse.scratch import materialize
 
 
 def score_intervals(partner_orders: DataFrame, confidence: float = 0.9, resamples: int = 1000) -> DataFrame:
     """A bootstrap interval around the mean score of each seller with at least five reviewed orders.
 
     Scores take few distinct values, and drawing n of them with replacement is one multinomial draw over their counts.
-    A seller with a billion reviews therefore costs as little as one with ten. Draws are seeded by the seller's id.
+    A seller with a billion reviews therefore costs as little as one with ten. Draws are seeded by the counts, and
+    made once for all sellers who have the same ones.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
@@ -30,7 +33,7 @@ def score_intervals(partner_orders: DataFrame, confidence: float = 0.9, resample
         return pd.Series(list(map(interval, seeds, scores, counts)))
 
     all_ticks = F.sum(score_ticks("review_score") * F.col("count"))
-    histograms = (
+    histograms = materialize(
         partner_orders.dropna(subset=["seller_id", "review_score"])
         .groupBy("seller_id", "review_score")
         .count()
@@ -42,5 +45,6 @@ def score_intervals(partner_orders: DataFrame, confidence: float = 0.9, resample
         )
         .where(F.col("reviewed_orders") >= MIN_ORDERS)
     )
-    ends = histograms.withColumn("ends", bootstrap(F.xxhash64("seller_id"), "scores.review_score", "scores.count"))
+    drawn = bootstrap(F.xxhash64("scores"), "scores.review_score", "scores.count")
+    ends = skew_join(histograms, histograms.select("scores").distinct().withColumn("ends", drawn), "scores")
     return ends.withColumns({"score_low": F.col("ends")[0], "score_high": F.col("ends")[1]}).drop("scores", "ends")

@@ -3,103 +3,84 @@
 A delivery is expected to be late at the overall rate, times a factor for its seller, times a factor for its *cell*: its
 month and destination state. A factor is its late deliveries over its expected ones, each plus one so that thin evidence
 stays near 1. Sellers' and cells' factors depend on each other, and are improved in turn until they agree.
+
+Plain repetition slows down as counts grow, since raising all sellers and lowering all cells then changes almost nothing.
+So each pass solves that common scale exactly, and Anderson mixing of the last passes deals with what else is slow.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.functions.numbers import or_zero, ratio
 from stallhouse.operators.joins import skew_join
-from stallhouse.operators.rows import small_frame
-from stallhouse.scratch import materialize
+from stallhouse.scratch import materialize, stored
 
 _CELL = ["order_month", "customer_state"]
 _MAX_PASSES = 1000
+_MEMORY = 8
 
 
-def adjusted_lateness(
-    seller_orders: DataFrame, tolerance: float = 1e-10, max_shipped_cells: int = 100_000
-) -> DataFrame:
-    """Per seller: deliveries, late ones, and their ``lateness_factor``, where 1 is as expected and higher is worse.
-
-    Up to ``max_shipped_cells`` cell factors are sent along with the tasks, so that a pass shuffles nothing but their
-    sums. With more, each pass joins instead; the result is the same.
-    """
+def adjusted_lateness(seller_orders: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """Per seller: deliveries, late ones, and their ``lateness_factor``, where 1 is as expected and higher is worse."""
     known = seller_orders.dropna(subset=["seller_id", "order_month", "is_late"])
-    per_cell = known.groupBy("seller_id", *_CELL)
-    counts = materialize(per_cell.agg(F.count("*").alias("deliveries"), F.sum("is_late").alias("late")))
-    overall_rate = or_zero(ratio(F.sum("late"), F.sum("deliveries")))
-    [(late_rate, cells)] = counts.agg(overall_rate, F.count_distinct(*_CELL)).collect()
-    solve = _solve_with_shipped_cells if cells <= max_shipped_cells else _solve_with_joins
-    sellers = solve(counts.withColumn("expected", F.col("deliveries") * late_rate), tolerance)
-    return sellers.selectExpr("seller_id", "deliveries", "late AS late_deliveries", "factor AS lateness_factor")
-
-
-def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("deliveries", "late")]
-
-
-def _solve_with_shipped_cells(counts: DataFrame, tolerance: float) -> DataFrame:
-    cells = sorted(counts.groupBy(*_CELL).agg(*_totals()).collect())
-    numbered = [(cell.order_month, cell.customer_state, number) for number, cell in enumerate(cells)]
-    numbers = small_frame(counts.sparkSession, numbered, "order_month date, customer_state string, cell int")
-    sellers = materialize(
-        counts.join(F.broadcast(numbers), _CELL)
-        .groupBy("seller_id")
-        .agg(*_totals(), F.collect_list(F.struct("cell", "expected")).alias("cells"))
-    )
-
-    def with_factor(log_cell_factors: np.ndarray) -> DataFrame:
-        factors = F.from_json(F.lit(json.dumps(np.exp(log_cell_factors).tolist())), "array<double>")
-        expected = F.aggregate("cells", F.lit(0.0), lambda total, part: total + part.expected * factors[part.cell])
-        return sellers.withColumn("factor", (1 + F.col("late")) / (1 + expected))
-
-    def improve(log_cell_factors: np.ndarray) -> np.ndarray:
-        parts = with_factor(log_cell_factors).select("factor", F.inline("cells"))
-        expected = [total for _, total in sorted(parts.groupBy("cell").agg(F.expr("sum(expected * factor)")).collect())]
-        return np.log1p([cell.late for cell in cells]) - np.log1p(expected)
-
-    return with_factor(fixed_point(improve, np.zeros(len(cells)), tolerance))
-
-
-def _solve_with_joins(counts: DataFrame, tolerance: float) -> DataFrame:
-    def factors(of: list[str], other_side: DataFrame, on: list[str]) -> DataFrame:
-        factor = (1 + F.sum("late")) / (1 + F.expr("sum(expected * factor)"))
-        weighted = skew_join(counts, other_side.select(*on, "factor"), on)
-        return weighted.groupBy(*of).agg(*_totals(), factor.alias("factor"))
-
-    cells = counts.select(*_CELL, F.lit(1.0).alias("factor")).distinct()
-    for _ in range(_MAX_PASSES):
-        before = cells.select(*_CELL, F.col("factor").alias("before"))
-        cells = materialize(factors(_CELL, factors(["seller_id"], cells, _CELL), ["seller_id"]).join(before, _CELL))
-        if cells.where(F.abs(F.ln(F.col("factor") / F.col("before"))) >= tolerance).isEmpty():
-            return factors(["seller_id"], cells, _CELL)
+    counts = known.groupBy("seller_id", *_CELL).agg(F.count("*").alias("deliveries"), F.sum("is_late").alias("late"))
+    return lateness_factors(counts, tolerance)
+
+
+def lateness_factors(counts: DataFrame, tolerance: float = 1e-10, max_passes: int = _MAX_PASSES) -> DataFrame:
+    """The same from the ``deliveries`` and ``late`` ones of each seller and cell. Only sums are ever collected."""
+    counts = stored(counts, "lateness-counts")
+    totals = ["count(DISTINCT seller_id)", "ifnull(sum(late), 0)", "ifnull(sum(late) / sum(deliveries), 0)"]
+    seller_count, late, late_rate = counts.selectExpr(*totals).first()
+
+    def against(others: DataFrame, on: list[str], of: list[str]) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("deliveries", "late")]
+        expected = (late_rate * F.expr("sum(deliveries * factor)")).alias("expected")
+        own = skew_join(counts, others.select(*on, "factor"), on).groupBy(*of).agg(*sums, expected)
+        return own.withColumn("factor", (1 + F.col("late")) / (1 + F.col("expected")))
+
+    no_history = F.expr("CAST(array() AS array<double>)")
+    cells = counts.select(*_CELL).distinct().withColumns({"guess": F.lit(0.0), "results": no_history, "changes": no_history})
+    remembered, last_error = 0, math.inf
+    for _ in range(max_passes):
+        sellers = against(cells.withColumn("factor", F.exp("guess")), _CELL, ["seller_id"])
+        if last_error < tolerance or not late:
+            return sellers.selectExpr("seller_id", "deliveries", "late AS late_deliveries", "factor AS lateness_factor")
+        improved = materialize(against(sellers, ["seller_id"], _CELL).join(cells, _CELL))
+        result = F.ln("factor") - _log_scale(improved, seller_count, late)
+        newest = {"results": result, "changes": result - F.col("guess")}
+        history = {name: F.array_prepend(F.slice(name, 1, remembered), value) for name, value in newest.items()}
+        improved = improved.withColumns(history).select(*cells.columns)
+
+        error, weights = _mixing_weights(improved, remembered)
+        if remembered > 1 and error > 2 * last_error:
+            cells, remembered = cells.withColumn("guess", F.col("results")[0]), 0
+            continue
+        blend = " + ".join(["0D", *[f"{weight!r}D * (results[{n}] - results[0])" for n, weight in enumerate(weights, 1)]])
+        cells = improved.withColumn("guess", F.expr(f"results[0] + greatest(-2D, least(2D, {blend}))"))
+        remembered, last_error = min(remembered + 1, _MEMORY), error
     raise RuntimeError("The lateness factors did not converge")
 
 
-def fixed_point(
-    improve: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float, memory: int = 10
-) -> np.ndarray:
-    """Where ``improve`` changes nothing. Each guess blends the last results so that their changes cancel best.
-
-    This Anderson mixing needs a fraction of the passes of plain repetition, to which it falls back after a bad blend.
-    """
-    guess, results, changes = start, [], []
-    for _ in range(_MAX_PASSES):
-        result = improve(guess)
-        change = result - guess
-        if np.abs(change).max(initial=0) < tolerance:
-            return result
-        if len(changes) > 1 and np.linalg.norm(change) > 2 * np.linalg.norm(changes[-1]):
-            guess, results, changes = results[-1], [], []
-            continue
-        results, changes = [*results[-memory:], result], [*changes[-memory:], change]
-        weights = np.linalg.lstsq(np.diff(changes, axis=0).T, change, rcond=None)[0]
-        guess = result - np.clip(np.diff(results, axis=0).T @ weights, -2, 2)
-    raise RuntimeError("The lateness factors did not converge")
+def _log_scale(cells: DataFrame, seller_count: int, late: int) -> float:
+    """By how much to raise the sellers and lower the cells so that, as in the solution, both exceed 1 by the same total."""
+    cell_count, of_cells, expected = cells.selectExpr("count(*)", "sum(factor)", "sum(exp(guess) * expected)").first()
+    of_sellers, gap = seller_count + late - expected, seller_count - cell_count
+    root = math.sqrt(gap * gap + 4 * of_sellers * of_cells)
+    return math.log((gap + root) / (2 * of_sellers) if gap >= 0 else 2 * of_cells / (root - gap))
+
+
+def _mixing_weights(cells: DataFrame, remembered: int) -> tuple[float, list[float]]:
+    """The largest of the newest changes, and how much of each earlier pass to mix in so that they cancel best."""
+    terms = ["changes[0]", *[f"(changes[{n}] - changes[0])" for n in range(1, remembered + 1)]]
+    rows, columns = np.triu_indices(len(terms))
+    products = [f"sum({terms[row]} * {terms[column]})" for row, column in zip(rows, columns)]
+    error, *sums = cells.selectExpr("max(abs(changes[0]))", *products).first()
+    gram = np.zeros((len(terms), len(terms)))
+    gram[rows, columns] = gram[columns, rows] = sums
+    norms = np.sqrt(np.diag(gram)[1:]) + 1e-100
+    return error, (np.linalg.lstsq(gram[1:, 1:] / np.outer(norms, norms), -gram[0, 1:] / norms, 1e-12)[0] / norms).tolist()

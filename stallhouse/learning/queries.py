@@ -69,10 +69,10 @@ def low_review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_causes.low_review_odds(wide.with_review_score(orders, models.stg_reviews))
 
 
-def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_complaint_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What low reviews complain about, and each seller's mix of those topics."""
     models = open_models(spark, data_dir)
-    return review_causes.complaint_topics(models.stg_reviews, models.stg_order_items)
+    return review_causes.complaint_topics(models.stg_reviews, models.stg_order_items, output_dir)
 
 
 def intervention_causal_effect(spark: SparkSession, data_dir: str, contact_log: str | None = None) -> DataFrame:

@@ -16,11 +16,10 @@ from stallhouse.insights.review_terms import low_review_terms, worded_reviews
 from stallhouse.learning.regression import ridge_logistic
 from stallhouse.models.partner_orders import LOW_SCORE, order_sellers
 from stallhouse.operators.joins import skew_join
-from stallhouse.operators.rows import small_frame
+from stallhouse.operators.ranking import with_rank
+from stallhouse.operators.rows import small_frame, union_all
 from stallhouse.scratch import materialize
 
-_TOPIC_MIX_SCHEMA = "seller_id string, topic int, top_terms string, low_reviews long, topic_share double"
-
 
 def low_review_odds(orders: DataFrame) -> DataFrame:
     """By what factor lateness, ten more days, several sellers and a dearer order change the odds of a low review."""
@@ -40,17 +39,19 @@ def low_review_odds(orders: DataFrame) -> DataFrame:
     return small_frame(orders.sparkSession, odds, "term string, odds_ratio double, order_count long")
 
 
-def complaint_vocabulary(reviews: DataFrame, size: int) -> list[str]:
-    """The commonest words that at least double the odds of a review being low, by more than chance would explain.
+def complaint_vocabulary(reviews: DataFrame, features: int) -> DataFrame:
+    """Every ``term`` that at least doubles the odds of a review being low, by more than chance would explain.
 
-    Filler and praise drop out by themselves, so this needs no list of stop words and works in any language.
+    Filler and praise drop out by themselves, so this needs no list of stop words and works in any language. Terms are
+    dealt to ``features`` by their ``rank``, so none is left out, and only a rare term ever shares a common one's.
     """
     share = F.col("low_share")
     overall = F.try_divide(share, F.col("lift"))
     doubles_odds = share * (1 - overall) >= 2 * overall * (1 - share)
     beyond_chance = share - overall >= 2 * F.sqrt(overall * (1 - overall) / F.col("reviews"))
     telling = low_review_terms(reviews).where(doubles_odds & beyond_chance)
-    return [row.term for row in telling.orderBy(F.desc("low_reviews"), "term").limit(size).collect()]
+    ranked = with_rank(telling, "rank", [F.desc("low_reviews"), F.asc("term")])
+    return materialize(ranked.select("term", "rank", ((F.col("rank") - 1) % features).cast("string").alias("feature")))
 
 
 def _best_topic_model(complaints: DataFrame, topics: int, restarts: int) -> LDAModel:
@@ -66,37 +67,52 @@ def _best_topic_model(complaints: DataFrame, topics: int, restarts: int) -> LDAM
 
 
 def complaint_topics(
-    reviews: DataFrame, items: DataFrame, topics: int = 4, vocabulary_size: int = 20_000, restarts: int = 4
+    reviews: DataFrame,
+    items: DataFrame,
+    output_dir: str | None = None,
+    topics: int = 4,
+    features: int = 2**18,
+    restarts: int = 4,
 ) -> DataFrame:
     """Learn topics from the comments of low reviews (latent Dirichlet allocation) and give each seller's mix of them.
 
-    One row per seller and topic, with the topic's most typical words; a seller's shares add up to 1. A review counts
-    for every seller of its order. Reviews without any word of complaint say nothing about a topic and are not counted.
+    Every seller with a worded low review has a row per topic, with its most typical words, and a row with a null topic
+    for the reviews without any word of complaint; the shares add up to 1. A review counts for every seller of its
+    order. The model and its vocabulary are kept in ``output_dir``.
     """
-    vocabulary = complaint_vocabulary(reviews, vocabulary_size)
-    if not vocabulary:
-        return small_frame(reviews.sparkSession, [], _TOPIC_MIX_SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     low = worded_reviews(reviews.where(F.col("review_score") <= LOW_SCORE))
-    counted = counter.transform(low).select("order_id", "features")
-    complaints = materialize(counted.where(F.size(F.unwrap_udt("features")["values"]) > 0))
-
-    model = _best_topic_model(complaints, topics, restarts)
-    described = sorted(model.describeTopics(maxTermsPerTopic=8).collect())
-    top_terms = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
-
-    def summed(rows: DataFrame, key: str) -> DataFrame:
-        mix = F.array(*[F.sum(F.col("mix")[topic]) for topic in range(topics)])
-        return rows.groupBy(key).agg(F.sum("low_reviews").alias("low_reviews"), mix.alias("mix"))
-
-    mixes = model.transform(complaints).withColumns(
-        {"mix": vector_to_array(F.col("topicDistribution")), "low_reviews": F.lit(1)}
-    )
-    per_seller = summed(skew_join(order_sellers(items), summed(mixes, "order_id"), "order_id"), "seller_id")
-    return per_seller.select("seller_id", "low_reviews", F.posexplode("mix").alias("topic", "weight")).select(
+    low = materialize(low.select("order_id", "terms", F.monotonically_increasing_id().alias("review")))
+    vocabulary = complaint_vocabulary(reviews, features)
+    tallies, top_terms = [low.select("order_id", F.lit(1).alias("low_reviews"), F.lit(1.0).alias("no_topic"))], []
+
+    if used := min(vocabulary.count(), features):
+        words = skew_join(low.withColumn("term", F.explode("terms")), vocabulary, "term")
+        complaints = words.groupBy("review", "order_id").agg(F.collect_list("feature").alias("terms"))
+        counter = CountVectorizerModel.from_vocabulary(list(map(str, range(used))), "terms", "features")
+        complaints = materialize(counter.transform(complaints).select("order_id", "features"))
+        model = _best_topic_model(complaints, topics, restarts)
+        if output_dir:
+            model.write().overwrite().save(f"{output_dir}/model")
+            vocabulary.write.mode("overwrite").parquet(f"{output_dir}/vocabulary")
+        top_terms, mix = _top_terms(model, vocabulary), vector_to_array(F.col("topicDistribution"))
+        shares = [mix[topic].alias(f"topic_{topic}") for topic in range(topics)]
+        tallies.append(model.transform(complaints).select("order_id", F.lit(-1.0).alias("no_topic"), *shares))
+
+    weights = ["no_topic", *[f"topic_{topic}" for topic in range(len(top_terms))]]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("low_reviews", *weights)]
+    per_order = union_all(tallies).groupBy("order_id").agg(*sums)
+    per_seller = skew_join(order_sellers(items), per_order, "order_id").groupBy("seller_id").agg(*sums)
+    return per_seller.select("seller_id", "low_reviews", F.posexplode(F.array(*weights)).alias("place", "weight")).select(
         "seller_id",
-        "topic",
-        top_terms[F.col("topic")].alias("top_terms"),
+        F.nullif(F.col("place") - 1, F.lit(-1)).alias("topic"),
+        F.lit([None, *top_terms])[F.col("place")].cast("string").alias("top_terms"),
         "low_reviews",
         (F.col("weight") / F.col("low_reviews")).alias("topic_share"),
     )
+
+
+def _top_terms(model: LDAModel, vocabulary: DataFrame) -> list[str]:
+    """Each topic's eight likeliest features, each named by its commonest term."""
+    ranks = [[index + 1 for index in topic.termIndices] for topic in sorted(model.describeTopics(8).collect())]
+    terms = dict(vocabulary.where(F.col("rank").isin(sum(ranks, []))).select("rank", "term").collect())
+    return [" ".join(terms[rank] for rank in topic) for topic in ranks]

@@ -198,13 +198,31 @@ def test_adjusted_lateness_solves_its_equations(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("late", [0, 1])
-@pytest.mark.parametrize("max_shipped_cells", [0, 10])
-def test_adjusted_lateness_is_the_same_with_too_many_cells_to_ship(spark, max_shipped_cells, late):
+def test_adjusted_lateness_with_one_late_delivery_or_none(spark, late):
     may = date(2018, 5, 1)
     rows = [("a", may, "far", late), ("a", may, "near", 0), ("b", may, "near", 0), ("c", may, "far", 0)]
     frame = small_frame(spark, rows, "seller_id string, order_month date, customer_state string, is_late int")
-    result = lateness.adjusted_lateness(frame, tolerance=1e-5, max_shipped_cells=max_shipped_cells)
-    assert tuples(result) == lateness_by_repetition(rows, 1e-5)
+    assert tuples(lateness.adjusted_lateness(frame)) == lateness_by_repetition(rows, 1e-8)
+
+
+def test_adjusted_lateness_needs_few_passes_on_large_counts(spark, large_sample_dir):
+    counts = run_sql(
+        large_sample_dir,
+        """SELECT seller_id, order_month, ifnull(customer_state, 'unknown') AS customer_state,
+                  100 * count(*) AS deliveries, 100 * sum(is_late)::BIGINT AS late
+           FROM partner_order_performance LEFT JOIN buyers USING (customer_id)
+           WHERE seller_id IS NOT NULL AND order_month IS NOT NULL AND is_late IS NOT NULL GROUP BY ALL""",
+    )
+    factors = lateness.lateness_factors(spark.createDataFrame(counts), max_passes=30)
+    data = counts.to_pandas()
+    expected = data.deliveries * data.late.sum() / data.deliveries.sum()
+
+    def against(others, own):
+        sums = data.assign(expected=expected * others).groupby(own)[["late", "expected"]].transform("sum")
+        return ((1 + sums.late) / (1 + sums.expected)).to_numpy()
+
+    found = data.seller_id.map(dict(tuples(factors, "seller_id", "lateness_factor"))).to_numpy()
+    assert against(against(found, ["order_month", "customer_state"]), "seller_id") == pytest.approx(found, rel=1e-9)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -253,13 +271,17 @@ def test_fewer_distinct_sellers_give_fewer_clusters(spark, tmp_path, order_count
     assert found == [(int(count > 7), pytest.approx(0, abs=1e-9)) for count in order_counts]
 
 
-def test_planted_complaint_topics_are_found(spark):
+@pytest.mark.parametrize("features", [3, 2**18])
+def test_planted_complaint_topics_are_found_and_every_worded_low_review_counts(spark, tmp_path, features):
     # Comments made up for the test: each seller draws one kind of complaint, amid filler that every review has.
     rng = random.Random(6)
     themes = {"slow": ["late", "waiting", "delay", "weeks"], "careless": ["broken", "cracked", "dented", "torn"]}
     themes["good"] = ["lovely", "perfect", "thanks", "great"]
     items = [item("o0", None)]
     reviews = [review("silent", "o0", 1), review("digits", "o0", 1, review_comment_title="123")]
+    for seller_id in ("slow", "vague"):
+        items.append(item(seller_id, seller_id))
+        reviews.append(review(seller_id, seller_id, 2, review_comment_message="The parcel"))
     for number in range(300):
         seller_id = rng.choice(["slow", "careless", "good", "good"])
         comment = " ".join(["The", "parcel", *rng.choices(themes[seller_id], k=4)])
@@ -269,15 +291,19 @@ def test_planted_complaint_topics_are_found(spark):
     models = models_of(spark, order_items=items * 2, reviews=reviews * 2)
 
     mix = defaultdict(list)
-    for row in review_causes.complaint_topics(models.stg_reviews, models.stg_order_items, topics=2).collect():
+    found = review_causes.complaint_topics(models.stg_reviews, models.stg_order_items, str(tmp_path), 2, features)
+    for row in found.collect():
         mix[row.seller_id].append(row)
-    assert set(mix) == {"slow", "careless"}
+    assert set(mix) == {"slow", "careless", "vague"}
+    assert len(pd.read_parquet(tmp_path / "vocabulary")) == 8
     for seller_id, rows in mix.items():
-        main = max(rows, key=lambda row: row.topic_share)
-        assert set(main.top_terms.split()[:4]) == set(themes[seller_id])
-        assert main.topic_share > 0.9
-        assert main.low_reviews == sum(row["seller_id"] == seller_id for row in items)
+        main, low_reviews = max(rows, key=lambda row: row.topic_share), sum(row["seller_id"] == seller_id for row in items)
+        assert main.low_reviews == low_reviews
         assert sum(row.topic_share for row in rows) == pytest.approx(1)
+        assert [row.topic_share for row in rows if row.topic is None] == [(seller_id != "careless") / low_reviews]
+        if seller_id in themes and features >= 8:
+            assert set(main.top_terms.split()[:4]) == set(themes[seller_id])
+            assert main.topic_share > 0.9
 
 
 def test_the_stratified_regression_matches_one_with_explicit_intercepts(spark):
