@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import skew_join
+from stallhouse.operators.ranking import with_rank
 from stallhouse.scratch import materialize
 
+# The 64-bit words of one row of a bitmap.
+_WORDS = [f"word_{number}" for number in range(16)]
+
 
 @dataclass(frozen=True)
 class Cooccurrence:
@@ -69,16 +73,24 @@ def _cliques(wedges: DataFrame) -> DataFrame:
 
 
 def _count_with_large_cliques(links: DataFrame, large: DataFrame) -> DataFrame:
-    """Members of exactly the same large cliques are of one *kind* and reach the same others, so kinds are paired."""
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "clique")).alias(f"half_{seed}") for seed in (0, 1)])
-    kinds = materialize(large.groupBy("member").agg(fingerprint.alias("kind")))
-    kinds_in_clique = skew_join(large, kinds, "member").groupBy("clique", "kind").agg(F.count("*").alias("members"))
-    others = kinds_in_clique.withColumnRenamed("kind", "partner_kind")
-    reached = materialize(skew_join(kinds_in_clique.drop("members"), others, "clique").drop("clique").distinct())
+    """Count a member's partners as the bits set in any of the bitmaps of its large cliques; no pair is ever formed.
 
+    Members of exactly the same large cliques are of one *kind* and reach the same others, so that is done once per kind.
+    A kind's members are numbered consecutively, which keeps the bitmaps' rows few and full.
+    """
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "clique")).alias(f"half_{seed}") for seed in (0, 1)])
+    kinds = large.groupBy("member").agg(fingerprint.alias("kind"))
+    kinds = materialize(with_rank(kinds, "number", [F.asc("kind"), F.asc("member")]))
+    members = materialize(skew_join(large.select("clique", "member"), kinds, "member"))
+
+    bits = [f"bit_or(IF(number DIV 64 % {len(_WORDS)} = {n}, 1L << INT(number % 64), 0L)) AS {w}" for n, w in enumerate(_WORDS)]
+    bitmaps = members.groupBy("clique", F.expr(f"number DIV {64 * len(_WORDS)} AS row")).agg(*map(F.expr, bits))
+    reached = skew_join(members.select("clique", "kind").distinct(), bitmaps, "clique").groupBy("kind", "row")
+    reached = reached.agg(sum(F.bit_count(F.bit_or(word)) for word in _WORDS).alias("members"))
     reach = reached.groupBy("kind").agg((F.sum("members") - 1).alias("partners"))
     through_cliques = skew_join(kinds, reach, "kind").select("member", "partners")
-    with_own_kind = skew_join(links, kinds, "member", "left")
-    with_kinds = skew_join(with_own_kind, kinds.toDF("partner", "partner_kind"), "partner", "left")
-    beyond = skew_join(with_kinds, reached, ["kind", "partner_kind"], "left_anti").select("member", F.lit(1))
+
+    as_partner = members.select("clique", F.col("member").alias("partner"))
+    counted = skew_join(skew_join(links, members, "member"), as_partner, ["partner", "clique"], "left_semi")
+    beyond = links.join(counted, ["member", "partner"], "left_anti").select("member", F.lit(1))
     return through_cliques.union(beyond).groupBy("member").agg(F.sum("partners").alias("partners"))

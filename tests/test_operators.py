@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallhouse.operators.components import connected_components
 from stallhouse.operators.cooccurrence import sharing_two_groups
-from stallhouse.operators.joins import look_up, skew_join
+from stallhouse.operators.joins import broadcast_if_few, likely_matches, look_up, skew_join
 from stallhouse.operators.neighbours import nearest_neighbours
 from stallhouse.operators.quantiles import Quantile, exact_quantiles
 from stallhouse.operators.ranking import with_running_totals
@@ -44,6 +44,19 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
         assert "skew=true" in executed_plan(per_key.agg(F.max("top")))
 
 
+def test_only_a_table_that_was_counted_and_found_small_is_broadcast(spark):
+    table = spark.range(10).selectExpr("id", "array(1, 2) AS items")
+    assert broadcast_if_few(table, "items", limit=29) is table
+    assert broadcast_if_few(table, "items", limit=30) is not table
+
+
+def test_likely_matches_keep_every_match_and_hardly_anything_else(spark):
+    rows, wanted = spark.range(100_000).selectExpr("STRING(id) AS key"), spark.range(0, 200_000, 50).selectExpr("STRING(id) AS key")
+    kept = {int(key) for (key,) in tuples(likely_matches(rows, wanted, "key"))}
+    assert kept >= set(range(0, 100_000, 50))
+    assert len(kept) < 2020
+
+
 def test_running_totals_carry_across_ranges_and_restart_with_each_group(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), n, rng.choice([None, 5, 5, 5, n % 17])) for n in range(2000)]
@@ -160,3 +173,14 @@ def test_two_huge_groups_are_counted_without_listing_their_pairs(spark):
     found = sharing_two_groups(memberships)
     assert tuples(found.partner_counts.groupBy("partners").count()) == [(size - 1, size)]
     assert found.links.count() == size
+
+
+def test_huge_groups_that_overlap_unevenly_are_counted_without_pairs(spark):
+    size = 20_000
+    belongs = np.random.default_rng(6).random((size, 16)) < 0.4
+    rows = [(f"{member:05d}", f"g{group}") for member, group in zip(*np.nonzero(belongs))]
+    found = sharing_two_groups(small_frame(spark, rows, "member string, group string"))
+    groups = belongs.astype(np.float32)
+    reached = np.concatenate([(part @ groups.T > 1).sum(axis=1) for part in np.array_split(groups, 20)])
+    assert tuples(found.partner_counts) == [(f"{member:05d}", count - 1) for member, count in enumerate(reached) if count > 1]
+    assert found.links.count() < 25 * size
