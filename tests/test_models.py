@@ -20,6 +20,7 @@ from tests.support import (
     review,
     seller,
     session_settings,
+    shuffles,
     small_marketplace,
     tuples,
 )
@@ -174,3 +175,20 @@ def test_ties_never_widen_the_top_group(spark, sellers, fraction, share):
 def test_report_figures_take_halves_away_from_zero(spark):
     values = spark.createDataFrame([(-1.005,), (0.145 * 100 / 100,), (2.674999,), (4.35 * 100 / 1000,)], "value double")
     assert tuples(values.select(two_places(F.col("value")))) == [(-1.01,), (0.15,), (0.44,), (2.67,)]
+
+
+def test_seller_orders_take_five_shuffles_and_a_hot_order_is_still_split(spark, sample_dir, small):
+    assert len(shuffles(open_models(spark, sample_dir).partner_order_performance)) == 5
+
+    tiny_thresholds = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    items = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 'o1', STRING(id)) AS order_id", "STRING(id) AS seller_id", "1.00 AS price", "1.00 AS freight_value"
+    )
+    with session_settings(spark, tiny_thresholds):
+        assert "skew=true" in executed_plan(partner_orders.from_staging(items, small.stg_orders, small.stg_reviews))
