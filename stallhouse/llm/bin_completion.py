@@ -27,7 +27,7 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
 
 
 def fewest_possible_bins(sizes: Sequence[int], capacity: int) -> int:
-    """A lower bound: the items, plus the room beside large items that the small ones could not fill even if divisible."""
+    """A lower bound: the items, plus the room beside large items that small ones could not fill even if cut up."""
     supply, demand = [0] * (capacity + 1), [0] * (capacity + 1)
     for size in sizes:
         if 2 * size > capacity:
@@ -137,7 +137,7 @@ class _Stock:
                     yield filling
 
     def _dominated(self, filling: Bin, waste: int) -> bool:
-        """Whether an item outside could be added, replace a smaller one, or replace several that are no larger together."""
+        """Whether an item outside could be added, or replace a smaller one or several of no larger sum."""
         any_sum, sum_of_several = 1, 0
         for size in filling:
             sum_of_several |= (any_sum - 1) << size

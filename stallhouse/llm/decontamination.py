@@ -1,7 +1,8 @@
 """Finding benchmark passages in training text, also where some words were replaced, from built-in functions alone.
 
 A spaced seed is a mask over consecutive words, and its hash ignores the words under the zeros (Ma et al.,
-"PatternHunter"). Seeds of both sides are joined, and each hit is verified by comparing the item with the text around it.
+"PatternHunter"). Seeds of both sides are joined, and each hit is verified by comparing the item with the text around
+it.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 
 def _verified(suspects: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Lay the ``item`` over the ``text`` at each of its ``starts``, and keep the alignments with a close enough window."""
+    """Lay the ``item`` over the ``text`` at each of its ``starts``, and keep those with a close enough window."""
     aligned = suspects.withColumn("words", _words()).withColumn("start", F.explode("starts"))
     start, length = F.col("start"), F.size("item")
     width = F.least(length, F.lit(seeds.window))

@@ -49,7 +49,9 @@ class JaccardJoin:
     documents give empty results. ``part_size`` and ``segment_size`` bound a task's work and affect no result.
     """
 
-    def __init__(self, docs: DataFrame, width: int = 5, percent: int = 80, part_size: int = 256, segment_size: int = 1024):
+    def __init__(
+        self, docs: DataFrame, width: int = 5, percent: int = 80, part_size: int = 256, segment_size: int = 1024
+    ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent above 0 and at most 100")
         self._docs, self._percent, self._segment_size = docs, percent, segment_size
@@ -62,7 +64,7 @@ class JaccardJoin:
         self._members = self._families(part_size)
 
     def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to (null if none)."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, if any."""
         component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
         return self._with_first_of_component(self._signatures).select(
             "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
@@ -109,7 +111,7 @@ class JaccardJoin:
         return stored(sets.join(own, list(SET_KEY), "left").fillna({"own": 0}), "sets")
 
     def _possible_partners(self) -> DataFrame:
-        """The sets that may have a partner, numbered so that those with the least of their own, the best leaders, come first."""
+        """The sets that may have a partner, numbered from the best leader: that with the least of its own."""
         size, own = F.col("size"), F.col("own")
         possible = self._sets.where((size > 0) & (100 * (size - own) >= self._percent * size))
         ranked = possible.orderBy(own / size, *SET_KEY).select(*SET_KEY, "first")
@@ -141,7 +143,9 @@ class JaccardJoin:
         """Each set as a difference from its leader. An odd ``family`` is that of the sets linked with the leader."""
         overlap = (F.size("shared") - F.size("added")).cast("long")
         similar = 100 * overlap >= self._percent * (F.col("size") + F.col("leader_size") - overlap)
-        members = self._with_leader_shingles(self._ordered).withColumn("added", F.array_except("shared", "leader_shingles"))
+        members = self._with_leader_shingles(self._ordered).withColumn(
+            "added", F.array_except("shared", "leader_shingles")
+        )
         members = members.select(
             (2 * F.col("leader") + (similar | (F.col("node") == F.col("leader"))).cast("int")).alias("family"),
             "node",

@@ -16,13 +16,15 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: Mapping[str, str] = BASE_PHRASES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: Mapping[str, str] = BASE_PHRASES
+) -> DataFrame:
     """Add, or replace, each whole text's ``n_words``, ``detections`` and ``phrases``. Nothing is shuffled.
 
     Words are split at all ASCII but letters and digits, have A-Z in lower case and are counted from 0. A rule is tried
-    only where its keyword stands. A detection has a ``label``, a ``confidence``, the number of its ``rule`` and the words
-    from ``start`` up to ``end``. One that lies within another is suppressed; if two of the rest overlap, or two are
-    equally long, the earlier rule wins. ``phrases`` has the ``start`` and ``label`` of every place where one of the
+    only where its keyword stands. A detection has a ``label``, a ``confidence``, the number of its ``rule`` and the
+    words from ``start`` up to ``end``. One that lies within another is suppressed; if two of the rest overlap, or two
+    are equally long, the earlier rule wins. ``phrases`` has the ``start`` and ``label`` of every place where one of the
     plain phrases stands, and nothing suppresses those.
 
     Every row is scanned on its own, whatever its id, in time linear in its length. Null and empty texts have no words
@@ -54,11 +56,13 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: Mappi
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     places = with_fields(docs, let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), keyword_places))
     detections = _suppressed(_suppressed(_longest_matches("phrases", rules), contains), overrules)
-    return places.withColumns({"detections": labelled(detections), "phrases": labelled(F.transform("phrases", phrase_at))})
+    return places.withColumns(
+        {"detections": labelled(detections), "phrases": labelled(F.transform("phrases", phrase_at))}
+    )
 
 
 def _longest_matches(places: str, rules: Sequence[Rule]) -> Column:
-    """At each place, the longest match among the rules of its keyword. Patterns are literals, compiled once per task."""
+    """At each place, the longest match among the rules of its keyword. Each task compiles a pattern once."""
 
     def quoted(text: str | None) -> str:
         return "CAST(NULL AS STRING)" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

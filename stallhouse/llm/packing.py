@@ -20,8 +20,8 @@ from stallhouse.scratch import stored
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """Encode every whole text, append ``end_id`` and cut the ids into pieces of ``capacity``; the first may be shorter.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null or
-    empty text is one piece, the end id. Each row is cut on its own, also if it is repeated or has no id, and other
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null
+    or empty text is one piece, the end id. Each row is cut on its own, also if it is repeated or has no id, and other
     columns are ignored.
     """
     new_encoder = encoder_factory(docs.sparkSession, tokenizer_path, end_id)
@@ -73,10 +73,10 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_size: int = 10_000, effo
                 offset += size
         return pa.table(list(np.array(placed, np.int64).T.copy()), ["serial", "sequence_id", "offset"])
 
-    group = F.pmod(F.xxhash64("serial"), F.lit(max(1, math.ceil(to_pack / group_size)))).alias("group")
-    # Lengths are so few bytes that adaptive execution would hand all groups to one task.
-    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = numbered.where(short).select(group, "serial", "length").repartition(partitions, "group").groupBy("group")
+    # Lengths are so few bytes that, left to adaptive execution, all groups would go to one task.
+    count = max(1, math.ceil(to_pack / group_size))
+    group = F.pmod(F.xxhash64("serial"), F.lit(count)).cast("int").alias("group")
+    groups = numbered.where(short).select(group, "serial", "length").repartitionById(count, "group").groupBy("group")
     places = groups.applyInArrow(pack_group, "serial long, sequence_id long, offset long")
     packed = numbered.where(short).join(places, "serial").select("row.*", "sequence_id", "offset")
     return packed.union(numbered.where(~short).select("row.*", "serial", F.lit(0)))

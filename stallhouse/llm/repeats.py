@@ -9,7 +9,7 @@ divides it; once the anchor is the whole window no bucket has two variants, so n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -45,13 +45,21 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_variants: int = 1
     return marked.withColumn("kept", _without(F.col("removed")).cast("binary"))
 
 
-def without_repeats(docs: DataFrame, min_length: int = 400, max_variants: int = 1024) -> DataFrame:
-    """``docs`` with the repeats of ``remove_repeats`` cut out of ``text``; a character that is only partly repeated stays."""
-    marked = _with_repeated_spans(docs, min_length, max_variants, "_spans")
+def without_repeats(
+    docs: DataFrame,
+    min_length: int = 400,
+    max_variants: int = 1024,
+    only_if: Callable[[Column], Column] = F.isnotnull,
+) -> DataFrame:
+    """``docs`` with the runs of ``remove_repeats`` cut out of ``text``, ``only_if`` a run meets a condition.
+
+    A character that is only partly repeated stays, so the result is valid UTF-8. A null text stays null.
+    """
+    data = whole_text().cast("binary")
 
     def character_start(position: Column, direction: int) -> Column:
         def if_one(candidate: Column) -> Column:
-            inside = F.substring(whole_text().cast("binary"), candidate + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+            inside = F.substring(data, candidate + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
             return F.when(~inside, candidate)
 
         return F.coalesce(*[if_one(position + direction * distance) for distance in range(4)], position)
@@ -60,8 +68,12 @@ def without_repeats(docs: DataFrame, min_length: int = 400, max_variants: int =
         start, end = character_start(span["start"], 1), character_start(span["end"], -1)
         return F.struct(start.alias("start"), F.greatest(start, end).alias("end"))
 
-    remaining = F.when(F.col("text").isNotNull(), _without(F.col("_spans")))
-    return marked.withColumn("_spans", F.transform("_spans", whole_characters)).withColumn("text", remaining).drop("_spans")
+    def is_cut(span: Column) -> Column:
+        return only_if(F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
+
+    marked = _with_repeated_spans(docs, min_length, max_variants, "_spans")
+    remaining = let(F.filter(F.transform("_spans", whole_characters), is_cut), _without)
+    return marked.withColumn("text", F.when(F.col("text").isNotNull(), remaining)).drop("_spans")
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 400, max_variants: int = 1024) -> DataFrame:

@@ -87,7 +87,7 @@ def maximal_repeats(tiles: Sequence[Tile], min_length: int) -> Iterator[tuple[by
 
 
 def _possible_starts(tiles: Sequence[Tile], min_length: int) -> Iterator[_Suffix]:
-    """The suffixes that can begin a maximal repeat: where a tile, read leftwards from the anchor, parts from another."""
+    """The suffixes that can begin a maximal repeat: where, left of the anchor, a tile parts from another."""
     ranked = sorted((tile.text[: tile.anchor][::-1], tile) for tile in tiles)
     agreements = [_common_prefix(above, below) for (above, _), (below, _) in pairwise(ranked)]
 

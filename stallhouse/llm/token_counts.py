@@ -18,7 +18,12 @@ _BLOCK = ["file", "block"]
 
 
 def count_tokens(
-    spark: SparkSession, folder: str, separator: int, dtype: str = "<u2", pattern: str = "*.bin", block_tokens: int = 1 << 22
+    spark: SparkSession,
+    folder: str,
+    separator: int,
+    dtype: str = "<u2",
+    pattern: str = "*.bin",
+    block_tokens: int = 1 << 22,
 ) -> DataFrame:
     """Every document in the files of a folder: ``file``, ``ordinal`` and ``start`` in it, and ``n_tokens``.
 
@@ -43,7 +48,9 @@ def count_tokens(
                 raise ValueError(f"{file} has {length} bytes, which is no whole number of {width}-byte ids")
             system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
             with system.open_input_file(path) as source:
-                ids = np.frombuffer(source.read_at(min(block_tokens * width, length - first * width), first * width), dtype)
+                ids = np.frombuffer(
+                    source.read_at(min(block_tokens * width, length - first * width), first * width), dtype
+                )
             ends = first + 1 + np.flatnonzero(ids == separator)
             unterminated = (first + len(ids)) * width == length and bool(ids[-1] != separator)
             if unterminated:
@@ -51,7 +58,9 @@ def count_tokens(
             columns = [[file], [first], list_column(ends, np.array([0, len(ends)])), [unterminated]]
             yield pa.record_batch(columns, [*_BLOCK, "ends", "unterminated"])
 
-    found = stored(blocks.mapInArrow(search, "file string, block long, ends array<long>, unterminated boolean"), "blocks")
+    found = stored(
+        blocks.mapInArrow(search, "file string, block long, ends array<long>, unterminated boolean"), "blocks"
+    )
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select(
         *_BLOCK,

@@ -38,7 +38,7 @@ _RATIO_STEPS = 10_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models, with a column per class in every table, and the sigmoid that turns their ratio into a score."""
+    """Both language models, with a column per class in every table, and the sigmoid from their ratio to a score."""
 
     unigram: np.ndarray
     backoff: np.ndarray
@@ -187,8 +187,9 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, each whole text's ``log_ratio`` per word and its ``score``, the probability that it is toxic.
 
-    Words are split at all ASCII but letters and digits, with A-Z in lower case. Every row is scored on its own, whatever
-    its id, and nothing is shuffled. A text without words, or a null, says nothing toxic: it has no ratio and scores 0.
+    Words are split at all ASCII but letters and digits, with A-Z in lower case. Every row is scored on its own,
+    whatever its id, and nothing is shuffled. A text without words, or a null, says nothing toxic: it has no ratio and
+    scores 0.
     """
     score = 0.5 + 0.5 * F.tanh(0.5 * (model.slope * F.col("log_ratio") + model.intercept))
     return docs.withColumn("log_ratio", _log_ratio(docs, model)).withColumn("score", F.coalesce(score, F.lit(0.0)))

@@ -30,7 +30,15 @@ def odd_rows(rng: random.Random, long_words: int = 20_000) -> list[tuple]:
     """Null, empty, blank and very long texts, missing ids, a repeated row and an id with two texts."""
     repeated = (9005, prose(rng, 90))
     unusual = [(9000, None), (9001, ""), (9002, " \n\t "), (9003, "x"), (9004, prose(rng, long_words))]
-    return [*unusual, repeated, repeated, (9006, prose(rng, 70)), (9006, prose(rng, 60)), (None, prose(rng, 80)), (None, None)]
+    return [
+        *unusual,
+        repeated,
+        repeated,
+        (9006, prose(rng, 70)),
+        (9006, prose(rng, 60)),
+        (None, prose(rng, 80)),
+        (None, None),
+    ]
 
 
 def documents(spark, rows, clashing=()):

@@ -20,10 +20,16 @@ def by_brute_force(text, items):
     for item_id, item_text in items:
         item = re.findall(r"\w+", (item_text or "").lower())
         width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        starts = {place - index for place, word in enumerate(words) for index, other in enumerate(item) if word == other}
+        starts = {
+            place - index for place, word in enumerate(words) for index, other in enumerate(item) if word == other
+        }
         for start in starts if len(item) >= 8 else ():
-            equal = [0 <= start + index < len(words) and words[start + index] == word for index, word in enumerate(item)]
-            close = [first for first in range(len(item) - width + 1) if equal[first : first + width].count(False) <= allowed]
+            equal = [
+                0 <= start + index < len(words) and words[start + index] == word for index, word in enumerate(item)
+            ]
+            close = [
+                first for first in range(len(item) - width + 1) if equal[first : first + width].count(False) <= allowed
+            ]
             if close:
                 last = min(start + close[-1] + width, len(words)) - 1
                 found.add((item_id, max(start + close[0], 0), last, sum(equal), len(item)))

@@ -9,7 +9,7 @@ from tests.llm.support import assert_no_python, documents, in_order, odd_rows
 
 NOTICES = {
     "Licensed under the GNU General Public License, version 3.": ["gpl-3.0"],
-    "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": ["lgpl-2.1"],
+    "Lesser General Public License as published by the Free Software Foundation; either version 2.1": ["lgpl-2.1"],
     "GNU Affero General Public Licence": ["agpl"],
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],
     "Photo: CC BY-NC-SA 4.0, text: CC-BY": ["cc-by-nc-sa", "cc-by"],
@@ -46,7 +46,9 @@ def by_brute_force(text):
 
 def test_every_rule_starts_with_a_plain_keyword_and_none_is_listed_twice():
     assert len({rule.pattern for rule in RULES}) == len(RULES) > 200
-    assert all(re.fullmatch(r"\w+|©", rule.keyword) and rule.pattern[len(rule.keyword) + 1 :][:1] != "?" for rule in RULES)
+    assert all(
+        re.fullmatch(r"\w+|©", rule.keyword) and rule.pattern[len(rule.keyword) + 1 :][:1] != "?" for rule in RULES
+    )
 
 
 def test_hand_worked_notices(spark):
@@ -56,16 +58,20 @@ def test_hand_worked_notices(spark):
 
 
 def test_the_earlier_rule_wins_a_partial_overlap_or_a_tie_but_not_against_a_longer_match(spark):
-    rules = [Rule("first", "b c", 1), Rule("overlapping", "a b", 1), Rule("tied", "b [c]", 1), Rule("it's long", "x b c", 1)]
+    rules = [
+        Rule("first", "b c", 1), Rule("overlapping", "a b", 1), Rule("tied", "b [c]", 1), Rule("it's long", "x b c", 1)
+    ]
     scanned = scan_licenses(documents(spark, enumerate(["a b c", "a b", "x b c"])), rules, phrases={})
     assert labels_of(scanned) == [["first"], ["overlapping"], ["it's long"]]
 
 
 def test_the_scan_equals_brute_force(spark):
     rng = random.Random(1)
-    scraps = [" ".join(parts[start:]) for notice in NOTICES for parts in [notice.split()] for start in range(len(parts))]
+    scraps = [
+        " ".join(parts[start:]) for notice in NOTICES for parts in [notice.split()] for start in range(len(parts))
+    ]
     texts = [" ".join(rng.choice(scraps)[: rng.randint(5, 120)] for _ in range(12)) for _ in range(60)]
-    rows = [*enumerate([*texts, "cc by " * 200, "ALL RİGHTS RESERVED K"]), *odd_rows(rng)]
+    rows = [*enumerate([*texts, "cc by " * 200, "ALL RİGHTS RESERVED \u212a"]), *odd_rows(rng)]
     found = [
         (row.doc_id, row.n_words, list(map(tuple, row.phrases)), [one[2:] for one in row.detections])
         for row in scan_licenses(documents(spark, rows, ["phrases", "detections", "place"])).collect()

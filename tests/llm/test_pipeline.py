@@ -1,5 +1,6 @@
 """The pipeline on planted cases, and every query on sample and on empty tables. All texts are made up."""
 
+import hashlib
 import random
 import zlib
 
@@ -10,6 +11,7 @@ import pytest
 import corpus_pipeline
 from stallhouse.concurrency import for_each
 from stallhouse.llm import queries
+from stallhouse.llm.__main__ import main
 from stallhouse.scratch import stored
 from tests.llm.support import documents, edited, odd_rows, prose, words
 from tests.llm.test_tokens import plain_ids
@@ -34,9 +36,9 @@ COLUMNS = {
 }
 
 
-def write_tables(folder, labels=(), benchmark=()):
+def write_tables(folder, labels=(), benchmark=(), docs=()):
     schemas = {
-        "documents": ([], {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()}),
+        "documents": (docs, {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()}),
         "labels": (labels, {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
         "benchmark": (benchmark, {"item_id": pa.int64(), "text": pa.string()}),
     }
@@ -51,7 +53,9 @@ def test_each_stage_catches_its_planted_cases_and_leaves_the_rest_alone(spark, t
     clean = {number: prose(rng, rng.randint(60, 200)) for number in range(60)}
     junk = {number: "### ".join(words(rng, 80)) for number in range(60, 90)}
     passage, question, before, after = prose(rng, 60), prose(rng, 20), prose(rng, 90), prose(rng, 90)
-    planted = {100: clean[0].upper().lower(), 101: clean[1] + " extra", 104: f"{prose(rng, 70)} {edited(rng, question, 1)}"}
+    planted = {
+        100: clean[0].upper().lower(), 101: clean[1] + " extra", 104: f"{prose(rng, 70)} {edited(rng, question, 1)}"
+    }
     planted |= {102: f"{before}.{passage}", 103: f"{passage},{after}"}
     rows = [*clean.items(), *junk.items(), *planted.items(), *odd_rows(rng, 4000)]
     labels = [(number, int(number not in junk), 0) for number in [*range(20, 80), 9000, 9001, 9002, 9004]]
@@ -100,3 +104,20 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_sample_dir, query,
     assert scores.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in scores.doc_id]
     held_out = scores[scores.held_out].merge(pq.read_table(f"{large_sample_dir}/labels.parquet").to_pandas())
     assert (held_out.predicted == held_out[kind]).mean() > accuracy
+
+
+def test_the_command_saves_licence_findings_with_the_places_of_the_plain_phrases(spark, tmp_path):
+    folder = write_tables(tmp_path, docs=[(1, "All rights reserved? No: CC-BY-SA, or cc by."), (2, None)])
+    main(["license_findings", "--data", folder, "--save", str(tmp_path / "result")])
+    assert sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "result").to_pylist()) == [
+        (1, 10, 3, 0, 8, "cc-by,reserved", "cc-by,cc-by-sa,reserved", 0.9),
+        (2, 0, 0, None, None, "", "", 0.0),
+    ]
+
+
+def test_repeats_are_measured_in_bytes_even_through_the_middle_of_a_character(spark, tmp_path):
+    shared = "".join(random.Random(2).choices("abcdefgh", k=399))
+    folder = write_tables(tmp_path, docs=[(1, f"1{shared}é"), (2, f"{shared}è"), (3, None)])
+    expected = [(1, 402, 400, 1, b"1\xa9"), (2, 401, 400, 1, b"\xa8"), (3, 0, 0, 0, b"")]
+    found = sorted(map(tuple, queries.repeat_removal(spark, folder).collect()))
+    assert found == [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected]

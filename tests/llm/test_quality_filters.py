@@ -31,7 +31,7 @@ def statistics_by_brute_force(text):
 
 def test_statistics_equal_brute_force(spark):
     rng = random.Random(1)
-    pieces = ["a", "a", "b", "📦", "é#", "<|", " ", " ", " ", "\n", "\n", "\r\n", "\v", " ", "\x00"]
+    pieces = ["a", "a", "b", "📦", "é#", "<|", " ", " ", " ", "\n", "\n", "\r\n", "\v", "\u00a0", "\x00"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 80))) for _ in range(300)]
     rows = [*enumerate([*texts, "a a a", "a a a a", "ab c d a bc d", "do re " * 5000]), *odd_rows(rng)]
     counted = with_text_statistics(documents(spark, rows, ["n_words", "words"]))
@@ -53,7 +53,11 @@ def statistics(spark, rows):
 def test_planted_rules_are_recovered_from_noisy_labels(spark):
     rng = random.Random(2)
     rows = [
-        {"n_words": 200, "word_chars": 1000, **{name: rng.randrange(100) for name in ("n_symbols", "n_capitals", "n_digits")}}
+        {
+            "n_words": 200,
+            "word_chars": 1000,
+            **{name: rng.randrange(100) for name in ("n_symbols", "n_capitals", "n_digits")},
+        }
         for _ in range(6000)
     ]
     good = [not (row["n_symbols"] >= 85 or row["n_capitals"] >= 70 and row["n_digits"] < 30) for row in rows]
@@ -67,7 +71,10 @@ def test_planted_rules_are_recovered_from_noisy_labels(spark):
 
 def test_the_first_rule_that_fires_is_named_and_the_base_test_has_exact_edges(spark):
     rules = [Rule((Condition("words", True, 70),)), Rule((Condition("words", True, 60), Condition("words", False, 90)))]
-    rows = [{"n_words": count, "n_repeat_words": repeated} for count, repeated in ((49, 0), (50, 25), (50, 26), (60, 0), (70, 0))]
+    rows = [
+        {"n_words": count, "n_repeat_words": repeated}
+        for count, repeated in ((49, 0), (50, 25), (50, 26), (60, 0), (70, 0))
+    ]
     assert [row[-3:] for row in sorted(apply_rules(statistics(spark, rows), rules).collect())] == [
         (True, False, None),
         (False, True, None),
@@ -104,7 +111,9 @@ def test_the_classifier_generalises_also_when_trained_in_shards(spark, monkeypat
     docs = documents(spark, rows, ["score", "label", "vector"])
     known = labels(spark, [*enumerate(map(int, good[:400])), (9000, 1), (9005, 1), (9006, 1)])
     monkeypatch.setattr(quality_classifier, "_SHARD_BYTES", 200_000)
-    scores = with_quality_score(docs, train_quality_model(docs, known, max_examples=350)).select("doc_id", "score").collect()
+    scores = with_quality_score(
+        docs, train_quality_model(docs, known, max_examples=350)
+    ).select("doc_id", "score").collect()
     assert in_order(row[:1] for row in scores) == in_order(row[:1] for row in rows)
     assert all(0 <= score <= 1 for _, score in scores)
     assert np.mean([(dict(scores)[number] >= 0.5) == good[number] for number in range(400, 600)]) >= 0.98

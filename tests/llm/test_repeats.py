@@ -32,7 +32,9 @@ def test_removal_equals_brute_force_also_where_buckets_are_too_crowded_for_a_tas
     exact = "".join(rng.choices("abcdef", k=400))
     texts = [f"{prose(rng, rng.randint(0, 60))} {passage} {prose(rng, rng.randint(0, 60))}" for _ in range(25)]
     texts += [edited(rng, base, rng.randint(0, 3)) for _ in range(25)]
-    texts += [f"1{exact}2", f"3{exact}4", f"5{exact[1:]}6", exact[:399], exact[:399], "a" * 400, "b" * 401, "do re " * 900]
+    texts += [
+        f"1{exact}2", f"3{exact}4", f"5{exact[1:]}6", exact[:399], exact[:399], "a" * 400, "b" * 401, "do re " * 900
+    ]
     texts += [f"{prose(rng, 9)} {part} {prose(rng, 20)} {part}" for part in [prose(rng, 80)]]
     rows = [*enumerate(texts), *odd_rows(rng)]
     result = remove_repeats(documents(spark, rows, ["removed", "kept", "start", "bucket"]), max_variants=4)
@@ -57,7 +59,9 @@ def test_cutting_leaves_valid_text_and_the_other_columns(spark):
     passage = "0123456789abcdefghijklmnopqrstuvwxyz"
     rows = [(1, f"xé{passage}éx"), (2, f"yĩ{passage}èy"), (3, None), (4, passage)]
     cut = without_repeats(documents(spark, rows, ["removed"]), min_length=30)
-    assert sorted(map(tuple, cut.collect())) == [(1, "xééx", "extra"), (2, "yĩèy", "extra"), (3, None, "extra"), (4, "", "extra")]
+    assert sorted(map(tuple, cut.collect())) == [
+        (1, "xééx", "extra"), (2, "yĩèy", "extra"), (3, None, "extra"), (4, "", "extra")
+    ]
 
 
 @given(st.lists(st.text("ab", max_size=60), max_size=4), st.integers(1, 12))
@@ -86,6 +90,8 @@ def test_the_interval_scan_reports_exactly_the_maximal_repeats(sides):
     expected = {
         text: found
         for text, found in places.items()
-        if len(found) > max(1, *[counts[longer] for letter in (b"a", b"b") for longer in (letter + text, text + letter)])
+        if len(found) > max(
+            1, *[counts[longer] for letter in (b"a", b"b") for longer in (letter + text, text + letter)]
+        )
     }
     assert dict(maximal_repeats(tiles, 3)) == expected

@@ -21,7 +21,7 @@ from stallhouse.llm.tokenization import _safe_cuts, encoder_factory, tokenizer_f
 from tests.llm.support import documents, in_order, odd_rows, prose
 from tests.support import session_settings
 
-FRAGMENTS = [*" \n\t\r.,!#'aZ1é語📦\x00\x1f\x85  　", " ", " ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!#'aZ1é語📦\x00\x1f\x85\u00a0\u2003\u3000", " ", " ", "'s", "'ll", "the", "<|endoftext|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
