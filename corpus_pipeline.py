@@ -8,7 +8,7 @@ unique, all read texts whole, and no documents give no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.llm.decontamination import decontaminate
@@ -20,8 +20,8 @@ from stallhouse.llm.repeats import without_repeats
 from stallhouse.llm.tokenization import tokenizer_file
 from stallhouse.scratch import stored
 
-# Fifty short words with their spaces.
-MIN_REPEAT_BYTES = 250
+# A repeated passage is cut if it has this many bytes or this many words. The search starts at five bytes a word.
+PASSAGE_BYTES, PASSAGE_WORDS = 400, 50
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +32,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near copies. Texts without words are in no group and stay."""
+    """Keep the row with the smallest id of each group of near copies. Texts without words are in no group and stay."""
     return JaccardJoin(docs, width=5, percent=80).one_per_component()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and update ``n_chars``. No row goes, and a null text stays null."""
-    cut = without_repeats(docs, MIN_REPEAT_BYTES)
+
+    def is_passage(text: Column) -> Column:
+        return (F.octet_length(text) >= PASSAGE_BYTES) | (F.regexp_count(text, F.lit(r"\S+")) >= PASSAGE_WORDS)
+
+    cut = without_repeats(docs, min_length=5 * PASSAGE_WORDS, only_if=is_passage)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
