@@ -11,26 +11,35 @@ estimate holds if nothing else that decided who was contacted also foretold thei
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import chain, product
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallhouse.concurrency import for_each
-from stallhouse.functions.dates import week_start
-from stallhouse.functions.numbers import or_zero, ratio
+from stallhouse.functions.dates import seconds_between, week_start
+from stallhouse.functions.numbers import clip, or_zero, ratio
 from stallhouse.insights.queue import HORIZON_DAYS, WINDOW_WEEKS, with_tallies_around
 from stallhouse.learning.regression import effect_within_strata
+from stallhouse.models.marts import CALENDAR_START
+from stallhouse.models.partner_orders import order_sellers
 from stallhouse.models.wide import with_seller_state
+from stallhouse.operators.joins import skew_join
 from stallhouse.operators.rows import small_frame
 from stallhouse.scratch import materialize
+from stallhouse.sources.files import literal_path
+
+Outcomes = Mapping[str, tuple[str, str]]
 
 # Each outcome is one tally over another.
 OUTCOMES = {
     "late_delivery_rate": ("late_orders", "delivered_orders"),
     "low_review_rate": ("low_review_orders", "reviewed_orders"),
 }
+DISPATCH_OUTCOMES = {"dispatch_days": ("days_to_carrier", "shipments")}
+_LONGEST_DISPATCH_DAYS = 30
 # A record is mixed with this many average orders, so that a short one counts for little.
 _PRIOR_ORDERS = 20
 _SCHEMA = """
@@ -45,19 +54,42 @@ def contacts_on_first_queueing(standing: DataFrame) -> DataFrame:
     return standing.where("queued").groupBy("seller_id").agg(F.min("queue_date").alias("contact_date"))
 
 
+def logged_contacts(spark: SparkSession, path: str) -> DataFrame:
+    """The calls in a log that was kept by hand, without those that lack a seller or have no real date."""
+    calls = spark.read.parquet(literal_path(path)).select("seller_id", F.col("contact_date").cast("date"))
+    return calls.dropna().where(F.col("contact_date") >= CALENDAR_START)
+
+
+def with_dispatch(days: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add to each seller's days the ``shipments`` bought then and their ``days_to_carrier``, each between 0 and 30."""
+    taken = seconds_between("order_purchase_at", "order_delivered_carrier_at") / 86_400
+    timed = orders.where(taken.isNotNull()).select(
+        "order_id", F.to_date("order_purchase_at").alias("order_date"), taken.alias("taken")
+    )
+    shipped = skew_join(order_sellers(items), timed, "order_id").groupBy("seller_id", "order_date")
+    total = F.sum(clip("taken", 0, _LONGEST_DISPATCH_DAYS)).alias("days_to_carrier")
+    return days.join(shipped.agg(F.count("*").alias("shipments"), total), ["seller_id", "order_date"], "full")
+
+
 def contact_effects(
-    contacts: DataFrame, standing: DataFrame, days: DataFrame, sellers: DataFrame, confidence: float = 0.95
+    contacts: DataFrame,
+    standing: DataFrame,
+    days: DataFrame,
+    sellers: DataFrame,
+    outcomes: Outcomes = OUTCOMES,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """Per outcome and horizon: the contacted sellers' rate, what it would have been otherwise, and the difference.
 
     ``contacts`` has a ``seller_id`` and a ``contact_date``; a seller's first counts. A negative effect is an
     improvement. The estimate is null where no contacted seller has anyone to be compared with.
     """
-    records = [f"{span}_{outcome}" for span in ("recent", "lifetime") for outcome in OUTCOMES]
+    records = [f"{span}_{outcome}" for span in ("recent", "lifetime") for outcome in outcomes]
     # A very bad record foretells more than a straight line through milder ones, which would pass for an effect.
     squares = {f"{record}_squared": F.col(record) ** 2 for record in records}
     controls = ["log_orders", *records, *squares]
-    weeks = materialize(with_seller_state(_seller_weeks(contacts, standing, days), sellers)).withColumns(squares)
+    weeks = materialize(with_seller_state(_seller_weeks(contacts, standing, days, outcomes), sellers))
+    weeks = weeks.withColumns(squares)
     spread = NormalDist().inv_cdf((1 + confidence) / 2)
 
     def estimate(case: tuple[str, int]) -> tuple:
@@ -75,11 +107,11 @@ def contact_effects(
         value, error = effect.value, effect.standard_error
         return (*observed, rate - value, value, error, value - spread * error, value + spread * error)
 
-    estimates = for_each(weeks.sparkSession, product(OUTCOMES, HORIZON_DAYS), estimate)
+    estimates = for_each(weeks.sparkSession, product(outcomes, HORIZON_DAYS), estimate)
     return small_frame(weeks.sparkSession, estimates.values(), _SCHEMA)
 
 
-def _seller_weeks(contacts: DataFrame, standing: DataFrame, days: DataFrame) -> DataFrame:
+def _seller_weeks(contacts: DataFrame, standing: DataFrame, days: DataFrame, outcomes: Outcomes) -> DataFrame:
     """Each week in which a seller could first be contacted, with their record up to it and their service after it."""
     first_contacts = contacts.groupBy("seller_id").agg(F.min("contact_date").alias("contact_date"))
     monday, contact_week = F.col("queue_date"), week_start("contact_date")
@@ -91,15 +123,15 @@ def _seller_weeks(contacts: DataFrame, standing: DataFrame, days: DataFrame) ->
     )
 
     contacted = F.col("order_date") >= F.col("contact_date")
-    after_contact = {f"contacted_{whole}": F.when(contacted, F.col(whole)) for _, whole in OUTCOMES.values()}
+    after_contact = {f"contacted_{whole}": F.when(contacted, F.col(whole)) for _, whole in outcomes.values()}
     marked_days = days.join(first_contacts, "seller_id", "left").withColumns(after_contact)
     spans = {"recent": (-7 * WINDOW_WEEKS, -1), "lifetime": (Window.unboundedPreceding, -1)}
     spans |= {f"next_{horizon}": (0, horizon - 1) for horizon in HORIZON_DAYS}
-    tallied = with_tallies_around(candidates, marked_days, [*chain(*OUTCOMES.values()), *after_contact], spans)
-    [usual] = days.agg(*[or_zero(ratio(F.sum(part), F.sum(whole))) for part, whole in OUTCOMES.values()]).collect()
+    tallied = with_tallies_around(candidates, marked_days, [*chain(*outcomes.values()), *after_contact], spans)
+    [usual] = days.agg(*[or_zero(ratio(F.sum(part), F.sum(whole))) for part, whole in outcomes.values()]).collect()
 
     measures = []
-    for (outcome, (part, whole)), usual_rate in zip(OUTCOMES.items(), usual):
+    for (outcome, (part, whole)), usual_rate in zip(outcomes.items(), usual):
         for span in ("recent", "lifetime"):
             record = (F.col(span)[part] + _PRIOR_ORDERS * usual_rate) / (F.col(span)[whole] + _PRIOR_ORDERS)
             measures.append(record.alias(f"{span}_{outcome}"))

@@ -4,8 +4,9 @@ A delivery is expected to be late at the overall rate, times a factor for its se
 month and destination state. A factor is its late deliveries over its expected ones, each plus one so that thin evidence
 stays near 1. Sellers' and cells' factors depend on each other, and are improved in turn until they agree.
 
-Plain repetition slows down as counts grow, since raising all sellers and lowering all cells then changes almost nothing.
-So each pass solves that common scale exactly, and Anderson mixing of the last passes deals with what else is slow.
+Plain repetition slows down as counts grow, since raising all sellers and lowering all cells then changes almost
+nothing. So each pass solves that common scale exactly, and Anderson mixing of the last passes deals with what else is
+slow.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ def lateness_factors(counts: DataFrame, tolerance: float = 1e-10, max_passes: in
         return own.withColumn("factor", (1 + F.col("late")) / (1 + F.col("expected")))
 
     no_history = F.expr("CAST(array() AS array<double>)")
-    cells = counts.select(*_CELL).distinct().withColumns({"guess": F.lit(0.0), "results": no_history, "changes": no_history})
+    cells = counts.select(*_CELL).distinct().withColumns(
+        {"guess": F.lit(0.0), "results": no_history, "changes": no_history}
+    )
     remembered, last_error = 0, math.inf
     for _ in range(max_passes):
         sellers = against(cells.withColumn("factor", F.exp("guess")), _CELL, ["seller_id"])
@@ -60,14 +63,16 @@ def lateness_factors(counts: DataFrame, tolerance: float = 1e-10, max_passes: in
         if remembered > 1 and error > 2 * last_error:
             cells, remembered = cells.withColumn("guess", F.col("results")[0]), 0
             continue
-        blend = " + ".join(["0D", *[f"{weight!r}D * (results[{n}] - results[0])" for n, weight in enumerate(weights, 1)]])
+        blend = " + ".join(
+            ["0D", *[f"{weight!r}D * (results[{n}] - results[0])" for n, weight in enumerate(weights, 1)]]
+        )
         cells = improved.withColumn("guess", F.expr(f"results[0] + greatest(-2D, least(2D, {blend}))"))
         remembered, last_error = min(remembered + 1, _MEMORY), error
     raise RuntimeError("The lateness factors did not converge")
 
 
 def _log_scale(cells: DataFrame, seller_count: int, late: int) -> float:
-    """By how much to raise the sellers and lower the cells so that, as in the solution, both exceed 1 by the same total."""
+    """How far to raise the sellers and lower the cells so that, as in the solution, both exceed 1 by one total."""
     cell_count, of_cells, expected = cells.selectExpr("count(*)", "sum(factor)", "sum(exp(guess) * expected)").first()
     of_sellers, gap = seller_count + late - expected, seller_count - cell_count
     root = math.sqrt(gap * gap + 4 * of_sellers * of_cells)
@@ -83,4 +88,6 @@ def _mixing_weights(cells: DataFrame, remembered: int) -> tuple[float, list[floa
     gram = np.zeros((len(terms), len(terms)))
     gram[rows, columns] = gram[columns, rows] = sums
     norms = np.sqrt(np.diag(gram)[1:]) + 1e-100
-    return error, (np.linalg.lstsq(gram[1:, 1:] / np.outer(norms, norms), -gram[0, 1:] / norms, 1e-12)[0] / norms).tolist()
+    return error, (
+        np.linalg.lstsq(gram[1:, 1:] / np.outer(norms, norms), -gram[0, 1:] / norms, 1e-12)[0] / norms
+    ).tolist()

@@ -84,5 +84,20 @@ def intervention_causal_effect(spark: SparkSession, data_dir: str, contact_log:
     models = open_models(spark, data_dir)
     days = materialize(queue.seller_days(models.partner_order_performance))
     standing = queue.weekly_standing(days)
-    contacts = spark.read.parquet(contact_log) if contact_log else intervention.contacts_on_first_queueing(standing)
+    contacts = intervention.contacts_on_first_queueing(standing)
+    if contact_log:
+        contacts = intervention.logged_contacts(spark, contact_log)
     return intervention.contact_effects(contacts, standing, days, models.dim_sellers)
+
+
+def seller_call_effects(spark: SparkSession, data_dir: str, contact_log: str | None = None) -> DataFrame:
+    """What the calls that were really made did to dispatch time, lateness and low reviews.
+
+    The log is ``seller_contacts.parquet`` in the folder, unless another is given.
+    """
+    models = open_models(spark, data_dir)
+    contacts = intervention.logged_contacts(spark, contact_log or f"{data_dir}/seller_contacts.parquet")
+    days = materialize(queue.seller_days(models.partner_order_performance))
+    timed = materialize(intervention.with_dispatch(days, models.stg_order_items, models.current_orders))
+    outcomes = intervention.DISPATCH_OUTCOMES | intervention.OUTCOMES
+    return intervention.contact_effects(contacts, queue.weekly_standing(days), timed, models.dim_sellers, outcomes)

@@ -75,15 +75,18 @@ def _cliques(wedges: DataFrame) -> DataFrame:
 def _count_with_large_cliques(links: DataFrame, large: DataFrame) -> DataFrame:
     """Count a member's partners as the bits set in any of the bitmaps of its large cliques; no pair is ever formed.
 
-    Members of exactly the same large cliques are of one *kind* and reach the same others, so that is done once per kind.
-    A kind's members are numbered consecutively, which keeps the bitmaps' rows few and full.
+    Members of exactly the same large cliques are of one *kind* and reach the same others, so that is done once per
+    kind. A kind's members are numbered consecutively, which keeps the bitmaps' rows few and full.
     """
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "clique")).alias(f"half_{seed}") for seed in (0, 1)])
     kinds = large.groupBy("member").agg(fingerprint.alias("kind"))
     kinds = materialize(with_rank(kinds, "number", [F.asc("kind"), F.asc("member")]))
     members = materialize(skew_join(large.select("clique", "member"), kinds, "member"))
 
-    bits = [f"bit_or(IF(number DIV 64 % {len(_WORDS)} = {n}, 1L << INT(number % 64), 0L)) AS {w}" for n, w in enumerate(_WORDS)]
+    bits = [
+        f"bit_or(IF(number DIV 64 % {len(_WORDS)} = {n}, 1L << INT(number % 64), 0L)) AS {w}"
+        for n, w in enumerate(_WORDS)
+    ]
     bitmaps = members.groupBy("clique", F.expr(f"number DIV {64 * len(_WORDS)} AS row")).agg(*map(F.expr, bits))
     reached = skew_join(members.select("clique", "kind").distinct(), bitmaps, "clique").groupBy("kind", "row")
     reached = reached.agg(sum(F.bit_count(F.bit_or(word)) for word in _WORDS).alias("members"))

@@ -47,12 +47,14 @@ def broadcast_if_few(table: DataFrame, array: str | None = None, limit: int = 1_
 
 
 def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in ``wanted``, and a few others, without shuffling them. The key has one type on both sides.
+    """The rows whose key is in ``wanted``, and a few others, without a shuffle. Both keys must be of one type.
 
     Put before a join, this makes its shuffle as small as its result. The keys travel as a bitmap of their hashes, which
     has a fixed greatest size; past tens of millions of keys it only lets more rows through.
     """
-    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_WORD_BITS), F.expr(f"1L << INT(xxhash64({key}) & 63)")
+    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_WORD_BITS), F.expr(
+        f"1L << INT(xxhash64({key}) & 63)"
+    )
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
     return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")

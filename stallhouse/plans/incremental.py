@@ -1,7 +1,8 @@
 """Bringing stored models up to date after months were sent again, without rebuilding them.
 
 Only the orders whose rows differ between the old and the new months are recomputed. Only the raw and stored months that
-hold such orders are read, and only those that lose or gain one are rewritten. The result is what a full build would give.
+hold such orders are read, and only those that lose or gain one are rewritten. The result is what a full build would
+give.
 """
 
 from __future__ import annotations
@@ -72,7 +73,9 @@ def refresh(warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source]
         if not resuming:
             holding = index.months_holding(changed)
             old_orders = _of(warehouse.raw_table(ORDERS).read(holding), changed)
-            scope = _Scope({*holding, *replaced}, months_in(old_orders.select(stored_month("order_purchase_timestamp"))))
+            scope = _Scope(
+                {*holding, *replaced}, months_in(old_orders.select(stored_month("order_purchase_timestamp")))
+            )
     refusals = load_delivery(warehouse, delivery, sources)
     if extracts and not resuming:
         index.follow_load(replaced)
@@ -146,7 +149,9 @@ def _merge(warehouse: Warehouse, entry: JournalEntry, scope: _Scope) -> None:
         table = model_table(warehouse, name)
 
         def prepare() -> NewMonths:
-            return merge_orders(table.read(), changed, as_stored(name, recomputed[name]), table.read(scope.model_months))
+            return merge_orders(
+                table.read(), changed, as_stored(name, recomputed[name]), table.read(scope.model_months)
+            )
 
         return entry.swap_in(name, table, prepare)
 

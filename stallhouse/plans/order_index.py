@@ -33,7 +33,9 @@ class OrderIndex:
             self._table.replace(self._entries())
             self._table.tag(self._warehouse.latest_load_tag())
         wanted = orders.select(F.xxhash64("order_id").alias("order_hash"))
-        return months_in(skew_join(likely_matches(self._table.read(), wanted, "order_hash"), wanted, "order_hash", "semi"))
+        return months_in(
+            skew_join(likely_matches(self._table.read(), wanted, "order_hash"), wanted, "order_hash", "semi")
+        )
 
     def follow_load(self, months: Collection[str]) -> None:
         """Catch up with the one load since the last question, which replaced these months."""

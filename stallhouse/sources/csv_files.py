@@ -35,7 +35,9 @@ def csv_scan(
     records = with_column_once(record_scan(spark, paths, whole_file_bytes), "_fields", split_fields(text))
     header = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in schema.names)
     sound = F.when(F.col("is_first"), text.rlike(rf"\A{header}\z")).otherwise(is_well_quoted(text))
-    refusal = F.raise_error(F.concat(F.lit(f"No record of {', '.join(schema.names)} in "), FILE_PATH, F.lit(": "), text))
+    refusal = F.raise_error(
+        F.concat(F.lit(f"No record of {', '.join(schema.names)} in "), FILE_PATH, F.lit(": "), text)
+    )
     rows = records.where(F.when(sound & (F.size(fields) == len(schema)), ~F.col("is_first")).otherwise(refusal))
     values = [unquote(F.get(fields, index)).alias(name) for index, name in enumerate(schema.names)]
     return conform(rows.select(*values, FILE_PATH), schema)

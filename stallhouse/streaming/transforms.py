@@ -56,7 +56,7 @@ def with_running_counts(stream: DataFrame, key: Sequence[str], conditions: Mappi
 
 
 def _just_reached(name: str, count: int = 1) -> Column:
-    """Over a key's rows in a batch of ``with_running_counts``: whether this is the batch that brought it to ``count``."""
+    """Over a key's rows in a batch of ``with_running_counts``: whether this batch brought it to ``count``."""
     so_far = F.max(f"{name}_so_far")
     return (so_far >= count) & (so_far - F.sum(name) < count)
 

@@ -297,7 +297,9 @@ def test_planted_complaint_topics_are_found_and_every_worded_low_review_counts(s
     assert set(mix) == {"slow", "careless", "vague"}
     assert len(pd.read_parquet(tmp_path / "vocabulary")) == 8
     for seller_id, rows in mix.items():
-        main, low_reviews = max(rows, key=lambda row: row.topic_share), sum(row["seller_id"] == seller_id for row in items)
+        main, low_reviews = max(rows, key=lambda row: row.topic_share), sum(
+            row["seller_id"] == seller_id for row in items
+        )
         assert main.low_reviews == low_reviews
         assert sum(row.topic_share for row in rows) == pytest.approx(1)
         assert [row.topic_share for row in rows if row.topic is None] == [(seller_id != "careless") / low_reviews]
@@ -327,6 +329,12 @@ def test_the_stratified_regression_matches_one_with_explicit_intercepts(spark):
     assert effect_within_strata(frame, ["control"], ["assigned"], "unit") is None
 
 
+def test_the_logged_calls_make_sellers_hand_over_sooner(spark, large_sample_dir):
+    effects = queries.seller_call_effects(spark, large_sample_dir).collect()
+    assert len(effects) == 6
+    assert all(row.effect_high < 0 for row in effects if row.outcome == "dispatch_days")
+
+
 @pytest.mark.parametrize("cure", [0.0, 0.5])
 def test_the_contact_effect_is_recovered_where_before_and_after_misleads(spark, cure):
     # Made-up sellers with a steady late rate each. From their first week in the queue, a share ``cure`` of it is gone.

@@ -188,7 +188,10 @@ def test_seller_orders_take_five_shuffles_and_a_hot_order_is_still_split(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     items = spark.range(60_000).selectExpr(
-        "IF(id % 3 = 0, 'o1', STRING(id)) AS order_id", "STRING(id) AS seller_id", "1.00 AS price", "1.00 AS freight_value"
+        "IF(id % 3 = 0, 'o1', STRING(id)) AS order_id",
+        "STRING(id) AS seller_id",
+        "1.00 AS price",
+        "1.00 AS freight_value",
     )
     with session_settings(spark, tiny_thresholds):
         assert "skew=true" in executed_plan(partner_orders.from_staging(items, small.stg_orders, small.stg_reviews))

@@ -51,7 +51,9 @@ def test_only_a_table_that_was_counted_and_found_small_is_broadcast(spark):
 
 
 def test_likely_matches_keep_every_match_and_hardly_anything_else(spark):
-    rows, wanted = spark.range(100_000).selectExpr("STRING(id) AS key"), spark.range(0, 200_000, 50).selectExpr("STRING(id) AS key")
+    rows, wanted = spark.range(100_000).selectExpr(
+        "STRING(id) AS key"
+    ), spark.range(0, 200_000, 50).selectExpr("STRING(id) AS key")
     kept = {int(key) for (key,) in tuples(likely_matches(rows, wanted, "key"))}
     assert kept >= set(range(0, 100_000, 50))
     assert len(kept) < 2020
@@ -182,5 +184,7 @@ def test_huge_groups_that_overlap_unevenly_are_counted_without_pairs(spark):
     found = sharing_two_groups(small_frame(spark, rows, "member string, group string"))
     groups = belongs.astype(np.float32)
     reached = np.concatenate([(part @ groups.T > 1).sum(axis=1) for part in np.array_split(groups, 20)])
-    assert tuples(found.partner_counts) == [(f"{member:05d}", count - 1) for member, count in enumerate(reached) if count > 1]
+    assert tuples(found.partner_counts) == [
+        (f"{member:05d}", count - 1) for member, count in enumerate(reached) if count > 1
+    ]
     assert found.links.count() < 25 * size

@@ -117,7 +117,9 @@ def test_a_malformed_file_keeps_the_dashboard_until_a_retry_publishes(spark, tmp
     lines = enumerate((name, text) for name in landed for text in landed[name])
     records = [{"record_id": number, "file_name": name, "record_text": text} for number, (name, text) in lines]
     folder = write_tables(tmp_path, **small_marketplace(), landing_files=files, landing_records=records)
-    runs = {"history": ("published", 0, 1, 250), "reload": ("load_failed", 1, 1, 250), "retry": ("published", 0, 1, 400)}
+    runs = {
+        "history": ("published", 0, 1, 250), "reload": ("load_failed", 1, 1, 250), "retry": ("published", 0, 1, 400)
+    }
     expected = [(run, export, *outcome) for run, outcome in runs.items() for export in EXPORTS]
     assert tuples(queries.elt_reload_to_dashboard(spark, folder)) == expected
 

@@ -77,7 +77,9 @@ def records_by_the_rule(content):
 def test_records_end_by_one_rule_however_a_file_is_read(spark, tmp_path, whole_file_bytes):
     rng, expected = random.Random(1), []
     for number in range(25):
-        content = "".join(rng.choices(['"', "\n", "\r", "\r\n", "a", "é,", "\ufeff"], [number / 9, 3, 1, 2, 4, 2, 2], k=90))
+        content = "".join(
+            rng.choices(['"', "\n", "\r", "\r\n", "a", "é,", "\ufeff"], [number / 9, 3, 1, 2, 4, 2, 2], k=90)
+        )
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
         expected += [(f"{number}.csv", place == 0, text) for place, text in enumerate(records_by_the_rule(content))]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "5"}):
@@ -87,7 +89,9 @@ def test_records_end_by_one_rule_however_a_file_is_read(spark, tmp_path, whole_f
 
 def test_a_stray_quote_does_not_bring_the_rest_of_a_large_file_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
-    (tmp_path / "file.csv").write_text("".join(f'{line}\n' for line in ["id", '1"', *["2"] * 5000, '3"', "4", '"5', *["6"] * 5000]))
+    (tmp_path / "file.csv").write_text(
+        "".join(f'{line}\n' for line in ["id", '1"', *["2"] * 5000, '3"', "4", '"5', *["6"] * 5000])
+    )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert tuples(record_scan(spark, [str(tmp_path)]), "record_text") == [('"5',), ('1"',), ("4",), ("id",)]
 

@@ -72,7 +72,9 @@ def test_followup_horizons_start_on_the_monday_and_end_before_day_30(run):
 
 def test_the_watchlist_compares_two_spans_of_60_days_and_keeps_ties_at_the_top(run):
     today, sales = date(2018, 11, 1), Sales().add("tied", JANUARY, price=1200).add("small", JANUARY, price=600)
-    for days, times, late in ((0, 1, True), (-1, 4, False), (-60, 1, True), (-61, 4, False), (-120, 1, False), (-121, 1, True)):
+    for days, times, late in (
+        (0, 1, True), (-1, 4, False), (-60, 1, True), (-61, 4, False), (-120, 1, False), (-121, 1, True)
+    ):
         sales.add("top", after(today, days), times, late)
     found = run("strategic_partner_watchlist", **sales.tables, sellers=list(map(seller, ("top", "tied", "small"))))
     assert [(row[0], *row[4:]) for row in found] == [
@@ -122,7 +124,9 @@ def test_two_shared_orders_link_sellers_but_one_repeated_order_does_not(run):
 
 def test_the_pareto_curve_breaks_ties_by_id_and_puts_missing_revenue_last(run):
     sales = Sales().add("b", JANUARY, price=20).add("a", JANUARY, price=20).add("c", JANUARY, price=60)
-    assert run("partner_revenue_pareto", **sales.add("0", JANUARY, price=None).tables, sellers=list(map(seller, "abc0"))) == [
+    assert run(
+        "partner_revenue_pareto", **sales.add("0", JANUARY, price=None).tables, sellers=list(map(seller, "abc0"))
+    ) == [
         (1, "c", 60, 1, 60, 0.6),
         (2, "a", 20, 3, 80, 0.8),
         (3, "b", 20, 6, 100, 1.0),
@@ -167,9 +171,13 @@ def test_an_order_is_split_across_payment_types_and_a_zero_month_has_no_shares(r
 
 
 def test_a_cancelled_order_starts_no_cohort_and_months_are_calendar_months(run):
-    orders = [order("o1", "2018-01-31 23:59"), *[order("o2", "2018-02-01", customer_id="c2")] * 2, order("o3", "2018-02-09")]
+    orders = [
+        order("o1", "2018-01-31 23:59"), *[order("o2", "2018-02-01", customer_id="c2")] * 2, order("o3", "2018-02-09")
+    ]
     orders += [order("o4", "2017-06-01", customer_id="c3", order_status="canceled"), order("o5", customer_id="c3")]
-    customers = [{"customer_id": c, "customer_unique_id": person} for c, person in (("c1", "x"), ("c2", "x"), ("c3", "y"))]
+    customers = [
+        {"customer_id": c, "customer_unique_id": person} for c, person in (("c1", "x"), ("c2", "x"), ("c3", "y"))
+    ]
     assert run("customer_cohort_retention", orders=orders, customers=customers, order_items=[item("o2")]) == [
         (JANUARY, 0, 2, 2, 1.0, 2, 0),
         (JANUARY, 1, 2, 1, 0.5, 2, 100),
@@ -194,10 +202,14 @@ def test_a_route_takes_the_smallest_state_and_interpolates_its_quantiles(run):
 
 def test_the_backlog_starts_before_the_calendar_and_is_overdue_from_the_promised_day(run):
     orders = [order("ancient", "2015-01-01", None, None, order_status="shipped"), order("no_time", delivered=None)]
-    orders += [order("o1", "2018-01-05", "2018-01-07 08:00", "2018-01-06 23:00"), order("backwards", delivered="2018-01-04")]
+    orders += [
+        order("o1", "2018-01-05", "2018-01-07 08:00", "2018-01-06 23:00"), order("backwards", delivered="2018-01-04")
+    ]
     backlog = {day: counts for day, *counts in run("daily_order_backlog", orders=orders * 2)}
     assert backlog[date(2016, 1, 1)] == backlog[date(2018, 12, 31)] == [0, 0, 1, 0]
-    assert [backlog[date(2018, 1, day)] for day in (4, 5, 6, 7)] == [[0, 0, 1, 0], [1, 0, 2, 0], [0, 0, 2, 1], [0, 1, 1, 0]]
+    assert [backlog[date(2018, 1, day)] for day in (4, 5, 6, 7)] == [
+        [0, 0, 1, 0], [1, 0, 2, 0], [0, 0, 2, 1], [0, 1, 1, 0]
+    ]
 
 
 def test_a_term_counts_once_per_distinct_review_and_needs_five(run):
@@ -207,17 +219,24 @@ def test_a_term_counts_once_per_distinct_review_and_needs_five(run):
 
 
 def test_item_details_take_each_smallest_attribute_without_multiplying_rows(run):
-    customers = [{"customer_id": "c1", "customer_unique_id": u, "customer_state": state} for u, state in (("u1", "xz"), ("u2", "xa"))]
+    customers = [
+        {"customer_id": "c1", "customer_unique_id": u, "customer_state": state}
+        for u, state in (("u1", "xz"), ("u2", "xa"))
+    ]
     products = [{"product_id": "p1", "product_weight_g": weight} for weight in (None, 9, 7)]
     items = [item("o1"), item("o1", order_item_id=2, product_id="other")]
     found = run("item_details", orders=[order("o1")], order_items=items, customers=customers, products=products)
-    assert [row[-5:] for row in found] == [("unknown", 7, "unknown", "XA", "u1"), ("unknown", None, "unknown", "XA", "u1")]
+    assert [row[-5:] for row in found] == [
+        ("unknown", 7, "unknown", "XA", "u1"), ("unknown", None, "unknown", "XA", "u1")
+    ]
 
 
 def test_the_order_summary_takes_the_most_advanced_row_and_counts_no_fact_twice(run):
     found = run(
         "order_summary",
-        orders=[order("o1", delivered=None, order_status="shipped"), order("o1"), order("bare", order_status="canceled")],
+        orders=[
+            order("o1", delivered=None, order_status="shipped"), order("o1"), order("bare", order_status="canceled")
+        ],
         order_items=[item("o1"), item("o1"), item("o1", None, None)],
         payments=[payment("o1", 200), payment("o1", 30)],
         reviews=[review("r1", "o1", 1), review("r2", "o1", 4), review("r3", "o1", None)],
@@ -229,7 +248,13 @@ def test_the_order_summary_takes_the_most_advanced_row_and_counts_no_fact_twice(
 
 
 def test_the_calendar_grows_by_whole_years(run):
-    days = run("order_calendar", "date_day", "day_of_week", "order_rows", orders=[order("o1", "2015-06-07")] * 2 + [order("o2", None)])
+    days = run(
+        "order_calendar",
+        "date_day",
+        "day_of_week",
+        "order_rows",
+        orders=[order("o1", "2015-06-07")] * 2 + [order("o2", None)],
+    )
     assert (days[0][0], days[-1][0], len(days)) == (date(2015, 1, 1), date(2018, 12, 31), 1461)
     assert [day for day in days if day[2]] == [(date(2015, 6, 7), 0, 2)]
 
@@ -241,8 +266,12 @@ def test_a_reload_compares_typed_values_and_how_often_they_occur(run):
         "reload_change_report",
         orders=list(map(order, old)),
         payments=list(map(payment, old)),
-        landing_files=[{"file_name": "payments_2018-01.csv", "header_line": PAYMENTS.header, "landed_at": "2018-11-02"}],
-        landing_records=[{"record_id": n, "file_name": "payments_2018-01.csv", "record_text": text} for n, text in enumerate(lines)],
+        landing_files=[
+            {"file_name": "payments_2018-01.csv", "header_line": PAYMENTS.header, "landed_at": "2018-11-02"}
+        ],
+        landing_records=[
+            {"record_id": n, "file_name": "payments_2018-01.csv", "record_text": text} for n, text in enumerate(lines)
+        ],
     ) == [("payments", "2018-01", 3, 5, 1, 1, 1, 1)]
 
 
@@ -275,8 +304,15 @@ def test_timeline_rules_are_strict_and_a_row_can_break_several(run):
 
 
 def test_revenue_is_traced_through_every_join_that_drops_or_multiplies_it(run):
-    items = [item("o1", price=1, product_id=None), item("no_order", price=2), item("twice", price=4), item("o1", "stranger", 16)]
-    assert run("revenue_by_layer", orders=[order("o1"), *[order("twice")] * 2], order_items=items, sellers=[seller("s1")] * 3) == [
+    items = [
+        item("o1", price=1, product_id=None),
+        item("no_order", price=2),
+        item("twice", price=4),
+        item("o1", "stranger", 16),
+    ]
+    assert run(
+        "revenue_by_layer", orders=[order("o1"), *[order("twice")] * 2], order_items=items, sellers=[seller("s1")] * 3
+    ) == [
         ("fact_order_items", 3, 24, 2, 4),
         ("partner_kpi_summary", 3, 24, 0, 0),
         ("partner_monthly_performance", 6, 24, 16, 16),
