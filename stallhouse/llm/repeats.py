@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stallhouse.llm.batches import batch_rows, flat_bytes, long_batches, run_starts, text_slices
-from stallhouse.llm.expressions import TEXT_KEY, positions, whole_text, with_text_key
+from stallhouse.llm.expressions import TEXT_KEY, let, positions, whole_text, with_text_key
 from stallhouse.llm.suffix_array import Tile, cut_tiles, maximal_repeats
 from stallhouse.operators.joins import skew_join
 from stallhouse.scratch import stored
