@@ -13,7 +13,7 @@ from stallhouse.landing.selection import BAD_RECORDS, is_header, vet_files, with
 from stallhouse.landing.validation import is_bad_record, validate_records
 from stallhouse.operators.joins import skew_join
 from stallhouse.operators.rows import small_frame, union_all
-from stallhouse.scratch import materialize, stored
+from stallhouse.scratch import materialize, spooled
 from stallhouse.sources.csv_records import FILE_PATH, MAX_RECORD_BYTES, file_stamp, record_scan
 from stallhouse.sources.files import Entry, FileStore, literal_path
 from stallhouse.sources.schemas import ALL_SOURCES, TEXT, Source, columns
@@ -61,7 +61,7 @@ class LandingZone:
         records = validate_records(self.records(files[row.file_name] for row in listed.where(wanted).collect()))
         of_part = {"good_header": is_header(F.col("record_text")), "file_stamp": F.col("file_stamp")}
         records = records.withColumns({name: F.when(is_first, value) for name, value in of_part.items()})
-        records = stored(records, "landed-records", "table_name")
+        records = spooled(records, "landed-records", "table_name")
         findings = (
             union_all([listed.select("file_name"), records])
             .groupBy("file_name")

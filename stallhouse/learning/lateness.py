@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import skew_join
-from stallhouse.scratch import materialize, stored
+from stallhouse.scratch import materialize, spooled
 
 _CELL = ["order_month", "customer_state"]
 _MAX_PASSES = 1000
@@ -34,7 +34,7 @@ def adjusted_lateness(seller_orders: DataFrame, tolerance: float = 1e-10) -> Dat
 
 def lateness_factors(counts: DataFrame, tolerance: float = 1e-10, max_passes: int = _MAX_PASSES) -> DataFrame:
     """The same from the ``deliveries`` and ``late`` ones of each seller and cell. Only sums are ever collected."""
-    counts = stored(counts, "lateness-counts")
+    counts = spooled(counts, "lateness-counts")
     totals = ["count(DISTINCT seller_id)", "ifnull(sum(late), 0)", "ifnull(sum(late) / sum(deliveries), 0)"]
     seller_count, late, late_rate = counts.selectExpr(*totals).first()
 

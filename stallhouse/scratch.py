@@ -6,20 +6,13 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.sources.files import FileStore, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
-_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,30 +42,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each enclosed query when it ends, not at some later garbage collection.
-
-    Of several threads, the last to leave restores the session's own setting.
-    """
-    with _cleanup_lock:
-        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _cleanup_lock:
-            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
-
-
-def stored(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+def spooled(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``frame`` as Parquet to the shared folder and read it back.
 
     Unlike a checkpoint it is computed only once, takes a fraction of the room, and lets later steps read single
-    columns. A chain of such steps needs the shuffle space of its largest one.
+    columns.
     """
-    spark = frame.sparkSession
-    path = f"{new_folder(spark, purpose)}/rows"
-    with releasing_shuffles(spark):
-        frame.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(literal_path(path))
+    path = f"{new_folder(frame.sparkSession, purpose)}/rows"
+    frame.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import broadcast_if_few, skew_join
-from stallhouse.scratch import stored
+from stallhouse.scratch import spooled
 from stallhouse.sources.files import literal_path
 
 FILE_PATH = "_file_path"
@@ -69,7 +69,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     record began. Spark may cut a file differently each time, so the lines are stored first.
     """
     place = {"block": F.col("_metadata.file_block_start"), "line": F.monotonically_increasing_id()}
-    lines = stored(lines.withColumns({**place, "turns": _open_quotes()}).drop("_metadata"), "csv-lines")
+    lines = spooled(lines.withColumns({**place, "turns": _open_quotes()}).drop("_metadata"), "csv-lines")
     blocks = lines.groupBy(FILE_PATH, "block").agg(
         F.sum("turns").alias("block_turns"),
         F.min("line").alias("first_line"),
@@ -79,7 +79,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     blocks = blocks.withColumn("inside", F.zeroifnull(F.sum("block_turns").over(earlier)) % 2)
     blocks = blocks.withColumn("began_in", F.max(F.expr("IF(inside = 0 OR closes_early, block, NULL)")).over(earlier))
 
-    lines = lines.join(broadcast_if_few(stored(blocks, "csv-blocks")), [FILE_PATH, "block"])
+    lines = lines.join(broadcast_if_few(spooled(blocks, "csv-blocks")), [FILE_PATH, "block"])
     lines = lines.withColumn("is_first", F.expr("block = 0 AND line = first_line"))
     plain = F.expr("inside = 0 AND block_turns = 0")
     return lines.where(plain).select(*_FILE, "is_first", "text").union(_glued(lines.where(~plain)))

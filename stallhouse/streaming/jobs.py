@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from stallhouse.models.partner_orders import order_sellers
-from stallhouse.scratch import stored
+from stallhouse.scratch import spooled
 from stallhouse.streaming import transforms
 from stallhouse.streaming.inbox import LANDING_RECORDS, Inbox
 from stallhouse.streaming.sinks import AppendSink, LogSink, RoutingSink, Sink, TotalsSink, UpsertSink
@@ -32,7 +32,7 @@ def order_review_join(inbox: Inbox, folder: str) -> Sink:
 def partner_monthly_upsert(inbox: Inbox, folder: str) -> Sink:
     """Keep each seller's monthly sales current."""
     items = transforms.counted_items(inbox.stream("order_items"))
-    months = stored(transforms.order_months(inbox.fixed.stg_orders), "order-months")
+    months = spooled(transforms.order_months(inbox.fixed.stg_orders), "order-months")
     increments = partial(transforms.seller_month_increments, months=months)
     return TotalsSink(items, folder, ["seller_id", "order_month"], increments)
 
@@ -45,7 +45,7 @@ def payment_alerts(inbox: Inbox, folder: str) -> Sink:
 def review_score_windows(inbox: Inbox, folder: str) -> Sink:
     """Keep each seller's review scores over sliding four-week windows current."""
     answers = transforms.counted_answers(inbox.stream("reviews"))
-    sellers = stored(order_sellers(inbox.fixed.stg_order_items), "order-sellers")
+    sellers = spooled(order_sellers(inbox.fixed.stg_order_items), "order-sellers")
     increments = partial(transforms.score_window_increments, sellers=sellers)
     return TotalsSink(answers, folder, ["seller_id", "window_start"], increments, transforms.score_windows)
 
