@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallhouse.llm.batches import list_column
+from stallhouse.llm.storage import releasing_shuffles
 from stallhouse.llm.tokenization import encoder_factory
 from stallhouse.operators.joins import broadcast_if_few
-from stallhouse.scratch import releasing_shuffles
 from stallhouse.sources.files import literal_path
 
 _TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
