@@ -17,6 +17,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
+        # Tests run much code once each, and Hadoop starts a process for every local file that it makes.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+            "-Djdk.lang.Process.launchMechanism=vfork"
+        ),
         # Clocks here skipped midnight in 2017, which exposes any result that depends on the time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -26,15 +31,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def every_checkpoint_has_a_plan_that_scales(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def every_checkpoint_has_a_plan_that_scales():
     checkpoint = DataFrame.checkpoint
 
     def checked(frame, *args):
         support.assert_plan_scales(frame)
         return checkpoint(frame, *args)
 
-    monkeypatch.setattr(DataFrame, "checkpoint", checked)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked)
+        yield
 
 
 def _sample_tables(scale):
