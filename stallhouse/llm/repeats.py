@@ -31,6 +31,7 @@ _VARIANT = ("bucket", "variant")
 _TILE = [*TEXT_KEY, "copies", *_VARIANT, "start", "length", "anchor", "run"]
 _PIECE = [*_VARIANT, "piece_start", "piece_end", "piece_high", "piece_low"]
 _NARROWING = 16
+_SEGMENT_WINDOWS = 1 << 19
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, max_variants: int = 1024) -> DataFrame:
@@ -142,7 +143,8 @@ def _search(texts: DataFrame, window: int, choices: int, max_variants: int, merg
     If ``merged``, only what the repeats cover is wanted, and each run of tiles gives one row at most.
     """
     schema = ", ".join(f"{name} long" for name in _TILE)
-    tiles = stored(texts.mapInArrow(partial(_tiles, window=window, choices=choices), schema), "tiles")
+    cut = partial(_tiles, window=window, choices=choices)
+    tiles = stored(_segments(texts, window).mapInArrow(cut, schema), "tiles")
     copies = F.sum(F.col("copies") * F.col("run")).alias("copies")
     buckets = tiles.groupBy("bucket").agg(copies, (F.min("variant") != F.max("variant")).alias("varied"))
     shared = stored(skew_join(tiles, buckets.where("copies > 1").drop("copies"), "bucket"), "shared-tiles")
@@ -163,6 +165,13 @@ def _search(texts: DataFrame, window: int, choices: int, max_variants: int, merg
     return found.select(*TEXT_KEY, start.alias("start"), end.alias("end"), *([] if merged else _PIECE[-2:]))
 
 
+def _segments(texts: DataFrame, window: int) -> DataFrame:
+    """Parts of a bounded length that overlap so that each window lies in exactly one, from its ``origin`` on."""
+    origins = F.sequence(F.lit(0), F.greatest(F.length("text") - window, F.lit(0)), F.lit(_SEGMENT_WINDOWS))
+    segment = F.substring("text", F.col("origin") + 1, _SEGMENT_WINDOWS + window - 1)
+    return texts.withColumn("origin", F.explode(origins)).withColumn("text", segment)
+
+
 def _with_tile_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
     tile = F.struct(*_VARIANT, "anchor", "copies", "sample.start", "length")
     wanted = variants.groupBy(*[f"sample.{name}" for name in TEXT_KEY]).agg(F.collect_list(tile).alias("wanted"))
@@ -193,7 +202,7 @@ def _scan_buckets(variants: DataFrame, window: int, choices: int, max_variants:
 
 
 def _tiles(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 1 << 21):
+    for batch in text_slices(batches):
         data, offsets = flat_bytes(batch["text"])
         texts, starts, ends, anchors = cut_tiles(data, offsets, window, choices)
         raw = data.tobytes()
@@ -202,7 +211,7 @@ def _tiles(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iter
         runs = np.diff(firsts, append=len(texts))
         texts, starts, ends, anchors = texts[firsts], starts[firsts], ends[firsts], anchors[firsts]
         buckets = _hash_spans(raw, anchors, anchors + window - choices + 1)
-        places = [starts - offsets[texts], ends - starts, anchors - starts, runs]
+        places = [starts - offsets[texts] + batch["origin"].to_numpy()[texts], ends - starts, anchors - starts, runs]
         of_text = batch.select([*TEXT_KEY, "copies"]).take(texts).columns
         yield pa.record_batch([*of_text, buckets, variants[firsts], *places], _TILE)
 

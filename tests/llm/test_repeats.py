@@ -26,7 +26,8 @@ def by_brute_force(rows, length):
         yield doc_id, spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
-def test_removal_equals_brute_force_also_where_buckets_are_too_crowded_for_a_task(spark):
+def test_removal_equals_brute_force_also_where_buckets_are_too_crowded_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr("stallhouse.llm.repeats._SEGMENT_WINDOWS", 700)
     rng = random.Random(1)
     passage, base = prose(rng, 90), prose(rng, 250)
     exact = "".join(rng.choices("abcdef", k=400))
