@@ -9,7 +9,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.models import marts, partner_orders, partners, staging, wide
-from stallhouse.scratch import materialize
+from stallhouse.scratch import spooled
 from stallhouse.sources import schemas
 from stallhouse.sources.exports import RawTables, flat_exports
 from stallhouse.sources.tables import MONTH, Table
@@ -90,16 +90,16 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def mark_stored(self, name: str) -> None:
-        """Read a model from the warehouse from now on, after it was written or changed there."""
+    def mark_stored(self, name: str, rows: DataFrame) -> None:
+        """From now on, read a model as the ``rows`` that were just written to the warehouse."""
         self.stored.add(name)
-        vars(self).pop(name, None)
+        setattr(self, name, rows)
 
     def reusing(self, *names: str) -> Models:
         """Compute the named models once, in the given order, for a job that reads them several times."""
         for name in names:
             if name not in self.stored:
-                setattr(self, name, materialize(self[name]))
+                setattr(self, name, spooled(self[name], name))
         return self
 
     @cached_property

@@ -32,7 +32,7 @@ class FileStore:
     """The Hadoop file systems of a session. Only names pass through here, never data."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _open(self, path: str):
@@ -53,13 +53,13 @@ class FileStore:
         system, location = self._open(folder)
         return sorted(map(_entry, system.listStatus(location))) if system.exists(location) else []
 
-    def any_data_file(self, folder: str) -> str | None:
-        """The path of one of a folder's part files, without going through them all."""
+    def any_entry(self, folder: str, prefix: str) -> str | None:
+        """The path of something in a folder whose name starts with ``prefix``, without going through them all."""
         system, location = self._open(folder)
         listing = system.listStatusIterator(location) if system.exists(location) else None
         while listing is not None and listing.hasNext():
             path = listing.next().getPath()
-            if path.getName().startswith("part-"):
+            if path.getName().startswith(prefix):
                 return path.toString()
         return None
 

@@ -75,7 +75,7 @@ class Table:
             _replacing(rows).parquet(self.path)
             return self.read()
         self._write_by_month(rows, "static")
-        if not self.months():
+        if not self._store.any_entry(self.path, f"{MONTH}="):
             # Without any file, later readers could not tell the table's columns.
             self._empty_month(NO_MONTH, rows)
         return self.read()
@@ -86,11 +86,11 @@ class Table:
         Spark's dynamic overwrite only replaces the months that occur in the rows. A month that got no new files has
         no rows any more, and is emptied.
         """
-        old_files = {month: self._store.any_data_file(self._folder(month)) for month in months}
+        old_files = {month: self._store.any_entry(self._folder(month), "part-") for month in months}
         self._write_by_month(rows, "dynamic" if keep_others else "static")
         for month, old_file in old_files.items():
             left_in_place = old_file is not None and self._store.exists(old_file)
-            if left_in_place or self._store.any_data_file(self._folder(month)) is None:
+            if left_in_place or self._store.any_entry(self._folder(month), "part-") is None:
                 self._empty_month(month, rows)
 
     def _folder(self, month: str) -> str:
