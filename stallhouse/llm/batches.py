@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def slice_bounds(values: pa.Array, max_bytes: int = 1 << 19) -> list[slice]:
@@ -72,8 +74,18 @@ def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*[column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns])
 
 
-def long_batches(rows: Iterable[tuple], names: list[str], size: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """Batches of 64-bit integer columns from a stream of tuples."""
-    rows = iter(rows)
-    while chunk := [row for _, row in zip(range(size), rows)]:
-        yield pa.record_batch(list(np.array(chunk, np.int64).T.copy()), names)
+def long_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` long" for name in names)
+
+
+def map_to_longs(
+    frame: DataFrame, rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], names: list[str]
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields tuples of 64-bit integers."""
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = rows_of(batches)
+        while chunk := list(islice(rows, 50_000)):
+            yield pa.record_batch(list(np.array(chunk, np.int64).T.copy()), names)
+
+    return frame.mapInArrow(in_batches, long_schema(names))

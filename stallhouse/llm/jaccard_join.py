@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.llm.batches import batch_rows, long_batches
+from stallhouse.llm.batches import batch_rows, map_to_longs
 from stallhouse.llm.expressions import TEXT_KEY, positions, whole_text, with_text_key
 from stallhouse.llm.shingles import SET_KEY, own_shingles, set_signatures, shingle_arrays
 from stallhouse.llm.storage import stored
@@ -84,7 +85,7 @@ class JaccardJoin:
 
         Unlike the components, this grows with the square of a group of near copies.
         """
-        percent, names = self._percent, ["node", "other", "overlap", "union"]
+        percent = self._percent
 
         def all_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for left, right in _part_pairs(batches):
@@ -93,9 +94,7 @@ class JaccardJoin:
                     if row < column or left.nodes[0] != right.nodes[0]:
                         yield left.nodes[row], right.nodes[column], overlaps[row, column], unions[row, column]
 
-        found = self._candidates(within_families=True).mapInArrow(
-            lambda batches: long_batches(all_links(batches), names), ", ".join(f"`{name}` long" for name in names)
-        )
+        found = map_to_longs(self._candidates(within_families=True), all_links, ["node", "other", "overlap", "union"])
         for end in ("node", "other"):
             found = skew_join(found, self._nodes.select("node", "first").toDF(end, f"first_{end}"), end)
         return found.select(
@@ -137,16 +136,15 @@ class JaccardJoin:
 
     def _with_leader_shingles(self, rows: DataFrame) -> DataFrame:
         leaders = self._ordered.select("node", "size", "shared").toDF("leader", "leader_size", "leader_shingles")
-        return skew_join(rows, leaders, "leader")
+        # Near copies compress so well that their file size would mislead Spark into broadcasting them.
+        return skew_join(rows, leaders.hint("merge"), "leader")
 
     def _families(self, part_size: int) -> DataFrame:
         """Each set as a difference from its leader. An odd ``family`` is that of the sets linked with the leader."""
         overlap = (F.size("shared") - F.size("added")).cast("long")
         similar = 100 * overlap >= self._percent * (F.col("size") + F.col("leader_size") - overlap)
-        members = self._with_leader_shingles(self._ordered).withColumn(
-            "added", F.array_except("shared", "leader_shingles")
-        )
-        members = members.select(
+        members = self._with_leader_shingles(self._ordered)
+        members = members.withColumn("added", F.array_except("shared", "leader_shingles")).select(
             (2 * F.col("leader") + (similar | (F.col("node") == F.col("leader"))).cast("int")).alias("family"),
             "node",
             "size",
@@ -172,10 +170,8 @@ class JaccardJoin:
         own = F.pmod(F.xxhash64("family", "size"), "segments")
         cell = (F.least(own, "other") * F.col("segments") + F.greatest(own, "other")).alias("cell")
         cells = entries.select("shingle", cell, "size", "position", "family", "parts").repartition("shingle", "cell")
-        percent = self._percent
-        pairs = cells.sortWithinPartitions("shingle", "cell", "size", "position").mapInArrow(
-            lambda batches: long_batches(_probe_lists(batches, percent), _PAIR), ", ".join(f"{n} long" for n in _PAIR)
-        )
+        cells = cells.sortWithinPartitions("shingle", "cell", "size", "position")
+        pairs = map_to_longs(cells, partial(_probe_lists, percent=self._percent), _PAIR)
         unsettled = self._members.where(F.col("several") & ((F.col("family") % 2 == 0) | within_families))
         return pairs.union(unsettled.select("family", "parts", "family", "parts")).distinct()
 
@@ -187,6 +183,7 @@ class JaccardJoin:
         parts = self._members.groupBy("family", part).agg(members).withColumn("leader", F.shiftright("family", 1))
         content = F.struct("family", "leader_shingles", "members").alias("left")
         parts = stored(self._with_leader_shingles(parts).select("family", "part", content), "family-parts")
+        parts = parts.hint("merge")
 
         pairs = pairs.repartition("family", "other_family", "part")
         pairs = pairs.withColumn("other_part", F.explode(positions(F.col("other_parts"))))
@@ -196,10 +193,8 @@ class JaccardJoin:
 
     def _with_first_of_component(self, rows: DataFrame) -> DataFrame:
         """Add the ``first`` document of the component to rows that name a set."""
-        percent = self._percent
-        edges = self._candidates(within_families=False).mapInArrow(
-            lambda batches: long_batches(_spanning_links(batches, percent), ["a", "b"]), "a long, b long"
-        )
+        candidates = self._candidates(within_families=False)
+        edges = map_to_longs(candidates, partial(_spanning_links, percent=self._percent), ["hub", "other"])
         components = connected_components(stored(edges, "set-links")).withColumnRenamed("node", "hub")
         hub = F.when(F.col("family") % 2 == 1, F.shiftright("family", 1)).otherwise(F.col("node"))
         placed = skew_join(self._members.select("node", hub.alias("hub")), components, "hub", "left")

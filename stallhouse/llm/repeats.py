@@ -9,7 +9,7 @@ divides it; once the anchor is the whole window no bucket has two variants, so n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,16 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stallhouse.llm.batches import batch_rows, flat_bytes, long_batches, run_starts, text_slices
+from stallhouse.llm.batches import batch_rows, flat_bytes, long_schema, map_to_longs, run_starts, text_slices
 from stallhouse.llm.expressions import TEXT_KEY, let, positions, whole_text, with_text_key
 from stallhouse.llm.storage import stored
-from stallhouse.llm.suffix_array import Tile, cut_tiles, maximal_repeats
+from stallhouse.llm.suffix_array import Tile, agreeing_span, cut_tiles, maximal_repeats
 from stallhouse.operators.joins import skew_join
 
 _VARIANT = ("bucket", "variant")
 # A row stands for ``run`` identical tiles in a row, as periodic text has them.
 _TILE = [*TEXT_KEY, "copies", *_VARIANT, "start", "length", "anchor", "run"]
-_PIECE = [*_VARIANT, "piece_start", "piece_end", "piece_high", "piece_low"]
+_PIECE_KEY = ("piece_high", "piece_low")
+_PIECE = [*_VARIANT, "piece_start", "piece_end", *_PIECE_KEY]
 _NARROWING = 16
 _SEGMENT_WINDOWS = 1 << 19
 
@@ -78,30 +79,54 @@ def without_repeats(
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 400, max_variants: int = 1024) -> DataFrame:
-    """Every occurrence (``doc_id``, ``start``, ``length``) of every repeat, under its ``group_id``.
+    """Maximal repeats of at least ``min_length`` bytes: a row with ``doc_id``, ``start`` and ``length`` per occurrence.
 
-    A group lists all places where its string stands. Pieces that neighbouring buckets found at the same places are
-    glued together, so a group reaches as far as its occurrences agree, with one exception: it may stop early inside a
-    more frequent repeat, which is a group of its own. Together the groups cover what ``remove_repeats`` removes.
+    A ``group_id`` has all places where its string stands, and no longer string stands at all of them. Together the
+    groups cover what ``remove_repeats`` removes. A maximal repeat is left out only if each of its tiles also occurs
+    somewhere else, so that more frequent groups cover it wholly.
     """
-    pieces = stored(_find_pieces(docs, min_length, max_variants, merged=False), "repeat-pieces")
-    piece = ["piece_high", "piece_low"]
-    firsts = pieces.groupBy(*piece).agg(F.min(F.struct(*TEXT_KEY, "start", "end")).alias("first"))
-    shifted = skew_join(pieces, firsts, piece).withColumn("shift", F.col("start") - F.col("first.start"))
-    places = F.sum(F.xxhash64(*TEXT_KEY, "shift").cast("decimal(38,0)")).alias("places")
-    patterns = stored(shifted.groupBy(*piece, "first.start", "first.end").agg(places), "repeat-patterns")
+    pieces = stored(_find_pieces(docs, min_length, max_variants, merged=False).distinct(), "repeat-pieces")
+    firsts = pieces.groupBy(*_PIECE_KEY).agg(F.min(F.struct(*TEXT_KEY, "start", "end")).alias("first"))
+    shifted = skew_join(pieces, firsts, _PIECE_KEY).select(
+        *_PIECE_KEY, *TEXT_KEY, "first", (F.col("start") - F.col("first.start")).alias("shift")
+    )
 
-    one_piece_each = patterns.groupBy("places").agg(F.min(F.struct(*piece)).alias("one")).select("places", "one.*")
-    groups = _merged(patterns, ["places"]).join(one_piece_each, "places")
-    occurrences = skew_join(shifted.select(*piece, *TEXT_KEY, "shift").distinct(), groups, piece)
-    return skew_join(with_text_key(docs).select("doc_id", *TEXT_KEY), occurrences, TEXT_KEY).select(
-        F.xxhash64("places", "start").alias("group_id"),
+    # Pieces that neighbouring buckets found at the same places are glued together.
+    places = F.sum(F.xxhash64(*TEXT_KEY, "shift").cast("decimal(38,0)")).alias("places")
+    patterns = stored(shifted.groupBy(*_PIECE_KEY, "first.start", "first.end").agg(places), "repeat-patterns")
+    one_piece = patterns.groupBy("places").agg(F.min(F.struct(*_PIECE_KEY)).alias("one")).select("places", "one.*")
+    glued = _merged(patterns, ["places"]).join(one_piece, "places")
+    occurrences = stored(skew_join(shifted, glued, _PIECE_KEY), "repeat-occurrences")
+
+    extended = skew_join(shifted, _full_extents(occurrences, docs), _PIECE_KEY)
+    return skew_join(with_text_key(docs).select("doc_id", *TEXT_KEY), extended, TEXT_KEY).select(
+        F.xxhash64(*_PIECE_KEY, "low").alias("group_id"),
         "doc_id",
-        (F.col("start") + F.col("shift")).alias("start"),
-        (F.col("end") - F.col("start")).alias("length"),
+        (F.col("low") + F.col("shift")).alias("start"),
+        (F.col("high") - F.col("low")).alias("length"),
     )
 
 
+def _full_extents(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
+    """How far, from ``low`` to ``high`` around the first, all occurrences of each group agree.
+
+    Gluing stops where a group runs into a more frequent repeat, though its own occurrences go on agreeing.
+    """
+    texts = with_text_key(docs).select(*TEXT_KEY, F.col("text").cast("binary")).dropDuplicates(list(TEXT_KEY))
+    first_key, group = [f"first{name}" for name in TEXT_KEY], [*_PIECE_KEY, "start"]
+    by_texts = occurrences.groupBy(*TEXT_KEY, *[F.col("first")[name].alias(f"first{name}") for name in TEXT_KEY])
+    pairs = skew_join(by_texts.agg(F.collect_list(F.array(*group, "end", "shift")).alias("spans")), texts, TEXT_KEY)
+    pairs = skew_join(pairs, texts.toDF(*first_key, "first_text"), first_key).select("first_text", "text", "spans")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, ...]]:
+        for first_text, text, spans in batch_rows(batches):
+            for *piece, start, end, shift in spans:
+                yield *piece, start, *agreeing_span(first_text, text, int(start), int(end), int(shift))
+
+    extents = map_to_longs(pairs, compare, [*group, "low", "high"]).groupBy(*group)
+    return extents.agg(F.max("low").alias("low"), F.min("high").alias("high")).drop("start").distinct()
+
+
 def _with_repeated_spans(docs: DataFrame, min_length: int, max_variants: int, name: str) -> DataFrame:
     spans = _merged(_find_pieces(docs, min_length, max_variants, merged=True).distinct(), TEXT_KEY)
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
@@ -110,7 +135,7 @@ def _with_repeated_spans(docs: DataFrame, min_length: int, max_variants: int, na
     return marked.drop(*TEXT_KEY).withColumn(name, F.coalesce(name, F.array()))
 
 
-def _merged(spans: DataFrame, by: list[str] | tuple[str, ...]) -> DataFrame:
+def _merged(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join spans that overlap or touch. Each group lies within one text."""
     in_order = Window.partitionBy(*by).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -142,9 +167,8 @@ def _search(texts: DataFrame, window: int, choices: int, max_variants: int, merg
 
     If ``merged``, only what the repeats cover is wanted, and each run of tiles gives one row at most.
     """
-    schema = ", ".join(f"{name} long" for name in _TILE)
     cut = partial(_tiles, window=window, choices=choices)
-    tiles = stored(_segments(texts, window).mapInArrow(cut, schema), "tiles")
+    tiles = stored(_segments(texts, window).mapInArrow(cut, long_schema(_TILE)), "tiles")
     copies = F.sum(F.col("copies") * F.col("run")).alias("copies")
     buckets = tiles.groupBy("bucket").agg(copies, (F.min("variant") != F.max("variant")).alias("varied"))
     shared = stored(skew_join(tiles, buckets.where("copies > 1").drop("copies"), "bucket"), "shared-tiles")
@@ -162,7 +186,7 @@ def _search(texts: DataFrame, window: int, choices: int, max_variants: int, merg
     if not merged:
         found = found.withColumn("start", F.explode(F.sequence("start", last_start, step))).withColumn("run", F.lit(1))
     start, end = F.col("start") + F.col("piece_start"), last_start + F.col("piece_end")
-    return found.select(*TEXT_KEY, start.alias("start"), end.alias("end"), *([] if merged else _PIECE[-2:]))
+    return found.select(*TEXT_KEY, start.alias("start"), end.alias("end"), *([] if merged else _PIECE_KEY))
 
 
 def _segments(texts: DataFrame, window: int) -> DataFrame:
@@ -186,8 +210,7 @@ def _scan_buckets(variants: DataFrame, window: int, choices: int, max_variants:
 
     def scan(tiles: DataFrame) -> DataFrame:
         in_buckets = tiles.select("bucket", *Tile._fields).repartition("bucket").sortWithinPartitions("bucket")
-        schema = ", ".join(f"{name} long" for name in _PIECE)
-        return in_buckets.mapInArrow(lambda batches: long_batches(_pieces(batches, window, merged), _PIECE), schema)
+        return map_to_longs(in_buckets, partial(_pieces, min_length=window, merged=merged), _PIECE)
 
     if crowded.isEmpty():
         return scan(variants)

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from stallhouse.llm.batches import binary_column, flat_bytes, list_column, offsets_of, run_starts, text_slices
+from stallhouse.llm.batches import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    long_schema,
+    offsets_of,
+    run_starts,
+    text_slices,
+)
 from stallhouse.llm.expressions import TEXT_KEY, with_text_key
 from stallhouse.llm.words import split_words, window_hashes
 
@@ -53,7 +61,7 @@ def set_signatures(docs: DataFrame, width: int, share: float) -> DataFrame:
 
     names = ["doc_id", *TEXT_KEY, *SET_KEY, "size", "probed"]
     keyed = with_text_key(docs).select(F.col("doc_id").cast("long"), *TEXT_KEY, "text")
-    return keyed.mapInArrow(sign, ", ".join(f"{name} long" for name in names))
+    return keyed.mapInArrow(sign, long_schema(names))
 
 
 def shingle_arrays(texts: DataFrame, width: int) -> DataFrame:

@@ -12,6 +12,7 @@ from stallhouse.llm.batches import eight_byte_windows, run_starts
 from stallhouse.llm.words import GOLDEN
 
 _BLOCK = 1 << 16
+_STRIDE = 1024
 
 
 class Tile(NamedTuple):
@@ -106,6 +107,19 @@ def _possible_starts(tiles: Sequence[Tile], min_length: int) -> Iterator[_Suffix
                 yield _Suffix(tile.text[start:], tile.text[:start][-1:], tile.variant, start)
 
 
+def agreeing_span(first: bytes, second: bytes, start: int, end: int, shift: int) -> tuple[int, int]:
+    """Widen a span of ``first`` for as long as ``second`` has the same bytes ``shift`` further on."""
+    left = right = _STRIDE
+    while right == _STRIDE:
+        right = _common_prefix(first[end : end + _STRIDE], second[end + shift : end + shift + _STRIDE])
+        end += right
+    while left == _STRIDE:
+        reach = start - min(_STRIDE, start, start + shift)
+        left = _common_prefix(first[reach:start][::-1], second[reach + shift : start + shift][::-1])
+        start -= left
+    return start, end
+
+
 def _common_prefix(first: bytes, second: bytes) -> int:
     length = min(len(first), len(second))
     difference = int.from_bytes(first[:length], "big") ^ int.from_bytes(second[:length], "big")

@@ -48,9 +48,8 @@ def count_tokens(
                 raise ValueError(f"{file} has {length} bytes, which is no whole number of {width}-byte ids")
             system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
             with system.open_input_file(path) as source:
-                ids = np.frombuffer(
-                    source.read_at(min(block_tokens * width, length - first * width), first * width), dtype
-                )
+                data = source.read_at(min(block_tokens * width, length - first * width), first * width)
+            ids = np.frombuffer(data, dtype)
             ends = first + 1 + np.flatnonzero(ids == separator)
             unterminated = (first + len(ids)) * width == length and bool(ids[-1] != separator)
             if unterminated:
@@ -58,9 +57,8 @@ def count_tokens(
             columns = [[file], [first], list_column(ends, np.array([0, len(ends)])), [unterminated]]
             yield pa.record_batch(columns, [*_BLOCK, "ends", "unterminated"])
 
-    found = stored(
-        blocks.mapInArrow(search, "file string, block long, ends array<long>, unterminated boolean"), "blocks"
-    )
+    schema = "file string, block long, ends array<long>, unterminated boolean"
+    found = stored(blocks.mapInArrow(search, schema), "separators")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select(
         *_BLOCK,

@@ -53,9 +53,7 @@ def test_each_stage_catches_its_planted_cases_and_leaves_the_rest_alone(spark, t
     clean = {number: prose(rng, rng.randint(60, 200)) for number in range(60)}
     junk = {number: "### ".join(words(rng, 80)) for number in range(60, 90)}
     passage, question, before, after = prose(rng, 60), prose(rng, 20), prose(rng, 90), prose(rng, 90)
-    planted = {
-        100: clean[0].upper().lower(), 101: clean[1] + " extra", 104: f"{prose(rng, 70)} {edited(rng, question, 1)}"
-    }
+    planted = {100: clean[0], 101: clean[1] + " extra", 104: f"{prose(rng, 70)} {edited(rng, question, 1)}"}
     planted |= {102: f"{before}.{passage}", 103: f"{passage},{after}"}
     rows = [*clean.items(), *junk.items(), *planted.items(), *odd_rows(rng, 4000)]
     labels = [(number, int(number not in junk), 0) for number in [*range(20, 80), 9000, 9001, 9002, 9004]]

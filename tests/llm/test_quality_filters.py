@@ -111,9 +111,8 @@ def test_the_classifier_generalises_also_when_trained_in_shards(spark, monkeypat
     docs = documents(spark, rows, ["score", "label", "vector"])
     known = labels(spark, [*enumerate(map(int, good[:400])), (9000, 1), (9005, 1), (9006, 1)])
     monkeypatch.setattr(quality_classifier, "_SHARD_BYTES", 200_000)
-    scores = with_quality_score(
-        docs, train_quality_model(docs, known, max_examples=350)
-    ).select("doc_id", "score").collect()
+    model = train_quality_model(docs, known, max_examples=350)
+    scores = with_quality_score(docs, model).select("doc_id", "score").collect()
     assert in_order(row[:1] for row in scores) == in_order(row[:1] for row in rows)
     assert all(0 <= score <= 1 for _, score in scores)
     assert np.mean([(dict(scores)[number] >= 0.5) == good[number] for number in range(400, 600)]) >= 0.98

@@ -1,6 +1,7 @@
 """The suffix-array search against a count of every window."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -56,6 +57,25 @@ def test_a_group_has_all_occurrences_of_a_repeat_at_its_full_length(spark):
     ]
 
 
+def test_every_group_is_a_maximal_repeat_and_together_they_cover_what_is_removed(spark):
+    rng = random.Random(3)
+    blocks = [prose(rng, rng.randint(2, 200)) for _ in range(6)] + ["ab" * 40]
+    rows = [(number, "".join(rng.choices(blocks, k=4))) for number in range(12)]
+    texts, covered = [text.encode() for _, text in rows], defaultdict(set)
+    found = sorted(repeat_groups(documents(spark, rows), min_length=30).collect())
+    for _, group in groupby(found, lambda row: row.group_id):
+        places, (length,) = map(set, zip(*[((row.doc_id, row.start), row.length) for row in group]))
+        [repeat] = {texts[number][start : start + length] for number, start in places}
+        pattern = re.compile(b"(?=%s)" % re.escape(repeat))
+        assert places == {(n, match.start()) for n, text in enumerate(texts) for match in pattern.finditer(text)}
+        assert len({texts[number][:start][-1:] or number for number, start in places}) > 1
+        assert len({texts[number][start + length :][:1] or number for number, start in places}) > 1
+        for number, start in places:
+            covered[number].update(range(start, start + length))
+    for number, spans, _ in by_brute_force(rows, 30):
+        assert covered[number] == {byte for span in spans for byte in range(*span)}
+
+
 def test_cutting_leaves_valid_text_and_the_other_columns(spark):
     passage = "0123456789abcdefghijklmnopqrstuvwxyz"
     rows = [(1, f"xé{passage}éx"), (2, f"yĩ{passage}èy"), (3, None), (4, passage)]
@@ -86,13 +106,9 @@ def test_the_interval_scan_reports_exactly_the_maximal_repeats(sides):
         for start in range(tile.anchor + 1):
             for end in range(max(tile.anchor + 1, start + 3), len(tile.text) + 1):
                 places[tile.text[start:end]].add((tile.variant, start))
-    extended = [[letter + text, text + letter] for text in places for letter in (b"a", b"b")]
-    counts = {text: len(places.get(text, ())) for pair in extended for text in pair}
-    expected = {
-        text: found
-        for text, found in places.items()
-        if len(found) > max(
-            1, *[counts[longer] for letter in (b"a", b"b") for longer in (letter + text, text + letter)]
-        )
-    }
-    assert dict(maximal_repeats(tiles, 3)) == expected
+
+    def is_maximal(text):
+        extensions = [longer for letter in (b"a", b"b") for longer in (letter + text, text + letter)]
+        return len(places[text]) > max(1, *[len(places.get(longer, ())) for longer in extensions])
+
+    assert dict(maximal_repeats(tiles, 3)) == {text: found for text, found in places.items() if is_maximal(text)}

@@ -34,9 +34,8 @@ def model(spark, corpus):
 
 def test_held_out_texts_are_told_apart_even_by_word_order(spark, corpus, model):
     rows, toxic = corpus
-    scores = with_toxicity_score(
-        documents(spark, rows, ["score", "log_ratio"]), model
-    ).select("doc_id", "score").collect()
+    docs = documents(spark, rows, ["score", "log_ratio"])
+    scores = with_toxicity_score(docs, model).select("doc_id", "score").collect()
     assert in_order(row[:1] for row in scores) == in_order(row[:1] for row in rows)
     assert all(0 <= score <= 1 for _, score in scores)
     scores = dict(scores)
