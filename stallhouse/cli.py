@@ -61,9 +61,7 @@ _OPTIONS = {
     "--snapshots": {"help": "folder of the snapshot files, if they land apart from the monthly ones"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--quarantine": {"required": True, "help": "folder for the kept and the quarantined rows"},
-    "--set-aside": {
-        "help": "a quarantine folder: build from the rows that would pass the checks, and keep the rest there"
-    },
+    "--set-aside": {"help": "a quarantine folder for the rows that would fail the checks; the rest are published"},
     "--output": {"required": True, "help": "folder to write to"},
     "--data": {"required": True, "help": "a warehouse, or a folder of flat exports"},
     "--source": {"choices": _SOURCE_CHOICES, "default": "all", "help": "what to load"},

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import skew_join
-from stallhouse.scratch import materialize, spooled
+from stallhouse.scratch import spooled
 
 _CELL = ["order_month", "customer_state"]
 _MAX_PASSES = 1000
@@ -45,15 +45,14 @@ def lateness_factors(counts: DataFrame, tolerance: float = 1e-10, max_passes: in
         return own.withColumn("factor", (1 + F.col("late")) / (1 + F.col("expected")))
 
     no_history = F.expr("CAST(array() AS array<double>)")
-    cells = counts.select(*_CELL).distinct().withColumns(
-        {"guess": F.lit(0.0), "results": no_history, "changes": no_history}
-    )
+    start = {"guess": F.lit(0.0), "results": no_history, "changes": no_history}
+    cells = counts.select(*_CELL).distinct().withColumns(start)
     remembered, last_error = 0, math.inf
     for _ in range(max_passes):
         sellers = against(cells.withColumn("factor", F.exp("guess")), _CELL, ["seller_id"])
         if last_error < tolerance or not late:
             return sellers.selectExpr("seller_id", "deliveries", "late AS late_deliveries", "factor AS lateness_factor")
-        improved = materialize(against(sellers, ["seller_id"], _CELL).join(cells, _CELL))
+        improved = spooled(against(sellers, ["seller_id"], _CELL).join(cells, _CELL), "lateness-cells")
         result = F.ln("factor") - _log_scale(improved, seller_count, late)
         newest = {"results": result, "changes": result - F.col("guess")}
         history = {name: F.array_prepend(F.slice(name, 1, remembered), value) for name, value in newest.items()}
@@ -63,10 +62,9 @@ def lateness_factors(counts: DataFrame, tolerance: float = 1e-10, max_passes: in
         if remembered > 1 and error > 2 * last_error:
             cells, remembered = cells.withColumn("guess", F.col("results")[0]), 0
             continue
-        blend = " + ".join(
-            ["0D", *[f"{weight!r}D * (results[{n}] - results[0])" for n, weight in enumerate(weights, 1)]]
-        )
-        cells = improved.withColumn("guess", F.expr(f"results[0] + greatest(-2D, least(2D, {blend}))"))
+        results = F.col("results")
+        blend = sum((weight * (results[n] - results[0]) for n, weight in enumerate(weights, 1)), F.lit(0.0))
+        cells = improved.withColumn("guess", results[0] + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), blend)))
         remembered, last_error = min(remembered + 1, _MEMORY), error
     raise RuntimeError("The lateness factors did not converge")
 
@@ -88,6 +86,5 @@ def _mixing_weights(cells: DataFrame, remembered: int) -> tuple[float, list[floa
     gram = np.zeros((len(terms), len(terms)))
     gram[rows, columns] = gram[columns, rows] = sums
     norms = np.sqrt(np.diag(gram)[1:]) + 1e-100
-    return error, (
-        np.linalg.lstsq(gram[1:, 1:] / np.outer(norms, norms), -gram[0, 1:] / norms, 1e-12)[0] / norms
-    ).tolist()
+    scaled_weights, *_ = np.linalg.lstsq(gram[1:, 1:] / np.outer(norms, norms), -gram[0, 1:] / norms, rcond=1e-12)
+    return error, (scaled_weights / norms).tolist()

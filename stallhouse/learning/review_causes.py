@@ -102,9 +102,8 @@ def complaint_topics(
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("low_reviews", *weights)]
     per_order = union_all(tallies).groupBy("order_id").agg(*sums)
     per_seller = skew_join(order_sellers(items), per_order, "order_id").groupBy("seller_id").agg(*sums)
-    return per_seller.select(
-        "seller_id", "low_reviews", F.posexplode(F.array(*weights)).alias("place", "weight")
-    ).select(
+    per_topic = per_seller.select("seller_id", "low_reviews", F.posexplode(F.array(*weights)).alias("place", "weight"))
+    return per_topic.select(
         "seller_id",
         F.nullif(F.col("place") - 1, F.lit(-1)).alias("topic"),
         F.lit([None, *top_terms])[F.col("place")].cast("string").alias("top_terms"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import skew_join
-from stallhouse.scratch import materialize
+from stallhouse.scratch import spooled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     first, second = links.columns
     edges = links.where(F.col(first) != F.col(second))
     oriented = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = materialize(oriented.distinct())
+    edges = spooled(oriented.distinct(), "edges")
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = spooled(_small_star(_large_star(edges)), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -52,9 +52,14 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Put before a join, this makes its shuffle as small as its result. The keys travel as a bitmap of their hashes, which
     has a fixed greatest size; past tens of millions of keys it only lets more rows through.
     """
-    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_WORD_BITS), F.expr(
-        f"1L << INT(xxhash64({key}) & 63)"
-    )
+    word = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_WORD_BITS)
+    bit = F.expr(f"1L << INT(xxhash64({key}) & 63)")
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
     return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the values in a stored frame of one column. Hardly any other row is shuffled."""
+    [key] = keys.columns
+    return skew_join(likely_matches(rows, keys, key), keys, key, "left_semi")

@@ -19,7 +19,7 @@ from stallhouse.landing.load import load_delivery
 from stallhouse.landing.zone import LandingZone
 from stallhouse.models import partners
 from stallhouse.models.catalog import STORED_MODELS, Models, model_table
-from stallhouse.operators.joins import likely_matches, skew_join
+from stallhouse.operators.joins import matching, skew_join
 from stallhouse.operators.rows import union_all
 from stallhouse.plans.build import as_stored, materialize_models, stored_month
 from stallhouse.plans.journal import Journal, JournalEntry, NewMonths
@@ -72,10 +72,9 @@ def refresh(warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source]
         changed = journal.add(changed_orders(warehouse, extracts))
         if not resuming:
             holding = index.months_holding(changed)
-            old_orders = _of(warehouse.raw_table(ORDERS).read(holding), changed)
-            scope = _Scope(
-                {*holding, *replaced}, months_in(old_orders.select(stored_month("order_purchase_timestamp")))
-            )
+            old_orders = matching(warehouse.raw_table(ORDERS).read(holding), changed)
+            bought_in = months_in(old_orders.select(stored_month("order_purchase_timestamp")))
+            scope = _Scope({*holding, *replaced}, bought_in)
     refusals = load_delivery(warehouse, delivery, sources)
     if extracts and not resuming:
         index.follow_load(replaced)
@@ -108,7 +107,7 @@ def merge_orders(stored: DataFrame, changed: DataFrame, recomputed: DataFrame, h
     ``held_in`` is a part of ``stored`` that is known to hold all rows of the changed orders.
     """
     recomputed = materialize(recomputed)
-    months = months_in(_of(held_in, changed), recomputed)
+    months = months_in(matching(held_in, changed), recomputed)
     unchanged = skew_join(stored.where(F.col(MONTH).isin(months)), changed, "order_id", "left_anti")
     return recomputed.unionByName(unchanged), months
 
@@ -123,25 +122,20 @@ def merge_seller_months(stored: DataFrame, recomputed: DataFrame, months: Sequen
     both = stored.where(replaced).select(*recomputed.columns).union(recomputed)
     sellers = materialize(both.groupBy(*both.columns).count().where("count = 1").select("seller_id").distinct())
 
-    others = _of(stored.where(~replaced), sellers).withColumnRenamed("previous_month_revenue", "_previous")
-    repaired = materialize(partners.with_growth(union_all([others, _of(recomputed, sellers)])))
+    others = matching(stored.where(~replaced), sellers).withColumnRenamed("previous_month_revenue", "_previous")
+    repaired = materialize(partners.with_growth(union_all([others, matching(recomputed, sellers)])))
     outdated = repaired.where(~F.col("previous_month_revenue").eqNullSafe(F.col("_previous")))
     months = sorted({*months, *months_in(outdated)})
     untouched = skew_join(stored.where(F.col(MONTH).isin(months)), sellers, "seller_id", "left_anti")
     return repaired.where(F.col(MONTH).isin(months)).select(*stored.columns).unionByName(untouched), months
 
 
-def _of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the values in a frame of one column. Hardly any other row is shuffled."""
-    [key] = keys.columns
-    return skew_join(likely_matches(rows, keys, key), keys, key, "left_semi")
-
-
 def _merge(warehouse: Warehouse, entry: JournalEntry, scope: _Scope) -> None:
     models, changed = Models.of(warehouse), entry.changed_orders.read()
 
     def rows_of_changed_orders(source: Source) -> DataFrame:
-        return materialize(_of(warehouse.raw_table(source).read(scope.raw_months), changed).select(*source.columns))
+        rows = warehouse.raw_table(source).read(scope.raw_months)
+        return materialize(matching(rows, changed).select(*source.columns))
 
     recomputed = Models(warehouse.spark, for_each(warehouse.spark, MONTHLY_SOURCES, rows_of_changed_orders).get)
 
@@ -149,9 +143,8 @@ def _merge(warehouse: Warehouse, entry: JournalEntry, scope: _Scope) -> None:
         table = model_table(warehouse, name)
 
         def prepare() -> NewMonths:
-            return merge_orders(
-                table.read(), changed, as_stored(name, recomputed[name]), table.read(scope.model_months)
-            )
+            new_rows = as_stored(name, recomputed[name])
+            return merge_orders(table.read(), changed, new_rows, held_in=table.read(scope.model_months))
 
         return entry.swap_in(name, table, prepare)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from stallhouse.operators.joins import likely_matches, skew_join
+from stallhouse.operators.joins import matching
 from stallhouse.operators.rows import union_all
 from stallhouse.sources.schemas import MONTHLY_SOURCES, TEXT, columns
 from stallhouse.sources.tables import MONTH, Table, months_in
@@ -33,9 +33,7 @@ class OrderIndex:
             self._table.replace(self._entries())
             self._table.tag(self._warehouse.latest_load_tag())
         wanted = orders.select(F.xxhash64("order_id").alias("order_hash"))
-        return months_in(
-            skew_join(likely_matches(self._table.read(), wanted, "order_hash"), wanted, "order_hash", "semi")
-        )
+        return months_in(matching(self._table.read(), wanted))
 
     def follow_load(self, months: Collection[str]) -> None:
         """Catch up with the one load since the last question, which replaced these months."""

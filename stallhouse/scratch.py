@@ -46,7 +46,7 @@ def spooled(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``frame`` as Parquet to the shared folder and read it back.
 
     Unlike a checkpoint it is computed only once, takes a fraction of the room, and lets later steps read single
-    columns.
+    columns. It also has a true size, where a checkpoint keeps an estimate that every pass of a loop with joins squares.
     """
     path = f"{new_folder(frame.sparkSession, purpose)}/rows"
     frame.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")

@@ -88,11 +88,10 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 def _glued(lines: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(FILE_PATH, "block").orderBy("line")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lines = lines.withColumn("starts", (F.col("inside") + F.sum("turns").over(so_far) - F.col("turns")) % 2 == 0)
     begun = F.count_if("starts").over(so_far)
-    to_come = F.count_if("starts").over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ) - begun
+    to_come = F.count_if("starts").over(whole_block) - begun
     # Counted from its block's end, a record that runs on is number 0, which later blocks know without asking.
     home = {"home": F.when(begun > 0, F.col("block")).otherwise(F.col("began_in"))}
     lines = lines.withColumns({**home, "from_end": F.when(begun > 0, to_come).otherwise(0)})

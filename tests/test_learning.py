@@ -297,9 +297,8 @@ def test_planted_complaint_topics_are_found_and_every_worded_low_review_counts(s
     assert set(mix) == {"slow", "careless", "vague"}
     assert len(pd.read_parquet(tmp_path / "vocabulary")) == 8
     for seller_id, rows in mix.items():
-        main, low_reviews = max(rows, key=lambda row: row.topic_share), sum(
-            row["seller_id"] == seller_id for row in items
-        )
+        main = max(rows, key=lambda row: row.topic_share)
+        low_reviews = sum(row["seller_id"] == seller_id for row in items)
         assert main.low_reviews == low_reviews
         assert sum(row.topic_share for row in rows) == pytest.approx(1)
         assert [row.topic_share for row in rows if row.topic is None] == [(seller_id != "careless") / low_reviews]

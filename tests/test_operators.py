@@ -51,9 +51,8 @@ def test_only_a_table_that_was_counted_and_found_small_is_broadcast(spark):
 
 
 def test_likely_matches_keep_every_match_and_hardly_anything_else(spark):
-    rows, wanted = spark.range(100_000).selectExpr(
-        "STRING(id) AS key"
-    ), spark.range(0, 200_000, 50).selectExpr("STRING(id) AS key")
+    rows = spark.range(100_000).selectExpr("STRING(id) AS key")
+    wanted = spark.range(0, 200_000, 50).selectExpr("STRING(id) AS key")
     kept = {int(key) for (key,) in tuples(likely_matches(rows, wanted, "key"))}
     assert kept >= set(range(0, 100_000, 50))
     assert len(kept) < 2020
