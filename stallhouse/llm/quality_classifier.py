@@ -61,16 +61,6 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
-def _seen_before(keys: np.ndarray) -> np.ndarray:
-    """Whether a hash, without its lowest 28 bits, occurs at an earlier position."""
-    position_bits = np.uint64(max(28, len(keys).bit_length()))
-    ranked = np.sort(keys >> position_bits << position_bits | np.arange(len(keys), dtype=np.uint64))
-    later = ranked[1:][ranked[1:] >> position_bits == ranked[:-1] >> position_bits]
-    seen = np.zeros(len(keys), bool)
-    seen[later - (later >> position_bits << position_bits)] = True
-    return seen
-
-
 def _features(words: Words) -> list[np.ndarray]:
     """Four features per word: the unigram and the bigram that end in it, as spelt and as shapes.
 
@@ -79,7 +69,7 @@ def _features(words: Words) -> list[np.ndarray]:
     """
     before = words.previous(words.hashes)
     bigrams = before * GOLDEN + words.hashes + np.uint64(1)
-    repeats = 2 * _seen_before(mix(bigrams + words.owners().astype(np.uint64))) + (before == words.hashes)
+    repeats = 2 * ~words.is_first(bigrams) + (before == words.hashes)
     outer = _BYTE_KIND[words.data[words.starts]] << np.uint64(8) | _BYTE_KIND[words.data[words.ends - 1]]
     size = np.minimum((words.ends - words.starts + 1) // 3, 7)
     shapes = mix(outer << np.uint64(8) | (4 * size + repeats).astype(np.uint64))

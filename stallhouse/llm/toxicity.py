@@ -6,8 +6,11 @@ Each class ``c`` interpolates its own bigram and continuation counts with contin
     P_c(w)     = (types_c(. w) - D) / types_c(. .) + backoff_c    * P_shared(w)
 
 A class keeps its own count of an expression only if the difference between the classes passes the Bayesian information
-criterion. The mass of all other expressions, rare or simply neutral, joins the discounts and goes to the shared level,
+criterion. The mass of all other expressions, rare or simply neutral, joins the discounts and makes up the shared level,
 where it speaks for neither class. Words are hashed, so the model has a fixed size however many labels it learns from.
+
+Repetition is no evidence. An expression counts once per text, in learning and in scoring, and near copies of a labelled
+text share the weight of one; otherwise every phrase of a much-copied toxic text would pass for toxic.
 """
 
 from __future__ import annotations
@@ -15,16 +18,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.llm.batches import run_starts, slice_bounds, text_slices
+from stallhouse.llm.batches import list_column, run_starts, slice_bounds, text_slices
 from stallhouse.llm.labels import agreed_labels
 from stallhouse.llm.storage import releasing_shuffles, stored
-from stallhouse.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from stallhouse.llm.words import NOT_ALPHANUMERIC, Words, mix, split_words, window_hashes
 from stallhouse.operators.joins import broadcast_if_few, skew_join
 
 WORD_BITS = 21
@@ -34,6 +38,7 @@ _TEXT_START = 0
 _ANY_CONTEXT = _VOCABULARY
 _CLASSES = ("ordinary", "toxic")
 _RATIO_STEPS = 10_000
+_MIN_HASHES = 4
 
 
 @dataclass(frozen=True)
@@ -57,10 +62,11 @@ class ToxicityModel:
         return result
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the toxic less the ordinary log-likelihood per word; NaN without words."""
+        """Per text, the toxic less the ordinary log-likelihood, averaged over its distinct bigrams; NaN without any."""
         words, contexts, ids = _word_ids(texts)
+        counted = words.is_first(contexts << WORD_BITS | ids)
         ordinary, toxic = np.log(self.probabilities(contexts, ids)).T
-        return (words.totals(toxic) - words.totals(ordinary)) / np.where(words.counts() > 0, words.counts(), np.nan)
+        return words.totals((toxic - ordinary) * counted) / np.where(words.counts() > 0, words.totals(counted), np.nan)
 
 
 def _word_ids(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -70,22 +76,44 @@ def _word_ids(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each class every word and bigram occurs; counting once per text tames spam that repeats."""
-    for batch in text_slices(batches, 1 << 23):
-        labelled = []
+    """The weight of the texts of each class in which every word and bigram occurs."""
+    for batch in text_slices(batches, 1 << 22):
+        keys, weights = [], []
         for part in text_slices([batch]):
             words, contexts, ids = _word_ids(part["text"])
-            worded = words.counts() > 0
-            texts = (2 * np.cumsum(worded) + part["label"].to_numpy())[words.owners()]
-            keys = np.concatenate([contexts << WORD_BITS | ids, _ANY_CONTEXT << WORD_BITS | ids]).view(np.uint64)
-            ranked = np.sort(keys << np.uint64(WORD_BITS) | np.tile(texts, 2).view(np.uint64))
-            ranked = ranked[run_starts(ranked)]
-            labelled.append((ranked >> np.uint64(WORD_BITS) << np.uint64(1) | ranked & np.uint64(1)).view(np.int64))
-        ranked = np.sort(np.concatenate(labelled))
-        firsts = run_starts(ranked >> 1)
-        toxic = np.add.reduceat(ranked & 1, firsts)
-        ordinary = np.diff(firsts, append=len(ranked)) - toxic
-        yield pa.record_batch([ranked[firsts] >> 1, ordinary, toxic], ["key", *_CLASSES])
+            by_class = np.eye(2)[part["label"].to_numpy()] * part["weight"].to_numpy()[:, None]
+            for expressions in (contexts << WORD_BITS | ids, _ANY_CONTEXT << WORD_BITS | ids):
+                counted = words.is_first(expressions)
+                keys.append(expressions[counted])
+                weights.append(by_class.take(words.owners()[counted], axis=0))
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        firsts = run_starts(keys[order])
+        sums = [np.add.reduceat(of_class[order], firsts) for of_class in np.concatenate(weights).T]
+        yield pa.record_batch([keys[order[firsts]], *sums], ["key", *_CLASSES])
+
+
+def _min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of each text, a few least hashes of its five-word runs. Near copies agree on at least one."""
+    scramblers = mix(np.arange(1, _MIN_HASHES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
+    for batch in text_slices(batches):
+        words = split_words(batch["text"], NOT_ALPHANUMERIC)
+        texts = (words.hashes[start:end] for start, end in pairwise(words.offsets))
+        runs = (window_hashes(text, min(max(len(text), 1), 5)) for text in texts)
+        least = np.concatenate([(scramblers * hashes).min(axis=1, initial=2**64 - 1) for hashes in runs])
+        column = list_column(least.view(np.int64), np.arange(len(batch) + 1) * _MIN_HASHES)
+        yield batch.drop_columns("text").append_column("least", column)
+
+
+def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    def with_text(known: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        return skew_join(texts, broadcast_if_few(stored(known, "toxicity-labels")), "doc_id")
+
+    hashed = with_text(agreed_labels(labels)).mapInArrow(_min_hashes, "doc_id long, label int, least array<long>")
+    hashed = stored(hashed.withColumn("least", F.explode("least")), "toxicity-copies")
+    copies = skew_join(hashed, hashed.groupBy("least", "label").count(), ["least", "label"])
+    return with_text(copies.groupBy("doc_id", "label").agg((1 / F.max("count")).alias("weight"))).drop("doc_id")
 
 
 def train_toxicity_model(
@@ -96,9 +124,8 @@ def train_toxicity_model(
     Only texts are inputs. At most ``max_bigrams`` bigrams, those that differ most, keep counts of their own. Without
     examples of both classes the two models are the same, and every text gets the smoothed share of toxic labels.
     """
-    known = broadcast_if_few(stored(agreed_labels(labels), "toxicity-labels"))
-    examples = skew_join(docs.select("doc_id", "text"), known, "doc_id").select("label", "text")
-    counted = examples.mapInArrow(_count_expressions, "key long, ordinary long, toxic long")
+    examples = _weighted_examples(docs, labels)
+    counted = examples.mapInArrow(_count_expressions, "key long, ordinary double, toxic double")
     counts = stored(counted.groupBy("key").agg(*[F.sum(name).alias(name) for name in _CLASSES]), "toxicity-counts")
     with releasing_shuffles(docs.sparkSession):
         model = _language_models(counts, discount, max_bigrams)
@@ -113,17 +140,19 @@ def _language_models(counts: DataFrame, discount: float, max_bigrams: int) -> To
 
     telling_words = _as_matrix(_telling(words).select("word"))[:, 0]
     own = np.maximum(types[telling_words] - discount, 0) / np.maximum(types.sum(axis=0), 1)
-    shared = (types.sum(axis=1) + discount) / (types.sum() + discount * _VOCABULARY)
-    unigram = shared[:, None] * (1 - own.sum(axis=0))
+    shared = types.sum(axis=1) + discount
+    shared[telling_words] = discount
+    unigram = shared[:, None] / shared.sum() * (1 - own.sum(axis=0))
     unigram[telling_words] += own
 
     kept = _as_matrix(_telling(bigrams).orderBy(F.desc("evidence"), "key").limit(max_bigrams).select("key", *_CLASSES))
     kept = kept[np.argsort(kept[:, 0])]
-    contexts = kept[:, 0] >> WORD_BITS
+    keys = kept[:, 0].astype(np.int64)
+    contexts = keys >> WORD_BITS
     bigram = np.maximum(kept[:, 1:] - discount, 0) / np.maximum(after[contexts], 1)
     backoff = np.ones((_VOCABULARY, 2))
     np.subtract.at(backoff, contexts, bigram)
-    return ToxicityModel(unigram.astype("f4"), backoff.astype("f4"), kept[:, 0].copy(), bigram.astype("f4"))
+    return ToxicityModel(unigram.astype("f4"), backoff.astype("f4"), keys, bigram.astype("f4"))
 
 
 def _as_matrix(frame: DataFrame) -> np.ndarray:
@@ -133,7 +162,7 @@ def _as_matrix(frame: DataFrame) -> np.ndarray:
 def _by_word(counts: DataFrame) -> np.ndarray:
     """Counts per hashed word and class, of which there are at most ``2 ** WORD_BITS`` rows, as a full table."""
     rows, table = _as_matrix(counts), np.zeros((_VOCABULARY, 2))
-    table[rows[:, 0]] = rows[:, 1:]
+    table[rows[:, 0].astype(np.int64)] = rows[:, 1:]
     return table
 
 
@@ -165,7 +194,8 @@ def _log_ratio(frame: DataFrame, model: ToxicityModel) -> Column:
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Platt scaling on a histogram of the examples' ratios, whose steps are fixed and so bounded in number."""
     step = F.round(_log_ratio(examples, model) * _RATIO_STEPS).cast("long").alias("step")
-    histogram = examples.select(step, "label").groupBy("step").agg(F.count("*"), F.sum("label")).toArrow().drop_null()
+    by_step = examples.select(step, "label", "weight").groupBy("step")
+    histogram = by_step.agg(F.sum("weight"), F.expr("sum(label * weight)")).toArrow().drop_null()
     steps, texts, toxic = (column.to_numpy() for column in histogram.sort_by("step").columns)
     positives, negatives = toxic.sum(), texts.sum() - toxic.sum()
     targets = toxic * (positives + 1) / (positives + 2) + (texts - toxic) / (negatives + 2)
@@ -185,7 +215,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add, or replace, each whole text's ``log_ratio`` per word and its ``score``, the probability that it is toxic.
+    """Add, or replace, each whole text's length-normalised ``log_ratio`` and its ``score`` of being toxic.
 
     Words are split at all ASCII but letters and digits, with A-Z in lower case. Every row is scored on its own,
     whatever its id, and nothing is shuffled. A text without words, or a null, says nothing toxic: it has no ratio and

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from stallhouse.llm.batches import eight_byte_windows, flat_bytes, owners_of
+from stallhouse.llm.batches import eight_byte_windows, flat_bytes, owners_of, run_starts
 
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -41,6 +41,13 @@ class Words(NamedTuple):
         shifted[self.offsets[:-1][self.counts() > 0]] = at_start
         return shifted
 
+    def is_first(self, keys: np.ndarray) -> np.ndarray:
+        """For each word, whether no earlier word of its text has the same 64-bit key."""
+        in_text = mix(keys.view(np.uint64)) + self.owners().view(np.uint64)
+        order, first = np.argsort(in_text), np.zeros(len(keys), bool)
+        first[np.minimum.reduceat(order, run_starts(in_text[order]))] = True
+        return first
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text the sum of its words' values."""
         worded = self.counts() > 0

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stallhouse.llm.toxicity import WORD_BITS, train_toxicity_model, with_toxicity_score
-from tests.llm.support import documents, in_order, labels, odd_rows, words
+from tests.llm.support import documents, edited, in_order, labels, odd_rows, words
 
 # The last insult is harmless word by word, and in the other order.
 INSULTS = ["Grobnik!", "snarlwit", "go away"]
@@ -59,6 +59,16 @@ def test_unseen_words_back_off_alike_and_the_ratio_does_not_depend_on_length(mod
     assert unseen < 0 < insults == pytest.approx(more_insults, abs=1e-4)
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark, corpus):
+    (rows, toxic), rng = corpus, random.Random(2)
+    harmless = " ".join(f"plain{number}" for number in range(300))
+    copies = [(20_000 + number, f"{edited(rng, harmless, 1)} snarlwit") for number in range(40)]
+    known = labels(spark, [*enumerate(map(int, toxic)), *[(doc_id, 1) for doc_id, _ in copies]])
+    model = train_toxicity_model(documents(spark, rows + copies), known)
+    [(score,)] = with_toxicity_score(documents(spark, [(1, harmless)]), model).select("score").collect()
+    assert score < 0.3
+
+
 def test_with_one_class_of_labels_every_text_gets_the_smoothed_share(spark):
     docs = documents(spark, [(1, "one text"), (2, "another text"), (3, "unlabelled")])
     model = train_toxicity_model(docs, labels(spark, [(1, 0), (2, 0)]))
