@@ -88,8 +88,9 @@ def own_shingles(docs: DataFrame, width: int, share: float, postings: int) -> Da
             sets = [each for part in text_slices([batch]) for each in _shingle_sets(part["text"], width)]
             yield _packed({xxh3_128_digest(shingles): _probed(shingles, share) for shingles in sets}, shards)
 
-    packed = docs.select("text").mapInArrow(post, "shard long, shingles binary, owners binary")
-    counts = packed.groupBy("shard").applyInArrow(_count_own, "set_high long, set_low long, own long")
+    packed = docs.select("text").mapInArrow(post, "shard int, shingles binary, owners binary")
+    by_shard = packed.repartitionById(shards, "shard").groupBy("shard")
+    counts = by_shard.applyInArrow(_count_own, "set_high long, set_low long, own long")
     return counts.groupBy(*SET_KEY).agg(F.sum("own").alias("own"))
 
 
@@ -111,7 +112,7 @@ def _packed(sets: dict[bytes, np.ndarray], shards: int) -> pa.RecordBatch:
     records["key"], records["postings"] = keys[owner_of_run], np.diff(runs, append=len(order))
     rows = run_starts(shard_of_run)
     columns = {
-        "shard": shard_of_run[rows],
+        "shard": shard_of_run[rows].astype(np.int32),
         "shingles": binary_column(shingles[order], np.append(runs[rows], len(order))),
         "owners": binary_column(records.view(np.uint8), np.append(rows, len(runs)) * _OWNER.itemsize),
     }
