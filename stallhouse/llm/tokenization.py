@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -28,6 +30,11 @@ _STOP = _byte_class(b".,;:!?#$%&*")
 _PRINTABLE = _byte_class(bytes(range(0x21, 0x7F)))
 # Unicode white space starts with an ASCII control, the space, or one of four UTF-8 lead bytes.
 _STARTS_NO_SPACE = _byte_class(bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}))
+# Latin and Cyrillic letters, which the split pattern leaves in one piece under every version of Unicode.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+")
+# The byte-level alphabet: bytes that do not print are written as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -42,10 +49,12 @@ def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     def is_a(byte_class: bytes) -> np.ndarray:
         return np.frombuffer(raw.translate(byte_class), bool)
 
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & is_a(_STARTS_NO_SPACE)[1:]
+    cut, no_space = np.zeros(len(data) + 1, bool), is_a(_STARTS_NO_SPACE)
+    cut[:-2] = (data[:-1] == ord(" ")) & no_space[1:]
     cut[text_offsets[1:] - 1] = False
-    cut[1:-1] |= is_a(_LETTER)[:-1] & is_a(_STOP)[1:] | is_a(_PRINTABLE)[:-1] & (data[1:] == ord("\n"))
+    line_ends = is_a(_PRINTABLE)[:-1] & (data[1:] == ord("\n"))
+    cut[1:-1] |= is_a(_LETTER)[:-1] & is_a(_STOP)[1:] | line_ends
+    cut[2:-1] |= line_ends[:-1] & no_space[2:]
     cut[text_offsets] = True
     return np.flatnonzero(cut)
 
@@ -58,7 +67,8 @@ def _encodes_words_apart(definition: dict) -> bool:
     for token in definition.get("added_tokens", []):
         content = np.frombuffer(token["content"].encode(), np.uint8)
         whole = " " not in token["content"] and len(_safe_cuts(content, np.array([0, len(content)]))) == 2
-        if not whole or token["lstrip"] or token["rstrip"] or token["single_word"]:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        if not whole or looks_around or _PLAIN_WORD.fullmatch(token["content"]):
             return False
     return not definition.get("normalizer") and not definition["model"].get("dropout")
 
@@ -67,7 +77,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     Byte-level BPE encodes each word on its own, and a batch holds about ten times more words than different words. So
-    only the different ones go to the library. Tokenizers of other kinds are given the whole texts.
+    only the different ones go to the library, and plain ones straight to its model. Tokenizers of other kinds are given
+    the whole texts.
     """
 
     def __init__(self, definition: str, by_word: bool, end_id: int, special_tokens_as_text: bool):
@@ -75,6 +86,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
+        self._model = self._tokenizer.model
         self._by_word = by_word
         self._end_id = end_id
 
@@ -101,12 +113,17 @@ class Encoder:
     def _encode_each(self, fragments: pa.Array) -> pa.Array:
         ids, lengths = [np.zeros(0, "<i4")], []
         for rows in slice_bounds(fragments, 1 << 14):
-            texts = fragments[rows].to_numpy(zero_copy_only=False).tolist()
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            encoded = list(map(self._ids, fragments[rows].to_numpy(zero_copy_only=False).tolist()))
             ids.append(np.fromiter(chain.from_iterable(encoded), "<i4"))
             lengths.extend(map(len, encoded))
         return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths, np.int64)), np.concatenate(ids))
 
+    def _ids(self, fragment: str) -> list[int]:
+        if self._by_word and _PLAIN_WORD.fullmatch(fragment):
+            spelt, _ = codecs.charmap_decode(fragment.encode(), "strict", _BYTE_ALPHABET)
+            return [token.id for token in self._model.tokenize(spelt)]
+        return self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
+
 
 def encoder_factory(
     spark: SparkSession, tokenizer_path: str, end_id: int, special_tokens_as_text: bool = False

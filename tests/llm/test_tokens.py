@@ -49,6 +49,8 @@ def test_encoding_equals_the_library_on_whole_texts(spark, name):
         assert encoded(encoder, texts) == [plain_ids(text, 7, name) for text in texts]
 
     compare()
+    alphabets = [f" a{chr(code)}b {chr(code)}" for code in range(0x500)]
+    assert encoded(encoder, alphabets) == [plain_ids(text, 7, name) for text in alphabets]
     several_slices = [prose(random.Random(seed), 70_000) if seed % 2 else None for seed in range(5)]
     assert encoded(encoder, several_slices) == [plain_ids(text, 7, name) for text in several_slices]
 
