@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the three data sets that the queries are tried on."""
+"""One Spark session per test process, and the three data sets that the queries are tried on."""
 
 from __future__ import annotations
 
@@ -8,7 +8,17 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from stallhouse.session import local_session
-from tests import awkward_data, support
+from tests import awkward_data, side_by_side, support
+
+
+def pytest_runtestloop(session):
+    """Share several test files among up to four processes, or as many as ``TEST_PROCESSES`` says."""
+    wanted = int(os.environ.get("TEST_PROCESSES", min(4, os.cpu_count() // 2)))
+    processes, options = min(wanted, len({test.path for test in session.items})), session.config.option
+    if processes < 2 or options.collectonly or options.usepdb or session.testsfailed or not hasattr(os, "fork"):
+        return None
+    side_by_side.run_files(session, processes)
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
+        "spark.driver.memory": "5g",
         # Tests run much code once each, and Hadoop starts a process for every local file that it makes.
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
