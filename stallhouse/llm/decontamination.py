@@ -13,7 +13,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.llm.expressions import TEXT_KEY, let, positions, whole_text, with_fields, with_text_key
+from stallhouse.llm.expressions import (
+    TEXT_KEY,
+    let,
+    positions,
+    unused_name,
+    whole_text,
+    with_fields,
+    with_text_key,
+    with_text_results,
+)
 from stallhouse.llm.storage import stored
 from stallhouse.operators.joins import broadcast_if_few, skew_join
 
@@ -71,6 +80,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     sides. Null and empty texts overlap nothing, and neither does any text if the benchmark is empty. The corpus is
     shuffled only if the benchmark's seeds, or the hits, are too many to broadcast.
     """
+    marked = with_text_results(docs, _overlaps_by_text(docs, benchmark, seeds))
+    return marked.withColumn("overlaps", F.coalesce("overlaps", F.array()))
+
+
+def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     items = with_text_key(benchmark.select("item_id", "text")).withColumnsRenamed(dict(zip(TEXT_KEY, _ITEM_KEY)))
     items = items.withColumn("item", _words()).where(F.size("item") >= seeds.min_words)
     items = stored(items.distinct(), "benchmark-items")
@@ -84,9 +98,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     suspects = skew_join(texts, broadcast_if_few(candidates, "starts"), TEXT_KEY)
     overlaps = _verified(skew_join(suspects, items.drop("text"), _ITEM_KEY), seeds)
     by_text = overlaps.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("overlap")).alias("overlaps"))
-    by_text = broadcast_if_few(stored(by_text, "benchmark-overlaps"), "overlaps")
-    marked = skew_join(with_text_key(docs).drop("overlaps"), by_text, TEXT_KEY, "left")
-    return marked.drop(*TEXT_KEY).withColumn("overlaps", F.coalesce("overlaps", F.array()))
+    return broadcast_if_few(stored(by_text, "benchmark-overlaps"), "overlaps")
 
 
 def _verified(suspects: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -117,5 +129,6 @@ def _verified(suspects: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows, with all their columns, whose text overlaps no item."""
-    marked = benchmark_overlaps(docs.select(F.struct("*").alias("row"), "text"), benchmark, seeds)
-    return marked.where(F.size("overlaps") == 0).select("row.*")
+    leaks = unused_name(docs, "leaks")
+    leaking = _overlaps_by_text(docs, benchmark, seeds).select(*TEXT_KEY, F.lit(True).alias(leaks))
+    return with_text_results(docs, leaking).where(F.isnull(leaks)).drop(leaks)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallhouse.operators.joins import skew_join
+
 TEXT_KEY = ("_text_high", "_text_low")
 
 
@@ -20,6 +22,21 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.xxhash64(F.lit(seed), whole_text()) for seed, name in enumerate(TEXT_KEY)})
 
 
+def with_text_results(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add, or replace, the columns of ``results``, which has at most one row per text key; null where it has none.
+
+    The rows cross the join as structs, so none of their columns can be mistaken for one of the join's own.
+    """
+    added = [name for name in results.columns if name not in TEXT_KEY]
+    rows = with_text_key(docs.drop(*added).select(F.struct("*").alias("row"), "text")).drop("text")
+    return skew_join(rows, results, TEXT_KEY, "left").select("row.*", *added)
+
+
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that is longer than any which ``rows`` has."""
+    return purpose + "_" * max(map(len, rows.columns))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inlined into a lambda, it would be computed for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stallhouse.llm.batches import batch_rows, flat_bytes, long_schema, map_to_longs, run_starts, text_slices
-from stallhouse.llm.expressions import TEXT_KEY, let, positions, whole_text, with_text_key
+from stallhouse.llm.expressions import (
+    TEXT_KEY,
+    let,
+    positions,
+    unused_name,
+    whole_text,
+    with_text_key,
+    with_text_results,
+)
 from stallhouse.llm.storage import stored
 from stallhouse.llm.suffix_array import Tile, agreeing_span, cut_tiles, maximal_repeats
 from stallhouse.operators.joins import skew_join
@@ -73,9 +81,10 @@ def without_repeats(
     def is_cut(span: Column) -> Column:
         return only_if(F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
 
-    marked = _with_repeated_spans(docs, min_length, max_variants, "_spans")
-    remaining = let(F.filter(F.transform("_spans", whole_characters), is_cut), _without)
-    return marked.withColumn("text", F.when(F.col("text").isNotNull(), remaining)).drop("_spans")
+    spans = unused_name(docs, "spans")
+    marked = _with_repeated_spans(docs, min_length, max_variants, spans)
+    remaining = let(F.filter(F.transform(spans, whole_characters), is_cut), _without)
+    return marked.withColumn("text", F.when(F.col("text").isNotNull(), remaining)).drop(spans)
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 400, max_variants: int = 1024) -> DataFrame:
@@ -131,8 +140,7 @@ def _with_repeated_spans(docs: DataFrame, min_length: int, max_variants: int, na
     spans = _merged(_find_pieces(docs, min_length, max_variants, merged=True).distinct(), TEXT_KEY)
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     by_text = stored(spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(span)).alias(name)), "repeat-spans")
-    marked = skew_join(with_text_key(docs).drop(name), by_text, TEXT_KEY, "left")
-    return marked.drop(*TEXT_KEY).withColumn(name, F.coalesce(name, F.array()))
+    return with_text_results(docs, by_text).withColumn(name, F.coalesce(name, F.array()))
 
 
 def _merged(spans: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ import re
 from stallhouse.operators.rows import small_frame
 
 SYLLABLES = ["an", "ber", "ci", "dö", "el", "fu", "gé", "ho", "ix", "ju", "ka", "lo", "mu", "ña", "or", "語"]
+# The operators' own working columns, and a name that needs quoting.
+AWKWARD_NAMES = ["_text_high", "_text_low", "_route", "_spans", "the longest name, with a.dot"]
 
 
 def words(rng: random.Random, count: int) -> list[str]:

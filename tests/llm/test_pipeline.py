@@ -13,7 +13,7 @@ from stallhouse.concurrency import for_each
 from stallhouse.llm import queries
 from stallhouse.llm.__main__ import main
 from stallhouse.llm.storage import stored
-from tests.llm.support import documents, edited, odd_rows, prose, words
+from tests.llm.support import AWKWARD_NAMES, documents, edited, odd_rows, prose, words
 from tests.llm.test_tokens import plain_ids
 from tests.support import assert_plan_scales
 
@@ -59,7 +59,7 @@ def test_each_stage_catches_its_planted_cases_and_leaves_the_rest_alone(spark, t
     labels = [(number, int(number not in junk), 0) for number in [*range(20, 80), 9000, 9001, 9002, 9004]]
     folder = write_tables(tmp_path, labels, [(1, question)])
 
-    docs = documents(spark, rows, ["score", "size", "row", "removed", "overlaps", "length"])
+    docs = documents(spark, rows, ["score", "size", "row", "removed", "overlaps", "length", *AWKWARD_NAMES])
     docs = docs.selectExpr("*", "BIGINT(length(text)) AS n_chars")
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:
@@ -77,6 +77,7 @@ def test_each_stage_catches_its_planted_cases_and_leaves_the_rest_alone(spark, t
     changed = {row.doc_id: (row.text, row.n_chars) for row in set(cut) - set(distinct)}
     assert changed == {102: (f"{before}.", len(before) + 1), 103: (f",{after}", len(after) + 1)}
     assert lost(distinct, safe) == {104}
+    assert {row[name] for row in safe for name in AWKWARD_NAMES} == {"extra"}
     assert sum(row.length for row in packed) == sum(len(plain_ids(row.text, 2)) for row in safe)
 
 
