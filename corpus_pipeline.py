@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.llm.decontamination import decontaminate
+from stallhouse.llm.expressions import unused_name
 from stallhouse.llm.jaccard_join import JaccardJoin
 from stallhouse.llm.packing import cut_into_pieces, pack
 from stallhouse.llm.quality_classifier import train_quality_model, with_quality_score
@@ -27,8 +28,8 @@ PASSAGE_BYTES, PASSAGE_WORDS = 400, 50
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier scores 0.5 or more. Null and empty texts are scored by its bias alone."""
     model = train_quality_model(docs, read_labels(spark, sf_dir, "quality").where(~quality_held_out()))
-    score = max(docs.columns, key=len) + "_score"
-    return with_quality_score(docs, model, score).where(F.col(f"`{score}`") >= 0.5).drop(score)
+    score = unused_name(docs, "score")
+    return with_quality_score(docs, model, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
