@@ -7,7 +7,8 @@ Each class ``c`` interpolates its own bigram and continuation counts with contin
 
 A class keeps its own count of an expression only if the difference between the classes passes the Bayesian information
 criterion. The mass of all other expressions, rare or simply neutral, joins the discounts and makes up the shared level,
-where it speaks for neither class. Words are hashed, so the model has a fixed size however many labels it learns from.
+where it speaks for neither class. Words are hashed, so their tables have a fixed size. The table of bigrams grows with
+the labels: it is broadcast while it is small and joined with the texts once it is not, with the same scores either way.
 
 Repetition is no evidence. An expression counts once per text, in learning and in scoring, and near copies of a labelled
 text share the weight of one; otherwise every phrase of a much-copied toxic text would pass for toxic.
@@ -22,14 +23,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.llm.batches import list_column, run_starts, slice_bounds, text_slices
+from stallhouse.llm.batches import list_column, offsets_of, run_starts, slice_bounds, text_slices
+from stallhouse.llm.expressions import TEXT_KEY, with_text_key, with_text_results
 from stallhouse.llm.labels import agreed_labels
 from stallhouse.llm.storage import releasing_shuffles, stored
 from stallhouse.llm.words import NOT_ALPHANUMERIC, Words, mix, split_words, window_hashes
-from stallhouse.operators.joins import broadcast_if_few, skew_join
+from stallhouse.operators.joins import broadcast_if_few, likely_matches, skew_join
 
 WORD_BITS = 21
 _VOCABULARY = 1 << WORD_BITS
@@ -43,12 +46,17 @@ _MIN_HASHES = 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models, with a column per class in every table, and the sigmoid from their ratio to a score."""
+    """Both language models, with a column per class in every table, and the sigmoid from their ratio to a score.
+
+    If the bigrams are too many for one machine they are in ``bigram_table`` instead of the two arrays, and the methods
+    here give only what the backoff contributes.
+    """
 
     unigram: np.ndarray
     backoff: np.ndarray
     bigram_keys: np.ndarray
     bigram: np.ndarray
+    bigram_table: DataFrame | None = None
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -117,26 +125,26 @@ def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, discount: float = 0.75, max_bigrams: int = 1_000_000
+    docs: DataFrame, labels: DataFrame, discount: float = 0.75, broadcast_limit: int = 1_000_000
 ) -> ToxicityModel:
     """Learn both models, and their calibration, from all rows that have a label (doc_id, label; 1 is toxic).
 
-    Only texts are inputs. At most ``max_bigrams`` bigrams, those that differ most, keep counts of their own. Without
-    examples of both classes the two models are the same, and every text gets the smoothed share of toxic labels.
+    Only texts are inputs. Up to ``broadcast_limit`` bigrams are held in memory, and more stay a stored table; that
+    affects only the work. Without examples of both classes the two models are the same, and every text gets the
+    smoothed share of toxic labels.
     """
     examples = _weighted_examples(docs, labels)
     counted = examples.mapInArrow(_count_expressions, "key long, ordinary double, toxic double")
     counts = stored(counted.groupBy("key").agg(*[F.sum(name).alias(name) for name in _CLASSES]), "toxicity-counts")
     with releasing_shuffles(docs.sparkSession):
-        model = _language_models(counts, discount, max_bigrams)
+        model = _language_models(counts, discount, broadcast_limit)
         return _calibrated(model, examples)
 
 
-def _language_models(counts: DataFrame, discount: float, max_bigrams: int) -> ToxicityModel:
+def _language_models(counts: DataFrame, discount: float, broadcast_limit: int) -> ToxicityModel:
     counts = counts.withColumns({"context": F.shiftright("key", WORD_BITS), "word": F.col("key") % _VOCABULARY})
     bigrams, words = counts.where(F.col("context") != _ANY_CONTEXT), counts.where(F.col("context") == _ANY_CONTEXT)
     types = _by_word(bigrams.groupBy("word").agg(*[F.count_if(F.col(name) > 0) for name in _CLASSES]))
-    after = _by_word(bigrams.groupBy("context").agg(*[F.sum(name) for name in _CLASSES]))
 
     telling_words = _as_matrix(_telling(words).select("word"))[:, 0]
     own = np.maximum(types[telling_words] - discount, 0) / np.maximum(types.sum(axis=0), 1)
@@ -145,14 +153,20 @@ def _language_models(counts: DataFrame, discount: float, max_bigrams: int) -> To
     unigram = shared[:, None] / shared.sum() * (1 - own.sum(axis=0))
     unigram[telling_words] += own
 
-    kept = _as_matrix(_telling(bigrams).orderBy(F.desc("evidence"), "key").limit(max_bigrams).select("key", *_CLASSES))
-    kept = kept[np.argsort(kept[:, 0])]
-    keys = kept[:, 0].astype(np.int64)
-    contexts = keys >> WORD_BITS
-    bigram = np.maximum(kept[:, 1:] - discount, 0) / np.maximum(after[contexts], 1)
-    backoff = np.ones((_VOCABULARY, 2))
-    np.subtract.at(backoff, contexts, bigram)
-    return ToxicityModel(unigram.astype("f4"), backoff.astype("f4"), keys, bigram.astype("f4"))
+    table = stored(_discounted_bigrams(bigrams, discount), "toxicity-bigrams")
+    backoff = 1 - _by_word(table.groupBy("context").agg(*[F.sum(name) for name in _CLASSES]))
+    fits = table.count() <= broadcast_limit
+    held = _as_matrix(table.select("key", *_CLASSES)) if fits else np.zeros((0, 3))
+    held = held[np.argsort(held[:, 0])]
+    keys, bigram = held[:, 0].astype(np.int64), held[:, 1:].astype("f4")
+    return ToxicityModel(unigram.astype("f4"), backoff.astype("f4"), keys, bigram, None if fits else table)
+
+
+def _discounted_bigrams(bigrams: DataFrame, discount: float) -> DataFrame:
+    """The probability that each class gives to every telling bigram before it backs off."""
+    after = bigrams.groupBy("context").agg(F.struct(*[F.sum(name).alias(name) for name in _CLASSES]).alias("after"))
+    own = [f"greatest({name} - {discount}D, 0) / greatest(after.{name}, 1) AS {name}" for name in _CLASSES]
+    return skew_join(_telling(bigrams), after, "context").selectExpr("key", "context", *own)
 
 
 def _as_matrix(frame: DataFrame) -> np.ndarray:
@@ -167,7 +181,7 @@ def _by_word(counts: DataFrame) -> np.ndarray:
 
 
 def _telling(counts: DataFrame) -> DataFrame:
-    """The expressions whose G statistic, the ``evidence``, is worth one more parameter."""
+    """The expressions whose G statistic is worth one more parameter."""
     totals = [total or 0 for total in counts.agg(*[F.sum(name) for name in _CLASSES]).first()]
     both = F.col("ordinary") + F.col("toxic")
 
@@ -176,11 +190,11 @@ def _telling(counts: DataFrame) -> DataFrame:
         return F.when(F.col(name) > 0, 2 * F.col(name) * F.log(F.col(name) / expected)).otherwise(0.0)
 
     evidence = term(_CLASSES[0], totals[0]) + term(_CLASSES[1], totals[1])
-    return counts.withColumn("evidence", evidence).where(F.col("evidence") > math.log(sum(totals) + 2))
+    return counts.where(evidence > math.log(sum(totals) + 2))
 
 
-def _log_ratio(frame: DataFrame, model: ToxicityModel) -> Column:
-    shared = frame.sparkSession.sparkContext.broadcast(vars(model))
+def _with_log_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(vars(replace(model, bigram_table=None)))
 
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:
@@ -188,13 +202,43 @@ def _log_ratio(frame: DataFrame, model: ToxicityModel) -> Column:
         ratios = np.concatenate([[], *[received.log_ratios(texts[rows]) for rows in slice_bounds(texts)]])
         return pa.array(ratios, mask=np.isnan(ratios))
 
-    return log_ratio("text")
+    if model.bigram_table is None:
+        return docs.withColumn("log_ratio", log_ratio("text"))
+    gained = with_text_results(docs, _bigram_gains(docs, model.bigram_table, shared))
+    return gained.withColumn("log_ratio", log_ratio("text") + F.zeroifnull("log_ratio"))
+
+
+def _bigram_gains(docs: DataFrame, table: DataFrame, shared: Broadcast) -> DataFrame:
+    """Per text key, what the table's bigrams add to the ``log_ratio`` that backing off alone gives."""
+
+    @F.arrow_udf("double")
+    def gain(keys: pa.Array, ordinary: pa.Array, toxic: pa.Array) -> pa.Array:
+        backed_off = ToxicityModel(**shared.value).probabilities(*np.divmod(keys.to_numpy(), _VOCABULARY))
+        ordinary_gain, toxic_gain = np.log1p(np.column_stack([ordinary, toxic]) / backed_off).T
+        return pa.array(toxic_gain - ordinary_gain)
+
+    schema = ", ".join([*[f"{name} long" for name in TEXT_KEY], "keys array<long>"])
+    texts = with_text_key(docs.select("text")).mapInArrow(_distinct_bigrams, schema)
+    used = texts.select(*TEXT_KEY, F.size("keys").alias("bigrams"), F.explode("keys").alias("key"))
+    gains = table.select("key", gain("key", *_CLASSES).alias("gain"))
+    found = skew_join(likely_matches(used, table, "key").distinct(), gains, "key")
+    return found.groupBy(*TEXT_KEY).agg(F.sum(F.col("gain") / F.col("bigrams")).alias("log_ratio"))
+
+
+def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of each text, the ``keys`` of its bigrams, once each."""
+    for batch in text_slices(batches):
+        words, contexts, ids = _word_ids(batch["text"])
+        keys = contexts << WORD_BITS | ids
+        counted = words.is_first(keys)
+        offsets = offsets_of(counted)[words.offsets]
+        yield batch.drop_columns("text").append_column("keys", list_column(keys[counted], offsets))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Platt scaling on a histogram of the examples' ratios, whose steps are fixed and so bounded in number."""
-    step = F.round(_log_ratio(examples, model) * _RATIO_STEPS).cast("long").alias("step")
-    by_step = examples.select(step, "label", "weight").groupBy("step")
+    step = F.round(F.col("log_ratio") * _RATIO_STEPS).cast("long").alias("step")
+    by_step = _with_log_ratio(examples, model).select(step, "label", "weight").groupBy("step")
     histogram = by_step.agg(F.sum("weight"), F.expr("sum(label * weight)")).toArrow().drop_null()
     steps, texts, toxic = (column.to_numpy() for column in histogram.sort_by("step").columns)
     positives, negatives = toxic.sum(), texts.sum() - toxic.sum()
@@ -218,8 +262,8 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, each whole text's length-normalised ``log_ratio`` and its ``score`` of being toxic.
 
     Words are split at all ASCII but letters and digits, with A-Z in lower case. Every row is scored on its own,
-    whatever its id, and nothing is shuffled. A text without words, or a null, says nothing toxic: it has no ratio and
-    scores 0.
+    whatever its id, and nothing is shuffled unless the model has a ``bigram_table``. A text without words, or a null,
+    says nothing toxic: it has no ratio and scores 0.
     """
     score = 0.5 + 0.5 * F.tanh(0.5 * (model.slope * F.col("log_ratio") + model.intercept))
-    return docs.withColumn("log_ratio", _log_ratio(docs, model)).withColumn("score", F.coalesce(score, F.lit(0.0)))
+    return _with_log_ratio(docs, model).withColumn("score", F.coalesce(score, F.lit(0.0)))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stallhouse.llm.toxicity import WORD_BITS, train_toxicity_model, with_toxicity_score
-from tests.llm.support import documents, edited, in_order, labels, odd_rows, words
+from tests.llm.support import AWKWARD_NAMES, documents, edited, in_order, labels, odd_rows, words
 
 # The last insult is harmless word by word, and in the other order.
 INSULTS = ["Grobnik!", "snarlwit", "go away"]
@@ -25,11 +25,15 @@ def corpus():
     return [*enumerate(map(text, toxic)), *odd_rows(rng)], toxic
 
 
-@pytest.fixture(scope="module")
-def model(spark, corpus):
+def trained(spark, corpus, **settings):
     rows, toxic = corpus
     known = labels(spark, [*enumerate(map(int, toxic[:1100])), (9000, 1), (9001, 0), (9005, 0), (9006, None)])
-    return train_toxicity_model(documents(spark, rows, ["label", "key"]), known)
+    return train_toxicity_model(documents(spark, rows, ["label", "key"]), known, **settings)
+
+
+@pytest.fixture(scope="module")
+def model(spark, corpus):
+    return trained(spark, corpus)
 
 
 def test_held_out_texts_are_told_apart_even_by_word_order(spark, corpus, model):
@@ -44,6 +48,18 @@ def test_held_out_texts_are_told_apart_even_by_word_order(spark, corpus, model):
     assert scores[9004] < 0.3
 
 
+def test_bigrams_too_many_to_broadcast_give_the_same_scores(spark, corpus, model):
+    joined = trained(spark, corpus, broadcast_limit=len(model.bigram_keys) - 1)
+    assert joined.bigram_table.count() == len(model.bigram_keys) > len(joined.bigram_keys) == 0
+
+    rows = corpus[0]
+    docs = documents(spark, rows + rows[:50], ["log_ratio", "key", "row", *AWKWARD_NAMES])
+    expected, found = (in_order(with_toxicity_score(docs, one).drop("log_ratio").collect()) for one in (model, joined))
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], abs=1e-5)
+    assert with_toxicity_score(documents(spark, []), joined).collect() == []
+
+
 def test_both_models_are_distributions_after_any_context(model):
     every_word = np.arange(1 << WORD_BITS)
     for context in [0, 12345, *model.bigram_keys[:2] >> WORD_BITS]:
