@@ -45,15 +45,19 @@ def is_well_quoted(record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a well-quoted record, each still as written."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
+    """The texts that the fields of a well-quoted record stand for. One without any quote is merely split."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for. An empty field is null, quoted or not."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def field_value(fields: str, index: int) -> Column:
+    """One of the texts in a column of split fields. An empty field is null, quoted or not."""
+    return F.expr(f"nullif(get({fields}, {index}), '')")
 
 
 def parse(text: Column, data_type: DataType) -> Column:

@@ -7,7 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.functions.records import is_certainly_valid, is_invalid, is_well_quoted, parse, split_fields, unquote
+from stallhouse.functions.records import (
+    field_value,
+    is_certainly_valid,
+    is_invalid,
+    is_well_quoted,
+    parse,
+    split_fields,
+)
 from stallhouse.operators.rows import with_column_once
 from stallhouse.sources.schemas import ALL_SOURCES, AMOUNT, COUNT, TIME, Source
 
@@ -28,7 +35,7 @@ def _fault(reason: str, column_name: Column | None = None) -> Column:
 
 
 def _value_fault(field: Column, column: Column) -> Column:
-    text = unquote(field)
+    text = F.when(field != "", field)
     invalid = [F.when(column["kind"] == kind.simpleString(), is_invalid(text, kind)) for kind in (COUNT, AMOUNT, TIME)]
     return F.when(F.coalesce(*invalid), _fault("bad_value", column["name"]))
 
@@ -74,5 +81,5 @@ def typed_records(validated: DataFrame, source: Source) -> DataFrame:
 def as_rows(good_records: DataFrame, source: Source, *kept: str) -> DataFrame:
     """Records that have passed validation as typed rows, followed by the ``kept`` columns."""
     split = with_column_once(good_records, "fields", split_fields(F.col("record_text")))
-    values = [parse(unquote(F.get("fields", n)), c.dataType).alias(c.name) for n, c in enumerate(source.schema)]
+    values = [parse(field_value("fields", n), c.dataType).alias(c.name) for n, c in enumerate(source.schema)]
     return split.select(*values, *kept)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallhouse.functions.records import is_well_quoted, split_fields, unquote
+from stallhouse.functions.records import field_value, is_well_quoted, split_fields
 from stallhouse.operators.rows import with_column_once
 from stallhouse.sources.csv_records import FILE_PATH, MAX_RECORD_BYTES, record_scan
 from stallhouse.sources.files import literal_path
@@ -39,7 +39,7 @@ def csv_scan(
         F.concat(F.lit(f"No record of {', '.join(schema.names)} in "), FILE_PATH, F.lit(": "), text)
     )
     rows = records.where(F.when(sound & (F.size(fields) == len(schema)), ~F.col("is_first")).otherwise(refusal))
-    values = [unquote(F.get(fields, index)).alias(name) for index, name in enumerate(schema.names)]
+    values = [field_value("_fields", index).alias(name) for index, name in enumerate(schema.names)]
     return conform(rows.select(*values, FILE_PATH), schema)
 
 

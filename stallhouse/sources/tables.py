@@ -86,13 +86,17 @@ class Table:
         Spark's dynamic overwrite only replaces the months that occur in the rows. A month that got no new files has
         no rows any more, and is emptied.
         """
-        old_files = {month: self._store.any_entry(self._folder(month), "part-") for month in months}
+        old_files = {month: self._any_file(month) for month in months} if keep_others and self.exists() else {}
         self._write_by_month(rows, "dynamic" if keep_others else "static")
-        for month, old_file in old_files.items():
-            left_in_place = old_file is not None and self._store.exists(old_file)
-            if left_in_place or self._store.any_entry(self._folder(month), "part-") is None:
+        for month in months:
+            old_file = old_files.get(month)
+            written = not self._store.exists(old_file) if old_file else self._any_file(month)
+            if not written:
                 self._empty_month(month, rows)
 
+    def _any_file(self, month: str) -> str | None:
+        return self._store.any_entry(self._folder(month), "part-")
+
     def _folder(self, month: str) -> str:
         return f"{self.path}/{MONTH}={month}"
 
