@@ -29,6 +29,7 @@ class _Suffix(NamedTuple):
     byte_before: bytes
     variant: int
     start: int
+    to_anchor: int
 
 
 def cut_tiles(data: np.ndarray, offsets: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, ...]:
@@ -65,7 +66,7 @@ def cut_tiles(data: np.ndarray, offsets: np.ndarray, window: int, choices: int)
 
 
 def maximal_repeats(tiles: Sequence[Tile], min_length: int) -> Iterator[tuple[bytes, set[tuple[int, int]]]]:
-    """The maximal repeats among tiles with the same anchor, each with the variant and start of all its occurrences.
+    """The maximal repeats that span the tiles' common anchor, each with the variant and start of all its occurrences.
 
     One pass with a stack over the common-prefix array closes every node of the interval tree (Abouelhoda et al.,
     "Replacing suffix trees with enhanced suffix arrays"). A node's string cannot be extended to the right; it is
@@ -81,7 +82,8 @@ def maximal_repeats(tiles: Sequence[Tile], min_length: int) -> Iterator[tuple[by
         first = last
         while open_intervals[-1][0] > common:
             length, first = open_intervals.pop()
-            if length >= min_length and left_changes[last] > left_changes[first]:
+            long_enough = length >= min_length and length > suffixes[first].to_anchor
+            if long_enough and left_changes[last] > left_changes[first]:
                 yield suffixes[first].text[:length], {(each.variant, each.start) for each in suffixes[first : last + 1]}
         if open_intervals[-1][0] < common:
             open_intervals.append((common, first))
@@ -104,7 +106,7 @@ def _possible_starts(tiles: Sequence[Tile], min_length: int) -> Iterator[_Suffix
             distances ^= 1 << distance
             start = tile.anchor - distance
             if len(tile.text) - start >= min_length:
-                yield _Suffix(tile.text[start:], tile.text[:start][-1:], tile.variant, start)
+                yield _Suffix(tile.text[start:], tile.text[:start][-1:], tile.variant, start, distance)
 
 
 def agreeing_span(first: bytes, second: bytes, start: int, end: int, shift: int) -> tuple[int, int]:

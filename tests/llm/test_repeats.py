@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from stallhouse.llm.batches import offsets_of
@@ -99,6 +99,7 @@ def test_every_window_lies_in_one_tile_and_equal_windows_choose_the_same_anchor(
 
 
 @given(st.sets(st.tuples(st.text("ab", max_size=4), st.text("ab", max_size=4)), max_size=8))
+@example({("aaba", ""), ("abaa", "a"), ("aba", ""), ("abaa", "")})
 def test_the_interval_scan_reports_exactly_the_maximal_repeats(sides):
     tiles = [Tile(number, len(left), 1, f"{left}#{right}".encode()) for number, (left, right) in enumerate(sides)]
     places = defaultdict(set)
