@@ -3,9 +3,9 @@
 It follows Wang et al., "Leveraging Set Relations in Exact Set Similarity Join", on top of prefix filtering:
 
 1. Equal sets become one, and a set with too many shingles of its own is dropped, since it can have no partner.
-2. The rest order their shingles from rare to common. Each picks a *leader* among the sets that have one of its rare
-   shingles, and from then on is only its difference from that leader. Those that are similar to the leader form one
-   *family*, those that are not another.
+2. The rest order their shingles from rare to common. Each that shares enough of them picks a *leader* among the
+   sets whose prefix meets its own, and from then on is only its difference from that leader. Those that are similar
+   to the leader form one *family*, those that are not another.
 3. The inverted lists of the prefixes hold families, in blocks by size and within a block by position, so that the first
    entry to fail the position filter ends its block.
 4. For two candidate families the overlap of the leaders is computed once, and all others follow from the differences.
@@ -117,23 +117,29 @@ class JaccardJoin:
         return stored(ranked.withColumn("node", F.monotonically_increasing_id()), "set-nodes")
 
     def _rarest_first(self, width: int) -> DataFrame:
-        """Each set's shared shingles by frequency, and its leader. Shingles of one set alone only count in ``size``."""
+        """Each set's shared shingles by frequency. Shingles of one set alone only count in ``size``."""
         wanted = broadcast_if_few(self._nodes.select("node", *[f"first.{name}" for name in TEXT_KEY]))
         texts = skew_join(with_text_key(self._docs.select("text")), wanted, TEXT_KEY)
         sets = stored(shingle_arrays(texts, width).dropDuplicates(["node"]), "shingle-sets")
         entries = sets.withColumn("size", F.size("shingles").cast("long"))
         entries = entries.select("node", "size", F.explode("shingles").alias("shingle"))
-        holders = entries.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("node").alias("best"))
-        in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "best"))).alias("shared")
+        holders = entries.groupBy("shingle").agg(F.count("*").alias("frequency"))
+        in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared")
         ordered = skew_join(entries, holders.where("frequency > 1"), "shingle").groupBy("node", "size").agg(in_order)
         ordered = ordered.where(self._prefix_length() > 0)
-        leader = F.array_min(F.slice("shared.best", 1, self._prefix_length())).alias("leader")
-        return stored(ordered.select("node", "size", F.col("shared.shingle").alias("shared"), leader), "ordered-sets")
+        return stored(ordered.select("node", "size", F.col("shared.shingle").alias("shared")), "ordered-sets")
 
     def _prefix_length(self) -> Column:
         """Any partner has one of this many first ``shared`` shingles."""
         return (F.size("shared") - F.expr(f"({self._percent} * size + 99) DIV 100") + 1).cast("int")
 
+    def _with_leaders(self) -> DataFrame:
+        """The ordered sets, each with its ``leader``. Only they can lead: a family needs its leader's shingles."""
+        prefixes = self._ordered.select("node", F.explode(F.slice("shared", 1, self._prefix_length())).alias("shingle"))
+        best = prefixes.groupBy("shingle").agg(F.min("node").alias("best"))
+        leaders = skew_join(prefixes, best, "shingle").groupBy("node").agg(F.min("best").alias("leader"))
+        return self._ordered.hint("merge").join(broadcast_if_few(stored(leaders, "set-leaders")), "node")
+
     def _with_leader_shingles(self, rows: DataFrame) -> DataFrame:
         leaders = self._ordered.select("node", "size", "shared").toDF("leader", "leader_size", "leader_shingles")
         # Near copies compress so well that their file size would mislead Spark into broadcasting them.
@@ -143,7 +149,7 @@ class JaccardJoin:
         """Each set as a difference from its leader. An odd ``family`` is that of the sets linked with the leader."""
         overlap = (F.size("shared") - F.size("added")).cast("long")
         similar = 100 * overlap >= self._percent * (F.col("size") + F.col("leader_size") - overlap)
-        members = self._with_leader_shingles(self._ordered)
+        members = self._with_leader_shingles(self._with_leaders())
         members = members.withColumn("added", F.array_except("shared", "leader_shingles")).select(
             (2 * F.col("leader") + (similar | (F.col("node") == F.col("leader"))).cast("int")).alias("family"),
             "node",

@@ -74,3 +74,22 @@ def test_one_row_of_each_component_stays_and_all_rows_without_words(join, rows,
     firsts = [(smallest_id(sets, members),) for members in set(component.values()) if any(members)]
     wordless = [(doc_id,) for doc_id, text in rows if not shingle_set(text)]
     assert in_order(kept.select("doc_id").collect()) == in_order(firsts + wordless)
+
+
+def test_near_copies_stay_linked_when_a_set_without_partners_holds_their_rare_shingles(spark):
+    texts = []
+    for seed in range(25):
+        rng = random.Random(seed)
+        core, tail = words(rng, 100), words(rng, 60)
+        # The third text has no shingle of its own, but shares its tail only with a text too unusual for any partner.
+        four = [core + words(rng, 5), core + words(rng, 5), core + tail, core[-4:] + tail + words(rng, 300)]
+        texts += map(" ".join, four)
+    pairs = combinations(enumerate(map(shingle_set, texts)), 2)
+    links = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in pairs if 100 * len(a & b) >= 80 * len(a | b)]
+    assert [link[:2] for link in links] == [(first, first + 1) for first in range(0, 100, 4)]
+
+    join = JaccardJoin(documents(spark, list(enumerate(texts))))
+    assert in_order(join.links().collect()) == in_order(links)
+    components = dict(join.components().select("doc_id", "component_id").collect())
+    assert components == {number: number - (number % 4 == 1) for number in range(100)}
+    assert sorted(row.doc_id for row in join.one_per_component().collect()) == sorted(set(components.values()))
