@@ -21,7 +21,8 @@ from stallhouse.llm.repeats import without_repeats
 from stallhouse.llm.storage import stored
 from stallhouse.llm.tokenization import tokenizer_file
 
-# A repeated passage is cut if it has this many bytes or this many words. The search starts at five bytes a word.
+# A repeated passage is cut if it has this many bytes or this many words. The suffix array finds those of five bytes a
+# word or more, and the shorter ones are found by their words.
 PASSAGE_BYTES, PASSAGE_WORDS = 400, 50
 
 
@@ -43,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     def is_passage(text: Column) -> Column:
         return (F.octet_length(text) >= PASSAGE_BYTES) | (F.regexp_count(text, F.lit(r"\S+")) >= PASSAGE_WORDS)
 
-    cut = without_repeats(docs, min_length=5 * PASSAGE_WORDS, only_if=is_passage)
+    cut = without_repeats(docs, min_length=5 * PASSAGE_WORDS, only_if=is_passage, min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

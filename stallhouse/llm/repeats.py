@@ -30,6 +30,7 @@ from stallhouse.llm.expressions import (
     with_text_key,
     with_text_results,
 )
+from stallhouse.llm.short_passages import repeated_short_passages
 from stallhouse.llm.storage import stored
 from stallhouse.llm.suffix_array import Tile, agreeing_span, cut_tiles, maximal_repeats
 from stallhouse.operators.joins import skew_join
@@ -60,9 +61,11 @@ def without_repeats(
     min_length: int = 400,
     max_variants: int = 1024,
     only_if: Callable[[Column], Column] = F.isnotnull,
+    min_words: int | None = None,
 ) -> DataFrame:
     """``docs`` with the runs of ``remove_repeats`` cut out of ``text``, ``only_if`` a run meets a condition.
 
+    With ``min_words``, the runs also cover every repeated string of that many words, however few bytes it has.
     A character that is only partly repeated stays, so the result is valid UTF-8. A null text stays null.
     """
     data = whole_text().cast("binary")
@@ -82,7 +85,7 @@ def without_repeats(
         return only_if(F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
 
     spans = unused_name(docs, "spans")
-    marked = _with_repeated_spans(docs, min_length, max_variants, spans)
+    marked = _with_repeated_spans(docs, min_length, max_variants, spans, min_words)
     remaining = let(F.filter(F.transform(spans, whole_characters), is_cut), _without)
     return marked.withColumn("text", F.when(F.col("text").isNotNull(), remaining)).drop(spans)
 
@@ -136,8 +139,13 @@ def _full_extents(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     return extents.agg(F.max("low").alias("low"), F.min("high").alias("high")).drop("start").distinct()
 
 
-def _with_repeated_spans(docs: DataFrame, min_length: int, max_variants: int, name: str) -> DataFrame:
-    spans = _merged(_find_pieces(docs, min_length, max_variants, merged=True).distinct(), TEXT_KEY)
+def _with_repeated_spans(
+    docs: DataFrame, min_length: int, max_variants: int, name: str, min_words: int | None = None
+) -> DataFrame:
+    pieces = _find_pieces(docs, min_length, max_variants, merged=True)
+    if min_words is not None:
+        pieces = pieces.unionByName(repeated_short_passages(docs, min_words, min_length - 1))
+    spans = _merged(pieces.distinct(), TEXT_KEY)
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     by_text = stored(spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(span)).alias(name)), "repeat-spans")
     return with_text_results(docs, by_text).withColumn(name, F.coalesce(name, F.array()))

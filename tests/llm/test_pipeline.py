@@ -81,6 +81,22 @@ def test_each_stage_catches_its_planted_cases_and_leaves_the_rest_alone(spark, t
     assert sum(row.length for row in packed) == sum(len(plain_ids(row.text, 2)) for row in safe)
 
 
+def test_passages_of_fifty_words_are_cut_however_short_but_fewer_words_never_add_up(spark):
+    rng = random.Random(4)
+
+    def short_words(count, letters):
+        return " ".join("".join(rng.choices("abcdefgh", k=letters)) for _ in range(count))
+
+    least, glued, twice = short_words(50, 1), f"éa {short_words(48, 3)} bé", short_words(70, 2)
+    too_few, one, other = short_words(49, 3), short_words(30, 3), short_words(30, 3)
+    cases = [(least, ""), (f"1 {least} 2", "1  2"), (f"3{glued}4", "34"), (f"5{glued}6", "56")]
+    cases += [(f"7{twice}8{twice}9", "789")]
+    unchanged = [f"x{too_few}", f"{too_few}y", f"{one} {other}", f"{one} X", f"Y {other}", "", None]
+    texts, expected = zip(*cases, *zip(unchanged, unchanged))
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, list(enumerate(texts))), "")
+    assert dict(cut.collect()) == dict(enumerate(expected))
+
+
 def test_empty_tables_give_no_rows_but_the_usual_columns(spark, tmp_path):
     folder = write_tables(tmp_path)
 
