@@ -7,8 +7,9 @@ Each class ``c`` interpolates its own bigram and continuation counts with contin
 
 A class keeps its own count of an expression only if the difference between the classes passes the Bayesian information
 criterion. The mass of all other expressions, rare or simply neutral, joins the discounts and makes up the shared level,
-where it speaks for neither class. Words are hashed, so their tables have a fixed size. The table of bigrams grows with
-the labels: it is broadcast while it is small and joined with the texts once it is not, with the same scores either way.
+where it speaks for neither class. Words are known by their 64-bit hashes, and all counts stay Spark tables. Scoring
+needs only the telling expressions: they are broadcast while they are few and joined with the texts once they are not,
+with the same scores either way.
 
 Repetition is no evidence. An expression counts once per text, in learning and in scoring, and near copies of a labelled
 text share the weight of one; otherwise every phrase of a much-copied toxic text would pass for toxic.
@@ -23,7 +24,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +34,11 @@ from stallhouse.llm.storage import releasing_shuffles, stored
 from stallhouse.llm.words import NOT_ALPHANUMERIC, Words, mix, split_words, window_hashes
 from stallhouse.operators.joins import broadcast_if_few, likely_matches, skew_join
 
-WORD_BITS = 21
-_VOCABULARY = 1 << WORD_BITS
+# Smoothing assumes a language of at least this many words, so that few labels leave enough mass for the unseen ones.
+_LEAST_VOCABULARY = 1 << 21
 _TEXT_START = 0
-# The context under which a word's own count is kept.
-_ANY_CONTEXT = _VOCABULARY
+# Stands for the other half of a bigram in what concerns a word, or a context, alone.
+_ANY = 1
 _CLASSES = ("ordinary", "toxic")
 _RATIO_STEPS = 10_000
 _MIN_HASHES = 4
@@ -48,57 +48,75 @@ _MIN_HASHES = 4
 class ToxicityModel:
     """Both language models, with a column per class in every table, and the sigmoid from their ratio to a score.
 
-    If the bigrams are too many for one machine they are in ``bigram_table`` instead of the two arrays, and the methods
-    here give only what the backoff contributes.
+    A class's probability of a word after a context is the word's ``shared`` count in the ``vocabulary`` (the discount,
+    if it is not there), times ``scale``, times the ``factors`` of the word, the context and the bigram (1, if they have
+    none). If the factors are too many for one machine they are in ``factor_table`` instead of the two arrays, and the
+    methods here leave them out.
     """
 
-    unigram: np.ndarray
-    backoff: np.ndarray
-    bigram_keys: np.ndarray
-    bigram: np.ndarray
-    bigram_table: DataFrame | None = None
+    vocabulary: DataFrame | None
+    scale: np.ndarray
+    keys: np.ndarray
+    factors: np.ndarray
+    factor_table: DataFrame | None = None
     slope: float = 1.0
     intercept: float = 0.0
 
-    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability of each word after its context, as ordinary and as toxic text."""
-        result = self.backoff.take(contexts, axis=0) * self.unigram.take(words, axis=0)
-        keys = contexts << WORD_BITS | words
-        places = self.bigram_keys.searchsorted(keys)
-        kept = np.flatnonzero(np.append(self.bigram_keys, -1)[places] == keys)
-        result[kept] += self.bigram[places[kept]]
+    def likelihoods(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The probability of each word after its context, as ordinary and as toxic text, over its shared count."""
+        result = np.tile(self.scale, (len(words), 1))
+        if len(self.keys):
+            for keys in _factor_keys(contexts, words):
+                places = self.keys.searchsorted(keys)
+                kept = np.flatnonzero(self.keys.take(places, mode="clip") == keys)
+                result[kept] *= self.factors[places[kept]]
         return result
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Per text, the toxic less the ordinary log-likelihood, averaged over its distinct bigrams; NaN without any."""
         words, contexts, ids = _word_ids(texts)
-        counted = words.is_first(contexts << WORD_BITS | ids)
-        ordinary, toxic = np.log(self.probabilities(contexts, ids)).T
+        counted = words.is_first(_key(contexts, ids))
+        ordinary, toxic = np.log(self.likelihoods(contexts, ids)).T
         return words.totals((toxic - ordinary) * counted) / np.where(words.counts() > 0, words.totals(counted), np.nan)
 
 
 def _word_ids(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     words = split_words(texts, NOT_ALPHANUMERIC)
-    ids = np.maximum((words.hashes >> np.uint64(64 - WORD_BITS)).view(np.int64), _TEXT_START + 1)
+    ids = words.hashes.view(np.int64)
     return words, words.previous(ids, _TEXT_START), ids
 
 
+def _key(contexts: np.ndarray | int, words: np.ndarray | int) -> np.ndarray:
+    return contexts << 1 ^ words
+
+
+def _key_column() -> Column:
+    return F.shiftleft("context", 1).bitwiseXOR(F.col("word")).alias("key")
+
+
+def _factor_keys(contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+    return [_key(_ANY, words), _key(contexts, _ANY), _key(contexts, words)]
+
+
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The weight of the texts of each class in which every word and bigram occurs."""
     for batch in text_slices(batches, 1 << 22):
-        keys, weights = [], []
+        pairs, weights = [], []
         for part in text_slices([batch]):
             words, contexts, ids = _word_ids(part["text"])
             by_class = np.eye(2)[part["label"].to_numpy()] * part["weight"].to_numpy()[:, None]
-            for expressions in (contexts << WORD_BITS | ids, _ANY_CONTEXT << WORD_BITS | ids):
-                counted = words.is_first(expressions)
-                keys.append(expressions[counted])
+            for before in (contexts, np.full_like(ids, _ANY)):
+                counted = words.is_first(_key(before, ids))
+                pairs.append((before[counted], ids[counted]))
                 weights.append(by_class.take(words.owners()[counted], axis=0))
-        keys = np.concatenate(keys)
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
+        contexts, ids = np.concatenate(pairs, axis=1)
+        order = np.argsort(_key(contexts, ids))
+        contexts, ids = contexts[order], ids[order]
+        firsts = run_starts(contexts, ids)
         sums = [np.add.reduceat(of_class[order], firsts) for of_class in np.concatenate(weights).T]
-        yield pa.record_batch([keys[order[firsts]], *sums], ["key", *_CLASSES])
+        counts = pa.record_batch([contexts[firsts], ids[firsts], *sums], ["context", "word", *_CLASSES])
+        # Equal contexts side by side compress well in the shuffle.
+        yield counts.take(np.argsort(contexts[firsts]))
 
 
 def _min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,60 +147,77 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn both models, and their calibration, from all rows that have a label (doc_id, label; 1 is toxic).
 
-    Only texts are inputs. Up to ``broadcast_limit`` bigrams are held in memory, and more stay a stored table; that
+    Only texts are inputs. Up to ``broadcast_limit`` factors are held in memory, and more stay a stored table; that
     affects only the work. Without examples of both classes the two models are the same, and every text gets the
     smoothed share of toxic labels.
     """
     examples = _weighted_examples(docs, labels)
-    counted = examples.mapInArrow(_count_expressions, "key long, ordinary double, toxic double")
-    counts = stored(counted.groupBy("key").agg(*[F.sum(name).alias(name) for name in _CLASSES]), "toxicity-counts")
+    counted = examples.mapInArrow(_count_expressions, "context long, word long, ordinary double, toxic double")
+    counts = stored(counted.groupBy("context", "word").agg(*_class_sums()), "toxicity-counts")
     with releasing_shuffles(docs.sparkSession):
         model = _language_models(counts, discount, broadcast_limit)
         return _calibrated(model, examples)
 
 
+def _class_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _CLASSES]
+
+
+def _totals(counts: DataFrame) -> list[float]:
+    return [total or 0 for total in counts.agg(*_class_sums()).first()]
+
+
 def _language_models(counts: DataFrame, discount: float, broadcast_limit: int) -> ToxicityModel:
-    counts = counts.withColumns({"context": F.shiftright("key", WORD_BITS), "word": F.col("key") % _VOCABULARY})
-    bigrams, words = counts.where(F.col("context") != _ANY_CONTEXT), counts.where(F.col("context") == _ANY_CONTEXT)
-    types = _by_word(bigrams.groupBy("word").agg(*[F.count_if(F.col(name) > 0) for name in _CLASSES]))
-
-    telling_words = _as_matrix(_telling(words).select("word"))[:, 0]
-    own = np.maximum(types[telling_words] - discount, 0) / np.maximum(types.sum(axis=0), 1)
-    shared = types.sum(axis=1) + discount
-    shared[telling_words] = discount
-    unigram = shared[:, None] / shared.sum() * (1 - own.sum(axis=0))
-    unigram[telling_words] += own
-
-    table = stored(_discounted_bigrams(bigrams, discount), "toxicity-bigrams")
-    backoff = 1 - _by_word(table.groupBy("context").agg(*[F.sum(name) for name in _CLASSES]))
+    bigrams, words = counts.where(F.col("context") != _ANY), counts.where(F.col("context") == _ANY)
+    vocabulary = stored(_vocabulary(bigrams, words, discount), "toxicity-words")
+    seen, shared, *own = (total or 0 for total in vocabulary.agg(F.count("*"), F.sum("shared"), *_class_sums()).first())
+    scale = (1 - np.array(own)) / (shared + discount * max(_LEAST_VOCABULARY - seen, 1))
+
+    table = stored(_factors(vocabulary, _discounted_bigrams(bigrams, discount), scale), "toxicity-factors")
     fits = table.count() <= broadcast_limit
-    held = _as_matrix(table.select("key", *_CLASSES)) if fits else np.zeros((0, 3))
-    held = held[np.argsort(held[:, 0])]
-    keys, bigram = held[:, 0].astype(np.int64), held[:, 1:].astype("f4")
-    return ToxicityModel(unigram.astype("f4"), backoff.astype("f4"), keys, bigram, None if fits else table)
+    keys, *factors = (column.to_numpy() for column in table.where(F.lit(fits)).toArrow().sort_by("key").columns)
+    return ToxicityModel(vocabulary, scale, keys, np.column_stack(factors), None if fits else table)
+
+
+def _vocabulary(bigrams: DataFrame, words: DataFrame, discount: float) -> DataFrame:
+    """Every word's ``shared`` count and, if it is ``telling``, the probability each class gives it before backoff."""
+    types = bigrams.groupBy("word").agg(*[F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES])
+    types = stored(types, "toxicity-types")
+    marked = types.join(_telling(words).select("word", F.lit(True).alias("telling")), "word", "left")
+    own = [
+        f"IF(telling, greatest({name} - {discount}D, 0) / {max(total, 1)}, 0) AS {name}"
+        for name, total in zip(_CLASSES, _totals(types))
+    ]
+    shared = f"IF(telling, 0, ordinary + toxic) + {discount}D AS shared"
+    return marked.fillna({"telling": False}).selectExpr("word", "telling", shared, *own)
 
 
 def _discounted_bigrams(bigrams: DataFrame, discount: float) -> DataFrame:
     """The probability that each class gives to every telling bigram before it backs off."""
-    after = bigrams.groupBy("context").agg(F.struct(*[F.sum(name).alias(name) for name in _CLASSES]).alias("after"))
+    after = bigrams.groupBy("context").agg(F.struct(*_class_sums()).alias("after"))
     own = [f"greatest({name} - {discount}D, 0) / greatest(after.{name}, 1) AS {name}" for name in _CLASSES]
-    return skew_join(_telling(bigrams), after, "context").selectExpr("key", "context", *own)
+    return skew_join(_telling(bigrams), after, "context").selectExpr("context", "word", *own)
 
 
-def _as_matrix(frame: DataFrame) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in frame.toArrow().columns])
+def _factors(vocabulary: DataFrame, bigrams: DataFrame, scale: np.ndarray) -> DataFrame:
+    """Per ``key``, by how much a telling word, a context's backoff or a telling bigram multiplies a probability."""
+    bigrams = stored(bigrams, "toxicity-bigrams")
+    base = {name: F.col("shared") * float(of_class) for name, of_class in zip(_CLASSES, scale)}
+    words = vocabulary.where("telling").withColumns({name: 1 + F.col(name) / base[name] for name in _CLASSES})
+    contexts = bigrams.groupBy("context").agg(*[(1 - F.sum(name)).alias(name) for name in _CLASSES])
 
+    unigram = F.struct(*[(F.col(name) + base[name]).alias(name) for name in _CLASSES]).alias("unigram")
+    bigrams = skew_join(bigrams, vocabulary.select("word", unigram), "word")
+    bigrams = skew_join(bigrams, contexts.select("context", F.struct(*_CLASSES).alias("backoff")), "context")
+    bigrams = bigrams.withColumns({name: F.expr(f"1 + {name} / backoff.{name} / unigram.{name}") for name in _CLASSES})
 
-def _by_word(counts: DataFrame) -> np.ndarray:
-    """Counts per hashed word and class, of which there are at most ``2 ** WORD_BITS`` rows, as a full table."""
-    rows, table = _as_matrix(counts), np.zeros((_VOCABULARY, 2))
-    table[rows[:, 0].astype(np.int64)] = rows[:, 1:]
-    return table
+    factors = bigrams.unionByName(words, allowMissingColumns=True).unionByName(contexts, allowMissingColumns=True)
+    return factors.fillna(_ANY, ["context", "word"]).select(_key_column(), *_CLASSES)
 
 
 def _telling(counts: DataFrame) -> DataFrame:
     """The expressions whose G statistic is worth one more parameter."""
-    totals = [total or 0 for total in counts.agg(*[F.sum(name) for name in _CLASSES]).first()]
+    totals = _totals(counts)
     both = F.col("ordinary") + F.col("toxic")
 
     def term(name: str, total: int) -> Column:
@@ -194,7 +229,7 @@ def _telling(counts: DataFrame) -> DataFrame:
 
 
 def _with_log_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vars(replace(model, bigram_table=None)))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(replace(model, vocabulary=None, factor_table=None)))
 
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:
@@ -202,37 +237,31 @@ def _with_log_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         ratios = np.concatenate([[], *[received.log_ratios(texts[rows]) for rows in slice_bounds(texts)]])
         return pa.array(ratios, mask=np.isnan(ratios))
 
-    if model.bigram_table is None:
+    if model.factor_table is None:
         return docs.withColumn("log_ratio", log_ratio("text"))
-    gained = with_text_results(docs, _bigram_gains(docs, model.bigram_table, shared))
+    gained = with_text_results(docs, _factor_gains(docs, model.factor_table))
     return gained.withColumn("log_ratio", log_ratio("text") + F.zeroifnull("log_ratio"))
 
 
-def _bigram_gains(docs: DataFrame, table: DataFrame, shared: Broadcast) -> DataFrame:
-    """Per text key, what the table's bigrams add to the ``log_ratio`` that backing off alone gives."""
-
-    @F.arrow_udf("double")
-    def gain(keys: pa.Array, ordinary: pa.Array, toxic: pa.Array) -> pa.Array:
-        backed_off = ToxicityModel(**shared.value).probabilities(*np.divmod(keys.to_numpy(), _VOCABULARY))
-        ordinary_gain, toxic_gain = np.log1p(np.column_stack([ordinary, toxic]) / backed_off).T
-        return pa.array(toxic_gain - ordinary_gain)
-
-    schema = ", ".join([*[f"{name} long" for name in TEXT_KEY], "keys array<long>"])
+def _factor_gains(docs: DataFrame, table: DataFrame) -> DataFrame:
+    """Per text key, what the table's factors add to the ``log_ratio`` that the scale alone gives."""
+    schema = ", ".join([*[f"{name} long" for name in TEXT_KEY], "bigrams long", "keys array<long>"])
     texts = with_text_key(docs.select("text")).mapInArrow(_distinct_bigrams, schema)
-    used = texts.select(*TEXT_KEY, F.size("keys").alias("bigrams"), F.explode("keys").alias("key"))
-    gains = table.select("key", gain("key", *_CLASSES).alias("gain"))
+    used = texts.select(*TEXT_KEY, "bigrams", F.posexplode("keys").alias("place", "key"))
+    gains = table.select("key", F.log(F.col("toxic") / F.col("ordinary")).alias("gain"))
     found = skew_join(likely_matches(used, table, "key").distinct(), gains, "key")
     return found.groupBy(*TEXT_KEY).agg(F.sum(F.col("gain") / F.col("bigrams")).alias("log_ratio"))
 
 
 def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In place of each text, the ``keys`` of its bigrams, once each."""
+    """In place of each text, the number of its distinct ``bigrams`` and the ``keys`` of each one's factors."""
     for batch in text_slices(batches):
         words, contexts, ids = _word_ids(batch["text"])
-        keys = contexts << WORD_BITS | ids
-        counted = words.is_first(keys)
+        counted = words.is_first(_key(contexts, ids))
+        keys = np.column_stack(_factor_keys(contexts[counted], ids[counted]))
         offsets = offsets_of(counted)[words.offsets]
-        yield batch.drop_columns("text").append_column("keys", list_column(keys[counted], offsets))
+        sized = batch.drop_columns("text").append_column("bigrams", pa.array(np.diff(offsets)))
+        yield sized.append_column("keys", list_column(keys.ravel(), offsets * keys.shape[1]))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -262,7 +291,7 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, each whole text's length-normalised ``log_ratio`` and its ``score`` of being toxic.
 
     Words are split at all ASCII but letters and digits, with A-Z in lower case. Every row is scored on its own,
-    whatever its id, and nothing is shuffled unless the model has a ``bigram_table``. A text without words, or a null,
+    whatever its id, and nothing is shuffled unless the model has a ``factor_table``. A text without words, or a null,
     says nothing toxic: it has no ratio and scores 0.
     """
     score = 0.5 + 0.5 * F.tanh(0.5 * (model.slope * F.col("log_ratio") + model.intercept))

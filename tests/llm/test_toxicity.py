@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stallhouse.llm.toxicity import WORD_BITS, train_toxicity_model, with_toxicity_score
+from stallhouse.llm import toxicity
+from stallhouse.llm.toxicity import train_toxicity_model, with_toxicity_score
+from stallhouse.llm.words import split_words
 from tests.llm.support import AWKWARD_NAMES, documents, edited, in_order, labels, odd_rows, words
 
 # The last insult is harmless word by word, and in the other order.
@@ -49,8 +51,8 @@ def test_held_out_texts_are_told_apart_even_by_word_order(spark, corpus, model):
 
 
 def test_bigrams_too_many_to_broadcast_give_the_same_scores(spark, corpus, model):
-    joined = trained(spark, corpus, broadcast_limit=len(model.bigram_keys) - 1)
-    assert joined.bigram_table.count() == len(model.bigram_keys) > len(joined.bigram_keys) == 0
+    joined = trained(spark, corpus, broadcast_limit=len(model.keys) - 1)
+    assert joined.factor_table.count() == len(model.keys) > len(joined.keys) == 0
 
     rows = corpus[0]
     docs = documents(spark, rows + rows[:50], ["log_ratio", "key", "row", *AWKWARD_NAMES])
@@ -60,14 +62,36 @@ def test_bigrams_too_many_to_broadcast_give_the_same_scores(spark, corpus, model
     assert with_toxicity_score(documents(spark, []), joined).collect() == []
 
 
-def test_both_models_are_distributions_after_any_context(model):
-    every_word = np.arange(1 << WORD_BITS)
-    for context in [0, 12345, *model.bigram_keys[:2] >> WORD_BITS]:
-        probabilities = model.probabilities(np.full_like(every_word, context), every_word)
+def assert_distributions(model, language_size):
+    seen = model.vocabulary.toPandas()
+    unseen = np.arange(2, 2 + language_size - len(seen)) << 32
+    every_word, shared = np.append(seen.word, unseen), np.append(seen.shared, np.full(len(unseen), 0.75))
+    for context in [0, 12345, *split_words(pa.array(["go away grobnik"])).hashes.view(np.int64)]:
+        probabilities = model.likelihoods(np.full_like(every_word, context), every_word) * shared[:, None]
         assert probabilities.min() > 0
         assert probabilities.sum(axis=0, dtype=float) == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_both_models_are_distributions_after_any_context(model):
+    assert_distributions(model, 1 << 21)
+
+
+def test_the_vocabulary_may_outgrow_the_size_that_smoothing_assumes(spark, corpus, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "_LEAST_VOCABULARY", 100)
+    outgrown = trained(spark, corpus)
+    assert outgrown.vocabulary.count() == model.vocabulary.count() > 100
+    assert_distributions(outgrown, model.vocabulary.count() + 1)
+
+
+def test_a_harmless_word_is_not_scored_as_an_insult_whose_hash_begins_alike(model):
+    insult, harmless = split_words(pa.array(["grobnik tame55492"])).hashes >> np.uint64(64 - 21)
+    assert insult == harmless
+    texts = [f"qqq {word} zzz" for word in ("grobnik", "tame55492", "yyy")]
+    insulting, alike, unseen = model.log_ratios(pa.array(texts))
+    assert alike == pytest.approx(unseen, abs=1e-5)
+    assert alike < 0 < insulting
+
+
 def test_unseen_words_back_off_alike_and_the_ratio_does_not_depend_on_length(model):
     texts = ["qqq zzz", "yyy xxx", "qqq grobnik zzz " * 500, "qqq GROBNIK, zzz " * 5000]
     unseen, other_unseen, insults, more_insults = model.log_ratios(pa.array(texts))
