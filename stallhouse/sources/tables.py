@@ -13,6 +13,8 @@ from stallhouse.sources.files import Entry, FileStore, literal_path
 
 MONTH = "_partition_month"
 NO_MONTH = "none"
+# Most stored bytes are hexadecimal ids, which Snappy cannot shorten and Zstandard halves.
+COMPRESSION = "zstd"
 _VERSION = "_version"
 
 
@@ -23,7 +25,8 @@ def months_in(*frames: DataFrame) -> list[str]:
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the ``_SUCCESS`` marker that readers rely on, even where the cluster turns it off."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = rows.write.mode("overwrite").option("compression", COMPRESSION)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 class Table:
