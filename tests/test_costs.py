@@ -1,6 +1,9 @@
 """How much the jobs write, shuffle and hold in one task. All rows are made up."""
 
+from stallhouse.quality.quarantine import Quarantine
+from stallhouse.sources.schemas import REVIEWS
 from stallhouse.sources.tables import MONTH, Table
+from tests import support
 
 
 def bytes_in(folder):
@@ -10,3 +13,20 @@ def bytes_in(folder):
 def test_hexadecimal_ids_are_stored_in_little_more_than_half_their_length(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(spark.range(20_000).selectExpr("md5(STRING(id)) AS id", f"'none' AS {MONTH}"))
     assert bytes_in(tmp_path) < 20_000 * 20
+
+
+def long_reviews(spark, count):
+    """A marketplace with many sound reviews, each with a message of 1,024 random hexadecimal digits."""
+    raw = support.raw_tables(spark, **{**support.small_marketplace(), "reviews": []})
+    reviews = spark.range(count).selectExpr(
+        "STRING(id) AS review_id",
+        "concat('o', 1 + id % 2) AS order_id",
+        "5 AS review_score",
+        "array_join(transform(sequence(1, 32), n -> md5(concat(id, '/', n))), '') AS review_comment_message",
+    )
+    return lambda source: raw(source).unionByName(reviews, True) if source == REVIEWS else raw(source)
+
+
+def test_the_quarantine_is_stored_as_compactly_as_the_tables(spark, tmp_path):
+    Quarantine(spark, str(tmp_path)).sort(long_reviews(spark, 2_000))
+    assert bytes_in(tmp_path / "reviews") < 2_000 * 640
