@@ -1,5 +1,8 @@
 """How much the jobs write, shuffle and hold in one task. All rows are made up."""
 
+from contextlib import contextmanager
+from uuid import uuid4
+
 from stallhouse.quality.quarantine import Quarantine
 from stallhouse.sources.schemas import REVIEWS
 from stallhouse.sources.tables import MONTH, Table
@@ -30,3 +33,26 @@ def long_reviews(spark, count):
 def test_the_quarantine_is_stored_as_compactly_as_the_tables(spark, tmp_path):
     Quarantine(spark, str(tmp_path)).sort(long_reviews(spark, 2_000))
     assert bytes_in(tmp_path / "reviews") < 2_000 * 640
+
+
+@contextmanager
+def recorded_stages(spark):
+    """A list that afterwards holds Spark's account of each stage that the enclosed code ran."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def test_the_quarantine_shuffles_only_the_keys_of_sound_rows(spark, tmp_path):
+    quarantine = Quarantine(spark, str(tmp_path))
+    with recorded_stages(spark) as stages:
+        quarantine.sort(long_reviews(spark, 2_000))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 2_000 * 100
+    assert quarantine.kept(REVIEWS).count() == 2_000
