@@ -53,8 +53,8 @@ def write_landing_zone(spark: SparkSession, raw: RawTables, landing_dir: str) ->
             return
         file_name = F.concat(F.lit(f"{source.name}_"), MONTH, F.lit(".csv"))
         named = copartition_by_parent_month(raw(source), months).withColumn("file_name", file_name).drop(MONTH)
-        # Rebalancing turns a large month into many parts rather than one long task.
-        csv_writer(named.hint("rebalance", "file_name")).partitionBy("file_name").save(f"{landing_dir}/{source.name}")
+        # Each task of the join writes its own part of every month, so the rows are not shuffled a second time.
+        csv_writer(named).partitionBy("file_name").save(f"{landing_dir}/{source.name}")
 
     for_each(spark, ALL_SOURCES, write)
     return LandingZone(spark, landing_dir)

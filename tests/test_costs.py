@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from uuid import uuid4
 
+from stallhouse.landing.backfill import write_landing_zone
 from stallhouse.quality.quarantine import Quarantine
 from stallhouse.sources.schemas import REVIEWS
 from stallhouse.sources.tables import MONTH, Table
@@ -56,3 +57,11 @@ def test_the_quarantine_shuffles_only_the_keys_of_sound_rows(spark, tmp_path):
         quarantine.sort(long_reviews(spark, 2_000))
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 2_000 * 100
     assert quarantine.kept(REVIEWS).count() == 2_000
+
+
+def test_landing_shuffles_each_row_only_once(spark, tmp_path):
+    no_broadcast = support.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, recorded_stages(spark) as stages:
+        zone = write_landing_zone(spark, long_reviews(spark, 2_000), str(tmp_path))
+    assert 2_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 2_100
+    assert [extract.row_count for extract in zone.inspect([REVIEWS]).extracts] == [2_000]
