@@ -9,8 +9,10 @@ from stallhouse.functions.dates import month_start, months_apart
 from stallhouse.functions.numbers import MONEY, money_sum, or_zero, ratio
 from stallhouse.models.reports import ranked_by_revenue
 from stallhouse.operators.ranking import with_running_totals
+from stallhouse.scratch import spooled
 
 _CUBE = ("order_month", "category", "customer_state")
+_CUBE_ROWS_PER_TASK = 250_000
 
 
 def revenue_pareto(scorecard: DataFrame) -> DataFrame:
@@ -63,20 +65,30 @@ def revenue_cube(items: DataFrame) -> DataFrame:
     totals = {"item_count": F.count("*"), "item_revenue": F.sum("price"), "freight_value": F.sum("freight_value")}
     is_seller_row = F.grouping("order_id") == 1
     # One row per finest cell and order, and one per cell and seller, so no id has more rows than there are cells.
-    cells = (
+    cells = spooled(
         items.withColumn("order_month", month_start("order_date"))
         .groupingSets([(*_CUBE, name) for name in ids], *_CUBE, *ids)
-        .agg(*[F.when(is_seller_row, total).alias(name) for name, total in totals.items()])
-        .repartition(*ids)
+        .agg(*[F.when(is_seller_row, total).alias(name) for name, total in totals.items()]),
+        "cube-cells",
     )
+    # A task holds its rows in three sorts at once, so tasks are sized by rows and not by their compressed bytes.
+    tasks = max(cells.count() // _CUBE_ROWS_PER_TASK + 1, items.sparkSession.sparkContext.defaultParallelism)
+    cells = cells.repartition(tasks, *ids)
+
+    # Every subset of three columns starts one of their three rotations, so three sorts serve all eight levels. In each,
+    # a row notes the first column in which it differs from the one before, counting from 1; an id's first row notes 0.
+    rotations = [_CUBE[start:] + _CUBE[:start] for start in range(len(_CUBE))]
+    for order in rotations:
+        in_order = Window.partitionBy(*ids).orderBy(*order)
+        change = F.when(F.row_number().over(in_order) == 1, 0)
+        for place, name in enumerate(order, 1):
+            change = change.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), place)
+        cells = cells.withColumn(f"change_by_{order[0]}", change)
 
     def marks(level: int) -> Column:
         kept = [name for bit, name in enumerate(reversed(_CUBE)) if not level >> bit & 1]
-        # Every subset of three columns starts one of their three rotations, so three sorts serve all eight levels.
-        rotations = (_CUBE[start:] + _CUBE[:start] for start in range(len(_CUBE)))
         order = next(rotation for rotation in rotations if set(rotation[: len(kept)]) == set(kept))
-        group = F.struct(F.lit(level), *kept)
-        return ~F.lag(group).over(Window.partitionBy(*ids).orderBy(*order)).eqNullSafe(group)
+        return F.col(f"change_by_{order[0]}") <= len(kept)
 
     levels = range(2 ** len(_CUBE))
     finest = (

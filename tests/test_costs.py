@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from uuid import uuid4
 
+from stallhouse.insights import sales
 from stallhouse.landing.backfill import write_landing_zone
 from stallhouse.quality.quarantine import Quarantine
 from stallhouse.sources.schemas import REVIEWS
@@ -65,3 +66,21 @@ def test_landing_shuffles_each_row_only_once(spark, tmp_path):
         zone = write_landing_zone(spark, long_reviews(spark, 2_000), str(tmp_path))
     assert 2_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 2_100
     assert [extract.row_count for extract in zone.inspect([REVIEWS]).extracts] == [2_000]
+
+
+def test_a_larger_cube_gets_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sales, "_CUBE_ROWS_PER_TASK", 500)
+    items = spark.range(6_000).selectExpr(
+        "STRING(id DIV 2) AS order_id",
+        "STRING(id % 7) AS seller_id",
+        "DATE '2018-01-05' AS order_date",
+        "STRING(id % 2) AS category",
+        "'XB' AS customer_state",
+        "1.00 AS price",
+        "0.50 AS freight_value",
+    )
+    with recorded_stages(spark) as stages:
+        cube = support.tuples(sales.revenue_cube(items), "level", "item_count", "order_count", "seller_count")
+    assert (cube[0], cube[-1]) == ((0, 3_000, 3_000, 7), (7, 6_000, 3_000, 7))
+    sorting = max((stage for stage in stages if stage.shuffleReadRecords() > 6_000), key=lambda stage: stage.stageId())
+    assert sorting.shuffleReadRecords() / sorting.numTasks() <= 500
