@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from stallhouse.streaming.jobs import Job
 
 DELIVERIES = 3
 _BATCHES_FOR_A_BACKLOG = 12
-_MIN_BYTES_PER_STATE_STORE = 2**20
 
 
 def replay(
@@ -36,8 +36,9 @@ def replay(
     total_bytes = store.size(f"{folder}/waiting")
     # Every batch reads the fixed tables again, so a large backlog gets larger batches rather than more of them.
     batch_bytes = max(BATCH_BYTES, total_bytes // _BATCHES_FOR_A_BACKLOG)
-    # Adaptive execution cannot merge state stores as it does small shuffle partitions, so a small input gets fewer.
-    stores = min(2 + total_bytes // _MIN_BYTES_PER_STATE_STORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Every task sends the driver a metric for each state store, its own or not. With as many stores as the square root
+    # of the input's MiB, that traffic grows in proportion to the input rather than with its square.
+    stores = min(2 + math.isqrt(total_bytes // 2**20), int(spark.conf.get("spark.sql.shuffle.partitions")))
     inbox = Inbox(spark, f"{folder}/inbox", fixed_dir, batch_bytes, stores)
     sink = job(inbox, f"{folder}/output")
 

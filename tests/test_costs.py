@@ -8,6 +8,8 @@ from stallhouse.landing.backfill import write_landing_zone
 from stallhouse.quality.quarantine import Quarantine
 from stallhouse.sources.schemas import REVIEWS
 from stallhouse.sources.tables import MONTH, Table
+from stallhouse.streaming.replay import replay
+from stallhouse.streaming.sinks import AppendSink
 from tests import support
 
 
@@ -84,3 +86,16 @@ def test_a_larger_cube_gets_more_tasks_rather_than_larger_ones(spark, monkeypatc
     assert (cube[0], cube[-1]) == ((0, 3_000, 3_000, 7), (7, 6_000, 3_000, 7))
     sorting = max((stage for stage in stages if stage.shuffleReadRecords() > 6_000), key=lambda stage: stage.stageId())
     assert sorting.shuffleReadRecords() / sorting.numTasks() <= 500
+
+
+def test_four_times_the_backlog_gets_at_most_twice_the_state_stores(spark):
+    stores = []
+
+    def job(inbox, folder):
+        stores.append(int(inbox.session.conf.get("spark.sql.shuffle.partitions")))
+        return AppendSink(inbox.stream("reviews").select("review_id"), folder)
+
+    with support.session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        for count in (5_000, 20_000):
+            assert replay(spark, job, {"reviews": long_reviews(spark, count)(REVIEWS)}, None, 1).count() == count
+    assert stores[0] < stores[1] <= 2 * stores[0]
