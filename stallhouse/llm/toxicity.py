@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ from stallhouse.llm.labels import agreed_labels
 from stallhouse.llm.storage import releasing_shuffles, stored
 from stallhouse.llm.words import NOT_ALPHANUMERIC, Words, mix, split_words, window_hashes
 from stallhouse.operators.joins import broadcast_if_few, likely_matches, skew_join
+from stallhouse.operators.rows import union_all
 
 # Smoothing assumes a language of at least this many words, so that few labels leave enough mass for the unseen ones.
 _LEAST_VOCABULARY = 1 << 21
@@ -42,6 +44,8 @@ _ANY = 1
 _CLASSES = ("ordinary", "toxic")
 _RATIO_STEPS = 10_000
 _MIN_HASHES = 4
+# The shuffle of all counts is larger than the corpus, so the words take turns and each frees its space for the next.
+_COUNTING_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -98,15 +102,16 @@ def _factor_keys(contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
     return [_key(_ANY, words), _key(contexts, _ANY), _key(contexts, words)]
 
 
-def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weight of the texts of each class in which every word and bigram occurs."""
+def _count_expressions(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+    """The weight of the texts of each class in which every word of a turn, and every bigram ending in it, occurs."""
     for batch in text_slices(batches, 1 << 22):
         pairs, weights = [], []
         for part in text_slices([batch]):
             words, contexts, ids = _word_ids(part["text"])
             by_class = np.eye(2)[part["label"].to_numpy()] * part["weight"].to_numpy()[:, None]
+            in_turn = ids % _COUNTING_TURNS == turn
             for before in (contexts, np.full_like(ids, _ANY)):
-                counted = words.is_first(_key(before, ids))
+                counted = words.is_first(_key(before, ids)) & in_turn
                 pairs.append((before[counted], ids[counted]))
                 weights.append(by_class.take(words.owners()[counted], axis=0))
         contexts, ids = np.concatenate(pairs, axis=1)
@@ -152,13 +157,18 @@ def train_toxicity_model(
     smoothed share of toxic labels.
     """
     examples = _weighted_examples(docs, labels)
-    counted = examples.mapInArrow(_count_expressions, "context long, word long, ordinary double, toxic double")
-    counts = stored(counted.groupBy("context", "word").agg(*_class_sums()), "toxicity-counts")
+    counts = union_all(_stored_counts(examples, turn) for turn in range(_COUNTING_TURNS))
     with releasing_shuffles(docs.sparkSession):
         model = _language_models(counts, discount, broadcast_limit)
         return _calibrated(model, examples)
 
 
+def _stored_counts(examples: DataFrame, turn: int) -> DataFrame:
+    schema = "context long, word long, ordinary double, toxic double"
+    counted = examples.mapInArrow(partial(_count_expressions, turn=turn), schema)
+    return stored(counted.groupBy("context", "word").agg(*_class_sums()), "toxicity-counts")
+
+
 def _class_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _CLASSES]
 

@@ -113,3 +113,20 @@ def test_with_one_class_of_labels_every_text_gets_the_smoothed_share(spark):
     docs = documents(spark, [(1, "one text"), (2, "another text"), (3, "unlabelled")])
     model = train_toxicity_model(docs, labels(spark, [(1, 0), (2, 0)]))
     assert [row.score for row in with_toxicity_score(docs, model).collect()] == pytest.approx([0.25] * 3)
+
+
+def test_counting_in_turns_halves_the_largest_shuffle_and_gives_the_same_model(spark, corpus, model, monkeypatch):
+    examples = documents(spark, corpus[0]).selectExpr("text", "0 AS label", "1D AS weight")
+    turns = [toxicity._stored_counts(examples, turn).count() for turn in range(toxicity._COUNTING_TURNS)]
+    monkeypatch.setattr(toxicity, "_COUNTING_TURNS", 1)
+    assert max(turns) < 0.6 * sum(turns) and sum(turns) == toxicity._stored_counts(examples, 0).count()
+    at_once = trained(spark, corpus)
+    assert np.array_equal(at_once.keys, model.keys)
+    assert at_once.factors == pytest.approx(model.factors) and at_once.scale == pytest.approx(model.scale)
+
+
+@pytest.mark.parametrize("text, expected", [(None, 0), ("x", 2)])
+def test_a_turn_may_have_no_words(text, expected):
+    batch = pa.record_batch({"text": pa.array([text], pa.string()), "label": [1], "weight": [1.0]})
+    turns = [toxicity._count_expressions(iter([batch]), turn) for turn in range(toxicity._COUNTING_TURNS)]
+    assert sum(len(counts) for turn in turns for counts in turn) == expected
