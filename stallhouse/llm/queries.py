@@ -65,8 +65,13 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated 400-byte strings are removed, and a digest of what remains."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_length=400)
+    """What each document loses when all repeated 400-byte strings are removed, and a digest of what remains.
+
+    ``n_passage_bytes`` is how much of it lies in repeated passages of 50 words or more, which may be under 400 bytes.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs, min_length=400, passage_words=50)
+    in_passages = F.aggregate("passages", F.lit(0), lambda total, span: span["end"] - span["start"] + total)
     n_bytes = F.octet_length(whole_text()).cast("long")
     return cut.select(
         "doc_id",
@@ -74,6 +79,7 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.cast("long").alias("n_passage_bytes"),
     )
 
 

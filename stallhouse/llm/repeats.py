@@ -41,19 +41,34 @@ _TILE = [*TEXT_KEY, "copies", *_VARIANT, "start", "length", "anchor", "run"]
 _PIECE_KEY = ("piece_high", "piece_low")
 _PIECE = [*_VARIANT, "piece_start", "piece_end", *_PIECE_KEY]
 _NARROWING = 16
+# Passages of at least this many bytes a word are found by the suffix array, and the rare others by their words.
+_BYTES_PER_WORD = 5
 _SEGMENT_WINDOWS = 1 << 19
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, max_variants: int = 1024) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, max_variants: int = 1024, passage_words: int | None = None
+) -> DataFrame:
     """Remove every byte of a ``min_length``-byte string that also starts anywhere else, in the same text or another.
 
     Adds, or replaces, ``removed`` (the maximal removed runs as ``start`` and ``end`` in UTF-8 bytes) and ``kept`` (the
     remaining bytes). All occurrences go, so a repeated row or copied text that is long enough loses everything. Ids and
     other columns play no part and are passed on. A null text counts as empty, long texts are searched whole, and no
     documents give no rows. ``max_variants`` bounds the work of a task and does not affect the result.
+
+    Many words can fit into fewer than ``min_length`` bytes. With ``passage_words``, a second search also reports as
+    ``passages`` the repeated runs of at least that many words, removed or not. Repeats that touch are one run.
     """
-    marked = _with_repeated_spans(docs, min_length, max_variants, "removed")
-    return marked.withColumn("kept", _without(F.col("removed")).cast("binary"))
+    found = _repeated_spans(docs, min_length, max_variants, "removed")
+    if passage_words is not None:
+        passages = _repeated_spans(docs, _BYTES_PER_WORD * passage_words, max_variants, "passages", passage_words)
+        found = found.join(passages, list(TEXT_KEY), "full")
+    cut = _with_spans(docs, found).withColumn("kept", _without(F.col("removed")).cast("binary"))
+
+    def is_passage(span: Column) -> Column:
+        return F.regexp_count(_span_text(span), F.lit(r"\S+")) >= passage_words
+
+    return cut if passage_words is None else cut.withColumn("passages", F.filter("passages", is_passage))
 
 
 def without_repeats(
@@ -82,10 +97,10 @@ def without_repeats(
         return F.struct(start.alias("start"), F.greatest(start, end).alias("end"))
 
     def is_cut(span: Column) -> Column:
-        return only_if(F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
+        return only_if(_span_text(span))
 
     spans = unused_name(docs, "spans")
-    marked = _with_repeated_spans(docs, min_length, max_variants, spans, min_words)
+    marked = _with_spans(docs, _repeated_spans(docs, min_length, max_variants, spans, min_words))
     remaining = let(F.filter(F.transform(spans, whole_characters), is_cut), _without)
     return marked.withColumn("text", F.when(F.col("text").isNotNull(), remaining)).drop(spans)
 
@@ -139,7 +154,7 @@ def _full_extents(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     return extents.agg(F.max("low").alias("low"), F.min("high").alias("high")).drop("start").distinct()
 
 
-def _with_repeated_spans(
+def _repeated_spans(
     docs: DataFrame, min_length: int, max_variants: int, name: str, min_words: int | None = None
 ) -> DataFrame:
     pieces = _find_pieces(docs, min_length, max_variants, merged=True)
@@ -147,8 +162,16 @@ def _with_repeated_spans(
         pieces = pieces.unionByName(repeated_short_passages(docs, min_words, min_length - 1))
     spans = _merged(pieces.distinct(), TEXT_KEY)
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
-    by_text = stored(spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(span)).alias(name)), "repeat-spans")
-    return with_text_results(docs, by_text).withColumn(name, F.coalesce(name, F.array()))
+    return stored(spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(span)).alias(name)), "repeat-spans")
+
+
+def _with_spans(docs: DataFrame, by_text: DataFrame) -> DataFrame:
+    filled = {name: F.coalesce(name, F.array()) for name in by_text.columns if name not in TEXT_KEY}
+    return with_text_results(docs, by_text).withColumns(filled)
+
+
+def _span_text(span: Column) -> Column:
+    return F.substring(whole_text().cast("binary"), span["start"] + 1, span["end"] - span["start"]).cast("string")
 
 
 def _merged(spans: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ COLUMNS = {
         "n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
         "base_failed:boolean,kept:boolean,rule:string"
     ),
-    queries.repeat_removal: "n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
+    queries.repeat_removal: "n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,n_passage_bytes:bigint",
     queries.quality_scores: SCORES,
     queries.stored_token_checksums: "start:bigint,n_tokens:bigint,ids_crc32:bigint",
     queries.license_findings: (
@@ -135,4 +135,15 @@ def test_repeats_are_measured_in_bytes_even_through_the_middle_of_a_character(sp
     folder = write_tables(tmp_path, docs=[(1, f"1{shared}é"), (2, f"{shared}è"), (3, None)])
     expected = [(1, 402, 400, 1, b"1\xa9"), (2, 401, 400, 1, b"\xa8"), (3, 0, 0, 0, b"")]
     found = sorted(map(tuple, queries.repeat_removal(spark, folder).collect()))
-    assert found == [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected]
+    assert found == [(*counts, hashlib.sha256(kept).hexdigest(), 0) for *counts, kept in expected]
+
+
+def test_a_repeated_passage_of_fifty_words_is_reported_even_if_it_is_too_short_to_be_removed(spark, tmp_path):
+    rng = random.Random(3)
+    shapes = [(60, 5), (50, 3), (49, 6), (70, 6)]
+    # Made-up words of a fixed length. Each passage stands in two documents, between different marks.
+    passages = [" ".join("".join(rng.choices("abcdefgh", k=size)) for _ in range(count)) for count, size in shapes]
+    texts = [*[f"{mark}{passage}{mark}" for passage in passages for mark in "12"], prose(rng, 200)]
+    found = queries.repeat_removal(spark, write_tables(tmp_path, docs=list(enumerate(texts)))).orderBy("doc_id")
+    measured = [(row.n_removed, row.n_passage_bytes) for row in found.collect()]
+    assert measured == [(0, 359)] * 2 + [(0, 199)] * 2 + [(0, 0)] * 2 + [(489, 489)] * 2 + [(0, 0)]
