@@ -104,8 +104,8 @@ class Table:
         return f"{self.path}/{MONTH}={month}"
 
     def _write_by_month(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers each month into few files but, unlike repartitioning, splits a month that is large.
-        writer = _replacing(rows.hint("rebalance", MONTH)).partitionBy(MONTH)
+        # Each task writes a file per month that it holds. Gathering the months first would shuffle the whole table.
+        writer = _replacing(rows).partitionBy(MONTH)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
     def _empty_month(self, month: str, like: DataFrame) -> None:

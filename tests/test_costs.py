@@ -99,3 +99,13 @@ def test_four_times_the_backlog_gets_at_most_twice_the_state_stores(spark):
         for count in (5_000, 20_000):
             assert replay(spark, job, {"reviews": long_reviews(spark, count)(REVIEWS)}, None, 1).count() == count
     assert stores[0] < stores[1] <= 2 * stores[0]
+
+
+def test_months_are_stored_and_replaced_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(90).selectExpr("id", f"concat('2018-0', 1 + id % 3) AS {MONTH}")
+    table = Table(spark, str(tmp_path))
+    with recorded_stages(spark) as stages:
+        table.replace(rows)
+        table.replace_months(rows.where("id % 6 = 0"), ["2018-01"])
+    assert stages and not any(stage.shuffleWriteRecords() for stage in stages)
+    assert support.tuples(table.read().groupBy(MONTH).count()) == [("2018-01", 15), ("2018-02", 30), ("2018-03", 30)]
