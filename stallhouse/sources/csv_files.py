@@ -14,6 +14,8 @@ from stallhouse.sources.csv_records import FILE_PATH, MAX_RECORD_BYTES, record_s
 from stallhouse.sources.files import literal_path
 from stallhouse.sources.schemas import conform
 
+# Keeps parts of ordinary records small enough to be read whole, which spares the copy and shuffles of a large file.
+_PART_RECORDS = 100_000
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -51,5 +53,5 @@ def csv_header(spark: SparkSession, path: str) -> str:
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole CSV data set. Timestamps look like ``2018-10-03 14:05:09``."""
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    writer = rows.withColumns(times).write.mode("overwrite")
+    writer = rows.withColumns(times).write.mode("overwrite").option("maxRecordsPerFile", _PART_RECORDS)
     return writer.options(**_DIALECT, header=True, emptyValue="", partitionOverwriteMode="static").format("csv")

@@ -6,6 +6,7 @@ from uuid import uuid4
 from stallhouse.insights import sales
 from stallhouse.landing.backfill import write_landing_zone
 from stallhouse.quality.quarantine import Quarantine
+from stallhouse.sources.csv_files import csv_writer
 from stallhouse.sources.schemas import REVIEWS
 from stallhouse.sources.tables import MONTH, Table
 from stallhouse.streaming.replay import replay
@@ -109,3 +110,9 @@ def test_months_are_stored_and_replaced_without_a_shuffle(spark, tmp_path):
         table.replace_months(rows.where("id % 6 = 0"), ["2018-01"])
     assert stages and not any(stage.shuffleWriteRecords() for stage in stages)
     assert support.tuples(table.read().groupBy(MONTH).count()) == [("2018-01", 15), ("2018-02", 30), ("2018-03", 30)]
+
+
+def test_a_task_cuts_its_csv_into_parts_that_each_have_the_header(spark, tmp_path):
+    csv_writer(spark.range(0, 250_000, numPartitions=1)).save(str(tmp_path))
+    parts = [file.read_text().splitlines() for file in tmp_path.glob("part-*")]
+    assert sorted((lines[0], len(lines) - 1) for lines in parts) == [("id", 50_000), ("id", 100_000), ("id", 100_000)]
