@@ -32,12 +32,12 @@ from stallhouse.llm.expressions import (
 )
 from stallhouse.llm.short_passages import repeated_short_passages
 from stallhouse.llm.storage import stored
-from stallhouse.llm.suffix_array import Tile, agreeing_span, cut_tiles, maximal_repeats
+from stallhouse.llm.suffix_array import Tile, agreeing_span, cut_tiles, fold_copies, maximal_repeats
 from stallhouse.operators.joins import skew_join
 
 _VARIANT = ("bucket", "variant")
-# A row stands for ``run`` identical tiles in a row, as periodic text has them.
-_TILE = [*TEXT_KEY, "copies", *_VARIANT, "start", "length", "anchor", "run"]
+# A row also stands for the repeated tiles that follow it for ``tail`` bytes, as periodic text has them.
+_TILE = [*TEXT_KEY, "copies", *_VARIANT, "start", "length", "anchor", "tail"]
 _PIECE_KEY = ("piece_high", "piece_low")
 _PIECE = [*_VARIANT, "piece_start", "piece_end", *_PIECE_KEY]
 _NARROWING = 16
@@ -59,10 +59,10 @@ def remove_repeats(
     Many words can fit into fewer than ``min_length`` bytes. With ``passage_words``, a second search also reports as
     ``passages`` the repeated runs of at least that many words, removed or not. Repeats that touch are one run.
     """
-    found = _repeated_spans(docs, min_length, max_variants, "removed")
-    if passage_words is not None:
-        passages = _repeated_spans(docs, _BYTES_PER_WORD * passage_words, max_variants, "passages", passage_words)
-        found = found.join(passages, list(TEXT_KEY), "full")
+    if passage_words is None:
+        found = _repeated_spans(docs, min_length, max_variants, "removed")
+    else:
+        found = _removed_and_passages(docs, min_length, max_variants, passage_words)
     cut = _with_spans(docs, found).withColumn("kept", _without(F.col("removed")).cast("binary"))
 
     def is_passage(span: Column) -> Column:
@@ -160,7 +160,38 @@ def _repeated_spans(
     pieces = _find_pieces(docs, min_length, max_variants, merged=True)
     if min_words is not None:
         pieces = pieces.unionByName(repeated_short_passages(docs, min_words, min_length - 1))
-    spans = _merged(pieces.distinct(), TEXT_KEY)
+    return _listed(_merged(pieces.distinct(), TEXT_KEY), name)
+
+
+def _removed_and_passages(docs: DataFrame, min_length: int, max_variants: int, passage_words: int) -> DataFrame:
+    passage_length = _BYTES_PER_WORD * passage_words
+    passages = _repeated_spans(docs, passage_length, max_variants, "passages", passage_words)
+    if passage_length <= min_length:
+        removed = _listed(_repeats_within(docs, passages, min_length, max_variants), "removed")
+    else:
+        removed = _repeated_spans(docs, min_length, max_variants, "removed")
+    return removed.join(passages, list(TEXT_KEY), "full")
+
+
+def _repeats_within(docs: DataFrame, passages: DataFrame, min_length: int, max_variants: int) -> DataFrame:
+    """The runs that repeats of ``min_length`` bytes cover, given the ``passages`` that shorter repeats cover.
+
+    Every part of a repeat is repeated too, so each of its occurrences lies wholly in one passage. Searching the
+    passages as texts of their own therefore finds the same as searching the whole corpus again.
+    """
+    long_enough = F.filter("passages", lambda span: span["end"] - span["start"] >= min_length)
+    texts = with_text_key(docs).select(*TEXT_KEY, F.col("text").cast("binary"))
+    fetched = skew_join(texts, passages, TEXT_KEY).select(*TEXT_KEY, "text", F.inline(long_enough))
+    text = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    excerpts = fetched.select(F.struct(*TEXT_KEY), "start", text).toDF("source", "origin", "text")
+    excerpts = stored(excerpts, "excerpts").withColumn("text", F.col("text").cast("string"))
+
+    spans = _merged(_find_pieces(excerpts, min_length, max_variants, merged=True).distinct(), TEXT_KEY)
+    placed = skew_join(with_text_key(excerpts).drop("text").distinct(), spans, TEXT_KEY)
+    return placed.select("source.*", *[(F.col("origin") + F.col(name)).alias(name) for name in ("start", "end")])
+
+
+def _listed(spans: DataFrame, name: str) -> DataFrame:
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     return stored(spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(span)).alias(name)), "repeat-spans")
 
@@ -206,9 +237,9 @@ def _search(texts: DataFrame, window: int, choices: int, max_variants: int, merg
 
     If ``merged``, only what the repeats cover is wanted, and each run of tiles gives one row at most.
     """
-    cut = partial(_tiles, window=window, choices=choices)
+    cut = partial(_tiles, window=window, choices=choices, merged=merged)
     tiles = stored(_segments(texts, window).mapInArrow(cut, long_schema(_TILE)), "tiles")
-    copies = F.sum(F.col("copies") * F.col("run")).alias("copies")
+    copies = F.sum("copies").alias("copies")
     buckets = tiles.groupBy("bucket").agg(copies, (F.min("variant") != F.max("variant")).alias("varied"))
     shared = stored(skew_join(tiles, buckets.where("copies > 1").drop("copies"), "bucket"), "shared-tiles")
 
@@ -221,9 +252,9 @@ def _search(texts: DataFrame, window: int, choices: int, max_variants: int, merg
     found = skew_join(shared, pieces, _VARIANT, "left").where(~F.col("varied") | F.col("piece_end").isNotNull())
     found = found.withColumns({name: F.coalesce(name, default) for name, default in whole_tile.items()})
     step = F.col("length") - window + 1
-    last_start = F.col("start") + (F.col("run") - 1) * step
+    last_start = F.col("start") + F.col("tail")
     if not merged:
-        found = found.withColumn("start", F.explode(F.sequence("start", last_start, step))).withColumn("run", F.lit(1))
+        found = found.withColumn("start", F.explode(F.sequence("start", last_start, step))).withColumn("tail", F.lit(0))
     start, end = F.col("start") + F.col("piece_start"), last_start + F.col("piece_end")
     return found.select(*TEXT_KEY, start.alias("start"), end.alias("end"), *([] if merged else _PIECE_KEY))
 
@@ -263,19 +294,24 @@ def _scan_buckets(variants: DataFrame, window: int, choices: int, max_variants:
     return scan(skew_join(variants, crowded, "bucket", "anti")).unionByName(found, allowMissingColumns=True)
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[pa.RecordBatch]:
+def _tiles(batches: Iterator[pa.RecordBatch], window: int, choices: int, merged: bool) -> Iterator[pa.RecordBatch]:
+    """Unless ``merged``, a tail holds only tiles identical to the first, so that each occurrence can be listed."""
     for batch in text_slices(batches):
         data, offsets = flat_bytes(batch["text"])
         texts, starts, ends, anchors = cut_tiles(data, offsets, window, choices)
         raw = data.tobytes()
         variants = _hash_spans(raw, starts, ends)
-        firsts = run_starts(texts, variants)
-        runs = np.diff(firsts, append=len(texts))
+        copies = batch["copies"].to_numpy()[texts]
+        if merged:
+            firsts, copies, tails = fold_copies(variants, starts, ends, copies)
+        else:
+            firsts = run_starts(texts, variants)
+            copies, tails = np.add.reduceat(copies, firsts), np.maximum.reduceat(ends, firsts) - ends[firsts]
         texts, starts, ends, anchors = texts[firsts], starts[firsts], ends[firsts], anchors[firsts]
         buckets = _hash_spans(raw, anchors, anchors + window - choices + 1)
-        places = [starts - offsets[texts] + batch["origin"].to_numpy()[texts], ends - starts, anchors - starts, runs]
-        of_text = batch.select([*TEXT_KEY, "copies"]).take(texts).columns
-        yield pa.record_batch([*of_text, buckets, variants[firsts], *places], _TILE)
+        places = [starts - offsets[texts] + batch["origin"].to_numpy()[texts], ends - starts, anchors - starts, tails]
+        keys = batch.select(list(TEXT_KEY)).take(texts).columns
+        yield pa.record_batch([*keys, copies, buckets, variants[firsts], *places], _TILE)
 
 
 def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 A *core* is a shortest string with the wanted number of words: from the last byte of one word to the first byte of a
 later one. A repeated string with that many words is covered by its cores, the first widened to the left and the last to
 the right. Each of these is counted as a whole, so neighbouring repeats of fewer words never add up to a passage.
+A core together with the bytes around it that add no word is a *setting*, which is widened once however often it occurs.
 """
 
 from __future__ import annotations
@@ -12,17 +13,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stallhouse.llm.batches import flat_bytes, long_schema, text_slices
 from stallhouse.llm.expressions import TEXT_KEY, with_text_key
 from stallhouse.llm.storage import stored
+from stallhouse.llm.suffix_array import fold_copies
 from stallhouse.llm.words import split_words
 from stallhouse.operators.joins import skew_join
 
-_SPAN = [*TEXT_KEY, "start", "end", "string"]
+_SPAN = [*TEXT_KEY, "start", "end", "string", "copies"]
 
 
 def repeated_short_passages(docs: DataFrame, min_words: int, max_length: int) -> DataFrame:
@@ -34,22 +36,39 @@ def repeated_short_passages(docs: DataFrame, min_words: int, max_length: int) ->
         raise ValueError("min_words must be at least 2")
     find = partial(_cores, min_words=min_words, max_length=max_length)
     cores = with_text_key(docs.select("text")).mapInArrow(find, f"{long_schema(_SPAN)}, before binary, after binary")
+    cores = stored(cores, "cores").withColumn("setting", F.xxhash64("string", "before", "after"))
+    shared = stored(_repeated(cores, (F.min("setting") != F.max("setting")).alias("varied")), "shared-cores")
+
+    # A core with one setting, as inside a longer repeat, is repeated with all of it and needs no comparison.
+    reaches = _reaches(shared.where("varied"))
+    start = F.col("start") + F.coalesce("left", -F.length("before"))
+    end = F.col("end") + F.coalesce("right", F.length("after"))
+    return skew_join(shared, reaches, "setting", "left").select(*TEXT_KEY, start.alias("start"), end.alias("end"))
+
+
+def _reaches(cores: DataFrame) -> DataFrame:
+    """How far to the ``left`` and to the ``right`` the core in each setting can be widened and still be repeated."""
+    settings = cores.groupBy("setting", "string", "before", "after").agg(F.sum("copies").alias("copies"))
 
     # A negative reach widens a core to the left, a positive one to the right.
-    widened = _repeated(cores).withColumn("reach", F.explode(F.sequence(-F.length("before"), F.length("after"))))
+    widened = settings.withColumn("reach", F.explode(F.sequence(-F.length("before"), F.length("after"))))
     left, right = F.least("reach", F.lit(0)), F.greatest("reach", F.lit(0))
     string = F.xxhash64("string", "reach", F.substring("before", left, -left), F.substring("after", F.lit(1), right))
-    spans = widened.select(*TEXT_KEY, F.col("start") + left, F.col("end") + right, string).toDF(*_SPAN)
-    return _repeated(spans).drop("string")
+    strings = stored(widened.select("setting", "copies", "reach", string.alias("string")), "widened-cores")
+    return _repeated(strings).groupBy("setting").agg(F.min("reach").alias("left"), F.max("reach").alias("right"))
 
 
-def _repeated(spans: DataFrame) -> DataFrame:
-    spans = stored(spans, "short-passages")
-    return skew_join(spans, spans.groupBy("string").count().where("count > 1").drop("count"), "string")
+def _repeated(rows: DataFrame, *measures: Column) -> DataFrame:
+    """The stored rows whose ``string`` has several ``copies``, with further ``measures`` of that string."""
+    strings = rows.groupBy("string").agg(F.sum("copies").alias("copies"), *measures)
+    return skew_join(rows, strings.where("copies > 1").drop("copies"), "string")
 
 
 def _cores(batches: Iterator[pa.RecordBatch], min_words: int, max_length: int) -> Iterator[pa.RecordBatch]:
-    """Each core that is short enough, with its hash and the bytes ``before`` and ``after`` it that add no word."""
+    """Each core that is short enough, with its hash and the bytes ``before`` and ``after`` it that add no word.
+
+    Copies of a setting within a batch are folded, and the ``end`` of a core includes its tail.
+    """
     for batch in text_slices(batches):
         data, offsets = flat_bytes(batch["text"])
         words, raw = split_words(batch["text"]), data.tobytes()
@@ -62,10 +81,16 @@ def _cores(batches: Iterator[pa.RecordBatch], min_words: int, max_length: int) -
         word_before, word_after = np.append(0, words.ends)[first], np.append(words.starts, len(raw))[last + 1]
         lows = np.maximum.reduce([word_before, offsets[texts], ends - max_length])
         highs = np.minimum.reduce([word_after, offsets[texts + 1], starts + max_length])
-        hashes = np.fromiter(map(xxh3_64_intdigest, _between(raw, starts, ends)), np.uint64).view(np.int64)
+        kept, copies, tails = fold_copies(_hashes(raw, lows, highs), lows, highs, np.ones_like(lows))
+        texts, lows, starts, ends, highs = (values[kept] for values in (texts, lows, starts, ends, highs))
         edges = [pa.array(_between(raw, *bounds), pa.binary()) for bounds in ((lows, starts), (ends, highs))]
-        places = [*batch.select(list(TEXT_KEY)).take(texts).columns, starts - offsets[texts], ends - offsets[texts]]
-        yield pa.record_batch([*places, hashes, *edges], [*_SPAN, "before", "after"])
+        keys = batch.select(list(TEXT_KEY)).take(texts).columns
+        places = [*keys, starts - offsets[texts], ends + tails - offsets[texts]]
+        yield pa.record_batch([*places, _hashes(raw, starts, ends), copies, *edges], [*_SPAN, "before", "after"])
+
+
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, _between(data, starts, ends)), np.uint64).view(np.int64)
 
 
 def _between(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:

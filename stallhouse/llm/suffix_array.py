@@ -65,6 +65,21 @@ def cut_tiles(data: np.ndarray, offsets: np.ndarray, window: int, choices: int)
     return texts[inside], starts, ends, anchors[np.searchsorted(changes, starts, "right") - 1]
 
 
+def fold_copies(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Fewer spans that count the same strings and cover the same bytes as these, which are in ascending order.
+
+    The first span with a hash stands for all its copies. The later ones are known to be repeated whole, so of those
+    that overlap only the first is kept, with a *tail*: the bytes that the others cover beyond its end. Returns the
+    index, copies and tail of each span that is kept.
+    """
+    _, firsts, strings = np.unique(hashes, return_index=True, return_inverse=True)
+    totals, folded = np.zeros(len(hashes), np.int64), np.zeros(len(hashes) + 1, bool)
+    np.add.at(totals, firsts[strings], copies)
+    folded[1:-1] = (totals[1:] == 0) & (totals[:-1] == 0) & (starts[1:] < ends[:-1])
+    kept, lasts = np.flatnonzero(~folded[:-1]), np.flatnonzero(~folded[1:])
+    return kept, totals[kept], ends[lasts] - ends[kept]
+
+
 def maximal_repeats(tiles: Sequence[Tile], min_length: int) -> Iterator[tuple[bytes, set[tuple[int, int]]]]:
     """The maximal repeats that span the tiles' common anchor, each with the variant and start of all its occurrences.
 

@@ -6,13 +6,16 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
 from stallhouse.llm.batches import offsets_of
 from stallhouse.llm.repeats import remove_repeats, repeat_groups, without_repeats
-from stallhouse.llm.suffix_array import Tile, cut_tiles, maximal_repeats
+from stallhouse.llm.short_passages import repeated_short_passages
+from stallhouse.llm.suffix_array import Tile, cut_tiles, fold_copies, maximal_repeats
 from tests.llm.support import documents, edited, in_order, odd_rows, prose
+from tests.test_costs import recorded_stages
 
 
 def by_brute_force(rows, length):
@@ -45,6 +48,74 @@ def test_removal_equals_brute_force_also_where_buckets_are_too_crowded_for_a_tas
     assert in_order(found) == in_order(by_brute_force(rows, 400))
 
 
+def passages_by_brute_force(rows, min_words):
+    """Runs of repeated strings that have ``min_words`` words or five bytes for each, if the run has that many words."""
+    texts, longest = [(text or "").encode() for _, text in rows], 5 * min_words
+    covered = [np.zeros(len(text), bool) for text in texts]
+    for length in range(1, longest + 1):
+        windows = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
+        for text, marks in zip(texts, covered):
+            for start in range(len(text) - length + 1):
+                window = text[start : start + length]
+                if windows[window] > 1 and (length == longest or len(window.split()) >= min_words):
+                    marks[start : start + length] = True
+    for (doc_id, _), text, marks in zip(rows, texts, covered):
+        spans = np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).tolist()
+        yield doc_id, [[start, end] for start, end in spans if len(text[start:end].split()) >= min_words]
+
+
+@pytest.mark.parametrize("min_length", [24, 40, 64])
+def test_removal_and_passages_together_equal_brute_force_whichever_is_longer(spark, min_length):
+    rng = random.Random(5)
+    # Made-up blocks of short, long and periodic words, cut anywhere so that repeats end inside words and characters.
+    blocks = [" ".join(rng.choices(["a", "bc", "def", "é", "è"], k=30)) for _ in range(3)]
+    blocks += [prose(rng, 25), prose(rng, 25), "to " * 40, "".join(rng.choices("abcdef", k=150))]
+
+    def excerpt():
+        return rng.choice("éĩ") + rng.choice(blocks)[rng.randrange(40) :][: rng.randint(10, 120)] + rng.choice("éè")
+
+    texts = ["".join(excerpt() + prose(rng, rng.randint(0, 2)) for _ in range(4)) for _ in range(20)]
+    rows = [*enumerate([*texts, texts[0]]), *odd_rows(rng, 100)]
+    found = remove_repeats(documents(spark, rows, ["source", "origin"]), min_length, passage_words=8).collect()
+    removed = [(row.doc_id, [list(span) for span in row.removed], bytes(row.kept)) for row in found]
+    assert in_order(removed) == in_order(by_brute_force(rows, min_length))
+    passages = [(row.doc_id, [list(span) for span in row.passages]) for row in found]
+    assert in_order(passages) == in_order(passages_by_brute_force(rows, 8))
+
+
+def test_text_outside_repeated_passages_is_searched_only_once(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 90)
+    docs = documents(spark, list(enumerate([passage, passage, *[prose(rng, 1000) for _ in range(20)]])))
+    with recorded_stages(spark) as passages_alone:
+        without_repeats(docs, min_length=250, min_words=50)
+    with recorded_stages(spark) as both:
+        cut = remove_repeats(docs, min_length=400, passage_words=50)
+    assert sum(stage.outputRecords() for stage in both) < 1.1 * sum(stage.outputRecords() for stage in passages_alone)
+    assert sorted(row.doc_id for row in cut.collect() if row.removed and row.passages) == [0, 1]
+
+
+def test_short_passages_cost_a_few_rows_a_word_rather_than_a_byte(spark):
+    rng = random.Random(7)
+    passage = " ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(149))
+    docs = documents(spark, [(number, f"{mark}{passage}{mark}") for number, mark in enumerate("0123456789")])
+    with recorded_stages(spark) as stages:
+        spans = repeated_short_passages(docs, min_words=50, max_length=249).collect()
+    assert sum(stage.outputRecords() for stage in stages) < 3 * 10 * 100
+    covered = defaultdict(set)
+    for *key, start, end in spans:
+        covered[tuple(key)].update(range(start, end))
+    assert list(covered.values()) == [set(range(1, len(passage) + 1))] * 10
+
+
+def test_a_paragraph_repeated_within_a_text_costs_fewer_rows_than_it_has_copies(spark):
+    text = prose(random.Random(8), 60) * 500
+    with recorded_stages(spark) as stages:
+        [row] = remove_repeats(documents(spark, [(1, f"<{text}>")])).collect()
+    assert sum(stage.outputRecords() for stage in stages) < 100
+    assert bytes(row.kept) == b"<>"
+
+
 def test_a_group_has_all_occurrences_of_a_repeat_at_its_full_length(spark):
     rng = random.Random(2)
     long, short = (prose(rng, count).encode("ascii", "ignore").decode() for count in (300, 30))
@@ -98,6 +169,17 @@ def test_every_window_lies_in_one_tile_and_equal_windows_choose_the_same_anchor(
     assert all(len(chosen) == 1 and 0 <= min(chosen) < choices for chosen in anchors.values())
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(1, 4), st.integers(1, 3)), max_size=20))
+def test_folding_keeps_the_count_of_each_string_and_the_bytes_that_repeats_cover(spans):
+    hashes, steps, copies = np.array(spans, np.int64).reshape(-1, 3).T
+    starts, totals = np.cumsum(steps), np.bincount(hashes, copies)
+    kept, folded, tails = fold_copies(hashes, starts, starts + 3, copies)
+    assert np.bincount(hashes[kept], folded).tolist() == totals.tolist()
+    repeated = totals[hashes] > 1
+    covered = {starts[span] + byte for span, tail in zip(kept, tails) if repeated[span] for byte in range(3 + tail)}
+    assert covered == {start + byte for start in starts[repeated] for byte in range(3)}
+
+
 @given(st.sets(st.tuples(st.text("ab", max_size=4), st.text("ab", max_size=4)), max_size=8))
 @example({("aaba", ""), ("abaa", "a"), ("aba", ""), ("abaa", "")})
 def test_the_interval_scan_reports_exactly_the_maximal_repeats(sides):
